@@ -68,7 +68,8 @@ def _spread(series: DataFrame, keys: Sequence[str], fits_each: int) -> DataFrame
 def _try_candidates(series: DataFrame, keys: Sequence[str], candidates: Column) -> DataFrame:
     """A row per series and candidate, with its forecast and an ``mse`` that is null on failure."""
     trials = series.select("*", F.posexplode(candidates).alias("position", "orders"))
-    fitted = sarima.fit(trials, [*keys, "position", "orders", "holdout"], "train", F.size("holdout"))
+    keep = [*keys, "position", "orders", "holdout"]
+    fitted = sarima.fit(trials, keep, "train", F.size("holdout"))
     mse = scores.array_mse(F.col("holdout"), F.col("forecast"))
     return fitted.withColumn("mse", mse).withColumn("mse", finite_or_null(F.col("mse")))
 
