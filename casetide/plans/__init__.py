@@ -47,7 +47,12 @@ from casetide.plans.quality import (
     required_audit,
     unmatched_keys,
 )
-from casetide.plans.questions import prompt_context, sql_reply_cleanup
+from casetide.plans.questions import (
+    prompt_context,
+    question_answers,
+    question_prompts,
+    sql_reply_cleanup,
+)
 from casetide.plans.registry import (
     forecast_accuracy,
     forecast_run_summary,
@@ -120,6 +125,8 @@ __all__ = [
     "monthly_cases_by_label",
     "named_report_etl",
     "prompt_context",
+    "question_answers",
+    "question_prompts",
     "raw_load",
     "recent_history_forecast",
     "regional_backtest",

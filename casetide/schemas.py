@@ -203,6 +203,21 @@ DASHBOARD = TableSpec(
     "disease string not null, week_ending date not null, incidence double, origin string not null",
 )
 
+# Answers of the text-to-SQL front end.
+
+STATEMENTS = TableSpec(
+    "statements",
+    """statement string not null, is_allowed boolean not null, template string not null,
+    order_by string not null, arguments array<string> not null, row_limit int not null""",
+)
+_ANSWER = "row_no int, answer string, error string"
+STATEMENT_RESULTS = TableSpec("statement_results", f"statement string not null, {_ANSWER}")
+ANSWERS = TableSpec(
+    "answers",
+    f"""reply_id bigint not null, question string not null, statement string,
+    outcome string not null, {_ANSWER}""",
+)
+
 # Tables that the streams keep current.
 
 STREAMED_REPORTS = TableSpec(

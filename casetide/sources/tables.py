@@ -97,6 +97,11 @@ class Table:
         """The rows that were written under tags starting with ``prefix``."""
         return self._combine([w for w in self._complete_writes() if w.tag.startswith(prefix)])
 
+    def empty(self) -> DataFrame:
+        """No rows, in the table's columns."""
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.spec.schema)
+        return self.spark.range(0).select(*nulls).where(F.lit(False))
+
     def append(self, rows: DataFrame, tag: str = "", extra: Sequence[str] = ()) -> DataFrame:
         """Add rows, all or none, and return them as stored.
 
@@ -164,7 +169,7 @@ class Table:
         return rows
 
     def _combine(self, writes: Sequence[_Write], seed: str | None = None) -> DataFrame:
-        seeded = self.spark.read.schema(self.spec.schema).parquet(seed) if seed else self._empty()
+        seeded = self.spark.read.schema(self.spec.schema).parquet(seed) if seed else self.empty()
         if not writes:
             return seeded
         rows = self._scan(writes).unionByName(seeded.withColumn(_WRITE, F.lit("")))
@@ -172,7 +177,3 @@ class Table:
             newest = rows.groupBy(*self.spec.replace_by).agg(F.max(_WRITE).alias(_WRITE))
             rows = join_lookup(rows, newest, newest.columns, "left_semi")
         return rows.select(*self.spec.columns)
-
-    def _empty(self) -> DataFrame:
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.spec.schema)
-        return self.spark.range(0).select(*nulls).where(F.lit(False))
