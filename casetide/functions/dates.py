@@ -15,15 +15,24 @@ MONTH_NAMES = (
 
 def iso_date(text: Column) -> Column:
     """The day named by exactly ``yyyy-MM-dd``; null for any other text or a day that never was."""
-    return F.when(text.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
-
-
-def spelled_date(text: Column) -> Column:
-    """The day named by text like ``March 9, 2024``: a full month name in any case. Else null."""
+    # The cast alone would take padding, one-digit parts and a time of day. Fixing the length, the
+    # hyphens and both ends leaves room for none of them, at a fraction of a pattern's cost.
+    is_shaped = (
+        (F.octet_length(text) == 10)
+        & (text.substr(5, 1) == "-")
+        & (text.substr(8, 1) == "-")
+        & text.substr(10, 1).between("0", "9")
+        & (text >= "0001")
+    )
+    return F.when(is_shaped, text.try_cast("date"))
+
+
+def spelled_as_iso(text: Column) -> Column:
+    """Rewrite ``March 9, 2024``, in any case, for ``iso_date``. An unknown month becomes 00."""
     parts = F.split(text, ",? ")
     month = F.array_position(F.lit(MONTH_NAMES), F.lower(F.get(parts, 0))).cast("string")
     day, year = F.get(parts, 1), F.get(parts, 2)
-    return iso_date(F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")))
+    return F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
 
 
 def leading_date(text: Column) -> Column:

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from casetide.functions.text import strip
+
 # What a report prints for "no cases", and for a figure that it does not disclose.
 NO_CASES_MARK = "-"
 WITHHELD_MARKS = ("N", "NN", "NP", "U")
@@ -24,7 +26,7 @@ def count_or_zero(field: Column) -> Column:
 
     This loses withheld figures and those with a thousands separator; see ``printed_figure``.
     """
-    return F.coalesce(_integer(F.btrim(field, F.lit(" \xa0")), _PLAIN_INTEGER, "_"), F.lit(0))
+    return F.coalesce(_integer(strip(field, " \xa0"), _PLAIN_INTEGER, "_"), F.lit(0))
 
 
 def printed_figure(field: Column) -> Column:

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 # Unicode white space. Spark's trim removes the plain space only.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-# A line and its end: CRLF, LF, CR, VT, FF, one of three separator controls, or NEL.
-_LINE = r"(?s)(?!\z)([^\n-\r\x1C-\x1E\x85]*+)(?:\r\n|.)?"
+# Lines end at CRLF, or else at LF, VT, FF, CR, one of three separator controls, or NEL. Java
+# matches listed characters three times as fast as ranges.
+_BREAKS = r"\n\x0B\f\r\x1C\x1D\x1E\x85"
+LINE_END = rf"[{_BREAKS}](?:(?<=\r)\n)?"
+_LINE = rf"(?s)(?!\z)([^{_BREAKS}]*)(?:\r\n|.)?"
 
 
-def strip(text: Column) -> Column:
-    """Remove Unicode white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip(text: Column, characters: str = WHITE_SPACE) -> Column:
+    """Remove white space, or the given characters, from both ends."""
+    return F.btrim(text, F.lit(characters))
 
 
 def split_lines(text: Column) -> Column:

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetide.operators.joins import narrow_to
 from casetide.schemas import COUNT_KEY
 
 
 def repeated_keys(staging: DataFrame) -> DataFrame:
     """The keys staged more than once, and the cases by which that inflates the totals."""
     count, copies = F.col("occurrence_count"), F.col("copies")
+    repeated = staging.groupBy(*COUNT_KEY).count().where(F.col("count") > 1)
     return (
-        staging.groupBy(*COUNT_KEY, count)
+        narrow_to(staging, repeated, COUNT_KEY)
+        .groupBy(*COUNT_KEY, count)
         .agg(F.count("*").alias("copies"))
         .groupBy(*COUNT_KEY)
         .agg(

@@ -130,14 +130,14 @@ def _staged_counts(staging: DataFrame, name: str) -> DataFrame:
     return staging.groupBy(*COUNT_KEY).agg(F.max("occurrence_count").alias(name))
 
 
-def merge_latest(batches: DataFrame, staging: DataFrame) -> DataFrame:
-    """One row per key of either table, where a delivered count replaces the staged one."""
+def merge_latest(latest: DataFrame, staging: DataFrame) -> DataFrame:
+    """One row per key of either table, where one of ``latest_counts`` replaces the staged count."""
     old = F.col("old_count")
     new = F.coalesce("occurrence_count", old)
     outcome = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
     return (
         _staged_counts(staging, "old_count")
-        .join(latest_counts(batches), list(COUNT_KEY), "full")
+        .join(latest, list(COUNT_KEY), "full")
         .withColumns({"occurrence_count": new, "outcome": outcome})
     )
 

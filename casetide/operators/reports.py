@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetide.functions.dates import spelled_date
+from casetide.functions.dates import iso_date, spelled_as_iso
 from casetide.functions.numbers import count_or_zero, figure_kind, printed_figure
-from casetide.functions.text import first_match, split_lines, strip
+from casetide.functions.text import LINE_END, first_match, split_lines, strip
 from casetide.operators.frames import with_computed
 
 # The layout of a report. Lines are counted from 0.
@@ -24,6 +24,9 @@ CODE_IN_PATH = r"table([0-9]+)"
 DATE_IN_HEADER = r"Non-U\.S\. Residents week ending ([\p{L}\p{N}_]+ [0-9]{1,2}, [0-9]{4})"
 FIGURES = ("current_week", "previous_52_max", "total_this_year", "total_last_year")
 
+# All the white space that can occur within a line of Latin-1 text.
+_BLANKS = " \t\x1f\xa0"
+
 # Lines that sum up other lines. Loading them would count cases more than once.
 AGGREGATE_REGIONS = (
     "U.S. Residents, excluding U.S. Territories",
@@ -48,31 +51,40 @@ def text_files(files: DataFrame) -> DataFrame:
     return reports.withColumn("job_id", F.substring_index("file_path", "/", 1))
 
 
+def _strip(text: Column) -> Column:
+    return strip(text, _BLANKS)
+
+
 def open_reports(files: DataFrame, need_code: bool = True) -> DataFrame:
-    """Decode each report, read its header and give the ``verdict`` on it; one row per file."""
-    lines = F.col("lines")
-    decoded = with_computed(text_files(files), lines=split_lines(F.decode("body", ENCODING)))
-    headed = with_computed(
-        decoded,
+    """Decode each report, read its header and give the ``verdict`` on it; one row per file.
+
+    Everything below the header stays one text, ``data``, until its lines are asked for.
+    """
+    text, parts = F.decode("body", ENCODING), F.col("parts")
+    rows = with_computed(text_files(files), parts=F.split(text, LINE_END, FIRST_DATA_LINE + 1))
+    rows = with_computed(
+        rows,
         disease=first_match(F.col("file_path"), CODE_IN_PATH),
-        printed_date=first_match(F.get(lines, 0), DATE_IN_HEADER),
+        printed_date=first_match(F.get(parts, 0), DATE_IN_HEADER),
     )
-    dated = with_computed(headed, week_ending=spelled_date(F.col("printed_date")))
+    rows = with_computed(rows, date_text=spelled_as_iso(F.col("printed_date")))
+    week_ending = iso_date(F.col("date_text"))
+    is_short = F.size(parts) - (F.element_at(parts, -1) == "").cast("int") < MIN_LINES
     verdict = (
         F.when(F.col("disease").isNull() & F.lit(need_code), "no_code")
-        .when(F.size(lines) < MIN_LINES, "too_short")
+        .when(is_short, "too_short")
         .when(F.col("week_ending").isNull(), "no_date")
         .otherwise("accepted")
     )
-    return dated.select(
+    return with_computed(rows, week_ending=week_ending).select(
         "file_path",
         "job_id",
         "disease",
-        F.size(lines).cast("bigint").alias("n_lines"),
+        F.size(split_lines(text)).cast("bigint").alias("n_lines"),
         "week_ending",
         verdict.alias("verdict"),
-        strip(F.substring_index(F.get(lines, NAME_LINE), ";", 1)).alias("disease_name"),
-        "lines",
+        _strip(F.substring_index(F.get(parts, NAME_LINE), ";", 1)).alias("disease_name"),
+        F.get(parts, FIRST_DATA_LINE).alias("data"),
     )
 
 
@@ -91,10 +103,10 @@ def _data_lines(reports: DataFrame, skip_total_prefix: bool = True) -> DataFrame
 
     A file without data lines gives one row whose ``line_text`` is null and whose reason is blank.
     """
-    data = F.slice("lines", FIRST_DATA_LINE + 1, F.size("lines"))
+    data = split_lines(F.col("data"))
     lines = accepted(reports).select("*", F.posexplode_outer(data).alias("offset", "line_text"))
-    lines = with_computed(lines.drop("lines"), fields=F.split(strip(F.col("line_text")), "\t"))
-    lines = with_computed(lines, region_name=strip(F.get("fields", 0)))
+    lines = with_computed(lines.drop("data"), fields=F.split(_strip(F.col("line_text")), "\t"))
+    lines = with_computed(lines, region_name=_strip(F.get("fields", 0)))
     reason = (
         F.when(F.coalesce("region_name", F.lit("")) == "", "blank")
         .when(F.col("line_text").startswith("Total") & F.lit(skip_total_prefix), "total")
@@ -165,7 +177,7 @@ def dropped_lines(reports: DataFrame) -> DataFrame:
 
 def measures(reports: DataFrame) -> DataFrame:
     """All four figures of each region line. Unknown figures are null rather than 0."""
-    printed = {name: strip(F.get("fields", i)) for i, name in enumerate(FIGURES, 1)}
+    printed = {name: _strip(F.get("fields", i)) for i, name in enumerate(FIGURES, 1)}
     return with_computed(_data_lines(reports).where(_is_kept()), **printed).select(
         "file_path",
         "line_no",
@@ -194,7 +206,7 @@ def check_totals(reports: DataFrame) -> DataFrame:
     """Per accepted file, the sum of its parsed counts beside its own first ``Total`` line."""
     text = F.col("line_text")
     total_line_no = F.when(text.startswith("Total\t"), F.col("line_no"))
-    stated = printed_figure(strip(F.split_part(text, F.lit("\t"), F.lit(2))))
+    stated = printed_figure(_strip(F.split_part(text, F.lit("\t"), F.lit(2))))
     return (
         _data_lines(reports)
         .withColumn("stated", F.when(total_line_no.isNotNull(), stated))

@@ -164,8 +164,8 @@ def fit(
     inputs = ["orders.*", train.alias("train"), F.lit(steps).cast("int").alias("steps")]
     if history:
         inputs.append(F.col(history).alias("history"))
-    size_class = F.ceil(F.greatest("orders.p", "orders.q") / 2)
-    shape = ["orders.seasonal_p", "orders.seasonal_q", "orders.s", size_class, _length_class(train)]
+    p, _, q, seasonal_p, _, seasonal_q, s = order_values()
+    shape = [s, F.shiftright(p + q + seasonal_p + seasonal_q, 3), _length_class(train)]
     return _map_alike(rows, keep, inputs, shape, work, outputs)
 
 

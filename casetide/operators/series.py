@@ -231,21 +231,21 @@ def running_totals(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The figures that reports print beside a count: totals to date and the 52-week high."""
     cases, year = F.col("cases"), F.year("week_ending")
     by_day = Window.partitionBy(*keys).orderBy("day_no")
-    # The frame reaches into three calendar years, of which only last year differs in parity.
-    up_to_a_year_ago = by_day.rangeBetween(-730, -364)
     is_odd = year % 2 == 1
-    in_odd_years = F.sum(F.when(is_odd, cases)).over(up_to_a_year_ago)
-    in_even_years = F.sum(F.when(~is_odd, cases)).over(up_to_a_year_ago)
-    last_year = F.when(is_odd, in_even_years).otherwise(in_odd_years)
+
+    def up_to_a_year_ago(wanted: Column) -> Column:
+        """Wanted cases 364 to 730 days back, as two running sums: cheaper than a sliding one."""
+        total = F.sum(F.when(wanted, cases))
+        near, far = (by_day.rangeBetween(Window.unboundedPreceding, -days) for days in (364, 731))
+        return F.coalesce(total.over(near), F.lit(0)) - F.coalesce(total.over(far), F.lit(0))
+
+    # That span reaches into three calendar years, of which only last year differs in parity.
+    last_year = F.when(is_odd, up_to_a_year_ago(~is_odd)).otherwise(up_to_a_year_ago(is_odd))
+    high = F.max(cases).over(by_day.rangeBetween(-364, -1))
     this_year = F.sum(cases).over(Window.partitionBy(*keys, year).orderBy("day_no"))
     return (
         points.withColumn("day_no", F.unix_date("week_ending"))
-        .withColumns(
-            {
-                "total_last_year": F.coalesce(last_year, F.lit(0)),
-                "previous_52_max": F.max(cases).over(by_day.rangeBetween(-364, -1)),
-            }
-        )
+        .withColumns({"total_last_year": last_year, "previous_52_max": high})
         .select(
             *points.columns,
             this_year.alias("total_this_year"),

@@ -53,16 +53,22 @@ _TRIAL_TYPE = f"""struct<failed: boolean, mse: double, trial_no: int, orders: {O
 
 
 def _affordable(grid: Sequence[Orders]) -> Column:
-    """The candidates that the row's series is long enough for."""
-    listed = json.dumps([dict(zip(ORDER_FIELDS, candidate)) for candidate in grid])
+    """The distinct models among the candidates that the row's series is long enough for.
+
+    Without seasonal terms the season length means nothing, so the first stands for the others.
+    """
+    models: dict[Orders, Orders] = {}
+    for candidate in grid:
+        models.setdefault(candidate if any(candidate[3:6]) else candidate[:3], candidate)
+    listed = json.dumps([dict(zip(ORDER_FIELDS, candidate)) for candidate in models.values()])
     candidates = F.from_json(F.lit(listed), f"array<{ORDERS_TYPE}>")
     return F.filter(candidates, lambda c: sarima.points_needed(c) <= F.col("n_train"))
 
 
-def _spread(series: DataFrame, keys: Sequence[str], fits_each: int) -> DataFrame:
+def _spread(series: DataFrame, fits_each: int) -> DataFrame:
     """Partition by the number of fits. By bytes, which is all Spark sees, they look trivial."""
     cores = series.sparkSession.sparkContext.defaultParallelism
-    return series.repartition(max(cores, series.count() * fits_each // FITS_PER_TASK), *keys)
+    return series.repartition(max(cores, series.count() * fits_each // FITS_PER_TASK))
 
 
 def _try_candidates(series: DataFrame, keys: Sequence[str], candidates: Column) -> DataFrame:
@@ -100,7 +106,7 @@ def grid_search(
     series = materialize(series)
     succeeded = F.col("mse").isNotNull()
     outcomes = (
-        _try_candidates(_spread(series, keys, len(grid)), keys, _affordable(grid))
+        _try_candidates(_spread(series, len(grid)), keys, _affordable(sorted(grid)))
         .groupBy(*keys)
         .agg(
             F.min(F.when(succeeded, F.struct("mse", "orders", "forecast"))).alias("best"),
@@ -112,9 +118,6 @@ def grid_search(
 
 def _next_candidates(count: int) -> Column:
     """The untried candidates closest to the best so far; at first, the opening trials."""
-    # Without seasonal terms the season length means nothing, so the first stands for all.
-    distinct = (c for c in FULL_GRID if any(c[3:6]) or c[6] == SEASON_LENGTHS[0])
-    preferred = [*OPENING_TRIALS, *(c for c in distinct if c not in OPENING_TRIALS)]
     best = F.col("best.orders")
 
     def ranked(candidate: Column, position: Column) -> Column:
@@ -122,7 +125,7 @@ def _next_candidates(count: int) -> Column:
         distance = steps + 2 * (candidate["s"] != best["s"]).cast("int")
         return F.struct(distance.alias("distance"), position.alias("i"), candidate.alias("orders"))
 
-    untried = F.array_except(_affordable(preferred), F.col("trials.orders"))
+    untried = F.array_except(_affordable(OPENING_TRIALS + FULL_GRID), F.col("trials.orders"))
     return F.slice(F.sort_array(F.transform(untried, ranked)), 1, count)["orders"]
 
 
@@ -141,7 +144,7 @@ def budgeted_search(
         trial_no = F.col("position") + n_done + 1
         trial = F.struct(F.col("mse").isNull(), "mse", trial_no, "orders", "forecast")
         wave = (
-            _try_candidates(_spread(state, keys, size), keys, _next_candidates(size))
+            _try_candidates(_spread(state, size), keys, _next_candidates(size))
             .groupBy(*keys)
             .agg(F.collect_list(trial.cast(_TRIAL_TYPE)).alias("wave"))
         )

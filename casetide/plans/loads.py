@@ -69,12 +69,14 @@ def staging_merge_latest(
 ) -> DataFrame:
     """Rewrite staging with one row per key, in which the latest job's revised count wins.
 
-    Each returned row says whether it was inserted, updated or left unchanged.
+    Each returned row says whether it was inserted, updated or left unchanged. The winning job of
+    each key is kept in ``merged_deliveries``, so an old job that arrives late undoes nothing.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    staging = warehouse.table(schemas.STAGING)
-    batches = loads.valid_rows(warehouse.read(schemas.PARSED_BATCHES))
-    merged = loads.merge_latest(batches, staging.read())
+    staging, winners = warehouse.table(schemas.STAGING), warehouse.table(schemas.MERGED_DELIVERIES)
+    batches = loads.valid_rows(warehouse.read(schemas.PARSED_BATCHES)).drop("parsed_at")
+    latest = winners.replace(loads.latest_counts(batches.unionByName(winners.read())))
+    merged = loads.merge_latest(latest, staging.read())
     return staging.replace(merged, extra=["old_count", "job_id", "outcome"])
 
 

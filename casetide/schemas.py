@@ -81,6 +81,7 @@ PARSED_REPORTS = TableSpec(
 )
 RAW_COUNTS = TableSpec("raw_counts", f"job_id string not null, {_COUNT}")
 STAGING = TableSpec("occurrences_staging", _COUNT)
+MERGED_DELIVERIES = TableSpec("merged_deliveries", f"job_id string not null, {_COUNT}")
 NAMED_PARSED_REPORTS = TableSpec(
     "named_parsed_reports",
     f"job_id string not null, {_NAMED_COUNT}",

@@ -128,6 +128,8 @@ def stream_weekly_events(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     counts = warehouse.table(schemas.WEEKLY_EVENTS)
-    events = follow(warehouse, schemas.EVENTS, files_per_batch)
-    catch_up(warehouse, "weekly_events", weekly_event_counts(events, lateness), counts.append)
+    changed = weekly_event_counts(follow(warehouse, schemas.EVENTS, files_per_batch), lateness)
+    # No tag: Spark saves its state only as a batch is read, so a replay must not be skipped. The
+    # counts that it writes again merely supersede themselves.
+    catch_up(warehouse, "weekly_events", changed, lambda batch, _: counts.append(batch))
     return counts.read()
