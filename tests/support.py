@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from casetide.schemas import TableSpec
+from casetide.sources.tables import Table
 
 LAST_SATURDAY = date(2024, 11, 23)
+_STOP = "stopped by the test"
 
 
 def write_parquet(path: Path, spec: TableSpec, rows: Iterable[tuple]) -> None:
@@ -106,3 +112,39 @@ def assert_same_rows(actual, expected) -> None:
     differing = [(a, e) for a, e in zip(actual, expected) if a != e and not _same(a, e)]
     assert not differing, f"{len(differing)} rows differ; first (actual, expected): {differing[0]}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def stop_after_each_write(job: Callable[[], DataFrame]) -> tuple[DataFrame, Counter]:
+    """Stop a job right after its first write to each table, and restart it until it finishes.
+
+    Returns its result and the number of writes that it attempted per table.
+    """
+    attempts, write = Counter(), Table._write
+
+    def write_then_stop(table, *arguments):
+        stored = write(table, *arguments)
+        attempts[table.spec.name] += 1
+        if attempts[table.spec.name] == 1:
+            raise InterruptedError(_STOP)
+        return stored
+
+    with patch.object(Table, "_write", write_then_stop):
+        while True:
+            try:
+                return job(), attempts
+            except (InterruptedError, StreamingQueryException) as error:
+                if _STOP not in str(error):
+                    raise
