@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and tolerate bad input."""
+"""Column expressions that tolerate bad input, and in ``arma`` the arithmetic of model fits."""

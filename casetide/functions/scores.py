@@ -24,8 +24,8 @@ def array_mae(actual: Column, predicted: Column) -> Column:
 
 def array_r2(actual: Column, predicted: Column) -> Column:
     """Coefficient of determination of two arrays of equal length."""
-    variance = array_mse(actual, F.array_repeat(array_mean(actual), F.size(actual)))
-    return _r2(F.size(actual), array_mse(actual, predicted), variance)
+    spread = array_mse(actual, F.array_repeat(array_mean(actual), F.size(actual)))
+    return _r2(F.size(actual), array_mse(actual, predicted), spread)
 
 
 def mse(actual: Column, predicted: Column) -> Column:
@@ -40,10 +40,15 @@ def mae(actual: Column, predicted: Column) -> Column:
 
 def r2(actual: Column, predicted: Column) -> Column:
     """Aggregate: coefficient of determination."""
-    return _r2(F.count(actual), mse(actual, predicted), F.var_pop(actual))
+    return _r2(F.count(actual), mse(actual, predicted), variance(actual))
 
 
-def _r2(n_points: Column, error: Column, variance: Column) -> Column:
+def variance(value: Column) -> Column:
+    """Aggregate: variance, exactly 0 for a constant. Spark's own may leave a rounding error."""
+    return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.var_pop(value))
+
+
+def _r2(n_points: Column, error: Column, spread: Column) -> Column:
     """Null under two points. Constant actuals score 1 if matched exactly and 0 otherwise."""
     matched = (error == 0).cast("double")
-    return F.when(n_points >= 2, F.when(variance == 0, matched).otherwise(1 - error / variance))
+    return F.when(n_points >= 2, F.when(spread == 0, matched).otherwise(1 - error / spread))

@@ -14,6 +14,8 @@ WEEKS_PER_YEAR = 52
 
 # A report's path: job, year, week, disease code.
 PATH_FORMAT = "%s/%d_week%02d_table%s.txt"
+# Where the publisher keeps it, below its base address: year, week, disease code.
+SOURCE_FORMAT = "%1$d/%2$02d/%1$d-%2$02d-table%3$s.txt"
 _PATH_PATTERN = r"^([^/]*)/[0-9]{4}_week[0-9]{2}_table([0-9]+)\.txt\z"
 
 
@@ -50,3 +52,21 @@ def with_landed(expected: DataFrame, files: DataFrame) -> DataFrame:
     return expected.join(landed, "file_path", "left").select(
         *expected.columns, F.col("landed").isNotNull().alias("landed")
     )
+
+
+def still_needed(expected: DataFrame, reports: DataFrame) -> DataFrame:
+    """The expected reports that no job delivered in usable form, with the path to fetch them at."""
+    verdict = F.col("verdict")
+    source_path = F.format_string(SOURCE_FORMAT, "report_year", "report_week", "disease")
+    return (
+        expected.join(reports.select("file_path", "verdict"), "file_path", "left")
+        .groupBy("disease", "report_year", "report_week")
+        .agg(
+            F.count("*").alias("n_jobs"),
+            F.count(verdict).alias("n_rejected"),
+            F.count_if(verdict == "accepted").alias("n_accepted"),
+        )
+        .where(F.col("n_accepted") == 0)
+        .drop("n_accepted")
+        .withColumn("source_path", source_path)
+    )

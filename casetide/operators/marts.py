@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetide.functions.numbers import is_finite
+from casetide.functions.scores import variance
 from casetide.operators import diseases
 from casetide.operators.census import POPULATION_GROUPS, populations
 from casetide.operators.evaluation import final_forecasts, finite_forecasts
@@ -119,7 +120,7 @@ def demographic_correlations(staging: DataFrame, census: DataFrame) -> DataFrame
     regions = staging.groupBy(*BY_REGION).agg(
         F.sum("occurrence_count").alias("cases"), F.count("*").cast("double").alias("n_rows")
     )
-    spread = F.stddev_pop("rate") * F.stddev_pop("value")
+    spread = F.sqrt(variance(F.col("rate")) * variance(F.col("value")))
     return (
         join_lookup(regions, factors, ["region_name"])
         .withColumn("rate", F.col("cases") / (F.col("n_rows") * population))

@@ -97,7 +97,7 @@ def prepare(statements: DataFrame) -> DataFrame:
     """
     text = F.btrim("statement", F.lit("; \t\r\n"))
     rows = with_computed(
-        statements.select("statement").dropna().distinct(),
+        statements,
         code=F.transform(F.split(text, _LITERAL), lambda c: F.regexp_replace(c, r"\s+", " ")),
         literals=F.regexp_extract_all(text, F.lit(_LITERAL), 0),
     )

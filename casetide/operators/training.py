@@ -31,19 +31,23 @@ def _last(values: str, count: Column) -> Column:
     return F.slice(values, F.size(values) - count + 1, count)
 
 
-def train(planned: DataFrame, run_id: str, now: datetime) -> DataFrame:
+def train(
+    planned: DataFrame, run_id: str, now: datetime, stop_at_cutoff: bool = False
+) -> DataFrame:
     """Fit and score the ready diseases. The ``outcome`` becomes ``trained`` or ``fit_failed``.
 
     Coefficients come from the training points alone. The stored ``history`` and ``residuals`` run
-    on through the held-out months, so that forecasts start at ``last_training_date``.
+    on through the held-out months, so that forecasts start at ``last_training_date``. With
+    ``stop_at_cutoff`` they do not, and forecasts are dated three months later than they apply.
     """
+    history = "train" if stop_at_cutoff else "cases"
     fitted = sarima.fit(
         planned.where(F.col("outcome") == "ready"),
-        keep=["disease", "orders", "n_train", "cases", "holdout", "last_date"],
+        keep=["disease", "orders", "n_train", history, "holdout", "last_date"],
         train="train",
         steps=F.size("holdout"),
         outputs=["forecast", "residuals", *sarima.COEFFICIENTS],
-        history="cases",
+        history=history,
     )
     p, d, q, seasonal_p, seasonal_d, seasonal_q, s = sarima.order_values()
     model_id = F.concat(F.lit(f"{now:%Y%m%d%H%M}-"), name_uuid(F.lit(run_id), F.col("disease")))
@@ -56,10 +60,10 @@ def train(planned: DataFrame, run_id: str, now: datetime) -> DataFrame:
                 "created_at": utc_timestamp(now),
                 "n_test": F.size("holdout").cast("bigint"),
                 "last_training_date": F.col("last_date"),
-                "history": _last("cases", p + d + (seasonal_p + seasonal_d) * s),
+                "history": _last(history, p + d + (seasonal_p + seasonal_d) * s),
                 "residuals": _last("residuals", q + seasonal_q * s),
                 "outcome": F.when(is_finite(F.col("mse")), "trained").otherwise("fit_failed"),
             }
         )
-        .drop("cases", "holdout", "forecast", "last_date")
+        .drop(history, "holdout", "forecast", "last_date")
     )

@@ -68,6 +68,7 @@ from casetide.plans.reports import (
     report_file_audit,
     report_line_quarantine,
     report_measures,
+    report_refetch_list,
     report_total_check,
     report_transform,
     suppressed_counts,
@@ -137,6 +138,7 @@ __all__ = [
     "report_file_audit",
     "report_line_quarantine",
     "report_measures",
+    "report_refetch_list",
     "report_total_check",
     "report_transform",
     "reporting_delay",

@@ -27,7 +27,7 @@ def dictionary_load(
         offered = diseases.sheet_labels(warehouse.read(schemas.DISEASE_SHEETS))
     before = dictionary.read()
     known = before.select("disease_code").distinct()
-    added = dictionary.append(offered.join(known, "disease_code", "left_anti"))
+    added = dictionary.append(offered.join(known, "disease_code", "left_anti")).read()
     return before.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
 
 
@@ -42,7 +42,8 @@ def symptom_load(
     warehouse = Warehouse(spark, data_dir, output_dir)
     sheets = warehouse.read(schemas.DISEASE_SHEETS)
     warehouse.report(schemas.INCOMPLETE_SHEETS, diseases.incomplete_sheets(sheets))
-    return warehouse.table(schemas.SYMPTOMS).replace(diseases.symptom_table(sheets, marks_as_null))
+    symptoms = diseases.symptom_table(sheets, marks_as_null)
+    return warehouse.table(schemas.SYMPTOMS).replace(symptoms).read()
 
 
 def _states_and_replies(
@@ -67,7 +68,7 @@ def census_load(
     states, replies = _states_and_replies(warehouse, state_list)
     outcomes = census.fetch_outcomes(states, replies)
     warehouse.report(schemas.UNLOADED_STATES, outcomes.where(F.col("outcome") != "loaded"))
-    return warehouse.table(schemas.CENSUS).replace(census.census_table(states, replies))
+    return warehouse.table(schemas.CENSUS).replace(census.census_table(states, replies)).read()
 
 
 def census_fetch_audit(

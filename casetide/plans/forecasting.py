@@ -32,14 +32,18 @@ def _store(warehouse: Warehouse, model_dir: str | None) -> DataFrame:
 
 
 def train_models(
-    warehouse: Warehouse, run: Run, points: DataFrame, model_dir: str | None = None
+    warehouse: Warehouse,
+    run: Run,
+    points: DataFrame,
+    model_dir: str | None = None,
+    stop_at_cutoff: bool = False,
 ) -> DataFrame:
     """Train, store and register a model for every ready disease, and return the models.
 
     Model ids follow from the run, and its writes are tagged with it, so this is safe to redo.
     """
     planned = materialize(training.plan(points, _store(warehouse, model_dir)))
-    fitted = materialize(training.train(planned, run.id, run.started_at))
+    fitted = materialize(training.train(planned, run.id, run.started_at, stop_at_cutoff))
     outcomes = planned.select("disease", "outcome").union(fitted.select("disease", "outcome"))
     untrained = outcomes.where(~F.col("outcome").isin("ready", "trained"))
     warehouse.report(schemas.UNTRAINED_DISEASES, untrained)
@@ -47,26 +51,20 @@ def train_models(
     models = fitted.where(F.col("outcome") == "trained")
     objects = model_store.trained_objects(models, run.started_at)
     warehouse.table(schemas.MODEL_STORE).append(objects, tag=run.id)
-    results = warehouse.table(schemas.TRAINING_RESULTS).append(models, tag=run.id)
+    results = warehouse.table(schemas.TRAINING_RESULTS).append(models, tag=run.id).read()
     register(warehouse, results, run.started_at)
     return models
 
 
-def log_forecasts(warehouse: Warehouse, loaded_models: DataFrame, now: datetime) -> DataFrame:
-    """Forecast with the usable models, log what the log does not have yet, and return it all."""
+def forecast_log_rows(warehouse: Warehouse, loaded_models: DataFrame, now: datetime) -> DataFrame:
+    """Report the unusable models, and give the others' next weeks as rows of the prediction log."""
     loaded_models = materialize(loaded_models)
     warehouse.report(schemas.UNUSABLE_MODELS, loaded_models.where(F.col("reason").isNotNull()))
     usable = loaded_models.where(F.col("reason").isNull())
     keep = ["disease", "model_id", "last_training_date"]
     ahead = sarima.forecast_stored(usable, keep, HORIZON_WEEKS)
-    forecasts = materialize(series.forecast_rows(ahead, "last_training_date"))
-
-    predictions = warehouse.table(schemas.PREDICTIONS)
-    same_forecast = ["disease", "model_id", "target_date", "predicted_occurrence"]
-    unlogged = not_stored(forecasts, predictions.read(), same_forecast)
     hour = utc_timestamp(now.replace(minute=0, second=0, microsecond=0))
-    predictions.append(unlogged.withColumn("inference_date", hour))
-    return forecasts
+    return series.forecast_rows(ahead, "last_training_date").withColumn("inference_date", hour)
 
 
 def training_plan(
@@ -95,15 +93,18 @@ def sarima_training(
     diseases: list[str] | None = None,
     from_training_sets: bool = False,
     model_dir: str | None = None,
+    stop_at_cutoff: bool = False,
 ) -> DataFrame:
     """Train each disease with its tuned orders, score it on the last three months and register it.
 
     Diseases that are not ready, or whose fit fails, are listed in ``untrained_diseases``.
+    ``stop_at_cutoff`` stores models that have not seen those three months at all, for comparison
+    with older logs whose forecasts were made that way.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     points = disease_points(warehouse, diseases, from_training_sets)
     with warehouse.run("sarima_training") as run:
-        models = train_models(warehouse, run, points, model_dir)
+        models = train_models(warehouse, run, points, model_dir, stop_at_cutoff)
     orders = (registry.order_text(name).alias(name) for name in ("arima_order", "seasonal_order"))
     return models.select(
         "disease", "model_id", *orders, "n_train", "n_test", "last_training_date", *registry.METRICS
@@ -122,12 +123,16 @@ def latest_model_forecast(
 ) -> DataFrame:
     """Forecast eight weeks with each disease's newest stored model and add them to the log.
 
-    Models without a training date or with a damaged body are listed in ``unusable_models``.
+    A forecast that the log already holds is not added again. Models without a training date or
+    with a damaged body are listed in ``unusable_models``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     store = _store(warehouse, model_dir)
     models = model_store.load_models(model_store.newest_models(store), store)
-    forecasts = log_forecasts(warehouse, models, datetime.now(UTC))
+    forecasts = materialize(forecast_log_rows(warehouse, models, datetime.now(UTC)))
+    predictions = warehouse.table(schemas.PREDICTIONS)
+    same_forecast = ["disease", "model_id", "target_date", "predicted_occurrence"]
+    predictions.append(not_stored(forecasts, predictions.read(), same_forecast))
     return forecasts.select("disease", "horizon", "model_id", "target_date", "predicted_occurrence")
 
 
@@ -143,7 +148,7 @@ def sarima_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None
     outputs = [*sarima.COEFFICIENTS, "sse_start", "sse"]
     fitted = sarima.fit(packed.where("is_long"), ["disease", "n_points"], "cases", outputs=outputs)
     fitted = fitted.withColumns({name: F.get(name, 0) for name in sarima.COEFFICIENTS})
-    return warehouse.table(schemas.SARIMA_COEFFICIENTS).replace(fitted)
+    return warehouse.table(schemas.SARIMA_COEFFICIENTS).replace(fitted).read()
 
 
 def regional_forecast(
@@ -186,7 +191,7 @@ def recent_history_forecast(
     forecasts = baselines.ar1_without_drift(points, BY_DISEASE, weeks, min_points).withColumns(
         {"as_of": F.lit(as_of), "weekly_incidence": F.col("forecast").try_cast("bigint")}
     )
-    stored = warehouse.table(schemas.RECENT_FORECASTS).append(forecasts)
+    stored = warehouse.table(schemas.RECENT_FORECASTS).append(forecasts).read()
     if stored.isEmpty():
         log.warning("no disease has %d recent weeks as of %s", min_points, as_of)
     return stored.drop("as_of")

@@ -21,7 +21,7 @@ def _screened(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
 def _reload(raw: Table, rows: DataFrame) -> DataFrame:
     """A raw table only ever holds the current run's rows."""
     raw.clear()
-    return raw.append(rows)
+    return raw.append(rows).read()
 
 
 def raw_load(
@@ -61,7 +61,7 @@ def staging_insert_dedup(
     staging = warehouse.table(schemas.STAGING)
     batches = loads.valid_rows(warehouse.read(schemas.PARSED_BATCHES))
     chosen = loads.first_counts(batches, staging.read())
-    return staging.append(chosen, extra=["job_id", "n_dropped"])
+    return staging.append(chosen, extra=["job_id", "n_dropped"]).read()
 
 
 def staging_merge_latest(
@@ -75,9 +75,9 @@ def staging_merge_latest(
     warehouse = Warehouse(spark, data_dir, output_dir)
     staging, winners = warehouse.table(schemas.STAGING), warehouse.table(schemas.MERGED_DELIVERIES)
     batches = loads.valid_rows(warehouse.read(schemas.PARSED_BATCHES)).drop("parsed_at")
-    latest = winners.replace(loads.latest_counts(batches.unionByName(winners.read())))
+    latest = winners.replace(loads.latest_counts(batches.unionByName(winners.read()))).read()
     merged = loads.merge_latest(latest, staging.read())
-    return staging.replace(merged, extra=["old_count", "job_id", "outcome"])
+    return staging.replace(merged, extra=["old_count", "job_id", "outcome"]).read()
 
 
 def typed_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,7 +88,7 @@ def typed_reload(spark: SparkSession, data_dir: str, output_dir: str | None = No
     warehouse = Warehouse(spark, data_dir, output_dir)
     batches = warehouse.read(schemas.PARSED_BATCHES)
     warehouse.report(schemas.UNTYPED_ROWS, loads.invalid_rows(batches, COUNT_KEY))
-    return warehouse.table(schemas.TYPED_COUNTS).replace(loads.typed_rows(batches))
+    return warehouse.table(schemas.TYPED_COUNTS).replace(loads.typed_rows(batches)).read()
 
 
 def count_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -143,5 +143,5 @@ def named_report_etl(
     warehouse.report(schemas.NAMED_REJECTED_FILES, reports.rejected(opened))
     parsed = warehouse.table(schemas.NAMED_PARSED_REPORTS).append(reports.named_counts(opened))
     keys = ("disease_name", "region_name", "week_ending")
-    staging.append(loads.first_deliveries(_reload(raw, parsed), staging.read(), keys))
+    staging.append(loads.first_deliveries(_reload(raw, parsed.read()), staging.read(), keys))
     return staging.read()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casetide import schemas
 from casetide.operators import marts, series
@@ -47,11 +48,10 @@ def trailing_six_months(
     """Select the recent staged counts, of one disease or region if given, by disease and date."""
     staging = Warehouse(spark, data_dir, output_dir).read(schemas.STAGING)
     staging = only(only(staging, "disease", disease), "region_name", region)
-    return (
-        series.dated(series.since(staging, as_of, RECENT_MONTHS))
-        .select("disease", "region_name", "week_ending", "occurrence_count")
-        .orderBy("disease", "week_ending", "region_name")
-    )
+    recent = series.dated(series.since(staging, as_of, RECENT_MONTHS))
+    # Ties go by the file split that they were read from, so that even a huge one spans many tasks.
+    in_order = recent.orderBy("disease", "week_ending", F.spark_partition_id())
+    return in_order.select("disease", "region_name", "week_ending", "occurrence_count")
 
 
 def monthly_cases_by_label(
@@ -107,7 +107,7 @@ def dashboard_refresh(
     warehouse = Warehouse(spark, data_dir, output_dir)
     totals, predictions = disease_points(warehouse, diseases), warehouse.read(schemas.PREDICTIONS)
     rows = marts.actuals_with_all_forecasts(totals, predictions, forecasts_after)
-    return warehouse.table(schemas.DASHBOARD).replace(rows)
+    return warehouse.table(schemas.DASHBOARD).replace(rows).read()
 
 
 def dashboard_latest(

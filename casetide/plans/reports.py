@@ -57,7 +57,7 @@ def report_transform(
     warehouse = Warehouse(spark, data_dir, output_dir)
     opened = landed_reports(warehouse, job_id, report_dir)
     warehouse.report(schemas.REJECTED_FILES, reports.rejected(opened))
-    return warehouse.table(schemas.PARSED_REPORTS).append(reports.weekly_counts(opened))
+    return warehouse.table(schemas.PARSED_REPORTS).append(reports.weekly_counts(opened)).read()
 
 
 def report_line_quarantine(
@@ -66,7 +66,7 @@ def report_line_quarantine(
     """Store every data line that parsing drops, so that nothing vanishes without a reason."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     dropped = reports.dropped_lines(landed_reports(warehouse))
-    return warehouse.table(schemas.REJECTED_LINES).replace(dropped)
+    return warehouse.table(schemas.REJECTED_LINES).replace(dropped).read()
 
 
 def report_measures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,3 +108,20 @@ def report_coverage(
     files = Warehouse(spark, data_dir, output_dir).read(schemas.REPORT_FILES)
     expected = coverage.expected_files(coverage.job_diseases(files), first_year, last_year)
     return coverage.with_landed(expected, files)
+
+
+def report_refetch_list(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_year: int = coverage.FIRST_YEAR,
+    last_year: int = coverage.LAST_YEAR,
+) -> DataFrame:
+    """List what the next download still has to fetch: reports missing or rejected in every job.
+
+    ``source_path`` is relative to the publisher's base address.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    wanted = coverage.job_diseases(warehouse.read(schemas.REPORT_FILES))
+    expected = coverage.expected_files(wanted, first_year, last_year)
+    return coverage.still_needed(expected, landed_reports(warehouse))

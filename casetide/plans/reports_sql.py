@@ -138,3 +138,12 @@ FROM (
     FROM weeks
 )
 """
+
+REPORT_REFETCH_LIST = f"""
+SELECT c.disease, report_year, report_week, count(*) AS n_jobs,
+    count(*) FILTER (WHERE landed) AS n_rejected,
+    format('{{0}}/{{1:02d}}/{{0}}-{{1:02d}}-table{{2}}.txt', report_year, report_week, c.disease)
+        AS source_path
+FROM ({REPORT_COVERAGE}) c LEFT JOIN {REPORTS} r USING (file_path)
+GROUP BY c.disease, report_year, report_week HAVING bool_and(verdict IS DISTINCT FROM 'accepted')
+"""

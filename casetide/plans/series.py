@@ -8,6 +8,7 @@ from casetide import schemas
 from casetide.operators import baselines, series
 from casetide.operators.frames import only
 from casetide.operators.series import BY_DISEASE, BY_REGION
+from casetide.sources.tables import Write
 from casetide.sources.warehouse import Warehouse
 
 SERIES_VIEW = "weekly_series"
@@ -27,6 +28,16 @@ def disease_points(
     return series.weekly_points(only(warehouse.read(schemas.STAGING), "disease", diseases))
 
 
+def export_training_sets(warehouse: Warehouse, diseases: list[str] | None = None) -> Write:
+    """Publish the weekly totals as a view and as CSV files, and report the rows left out."""
+    staging = only(warehouse.read(schemas.STAGING), "disease", diseases)
+    totals = series.weekly_points(staging).withColumnRenamed("cases", "total_occurrences")
+    totals.createOrReplaceTempView(SERIES_VIEW)
+    warehouse.report(schemas.UNDATED_COUNTS, series.undated(staging))
+    training_sets = warehouse.table(schemas.TRAINING_SETS)
+    return training_sets.replace(totals) if diseases is None else training_sets.append(totals)
+
+
 def training_set_export(
     spark: SparkSession,
     data_dir: str,
@@ -38,13 +49,7 @@ def training_set_export(
     Each disease gets a folder with one file in date order, which a later export supersedes. The
     view ``weekly_series`` shows the same totals; ``undated_counts`` lists the rows left out.
     """
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    staging = only(warehouse.read(schemas.STAGING), "disease", diseases)
-    totals = series.weekly_points(staging).withColumnRenamed("cases", "total_occurrences")
-    totals.createOrReplaceTempView(SERIES_VIEW)
-    warehouse.report(schemas.UNDATED_COUNTS, series.undated(staging))
-    training_sets = warehouse.table(schemas.TRAINING_SETS)
-    return training_sets.replace(totals) if diseases is None else training_sets.append(totals)
+    return export_training_sets(Warehouse(spark, data_dir, output_dir), diseases).read()
 
 
 def series_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -86,7 +86,7 @@ def _backtest(
     weeks = tuning.backtest(series.pack(series.weekly_points(staging, keys), keys), keys, *dates)
     declared = weeks_table.spec.schema["predicted_incidence"].dataType
     predicted = F.coalesce(F.col("predicted_incidence").try_cast(declared), F.lit(0))
-    stored = weeks_table.replace(weeks.withColumn("predicted_incidence", predicted))
+    stored = weeks_table.replace(weeks.withColumn("predicted_incidence", predicted)).read()
     scores_table.replace(tuning.backtest_scores(stored, keys))
     return stored
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from casetide import schemas
 from casetide.operators import model_store
-from casetide.plans.forecasting import log_forecasts, train_models
+from casetide.plans.forecasting import forecast_log_rows, train_models
 from casetide.plans.loads import weekly_report_etl
 from casetide.plans.registry import REGISTRY_TABLES
-from casetide.plans.series import disease_points, training_set_export
+from casetide.plans.series import disease_points, export_training_sets
 from casetide.sources.runs import Run
 from casetide.sources.warehouse import Warehouse
 
@@ -27,7 +27,8 @@ def _train_and_predict(warehouse: Warehouse, run: Run, points: DataFrame) -> Dat
     objects = warehouse.table(schemas.MODEL_STORE).read_tagged(run.id)
     models = model_store.with_metadata(trained.select("disease", "model_id"), objects)
     models = model_store.load_models(models, objects, max_differences=model_store.MAX_ORDER)
-    return log_forecasts(warehouse, models, run.started_at)
+    forecasts = forecast_log_rows(warehouse, models, run.started_at)
+    return warehouse.table(schemas.PREDICTIONS).append(forecasts, run.id, extra=["horizon"]).read()
 
 
 def weekly_train_and_predict(
@@ -56,10 +57,10 @@ def weekly_refresh(
     Returns each disease's refreshed weekly totals followed by its eight forecast weeks.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    place = (spark, data_dir, warehouse.output_dir)
+    load = partial(weekly_report_etl, spark, data_dir, warehouse.output_dir, job_id, report_dir)
     with warehouse.run("weekly_refresh") as run:
-        run.stage("load", partial(weekly_report_etl, *place, job_id, report_dir))
-        run.stage("export", partial(training_set_export, *place))
+        run.stage("load", load)
+        run.stage("export", partial(export_training_sets, warehouse))
         points = disease_points(warehouse, from_training_sets=True)
         forecasts = _train_and_predict(warehouse, run, points)
 

@@ -9,7 +9,7 @@ it is reading. A table takes one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,26 +38,35 @@ def conform(rows: DataFrame, spec: TableSpec, extra: Sequence[str] = ()) -> Data
 
 def _to_folder_name(value: Column) -> Column:
     """Plain ASCII for any text. Escapes use ``~`` since Spark would escape ``%`` once more."""
-    return F.regexp_replace(F.translate(F.url_encode(value), "%", "~"), "^_", "~5F")
+    escaped = F.replace(F.url_encode(value), F.lit("%"), F.lit("~"))
+    # Spark's own name for the folder of empty values starts with two underscores.
+    return F.replace(escaped, F.lit("__"), F.lit("_~5F"))
 
 
 def _from_folder_name(name: Column) -> Column:
-    return F.url_decode(F.translate(F.coalesce(name, F.lit("")), "~", "%"))
+    return F.url_decode(F.replace(F.coalesce(name, F.lit("")), F.lit("~"), F.lit("%")))
 
 
-class _Write(NamedTuple):
+@dataclass(frozen=True)
+class Write:
+    """One write to a table, complete or not."""
+
+    table: Table
     number: int
     mode: str
     tag: str
-
-    @classmethod
-    def parse(cls, name: str) -> _Write:
-        number, mode, tag = name.removeprefix(f"{_WRITE}=").split("-", 2)
-        return cls(int(number), mode, tag)
+    extra: tuple[StructField, ...] = ()
 
     @property
-    def name(self) -> str:
-        return f"{_WRITE}={self.number:08d}-{self.mode}-{self.tag}"
+    def path(self) -> str:
+        return f"{self.table.folder}/{_WRITE}={self.number:08d}-{self.mode}-{self.tag}"
+
+    def is_complete(self) -> bool:
+        return files.exists(self.table.spark, f"{self.path}/_SUCCESS")
+
+    def read(self) -> DataFrame:
+        """Just the rows of this write, as stored."""
+        return self.table.scan([self], self.extra).drop(_WRITE)
 
 
 class Table:
@@ -87,60 +96,80 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        writes = self._complete_writes()
-        replaced_at = [i for i, write in enumerate(writes) if write.mode == "replace"]
-        if replaced_at:
-            return self._combine(writes[replaced_at[-1] :])
-        return self._combine(writes, self.seed)
+        writes = self._current_writes()
+        was_replaced = any(write.mode == "replace" for write in writes)
+        return self._combine(writes, None if was_replaced else self.seed)
 
     def read_tagged(self, prefix: str) -> DataFrame:
         """The rows that were written under tags starting with ``prefix``."""
-        return self._combine([w for w in self._complete_writes() if w.tag.startswith(prefix)])
+        tagged = (write for write in self._all_writes() if write.tag.startswith(prefix))
+        return self._combine([write for write in tagged if write.is_complete()])
 
     def empty(self) -> DataFrame:
         """No rows, in the table's columns."""
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.spec.schema)
         return self.spark.range(0).select(*nulls).where(F.lit(False))
 
-    def append(self, rows: DataFrame, tag: str = "", extra: Sequence[str] = ()) -> DataFrame:
-        """Add rows, all or none, and return them as stored.
+    def append(self, rows: DataFrame, tag: str = "", extra: Sequence[str] = ()) -> Write:
+        """Add rows, all or none.
 
         A write whose ``tag`` the table already has is skipped, which makes a replay harmless.
-        ``extra`` columns are stored and returned with these rows but are no part of the table.
+        ``extra`` columns are kept with this write, as a record of it, but are no part of the table.
         """
         return self._write("append", rows, tag, extra)
 
-    def replace(self, rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-        """Make these rows the whole table and return them as stored."""
+    def replace(self, rows: DataFrame, extra: Sequence[str] = ()) -> Write:
+        """Make these rows the whole table."""
         return self._write("replace", rows, "", extra)
 
     def clear(self) -> None:
         """Empty the table."""
-        files.write_text(self.spark, f"{self._path(self._next('replace', ''))}/_SUCCESS")
-
-    def _path(self, write: _Write) -> str:
-        return f"{self.folder}/{write.name}"
-
-    def _started_writes(self) -> list[_Write]:
-        names = files.list_names(self.spark, self.folder)
-        return [_Write.parse(name) for name in names if name.startswith(f"{_WRITE}=")]
+        nothing = Write(self, self._next_number(), "replace", "")
+        files.write_text(self.spark, f"{nothing.path}/_SUCCESS")
 
-    def _is_complete(self, write: _Write) -> bool:
-        return files.exists(self.spark, f"{self._path(write)}/_SUCCESS")
+    def compact(self) -> list[str]:
+        """Rewrite the table as one write. Returns the folders that it then no longer needs."""
+        current = self.replace(self.read())
+        return [write.path for write in self._all_writes() if write.number != current.number]
 
-    def _complete_writes(self) -> list[_Write]:
-        return [write for write in self._started_writes() if self._is_complete(write)]
-
-    def _next(self, mode: str, tag: str) -> _Write:
-        return _Write(1 + max((w.number for w in self._started_writes()), default=0), mode, tag)
+    def scan(self, writes: Sequence[Write], extra: Sequence[StructField] = ()) -> DataFrame:
+        """All rows of these writes, each with the name of its write."""
+        spec = self.spec
+        schema = StructType([*spec.schema, *extra, StructField(_WRITE, StringType())])
+        rows = (
+            self.spark.read.options(basePath=self.folder, **_FORMAT_OPTIONS[spec.format])
+            .load([write.path for write in writes], spec.format, schema)
+            .select(*schema.fieldNames())
+        )
+        if spec.folder_by:
+            rows = rows.withColumn(spec.folder_by, _from_folder_name(F.col(spec.folder_by)))
+        return rows
 
-    def _write(self, mode: str, rows: DataFrame, tag: str, extra: Sequence[str]) -> DataFrame:
-        same_tag = (write for write in self._started_writes() if tag and write.tag == tag)
-        write = next(filter(self._is_complete, same_tag), None)
-        if write is None:
-            write = self._next(mode, tag)
-            self._save(conform(rows, self.spec, extra), self._path(write))
-        return self._scan([write], [rows.schema[name] for name in extra]).drop(_WRITE)
+    def _all_writes(self) -> list[Write]:
+        prefix = f"{_WRITE}="
+        names = (n for n in files.list_names(self.spark, self.folder) if n.startswith(prefix))
+        parts = (name.removeprefix(prefix).split("-", 2) for name in names)
+        return [Write(self, int(number), mode, tag) for number, mode, tag in parts]
+
+    def _current_writes(self) -> list[Write]:
+        current = []
+        for write in filter(Write.is_complete, reversed(self._all_writes())):
+            current.append(write)
+            if write.mode == "replace":
+                break
+        return current
+
+    def _next_number(self) -> int:
+        return 1 + max((write.number for write in self._all_writes()), default=0)
+
+    def _write(self, mode: str, rows: DataFrame, tag: str, extra: Sequence[str]) -> Write:
+        extra_fields = tuple(rows.schema[name] for name in extra)
+        for earlier in self._all_writes() if tag else ():
+            if earlier.tag == tag and earlier.is_complete():
+                return Write(self, earlier.number, mode, tag, extra_fields)
+        write = Write(self, self._next_number(), mode, tag, extra_fields)
+        self._save(conform(rows, self.spec, extra), write.path)
+        return write
 
     def _save(self, rows: DataFrame, path: str) -> None:
         spec = self.spec
@@ -156,23 +185,13 @@ class Table:
             .save(path, format=spec.format, partitionBy=spec.folder_by)
         )
 
-    def _scan(self, writes: Sequence[_Write], extra: Sequence[StructField] = ()) -> DataFrame:
-        spec = self.spec
-        schema = StructType([*spec.schema, *extra, StructField(_WRITE, StringType())])
-        rows = (
-            self.spark.read.options(basePath=self.folder, **_FORMAT_OPTIONS[spec.format])
-            .load([self._path(write) for write in writes], spec.format, schema)
-            .select(*schema.fieldNames())
-        )
-        if spec.folder_by:
-            rows = rows.withColumn(spec.folder_by, _from_folder_name(F.col(spec.folder_by)))
-        return rows
-
-    def _combine(self, writes: Sequence[_Write], seed: str | None = None) -> DataFrame:
-        seeded = self.spark.read.schema(self.spec.schema).parquet(seed) if seed else self.empty()
+    def _combine(self, writes: Sequence[Write], seed: str | None = None) -> DataFrame:
+        seeded = self.spark.read.schema(self.spec.schema).parquet(seed) if seed else None
         if not writes:
-            return seeded
-        rows = self._scan(writes).unionByName(seeded.withColumn(_WRITE, F.lit("")))
+            return seeded if seed else self.empty()
+        rows = self.scan(writes)
+        if seed:
+            rows = rows.unionByName(seeded.withColumn(_WRITE, F.lit("")))
         if self.spec.replace_by and (seed or len(writes) > 1):
             newest = rows.groupBy(*self.spec.replace_by).agg(F.max(_WRITE).alias(_WRITE))
             rows = join_lookup(rows, newest, newest.columns, "left_semi")

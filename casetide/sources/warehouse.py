@@ -54,7 +54,7 @@ class Warehouse:
         """
         table = self.table(spec)
         stored = table.append(findings) if spec.replace_by else table.replace(findings)
-        if n_findings := stored.count():
+        if n_findings := stored.read().count():
             log.warning("%s: %d, listed in %s", spec.name, n_findings, table.folder)
 
     def run(self, job: str) -> AbstractContextManager[Run]:

@@ -7,11 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from casetide.schemas import TableSpec
+from casetide.sources import files
 from casetide.sources.warehouse import Warehouse
 
 
 def follow(warehouse: Warehouse, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
     """The table's Parquet files as a stream with its declared schema; new files are new rows."""
+    if not files.exists(warehouse.spark, f"{warehouse.data_dir}/{spec.name}.parquet"):
+        raise FileNotFoundError(f"no table {spec.name} in {warehouse.data_dir}")
     reader = warehouse.spark.readStream.schema(spec.schema)
     # By default Spark would ignore a file that is a week older than the newest it has seen.
     reader = reader.option("maxFileAge", "36500d")

@@ -80,7 +80,7 @@ def stream_weekly_totals(
     totals = warehouse.table(schemas.WEEKLY_TOTALS)
 
     def update(rows: DataFrame, tag: str) -> None:
-        arrived = delivered.append(loads.latest_counts(loads.valid_rows(rows)), tag)
+        arrived = delivered.append(loads.latest_counts(loads.valid_rows(rows)), tag).read()
         touched = narrow_to(delivered.read(), arrived, ["disease", "week_ending"])
         totals.append(loads.current_totals(touched), tag)
 

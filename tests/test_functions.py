@@ -123,3 +123,9 @@ def test_scores_over_arrays_and_over_rows(spark, actual, predicted, expected):
     assert arrays.select(*(score(*pair) for score in on_arrays)).first() == expected
     rows = arrays.select(F.inline(F.arrays_zip("a", "p")))
     assert rows.agg(scores.mse(*pair), scores.mae(*pair), scores.r2(*pair)).first() == expected
+
+
+def test_a_constant_spread_over_partitions_has_no_variance(spark):
+    rows = spark.range(0, 49_000, numPartitions=7).select((F.col("id") % 1000 / 7).alias("value"))
+    variances = rows.groupBy("value").agg(scores.variance(F.col("value")).alias("variance"))
+    assert variances.where("variance != 0").isEmpty()

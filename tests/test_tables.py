@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from casetide import plans, schemas
+from casetide import plans, schemas, streaming
 from casetide.schemas import TableSpec
 from casetide.sources import files
 from casetide.sources.tables import Table
@@ -54,7 +54,7 @@ def test_files_of_an_unfinished_write_are_ignored_and_its_tag_is_free(spark, row
     marker.unlink()
     assert table.read().isEmpty()
     for name in ("kept", "replayed"):
-        assert_same_rows(table.append(rows((name, 1)), tag="batch_0"), [("kept", 1)])
+        assert_same_rows(table.append(rows((name, 1)), tag="batch_0").read(), [("kept", 1)])
     assert_same_rows(table.read(), [("kept", 1)])
 
 
@@ -62,17 +62,23 @@ def test_later_rows_supersede_earlier_ones_of_their_key(spark, rows, tables, out
     table = Warehouse(spark, tables({KEYED: [("a", 0), ("z", 0)]}), output_dir).table(KEYED)
     table.append(rows(("a", 1), ("b", 1), ("b", 2)))
     table.append(rows(("b", 3), ("b", 3)))
-    assert_same_rows(table.read(), [("a", 1), ("b", 3), ("b", 3), ("z", 0)])
+    expected = [("a", 1), ("b", 3), ("b", 3), ("z", 0)]
+    assert_same_rows(table.read(), expected)
+
+    unneeded = table.compact()
+    assert len(unneeded) == 2 and all(Path(folder).exists() for folder in unneeded)
+    assert all("write=00000003" in path for path in table.read().inputFiles())
+    assert_same_rows(table.read(), expected)
 
 
 def test_any_text_survives_as_a_folder_name(spark, rows, output_dir):
     names = ["", " ", "007", "a/b", "a=b", "~41", "%41", "+", "é§*?[x]", "..", "null", "1e3", "\n"]
     values = [(name, 1) for name in [*names, "__HIVE_DEFAULT_PARTITION__"]]
-    assert_same_rows(Table(spark, KEYED, output_dir).create().append(rows(*values)), values)
+    assert_same_rows(Table(spark, KEYED, output_dir).create().append(rows(*values)).read(), values)
 
 
 def test_reading_one_folder_skips_the_others(spark, rows, output_dir):
-    stored = Table(spark, KEYED, output_dir).create().append(rows(("a b", 1), ("c", 2)))
+    stored = Table(spark, KEYED, output_dir).create().append(rows(("a b", 1), ("c", 2))).read()
     for path in Path(output_dir).glob("*/name=c/*.parquet"):
         path.write_text("made unreadable for this test")
     assert_same_rows(stored.where(F.col("name") == "a b"), [("a b", 1)])
@@ -87,6 +93,8 @@ def test_a_table_keeps_its_declared_schema(spark, output_dir):
 def test_a_missing_input_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="occurrences_staging"):
         plans.duplicate_keys(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="events"):
+        streaming.stream_weekly_events(spark, str(tmp_path))
 
 
 def test_a_cluster_has_to_name_its_shared_folder():
