@@ -123,6 +123,7 @@ def fit(
     steps: Column | int = 0,
     outputs: Sequence[str] = ("forecast",),
     history: str | None = None,
+    probe: bool = False,
 ) -> DataFrame:
     """Fit each row's ``orders``, without constant, to its ``train`` array.
 
@@ -133,6 +134,8 @@ def fit(
     ``ar``, ``ma``, ``seasonal_ar``, ``seasonal_ma``: the coefficients.
     ``sse``, ``sse_start``: the sum of squared errors at the coefficients, and with all at 0.
     ``residuals``: the model's one-step errors over the array ``history``.
+
+    ``probe`` makes sure that no small change of a single coefficient would fit better.
     """
 
     def work(tasks: pa.StructArray) -> dict:
@@ -146,7 +149,7 @@ def fit(
             return y, arma.difference(y, lengths, d, seasonal_d, s), lengths
 
         y, w, _ = unpack("train")
-        coefficients = arma.fit(w, n_terms, s)
+        coefficients = arma.fit(w, n_terms, s, probe)
         e = arma.errors(w, coefficients, s)
         ahead = arma.forecast(y, e, coefficients, d, seasonal_d, s, n_steps.max())
         results = {

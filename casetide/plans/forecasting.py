@@ -145,8 +145,8 @@ def sarima_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Fit (1,1,1)(1,1,1,52) to each disease with enough weeks, and store the coefficients."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     packed = _with_default_orders(series.pack(disease_points(warehouse), BY_DISEASE))
-    outputs = [*sarima.COEFFICIENTS, "sse_start", "sse"]
-    fitted = sarima.fit(packed.where("is_long"), ["disease", "n_points"], "cases", outputs=outputs)
+    keep, outputs = ["disease", "n_points"], [*sarima.COEFFICIENTS, "sse_start", "sse"]
+    fitted = sarima.fit(packed.where("is_long"), keep, "cases", outputs=outputs, probe=True)
     fitted = fitted.withColumns({name: F.get(name, 0) for name in sarima.COEFFICIENTS})
     return warehouse.table(schemas.SARIMA_COEFFICIENTS).replace(fitted).read()
 
