@@ -33,6 +33,15 @@ _OPTION_STYLES = {
 _OPTION_HELP = {
     "data_dir": "folder of the delivered <table>.parquet files; never written",
     "output_dir": "folder for written tables (default: a new one under spark.checkpoint.dir)",
+    "job_id": "only this download job (default: all)",
+    "diseases": "only these disease codes (default: all)",
+    "disease": "only this disease code (default: all)",
+    "region": "only this region (default: all)",
+    "report_dir": "read <job_id>/<report>.txt files from this folder instead of report_files",
+    "model_dir": "read stored objects from this folder instead of model_store",
+    "state_list": "read this pipe-delimited file instead of state_lines",
+    "from_training_sets": "read the exported CSV files instead of staging",
+    "files_per_batch": "the most files in one micro-batch (default: all that have arrived)",
 }
 
 
@@ -55,7 +64,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            name,
+            help=about.splitlines()[0],
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _add_options(command, job)
         command.add_argument("--show", type=int, default=20, help="result rows to print")
         command.add_argument("--save-to", help="new folder for the whole result, as Parquet")

@@ -5,23 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SECONDS_PER_DAY = 86_400
+from casetide.functions.dates import week_end
 
+WEEK_KEY = ("event_type", "week_ending")
 
-def weekly_event_counts(events: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Count distinct events per type and week, Sunday to Saturday in UTC. Works on streams too."""
+
+def first_arrivals(events: DataFrame, lateness: str | None = None) -> DataFrame:
+    """From a stream in update mode, each distinct event's type and week, once, when it first comes.
+
+    ``dropDuplicates`` would send all copies of an event to one task. An aggregate folds them
+    beforehand. It tells a new event by having seen it in one batch only: in a stream,
+    ``current_timestamp`` is the batch's own time, and is the same if the batch is replayed.
+    """
     # The stated zone keeps the session's own out of the conversion.
     instant = F.concat(F.col("ts").cast("string"), F.lit("Z")).cast("timestamp")
-    known = events.dropna(subset=["ts", "event_type"]).withColumn("ts", instant)
+    known = events.dropna(subset=["ts", "event_type"]).select(
+        "event_id",
+        "event_type",
+        week_end(F.col("ts").cast("date")).alias("week_ending"),
+        instant.alias("instant"),
+        F.current_timestamp().alias("batch_time"),
+    )
     if lateness:
-        known = known.withWatermark("ts", lateness)
-    # Windows count from the epoch, a Thursday; three days on is a Sunday.
-    week = F.window("ts", "7 days", startTime="3 days")
-    next_sunday = (F.unix_seconds("window.end") / _SECONDS_PER_DAY).cast("int")
-    saturday = F.date_from_unix_date(next_sunday - 1)
+        known = known.withWatermark("instant", lateness)
     return (
-        known.dropDuplicates(["event_id", "ts", "event_type"])
-        .groupBy("event_type", week)
-        .agg(F.count("*").alias("n_events"))
-        .select("event_type", saturday.alias("week_ending"), "n_events")
+        known.groupBy("event_id", "instant", *WEEK_KEY)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(*WEEK_KEY)
     )
+
+
+def weekly_counts(arrivals: DataFrame) -> DataFrame:
+    """The number of events per type and week. Weeks run from Sunday to Saturday in UTC."""
+    return arrivals.groupBy(*WEEK_KEY).agg(F.count("*").alias("n_events"))
+
+
+def added_to(stored: DataFrame, counts: DataFrame) -> DataFrame:
+    """The new totals of the weeks that ``counts`` adds to."""
+    touched = stored.join(counts, list(WEEK_KEY), "left_semi")
+    return counts.unionByName(touched).groupBy(*WEEK_KEY).agg(F.sum("n_events").alias("n_events"))

@@ -38,6 +38,11 @@ def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Regroup the thin remainder of a large scan, so that not every task writes a tiny file."""
+    return rows.hint("rebalance")
+
+
 def only(rows: DataFrame, column: str, wanted: str | Sequence[str] | None) -> DataFrame:
     """The rows whose column holds the wanted value or values; all rows for ``None``."""
     if wanted is None:

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetide.operators.joins import narrow_to
+from casetide.operators.frames import materialize
+from casetide.operators.joins import join_lookup, narrow_to
 from casetide.schemas import COUNT_KEY
 
 
 def repeated_keys(staging: DataFrame) -> DataFrame:
     """The keys staged more than once, and the cases by which that inflates the totals."""
     count, copies = F.col("occurrence_count"), F.col("copies")
-    repeated = staging.groupBy(*COUNT_KEY).count().where(F.col("count") > 1)
+    repeated = materialize(staging.groupBy(*COUNT_KEY).count().where(F.col("count") > 1))
     return (
-        narrow_to(staging, repeated, COUNT_KEY)
+        join_lookup(narrow_to(staging, repeated, COUNT_KEY), repeated, COUNT_KEY, "left_semi")
         .groupBy(*COUNT_KEY, count)
         .agg(F.count("*").alias("copies"))
         .groupBy(*COUNT_KEY)
@@ -25,7 +26,6 @@ def repeated_keys(staging: DataFrame) -> DataFrame:
             F.max(count).alias("max_count"),
             (F.sum(count * copies) - F.max(count)).alias("excess_count"),
         )
-        .where(F.col("n_rows") > 1)
     )
 
 

@@ -60,8 +60,10 @@ def _summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def weekly_points(staging: DataFrame, keys: Sequence[str] = BY_DISEASE) -> DataFrame:
-    """Sum staged counts per series and date. Repeated rows count; missing weeks stay missing."""
-    return _summed(dated(staging), keys)
+    """Sum staged counts per series and real date. Repeats count; missing weeks stay missing."""
+    # A day has only one spelling, so its text can be checked per sum rather than per row.
+    points = with_computed(_summed(staging, keys), day=iso_date(F.col("week_ending")))
+    return points.dropna(subset="day").select(*keys, F.col("day").alias("week_ending"), "cases")
 
 
 def saturday_points(staging: DataFrame, keys: Sequence[str] = BY_REGION) -> DataFrame:

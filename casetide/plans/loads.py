@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetide import schemas
 from casetide.operators import loads, reports
+from casetide.operators.frames import in_few_files
 from casetide.plans.reports import landed_reports, report_transform
 from casetide.schemas import COUNT_KEY
 from casetide.sources.tables import Table
@@ -49,7 +50,7 @@ def staging_insert_absent(
     warehouse = Warehouse(spark, data_dir, output_dir)
     staging = warehouse.table(schemas.STAGING)
     batches = _screened(warehouse, warehouse.read(schemas.PARSED_BATCHES))
-    staging.append(loads.absent_rows(batches, staging.read()))
+    staging.append(in_few_files(loads.absent_rows(batches, staging.read())))
     return staging.read()
 
 
@@ -122,7 +123,7 @@ def weekly_report_etl(
     raw, staging = warehouse.table(schemas.RAW_COUNTS), warehouse.table(schemas.STAGING)
     warehouse.table(schemas.DICTIONARY)
     parsed = report_transform(spark, data_dir, warehouse.output_dir, job_id, report_dir)
-    staging.append(loads.first_deliveries(_reload(raw, parsed), staging.read()))
+    staging.append(in_few_files(loads.first_deliveries(_reload(raw, parsed), staging.read())))
     return staging.read()
 
 
@@ -143,5 +144,6 @@ def named_report_etl(
     warehouse.report(schemas.NAMED_REJECTED_FILES, reports.rejected(opened))
     parsed = warehouse.table(schemas.NAMED_PARSED_REPORTS).append(reports.named_counts(opened))
     keys = ("disease_name", "region_name", "week_ending")
-    staging.append(loads.first_deliveries(_reload(raw, parsed.read()), staging.read(), keys))
+    absent = loads.first_deliveries(_reload(raw, parsed.read()), staging.read(), keys)
+    staging.append(in_few_files(absent))
     return staging.read()

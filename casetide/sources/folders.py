@@ -4,18 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from casetide.functions.text import split_lines, strip
 from casetide.sources import files
 
 
-def _read_files(spark: SparkSession, root: str, subfolder: str | None = None) -> DataFrame:
+def _read_files(
+    spark: SparkSession,
+    root: str,
+    subfolder: str | None = None,
+    reader: DataStreamReader | None = None,
+) -> DataFrame:
     """Each file's path below ``root``, its time of change in UTC and its bytes."""
     prefix = files.absolute_path(spark, root).rstrip("/") + "/"
     path = F.regexp_replace("path", r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?", "")
     changed_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
     return (
-        spark.read.format("binaryFile")
+        (reader or spark.read)
+        .format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
         .load(f"{root}/{subfolder}" if subfolder else root)
         .select(
@@ -26,14 +34,19 @@ def _read_files(spark: SparkSession, root: str, subfolder: str | None = None) ->
     )
 
 
-def read_report_folder(spark: SparkSession, root: str, job_id: str | None = None) -> DataFrame:
+def read_report_folder(
+    spark: SparkSession,
+    root: str,
+    job_id: str | None = None,
+    reader: DataStreamReader | None = None,
+) -> DataFrame:
     """``<root>/<job_id>/<file>`` as ``report_files`` rows. Only the given job's folder is listed.
 
-    Spark's file listing leaves out files of zero bytes.
+    With a stream ``reader`` the result is a stream. Spark leaves out files of zero bytes.
     """
     if job_id and not files.exists(spark, f"{root}/{job_id}"):
         raise LookupError(f"job {job_id!r} has no folder in {root}")
-    return _read_files(spark, root, job_id).toDF("file_path", "landed_at", "body")
+    return _read_files(spark, root, job_id, reader).toDF("file_path", "landed_at", "body")
 
 
 def read_object_folder(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,8 @@ it is reading. A table takes one writer at a time.
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,7 +21,10 @@ from casetide.operators.joins import join_lookup
 from casetide.schemas import TableSpec
 from casetide.sources import files
 
+log = logging.getLogger(__name__)
+
 _WRITE = "write"
+_WRITE_NAME = re.compile(rf"{_WRITE}=([0-9]+)-(append|replace)-?(.*)")
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true"}, "json": {"ignoreNullFields": "false"}}
 
 
@@ -59,7 +64,8 @@ class Write:
 
     @property
     def path(self) -> str:
-        return f"{self.table.folder}/{_WRITE}={self.number:08d}-{self.mode}-{self.tag}"
+        name = f"{_WRITE}={self.number:08d}-{self.mode}" + (f"-{self.tag}" if self.tag else "")
+        return f"{self.table.folder}/{name}"
 
     def is_complete(self) -> bool:
         return files.exists(self.table.spark, f"{self.path}/_SUCCESS")
@@ -146,10 +152,8 @@ class Table:
         return rows
 
     def _all_writes(self) -> list[Write]:
-        prefix = f"{_WRITE}="
-        names = (n for n in files.list_names(self.spark, self.folder) if n.startswith(prefix))
-        parts = (name.removeprefix(prefix).split("-", 2) for name in names)
-        return [Write(self, int(number), mode, tag) for number, mode, tag in parts]
+        names = map(_WRITE_NAME.fullmatch, files.list_names(self.spark, self.folder))
+        return [Write(self, int(name[1]), name[2], name[3]) for name in names if name]
 
     def _current_writes(self) -> list[Write]:
         current = []
@@ -169,6 +173,7 @@ class Table:
                 return Write(self, earlier.number, mode, tag, extra_fields)
         write = Write(self, self._next_number(), mode, tag, extra_fields)
         self._save(conform(rows, self.spec, extra), write.path)
+        log.info("wrote %s", write.path)
         return write
 
     def _save(self, rows: DataFrame, path: str) -> None:
@@ -179,6 +184,9 @@ class Table:
             # The cost lies in opening files, not in bytes, so every core takes a share.
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, spec.folder_by)
             rows = rows.sortWithinPartitions(spec.folder_by, *spec.sort_by)
+        elif spec.folder_by:
+            # Small folders become one file each, and a large one is split over many tasks.
+            rows = rows.hint("rebalance", F.col(spec.folder_by))
         (
             rows.write.options(**_FORMAT_OPTIONS[spec.format])
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -193,6 +201,10 @@ class Table:
         if seed:
             rows = rows.unionByName(seeded.withColumn(_WRITE, F.lit("")))
         if self.spec.replace_by and (seed or len(writes) > 1):
-            newest = rows.groupBy(*self.spec.replace_by).agg(F.max(_WRITE).alias(_WRITE))
-            rows = join_lookup(rows, newest, newest.columns, "left_semi")
+            # The oldest part, as a rule by far the largest, supersedes nothing.
+            later = sorted(writes, key=lambda write: write.number)[0 if seed else 1 :]
+            keys = self.spec.replace_by
+            newest = self.scan(later).groupBy(*keys).agg(F.max(_WRITE).alias("newest"))
+            is_current = F.coalesce("newest", _WRITE) == F.col(_WRITE)
+            rows = join_lookup(rows, newest, keys, "left").where(is_current)
         return rows.select(*self.spec.columns)

@@ -9,6 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casetide.operators.frames import in_few_files
 from casetide.schemas import TableSpec
 from casetide.sources import files
 from casetide.sources.runs import Run, resumable_run
@@ -52,7 +53,7 @@ class Warehouse:
 
         A table with ``replace_by`` collects findings over time; others hold the last run's.
         """
-        table = self.table(spec)
+        table, findings = self.table(spec), in_few_files(findings)
         stored = table.append(findings) if spec.replace_by else table.replace(findings)
         if n_findings := stored.read().count():
             log.warning("%s: %d, listed in %s", spec.name, n_findings, table.folder)

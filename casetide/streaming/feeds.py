@@ -4,22 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from casetide.schemas import TableSpec
 from casetide.sources import files
 from casetide.sources.warehouse import Warehouse
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of files as they appear, however late that is."""
+    # By default Spark would ignore a file that is a week older than the newest it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def follow(warehouse: Warehouse, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
     """The table's Parquet files as a stream with its declared schema; new files are new rows."""
     if not files.exists(warehouse.spark, f"{warehouse.data_dir}/{spec.name}.parquet"):
         raise FileNotFoundError(f"no table {spec.name} in {warehouse.data_dir}")
-    reader = warehouse.spark.readStream.schema(spec.schema)
-    # By default Spark would ignore a file that is a week older than the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(warehouse.spark, files_per_batch).schema(spec.schema)
     # Given as a pattern, the path may be a single file as well as a folder.
     return reader.parquet(f"{warehouse.data_dir}/{{{spec.name}.parquet}}")
 

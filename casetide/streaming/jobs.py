@@ -1,7 +1,7 @@
 """Streaming jobs. Each call takes in what has arrived since the last one and then returns.
 
-Counts may be revised years later, so no watermark could ever release their state. These jobs
-keep it in tables instead, and each micro-batch shuffles only the stored rows that it touches.
+Counts and forecasts may be revised years later, so no watermark could ever release their state.
+It is kept in tables instead, and each micro-batch shuffles only the stored rows that it touches.
 """
 
 from __future__ import annotations
@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casetide import schemas
-from casetide.operators import evaluation, loads, reports, series
-from casetide.operators.events import weekly_event_counts
-from casetide.operators.frames import use_all_cores
+from casetide.operators import evaluation, events, loads, reports, series
+from casetide.operators.frames import in_few_files, materialize, use_all_cores
 from casetide.operators.joins import narrow_to
+from casetide.sources.folders import read_report_folder
 from casetide.sources.warehouse import Warehouse
-from casetide.streaming.feeds import catch_up, follow
+from casetide.streaming.feeds import catch_up, file_stream, follow
 
 
 def stream_report_ingest(
@@ -22,10 +22,12 @@ def stream_report_ingest(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    report_dir: str | None = None,
 ) -> DataFrame:
     """Parse each newly landed report exactly once into ``streamed_reports``.
 
-    Bad files go to ``rejected_files``. Returns the stored rows summed per job, disease and week.
+    Follows the table of files or the folder ``report_dir``. Bad files go to ``rejected_files``.
+    Returns the stored rows summed per job, disease and week.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     parsed = warehouse.table(schemas.STREAMED_REPORTS)
@@ -33,10 +35,13 @@ def stream_report_ingest(
 
     def ingest(files: DataFrame, tag: str) -> None:
         opened = reports.open_reports(use_all_cores(files, "file_path"))
-        quarantine.append(reports.rejected(opened), tag)
+        quarantine.append(in_few_files(reports.rejected(opened)), tag)
         parsed.append(reports.weekly_counts(opened), tag)
 
-    landing = follow(warehouse, schemas.REPORT_FILES, files_per_batch)
+    if report_dir:
+        landing = read_report_folder(spark, report_dir, reader=file_stream(spark, files_per_batch))
+    else:
+        landing = follow(warehouse, schemas.REPORT_FILES, files_per_batch)
     catch_up(warehouse, "report_ingest", landing, ingest)
     return reports.ingest_summary(parsed.read())
 
@@ -56,7 +61,7 @@ def stream_insert_absent(
     quarantine = warehouse.table(schemas.STREAMED_REJECTED_ROWS)
 
     def insert(rows: DataFrame, tag: str) -> None:
-        quarantine.append(loads.invalid_rows(rows), tag)
+        quarantine.append(in_few_files(loads.invalid_rows(rows)), tag)
         staging.append(loads.first_counts(loads.valid_rows(rows), staging.read()), tag)
 
     arriving = follow(warehouse, schemas.PARSED_BATCHES, files_per_batch)
@@ -128,8 +133,12 @@ def stream_weekly_events(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     counts = warehouse.table(schemas.WEEKLY_EVENTS)
-    changed = weekly_event_counts(follow(warehouse, schemas.EVENTS, files_per_batch), lateness)
-    # No tag: Spark saves its state only as a batch is read, so a replay must not be skipped. The
-    # counts that it writes again merely supersede themselves.
-    catch_up(warehouse, "weekly_events", changed, lambda batch, _: counts.append(batch))
+
+    def add(arrivals: DataFrame, tag: str) -> None:
+        # Spark saves its state as a batch is read, so read it even if the write will be skipped.
+        new = materialize(events.weekly_counts(arrivals))
+        counts.append(events.added_to(counts.read(), new), tag)
+
+    arriving = events.first_arrivals(follow(warehouse, schemas.EVENTS, files_per_batch), lateness)
+    catch_up(warehouse, "weekly_events", arriving, add)
     return counts.read()

@@ -1,5 +1,6 @@
 """The streams end in the same state however their input is cut up, ordered or interrupted."""
 
+import os
 import random
 from datetime import date, datetime
 
@@ -13,6 +14,7 @@ from casetide.streaming import jobs_sql
 from tests import awkward
 from tests.support import (
     assert_same_rows,
+    report,
     rows_of,
     run_sql,
     settings,
@@ -64,6 +66,25 @@ def test_streamed_keys_are_staged_once(spark, tmp_path, output_dir):
     assert warehouse.read(schemas.STREAMED_REJECTED_ROWS).count() == invalid.num_rows
 
 
+def test_reports_landing_in_a_folder_are_parsed_once_however_old(spark, tmp_path, output_dir):
+    landing = tmp_path / "landing"
+    (landing / "job 1").mkdir(parents=True)
+    for n, path in enumerate(landing / "job 1" / name for name in ("table1.txt", "table1 (1).txt")):
+        path.write_bytes(report("Ash\t4"))
+        os.utime(path, (0, 1_700_000_000 - n * 100_000_000))
+        summary = streaming.stream_report_ingest(spark, "", output_dir, report_dir=str(landing))
+    assert_same_rows(summary, [("job 1", "1", date(2024, 3, 9), 2, 2, 8)])
+
+
+@pytest.mark.parametrize("lateness", [None, "14 days"])
+def test_an_event_redelivered_in_a_later_batch_counts_once(spark, tmp_path, output_dir, lateness):
+    for n in range(3):
+        rows = [(event_id, datetime(2024, 3, 30), "case") for event_id in range(n + 1)] * 2
+        write_parquet(tmp_path / "events.parquet" / f"{n}.parquet", schemas.EVENTS, rows)
+    counts = streaming.stream_weekly_events(spark, str(tmp_path), output_dir, 1, lateness)
+    assert_same_rows(counts, [("case", date(2024, 3, 30), 3)])
+
+
 def test_events_later_than_the_allowed_lateness_are_dropped(spark, tmp_path, output_dir):
     for n, days in enumerate([[(3, 30)], [(3, 30)], [(1, 2), (3, 20)]]):
         rows = [(n, datetime(2024, *day), "case") for day in days]
