@@ -37,15 +37,18 @@ def dated(staging: DataFrame) -> DataFrame:
     return staging.where(iso_date(day).isNotNull()).withColumn("week_ending", day.try_cast("date"))
 
 
-def undated(staging: DataFrame) -> DataFrame:
-    """What ``dated`` leaves out, counted per disease and date text."""
-    return (
-        staging.where(iso_date(F.col("week_ending")).isNull())
-        .groupBy("disease", "week_ending")
-        .agg(F.count("*").alias("n_rows"), F.sum("occurrence_count").alias("total_count"))
+def fold_regions(staging: DataFrame) -> DataFrame:
+    """Staging with one row per disease and date text, which stands for ``n_rows`` rows."""
+    return staging.groupBy("disease", "week_ending").agg(
+        F.count("*").alias("n_rows"), F.sum("occurrence_count").alias("occurrence_count")
     )
 
 
+def undated(staging: DataFrame) -> DataFrame:
+    """The staged rows that ``dated`` leaves out."""
+    return staging.where(iso_date(F.col("week_ending")).isNull())
+
+
 def since(staging: DataFrame, as_of: date, months: int) -> DataFrame:
     """Staged rows from some calendar months before ``as_of`` on.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,7 +54,7 @@ _ENDING = rf"(?i)(?: order by ({_SORT_KEY}(?:, {_SORT_KEY})*+))?(?: limit ([0-9]
 _ONE_BLOCK = r"(?i)^select [^']+? from .+ where "
 _BEYOND_ONE_BLOCK = (
     r"(?i).\b(?:select|distinct|over|or|not|case|between|left|right|full|anti|having|rollup|cube"
-    r"|grouping|order|sort|limit|offset)\b|\bfrom\b.+\bfrom\b"
+    r"|grouping|union|except|intersect|order|sort|limit|offset)\b|\bfrom\b.+\bfrom\b"
 )
 _BEFORE_ARGUMENT = r"(?i)\b(?:where|and) [\w.`]+ ?= ?\z"
 _AFTER_ARGUMENT = r"(?i)^ (?:and|group|order|limit) "
@@ -141,21 +142,38 @@ def members(prepared: DataFrame, family: Row) -> DataFrame:
     )
 
 
+def one_by_one(prepared: DataFrame, family: Row) -> DataFrame:
+    """The prepared statements of one family, each made a family of its own."""
+    return members(prepared, family).withColumn("template", F.col("statement"))
+
+
+def failure(prepared: DataFrame, family: Row, error: Exception) -> DataFrame:
+    """The ``error`` as the result of each statement of a family."""
+    message = str(error).strip().partition("\n")[0]
+    return members(prepared, family).select("statement", F.lit(message).alias("error"))
+
+
 def first_rows(prepared: DataFrame, family: Row) -> DataFrame:
     """The first rows that each statement of a family gives: ``row_no`` and a JSON ``answer``."""
-    session = prepared.sparkSession
-    example = session.sql(family.example)
-    if family.n_statements == 1:
-        first = example.limit(ANSWER_ROWS).coalesce(1)
-        return first.select(
-            F.lit(family.example).alias("statement"),
-            (F.monotonically_increasing_id() + 1).cast("int").alias("row_no"),
-            to_document("*").alias("answer"),
-        )
+    try:
+        example = prepared.sparkSession.sql(family.example)
+    except AnalysisException as error:
+        return failure(prepared, family, error)
+    if family.n_statements > 1:
+        return _first_rows_together(prepared, family, example.columns)
+    first = example.limit(ANSWER_ROWS).coalesce(1)
+    return first.select(
+        F.lit(family.example).alias("statement"),
+        (F.monotonically_increasing_id() + 1).cast("int").alias("row_no"),
+        to_document("*").alias("answer"),
+    )
 
+
+def _first_rows_together(prepared: DataFrame, family: Row, headings: list[str]) -> DataFrame:
+    session = prepared.sparkSession
     # The rows are ranked out here: inside a lateral join, Spark loses an order by a column that
     # the statement does not return. Such columns are returned for the purpose, then left out.
-    names = [name.lower() for name in example.columns]
+    names = [name.lower() for name in headings]
     keys = [key.split() for key in family.order_by.lower().split(", ") if key]
     hidden = [key for key, *_ in keys if not key.isdigit() and key not in names]
     widened = "".join(f", {key}" for key in hidden) + " from "
@@ -172,7 +190,7 @@ def first_rows(prepared: DataFrame, family: Row) -> DataFrame:
         F.col("row_limit").alias("_row_limit"),
         *(F.get("arguments", i).alias(f"_argument_{i}") for i in numbers),
     ).createOrReplaceTempView("_asked")
-    returned = (F.col(column).alias(name) for column, name in zip(columns, example.columns))
+    returned = (F.col(column).alias(name) for column, name in zip(columns, headings))
     in_order = Window.partitionBy("_statement").orderBy(*(sort_key(*key) for key in keys), *columns)
     return (
         session.sql(f"SELECT * FROM _asked, LATERAL ({block}) result({', '.join(columns)})")

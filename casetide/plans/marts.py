@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from casetide import schemas
 from casetide.operators import marts, series
 from casetide.operators.diseases import symptom_table
-from casetide.operators.frames import only
+from casetide.operators.frames import materialize, only
 from casetide.plans.series import disease_points
 from casetide.sources.warehouse import Warehouse
 
@@ -115,5 +115,5 @@ def dashboard_latest(
 ) -> DataFrame:
     """Give one value per disease and week: actual totals, continued by the newest model."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    predictions = warehouse.read(schemas.PREDICTIONS)
-    return marts.actuals_then_newest_forecast(disease_points(warehouse), predictions)
+    totals = materialize(disease_points(warehouse))
+    return marts.actuals_then_newest_forecast(totals, warehouse.read(schemas.PREDICTIONS))

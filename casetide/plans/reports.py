@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetide import schemas
 from casetide.operators import coverage, diseases, reports
-from casetide.operators.frames import use_all_cores
+from casetide.operators.frames import materialize, use_all_cores
 from casetide.operators.loads import one_job
 from casetide.sources.folders import read_report_folder
 from casetide.sources.warehouse import Warehouse
@@ -37,9 +37,9 @@ def report_file_audit(
     (``too_short``) or its first line names no real day (``no_date``).
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    opened = landed_reports(warehouse)
-    warehouse.report(schemas.REJECTED_FILES, reports.rejected(opened))
-    return opened.select("file_path", "job_id", "disease", "n_lines", "week_ending", "verdict")
+    audit = materialize(landed_reports(warehouse).drop("disease_name", "data"))
+    warehouse.report(schemas.REJECTED_FILES, reports.rejected(audit))
+    return audit
 
 
 def report_transform(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetide import schemas
 from casetide.operators import baselines, series
-from casetide.operators.frames import only
+from casetide.operators.frames import materialize, only
 from casetide.operators.series import BY_DISEASE, BY_REGION
 from casetide.sources.tables import Write
 from casetide.sources.warehouse import Warehouse
@@ -28,13 +28,17 @@ def disease_points(
     return series.weekly_points(only(warehouse.read(schemas.STAGING), "disease", diseases))
 
 
+def _totals(staging: DataFrame) -> DataFrame:
+    return series.weekly_points(staging).withColumnRenamed("cases", "total_occurrences")
+
+
 def export_training_sets(warehouse: Warehouse, diseases: list[str] | None = None) -> Write:
     """Publish the weekly totals as a view and as CSV files, and report the rows left out."""
     staging = only(warehouse.read(schemas.STAGING), "disease", diseases)
-    totals = series.weekly_points(staging).withColumnRenamed("cases", "total_occurrences")
-    totals.createOrReplaceTempView(SERIES_VIEW)
-    warehouse.report(schemas.UNDATED_COUNTS, series.undated(staging))
-    training_sets = warehouse.table(schemas.TRAINING_SETS)
+    _totals(staging).createOrReplaceTempView(SERIES_VIEW)
+    folded = materialize(series.fold_regions(staging))
+    warehouse.report(schemas.UNDATED_COUNTS, series.undated(folded))
+    training_sets, totals = warehouse.table(schemas.TRAINING_SETS), _totals(folded)
     return training_sets.replace(totals) if diseases is None else training_sets.append(totals)
 
 

@@ -261,7 +261,7 @@ STREAMED_REJECTED_ROWS = TableSpec("streamed_rejected_rows", _REJECTED_ROW)
 UNDATED_COUNTS = TableSpec(
     "undated_counts",
     """disease string not null, week_ending string not null, n_rows bigint not null,
-    total_count bigint not null""",
+    occurrence_count bigint not null""",
 )
 INCOMPLETE_SHEETS = TableSpec(
     "incomplete_sheets",

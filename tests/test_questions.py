@@ -49,6 +49,14 @@ def as_replies(sql_texts):
     return [json.dumps({"SQL": text}) for text in sql_texts]
 
 
+def session_with_views(spark, data_dir):
+    session = statements.guarded_session(spark)
+    plans.mega_table(session, data_dir)
+    for spec in QUERYABLE_TABLES:
+        Warehouse(session, data_dir).read(spec).createTempView(spec.name)
+    return session
+
+
 def test_statements_run_together_give_what_each_gives_alone(spark, ask):
     values = ("'1'", '"2"', "'no such; disease -- '")
     sql_texts = [text.format(value) for text in SHARED + SINGLE for value in values]
@@ -58,16 +66,37 @@ def test_statements_run_together_give_what_each_gives_alone(spark, ask):
         assert (row.outcome, row.row_no) == ("answered", len(answered[row.reply_id]) + 1), row
         answered[row.reply_id].append(json.loads(row.answer))
 
-    session = spark.newSession()
-    plans.mega_table(session, warehouse.data_dir)
-    for spec in QUERYABLE_TABLES:
-        Warehouse(session, warehouse.data_dir).read(spec).createTempView(spec.name)
+    session = session_with_views(spark, warehouse.data_dir)
     for i, text in enumerate(sql_texts):
         assert answered[i] == [row.asDict() for row in session.sql(text).take(5)], text
     families = statements.families(warehouse.read(schemas.STATEMENTS))
     assert families.count() == len(SHARED) + len(SINGLE) * len(values)
 
 
+def test_statements_that_cannot_run_together_run_one_by_one(ask):
+    text = f"SELECT occurrence_count AS n {COUNTS} WHERE disease = '{{}}' ORDER BY ALL LIMIT 1"
+    _, answers = ask(as_replies([text.format("01"), text.format("4")]))
+    assert [row.answer for row in answers.collect()] == ['{"n":1}', '{"n":-1}']
+
+
+def test_recorded_replies_are_answered_as_their_statements_say(spark, small_dir):
+    answers = plans.question_answers(spark, small_dir)
+    assert answers.where("outcome in ('refused', 'failed')").isEmpty()
+    answered = defaultdict(list)
+    ran = answers.where("outcome != 'no_sql'").select("statement", "row_no", "answer").distinct()
+    for row in ran.orderBy("row_no").collect():
+        answered[row.statement] += [json.loads(row.answer)] if row.answer else []
+    assert len(answered) > 20
+
+    session = session_with_views(spark, small_dir)
+    for text, rows in answered.items():
+        direct = session.sql(text).take(5)
+        assert len(rows) == len(direct), text
+        # Tied rows may come in any order, so only the figures that they are sorted by are compared.
+        for name in {"cases", "rate"}.intersection(*rows):
+            assert [row[name] for row in rows] == [row[name] for row in direct], text
+
+
 def test_bad_statements_get_an_outcome_and_harm_nothing(spark, ask):
     spark.range(1).createOrReplaceTempView("private_view")
     expected = {
