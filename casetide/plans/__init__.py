@@ -92,7 +92,7 @@ from casetide.plans.tuning import (
     regional_backtest,
     sarima_tuning,
 )
-from casetide.plans.weekly import weekly_refresh, weekly_train_and_predict
+from casetide.plans.weekly import retune_failing_models, weekly_refresh, weekly_train_and_predict
 
 __all__ = [
     "ar1_forecast",
@@ -145,6 +145,7 @@ __all__ = [
     "reporting_gaps",
     "required_audit",
     "retrain_candidates",
+    "retune_failing_models",
     "rolling_origin_backtest",
     "sarima_fit",
     "sarima_training",

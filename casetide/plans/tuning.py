@@ -14,19 +14,28 @@ from casetide.operators.frames import materialize, only
 from casetide.operators.series import BY_DISEASE, BY_REGION, TRAIN_END, VALIDATION_END
 from casetide.plans.series import disease_points
 from casetide.schemas import TableSpec
+from casetide.sources.runs import Run
 from casetide.sources.warehouse import Warehouse
 
 # With this many training points, there are enough candidates to spend the whole budget on.
 MIN_BUDGETED_POINTS = 20
 
 
-def _store_results(warehouse: Warehouse, job: str, tuned: DataFrame) -> None:
+def _store_results(warehouse: Warehouse, run: Run, tuned: DataFrame) -> None:
     """Write a JSON file per disease, and the same record to the model store for training."""
-    with warehouse.run(job) as run:
-        records = model_store.tuning_records(tuned, run.id, run.started_at)
-        warehouse.table(schemas.TUNING_RESULTS).append(records)
-        objects = model_store.tuning_objects(records, run.started_at)
-        warehouse.table(schemas.MODEL_STORE).append(objects)
+    records = model_store.tuning_records(tuned, run.id, run.started_at)
+    warehouse.table(schemas.TUNING_RESULTS).append(records)
+    warehouse.table(schemas.MODEL_STORE).append(model_store.tuning_objects(records, run.started_at))
+
+
+def tune_models(warehouse: Warehouse, run: Run, points: DataFrame) -> DataFrame:
+    """Search the full grid for each disease, report the failures and store the winners."""
+    split = series.tuning_split(series.pack(points, BY_DISEASE))
+    tuned = materialize(tuning.grid_search(split, BY_DISEASE))
+    failed = tuned.select("disease", F.explode("failed").alias("orders"))
+    warehouse.report(schemas.FAILED_CANDIDATES, failed.withColumns(sarima.order_lists()))
+    _store_results(warehouse, run, tuned)
+    return tuned
 
 
 def sarima_tuning(
@@ -43,11 +52,8 @@ def sarima_tuning(
     winner.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    packed = series.pack(disease_points(warehouse, diseases, from_training_sets), BY_DISEASE)
-    tuned = materialize(tuning.grid_search(series.tuning_split(packed), BY_DISEASE))
-    failed = tuned.select("disease", F.explode("failed").alias("orders"))
-    warehouse.report(schemas.FAILED_CANDIDATES, failed.withColumns(sarima.order_lists()))
-    _store_results(warehouse, "sarima_tuning", tuned)
+    with warehouse.run("sarima_tuning") as run:
+        tuned = tune_models(warehouse, run, disease_points(warehouse, diseases, from_training_sets))
     n_valid = F.col("n_holdout").alias("n_valid")
     return tuned.select("disease", "n_train", n_valid, "orders.*", "mse", "mae", "r2")
 
@@ -68,7 +74,8 @@ def budgeted_tuning(
     packed = series.pack(disease_points(warehouse, diseases, from_training_sets), BY_DISEASE)
     long_enough = series.tuning_split(packed).where(F.col("n_train") >= MIN_BUDGETED_POINTS)
     tuned = materialize(tuning.budgeted_search(long_enough, BY_DISEASE))
-    _store_results(warehouse, "budgeted_tuning", tuned)
+    with warehouse.run("budgeted_tuning") as run:
+        _store_results(warehouse, run, tuned)
     is_best = (F.col("trial_no") == F.col("best_trial_no")).alias("is_best")
     trials = tuned.select("disease", "n_train", "best_trial_no", F.inline("trials"))
     return trials.select("disease", "trial_no", "n_train", "orders.*", "mse", is_best)

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide import schemas
-from casetide.operators import model_store
+from casetide.operators import evaluation, model_store
+from casetide.operators.frames import materialize
 from casetide.plans.forecasting import forecast_log_rows, train_models
 from casetide.plans.loads import weekly_report_etl
 from casetide.plans.registry import REGISTRY_TABLES
 from casetide.plans.series import disease_points, export_training_sets
+from casetide.plans.tuning import tune_models
 from casetide.sources.runs import Run
 from casetide.sources.warehouse import Warehouse
 
@@ -28,7 +30,9 @@ def _train_and_predict(warehouse: Warehouse, run: Run, points: DataFrame) -> Dat
     models = model_store.with_metadata(trained.select("disease", "model_id"), objects)
     models = model_store.load_models(models, objects, max_differences=model_store.MAX_ORDER)
     forecasts = forecast_log_rows(warehouse, models, run.started_at)
-    return warehouse.table(schemas.PREDICTIONS).append(forecasts, run.id, extra=["horizon"]).read()
+    logged = warehouse.table(schemas.PREDICTIONS).append(forecasts, run.id, extra=["horizon"])
+    columns = ["disease", "horizon", "target_date", "model_id", "predicted_occurrence"]
+    return logged.read().select(columns)
 
 
 def weekly_train_and_predict(
@@ -41,8 +45,7 @@ def weekly_train_and_predict(
     warehouse = Warehouse(spark, data_dir, output_dir)
     points = disease_points(warehouse, from_training_sets=from_training_sets)
     with warehouse.run("weekly_train_and_predict") as run:
-        forecasts = _train_and_predict(warehouse, run, points)
-    return forecasts.select("disease", "horizon", "target_date", "model_id", "predicted_occurrence")
+        return _train_and_predict(warehouse, run, points)
 
 
 def weekly_refresh(
@@ -77,3 +80,27 @@ def weekly_refresh(
         "predicted_occurrence",
     )
     return actual.unionByName(ahead, allowMissingColumns=True)
+
+
+def retune_failing_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = evaluation.RETRAIN_THRESHOLD,
+) -> DataFrame:
+    """Tune, train and forecast anew the diseases whose newest checkable model misses badly.
+
+    That spares them the wait for the quarterly search. Returns the new forecasts, each with the
+    model that it replaces and that model's mean squared error.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    totals = materialize(disease_points(warehouse))
+    accuracy = evaluation.model_accuracy(warehouse.read(schemas.PREDICTIONS), totals)
+    failing = materialize(evaluation.failing_models(accuracy, threshold)).select(
+        "disease", F.col("model_id").alias("old_model_id"), F.col("mse").alias("old_mse")
+    )
+    points = totals.join(failing, "disease", "left_semi")
+    with warehouse.run("retune_failing_models") as run:
+        run.stage("tune", partial(tune_models, warehouse, run, points))
+        forecasts = _train_and_predict(warehouse, run, points)
+    return forecasts.join(failing, "disease")

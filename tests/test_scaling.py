@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casetide import plans
 from casetide.operators.frames import with_position
 from casetide.operators.joins import join_lookup, narrow_to
-from tests.support import settings
+from tests.support import assert_same_rows, settings
 
 # Makes small test data behave as if nothing fitted a broadcast or a single task.
 AS_IF_LARGE = {
@@ -100,3 +100,20 @@ def test_rows_are_folded_before_their_first_shuffle(spark, small_dir, job):
 @pytest.mark.parametrize("job", [plans.model_leaderboard, plans.forest_features])
 def test_unbounded_groups_are_ranked_without_a_window(spark, small_dir, job):
     assert "Window" not in executed_plan(job(spark, small_dir))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        plans.budgeted_tuning,
+        plans.forest_regression,
+        plans.model_leaderboard,
+        plans.regional_backtest,
+        plans.regional_forecast,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_results_do_not_depend_on_how_the_work_is_divided(spark, small_dir, job):
+    expected = job(spark, small_dir).toArrow()
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
+        assert_same_rows(job(spark, small_dir), expected)

@@ -15,7 +15,8 @@ from casetide.operators.sarima import ORDER_FIELDS
 from casetide.operators.series import BY_DISEASE, TRAIN_END, VALIDATION_END
 from casetide.sources.warehouse import Warehouse
 from tests import by_hand
-from tests.support import assert_same_rows, staged
+from tests.awkward import NOON
+from tests.support import LAST_SATURDAY, assert_same_rows, staged, stop_after_each_write
 
 
 def orders_of(row):
@@ -112,6 +113,29 @@ def test_a_result_replaces_the_earlier_one_and_feeds_training(spark, tables, out
     assert_same_rows(planned.select("outcome", "seasonal_d", "s"), [("ready", 1, 4)] * 2)
 
 
+def test_only_diseases_that_were_missed_get_new_models(spark, tables, output_dir):
+    cycle = [30, 90, 40, 10]
+    logged = {"1": [21.0, 21.0], "2": [20.0, float("nan")], "unstaged": [500.0]}
+    data_dir = tables(
+        {
+            schemas.STAGING: [row for disease in "123" for row in staged(disease, cycle * 20)],
+            schemas.PREDICTIONS: [
+                (f"old {disease}", NOON, LAST_SATURDAY, value, disease)
+                for disease, values in logged.items()
+                for value in values
+            ],
+        }
+    )
+    result, _ = stop_after_each_write(
+        lambda: plans.retune_failing_models(spark, data_dir, output_dir)
+    )
+    [(model_id, *_)] = Warehouse(spark, data_dir, output_dir).read(schemas.MODEL_RUNS).collect()
+    assert_same_rows(
+        result.drop("target_date"),
+        [("1", h, model_id, float(value), "old 1", 121.0) for h, value in enumerate(cycle * 2, 1)],
+    )
+
+
 def test_budgeted_tuning_spends_twenty_repeatable_trials(spark, sample_dir):
     result = plans.budgeted_tuning(spark, sample_dir)
     trials = defaultdict(list)
