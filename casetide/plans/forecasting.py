@@ -103,7 +103,8 @@ def sarima_training(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     points = disease_points(warehouse, diseases, from_training_sets)
-    with warehouse.run("sarima_training") as run:
+    options = diseases, from_training_sets, model_dir, stop_at_cutoff
+    with warehouse.run("sarima_training", *options) as run:
         models = train_models(warehouse, run, points, model_dir, stop_at_cutoff)
     orders = (registry.order_text(name).alias(name) for name in ("arima_order", "seasonal_order"))
     return models.select(

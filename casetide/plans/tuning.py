@@ -52,7 +52,7 @@ def sarima_tuning(
     winner.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    with warehouse.run("sarima_tuning") as run:
+    with warehouse.run("sarima_tuning", diseases, from_training_sets) as run:
         tuned = tune_models(warehouse, run, disease_points(warehouse, diseases, from_training_sets))
     n_valid = F.col("n_holdout").alias("n_valid")
     return tuned.select("disease", "n_train", n_valid, "orders.*", "mse", "mae", "r2")
@@ -74,7 +74,7 @@ def budgeted_tuning(
     packed = series.pack(disease_points(warehouse, diseases, from_training_sets), BY_DISEASE)
     long_enough = series.tuning_split(packed).where(F.col("n_train") >= MIN_BUDGETED_POINTS)
     tuned = materialize(tuning.budgeted_search(long_enough, BY_DISEASE))
-    with warehouse.run("budgeted_tuning") as run:
+    with warehouse.run("budgeted_tuning", diseases, from_training_sets) as run:
         _store_results(warehouse, run, tuned)
     is_best = (F.col("trial_no") == F.col("best_trial_no")).alias("is_best")
     trials = tuned.select("disease", "n_train", "best_trial_no", F.inline("trials"))

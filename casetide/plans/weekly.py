@@ -44,7 +44,7 @@ def weekly_train_and_predict(
     """Set up the registry, train every tuned disease and log its next eight weeks."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     points = disease_points(warehouse, from_training_sets=from_training_sets)
-    with warehouse.run("weekly_train_and_predict") as run:
+    with warehouse.run("weekly_train_and_predict", from_training_sets) as run:
         return _train_and_predict(warehouse, run, points)
 
 
@@ -61,7 +61,7 @@ def weekly_refresh(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     load = partial(weekly_report_etl, spark, data_dir, warehouse.output_dir, job_id, report_dir)
-    with warehouse.run("weekly_refresh") as run:
+    with warehouse.run("weekly_refresh", job_id, report_dir) as run:
         run.stage("load", load)
         run.stage("export", partial(export_training_sets, warehouse))
         points = disease_points(warehouse, from_training_sets=True)
@@ -100,7 +100,7 @@ def retune_failing_models(
         "disease", F.col("model_id").alias("old_model_id"), F.col("mse").alias("old_mse")
     )
     points = totals.join(failing, "disease", "left_semi")
-    with warehouse.run("retune_failing_models") as run:
+    with warehouse.run("retune_failing_models", threshold) as run:
         run.stage("tune", partial(tune_models, warehouse, run, points))
         forecasts = _train_and_predict(warehouse, run, points)
     return forecasts.join(failing, "disease")

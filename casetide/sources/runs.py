@@ -30,11 +30,20 @@ class Run:
     def started_at(self) -> datetime:
         return datetime.strptime(self.id.split("_")[0], _TIME_FORMAT)
 
+    def _marker(self, name: str) -> str:
+        return f"{self.folder}/{self.id}/{name}"
+
     def has(self, marker: str) -> bool:
-        return files.exists(self.spark, f"{self.folder}/{self.id}/{marker}")
+        return files.exists(self.spark, self._marker(marker))
+
+    def mark(self, marker: str, text: str = "") -> None:
+        files.write_text(self.spark, self._marker(marker), text)
 
-    def mark(self, marker: str) -> None:
-        files.write_text(self.spark, f"{self.folder}/{self.id}/{marker}")
+    def can_resume(self, arguments: str) -> bool:
+        """Whether this run was started with these arguments and has not finished."""
+        if self.has("finished") or not self.has("started"):
+            return False
+        return files.read_text(self.spark, self._marker("started")) == arguments
 
     def stage(self, name: str, work: Callable[[], object]) -> None:
         """Do ``work`` unless this run has completed it. Work cut short must be safe to redo."""
@@ -46,12 +55,14 @@ class Run:
 
 
 @contextmanager
-def resumable_run(spark: SparkSession, folder: str) -> Iterator[Run]:
-    """Continue the last run in ``folder`` if it never finished; otherwise start a new one."""
+def resumable_run(spark: SparkSession, folder: str, arguments: str) -> Iterator[Run]:
+    """Continue the last run in ``folder`` if it was asked for the same and never finished."""
     earlier = files.list_names(spark, folder)
     run = Run(spark, folder, earlier[-1]) if earlier else None
-    if run is None or run.has("finished"):
+    if run and run.can_resume(arguments):
+        log.warning("resuming the run of %s UTC, without its completed stages", run.started_at)
+    else:
         run = Run(spark, folder, f"{datetime.now(UTC):{_TIME_FORMAT}}_{uuid.uuid4().hex}")
-        run.mark("started")
+        run.mark("started", arguments)
     yield run
     run.mark("finished")

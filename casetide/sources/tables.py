@@ -86,6 +86,7 @@ class Table:
         self.spec = spec
         self.folder = folder
         self.seed = seed
+        self.appended_files = f"{folder}/{_WRITE}=*-append*/part-*"
         self._schema_file = f"{folder}/_schema.json"
 
     def exists(self) -> bool:

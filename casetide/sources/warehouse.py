@@ -41,12 +41,16 @@ class Warehouse:
         """A table to write to, created with its declared schema if it is absent."""
         return self._open(spec).create()
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """A table's current rows. One that was neither delivered nor created is an error."""
+    def existing(self, spec: TableSpec) -> Table:
+        """A table to read from. One that was neither delivered nor created is an error."""
         table = self._open(spec)
         if not table.exists():
             raise FileNotFoundError(f"no table {spec.name} in {self.data_dir} or {self.output_dir}")
-        return table.read()
+        return table
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        """An existing table's current rows."""
+        return self.existing(spec).read()
 
     def report(self, spec: TableSpec, findings: DataFrame) -> None:
         """Store what a job had to leave out, and log how much it was and where to look.
@@ -58,9 +62,9 @@ class Warehouse:
         if n_findings := stored.read().count():
             log.warning("%s: %d, listed in %s", spec.name, n_findings, table.folder)
 
-    def run(self, job: str) -> AbstractContextManager[Run]:
-        """The job's unfinished run, or else a new one."""
-        return resumable_run(self.spark, f"{self.output_dir}/_runs/{job}")
+    def run(self, job: str, *arguments: object) -> AbstractContextManager[Run]:
+        """The job's unfinished run if it had the same arguments, or else a new one."""
+        return resumable_run(self.spark, f"{self.output_dir}/_runs/{job}", repr(arguments))
 
     def _open(self, spec: TableSpec) -> Table:
         delivered = f"{self.data_dir}/{spec.name}.parquet"

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from casetide.schemas import TableSpec
-from casetide.sources import files
 from casetide.sources.warehouse import Warehouse
 
 
@@ -19,13 +19,27 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def follow(warehouse: Warehouse, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
-    """The table's Parquet files as a stream with its declared schema; new files are new rows."""
-    if not files.exists(warehouse.spark, f"{warehouse.data_dir}/{spec.name}.parquet"):
-        raise FileNotFoundError(f"no table {spec.name} in {warehouse.data_dir}")
-    reader = file_stream(warehouse.spark, files_per_batch).schema(spec.schema)
-    # Given as a pattern, the path may be a single file as well as a folder.
-    return reader.parquet(f"{warehouse.data_dir}/{{{spec.name}.parquet}}")
+def follow(
+    warehouse: Warehouse,
+    spec: TableSpec,
+    files_per_batch: int | None = None,
+    with_appends: bool = False,
+) -> DataFrame:
+    """The table's delivered Parquet files as a stream with its declared schema.
+
+    ``with_appends`` adds what jobs append to the table. If such a write fails at its very end and
+    is repeated, the stream may see some of its rows twice.
+    """
+    table = warehouse.existing(spec)
+    # Given as a pattern, the delivered path may be a single file as well as a folder.
+    patterns = [f"{warehouse.data_dir}/{{{spec.name}.parquet}}"]
+    if with_appends:
+        patterns.append(table.appended_files)
+    streams = (
+        file_stream(warehouse.spark, files_per_batch).schema(spec.schema).parquet(pattern)
+        for pattern in patterns
+    )
+    return reduce(DataFrame.union, streams)
 
 
 def catch_up(

@@ -113,7 +113,7 @@ def stream_forecast_errors(
         contested = narrow_to(current.read(), logged, schemas.CURRENT_FORECASTS.replace_by)
         current.append(evaluation.newest_forecasts(logged.unionByName(contested)), tag)
 
-    arriving = follow(warehouse, schemas.PREDICTIONS, files_per_batch)
+    arriving = follow(warehouse, schemas.PREDICTIONS, files_per_batch, with_appends=True)
     catch_up(warehouse, "forecast_errors", arriving, upsert)
     totals = series.weekly_points(warehouse.read(schemas.STAGING))
     return evaluation.with_alerts(current.read(), totals, threshold).drop("inference_date")

@@ -1,5 +1,7 @@
 """A job that is run again, or stopped and restarted, leaves the same tables as one clean run."""
 
+from functools import partial
+
 import pytest
 
 from casetide import plans, schemas
@@ -61,3 +63,12 @@ def test_a_run_after_a_finished_one_trains_new_models(spark, awkward_dir, output
     for _ in range(2):
         plans.weekly_train_and_predict(spark, awkward_dir, output_dir)
     assert Warehouse(spark, awkward_dir, output_dir).read(schemas.MODEL_RUNS).count() == 4
+
+
+def test_a_failed_run_is_resumed_only_for_the_same_arguments(spark, output_dir):
+    warehouse, loaded = Warehouse(spark, "", output_dir), []
+    for job_id in ("first", "first", "second"):
+        with pytest.raises(InterruptedError), warehouse.run("chain", job_id) as run:
+            run.stage("load", partial(loaded.append, job_id))
+            raise InterruptedError
+    assert loaded == ["first", "second"]

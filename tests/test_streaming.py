@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
-from casetide import schemas, streaming
+from casetide import plans, schemas, streaming
 from casetide.plans.loads_sql import CHECKED_ROWS, UNSTAGED_ROWS
 from casetide.schemas import COUNT_KEY
 from casetide.sources.warehouse import Warehouse
@@ -66,6 +66,15 @@ def test_streamed_keys_are_staged_once(spark, tmp_path, output_dir):
     assert warehouse.read(schemas.STREAMED_REJECTED_ROWS).count() == invalid.num_rows
 
 
+def test_the_forecast_stream_sees_what_the_weekly_run_logs(spark, awkward_dir, output_dir):
+    streaming.stream_forecast_errors(spark, awkward_dir, output_dir)
+    logged = plans.weekly_train_and_predict(spark, awkward_dir, output_dir).where("horizon > 3")
+    current = streaming.stream_forecast_errors(spark, awkward_dir, output_dir)
+    columns = ["disease", "target_date", "model_id", "predicted_occurrence"]
+    assert logged.count() == 10
+    assert_same_rows(current.where("target_date > '2024-12-14'")[columns], logged[columns])
+
+
 def test_reports_landing_in_a_folder_are_parsed_once_however_old(spark, tmp_path, output_dir):
     landing = tmp_path / "landing"
     (landing / "job 1").mkdir(parents=True)
