@@ -60,6 +60,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="casetide", description="Run one surveillance job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
@@ -77,6 +78,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, then show or save its result."""
     options = vars(build_parser().parse_args(arguments))
     job, n_shown, target = JOBS[options.pop("job")], options.pop("show"), options.pop("save_to")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetide.sources.files import shared_folder
+from casetide.session import shared_folder
 
 # monotonically_increasing_id() keeps the row's place within its partition in this many low bits.
 _ROW_BITS = 33

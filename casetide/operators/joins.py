@@ -51,5 +51,6 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     Unlike a ranking window, this is reduced within each task before anything is shuffled.
     """
-    best = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_best"))
+    # Spark sorts to aggregate a struct, and a leading hash settles most comparisons at once.
+    best = rows.groupBy(F.xxhash64(*keys), *keys).agg(F.max(F.struct(*order)).alias("_best"))
     return best.select(*keys, "_best.*")

@@ -74,6 +74,10 @@ def census_load(
 def census_fetch_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, state_list: str | None = None
 ) -> DataFrame:
-    """Show each listed state's code and replies, and why it does or does not get a census row."""
+    """Show each listed state's code and replies, and why it does or does not get a census row.
+
+    The outcome is ``loaded``, or else ``no_code``, ``no_reply`` or ``no_usable_reply``. A reply is
+    usable if the call succeeded and gave all six figures as whole numbers.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     return census.fetch_outcomes(*_states_and_replies(warehouse, state_list))

@@ -115,7 +115,10 @@ def sarima_training(
 def latest_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Name each disease's newest stored model and the last date that it was trained on."""
+    """Name each disease's newest stored model and the last date that it was trained on.
+
+    The newest has the greatest id. Its date is null if its metadata is missing or damaged.
+    """
     return model_store.newest_models(_store(Warehouse(spark, data_dir, output_dir), model_dir))
 
 
@@ -143,7 +146,11 @@ def _with_default_orders(packed: DataFrame) -> DataFrame:
 
 
 def sarima_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit (1,1,1)(1,1,1,52) to each disease with enough weeks, and store the coefficients."""
+    """Fit (1,1,1)(1,1,1,52) to each disease with enough weeks, and store the coefficients.
+
+    That takes 169 points. Each row of ``sarima_coefficients`` also gives the sum of squared
+    one-step errors, at the coefficients and with all of them at 0.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     packed = _with_default_orders(series.pack(disease_points(warehouse), BY_DISEASE))
     keep, outputs = ["disease", "n_points"], [*sarima.COEFFICIENTS, "sse_start", "sse"]

@@ -57,7 +57,11 @@ def staging_insert_absent(
 def staging_insert_dedup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append each new key once, with its first reported count, and return the appended rows."""
+    """Append each new key once, with its first reported count, and return the appended rows.
+
+    The earliest job wins, and within it the greatest count. ``n_dropped`` counts the key's other
+    valid rows.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     staging = warehouse.table(schemas.STAGING)
     batches = loads.valid_rows(warehouse.read(schemas.PARSED_BATCHES))
@@ -93,14 +97,21 @@ def typed_reload(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def count_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List each change of a weekly count from job to job, which an insert-only load would lose."""
+    """List each change of a weekly count from job to job, which an insert-only load would lose.
+
+    A key's history starts with its staged count and has one value per job that delivers it, the
+    greatest where a key repeats. A return to an earlier value is a revision too.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     batches = loads.valid_rows(warehouse.read(schemas.PARSED_BATCHES))
     return loads.revisions(batches, warehouse.read(schemas.STAGING))
 
 
 def reporting_delay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Measure per region how many days after a week's end its new counts first arrive."""
+    """Measure per region how many days after a week's end its new counts first arrive.
+
+    Only keys that staging lacks are measured, each once, at its earliest parse time.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     batches = loads.valid_rows(warehouse.read(schemas.PARSED_BATCHES))
     return loads.arrival_delays(batches, warehouse.read(schemas.STAGING))

@@ -57,13 +57,21 @@ def trailing_six_months(
 def monthly_cases_by_label(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give monthly cases under each disease's label, beside the same month a year before."""
+    """Give monthly cases under each disease's label, beside the same month a year before.
+
+    A week belongs to the month in which it ends. Diseases without a label are left out; one with
+    several goes by the first in sort order.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     return marts.monthly_cases(disease_points(warehouse), warehouse.read(schemas.DICTIONARY))
 
 
 def incidence_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give yearly cases per 100,000 by disease and state, and over all reporting states."""
+    """Give yearly cases per 100,000 by disease and state, and over all reporting states.
+
+    Regions without a positive census population are left out. A state with several census rows
+    counts once, with its greatest population.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     return marts.yearly_rates(warehouse.read(schemas.STAGING), warehouse.read(schemas.CENSUS))
 
@@ -71,7 +79,10 @@ def incidence_rates(spark: SparkSession, data_dir: str, output_dir: str | None =
 def top_states_by_rate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, places: int = 5
 ) -> DataFrame:
-    """Name the states with the most cases per inhabitant, for every disease and week."""
+    """Name the states with the most cases per inhabitant, for every disease and week.
+
+    Only states with cases take a place, and equal rates go by name. Rates are per 100,000.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     staging, census = warehouse.read(schemas.STAGING), warehouse.read(schemas.CENSUS)
     return marts.highest_rates(staging, census, places)
@@ -80,7 +91,11 @@ def top_states_by_rate(
 def demographic_correlation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Relate each disease's rate across states to their income and population groups."""
+    """Relate each disease's rate across states to their income and population groups.
+
+    Gives Pearson's correlation, over at least three states, of the mean weekly count per inhabitant
+    with the income or with a group's share. It is null if either is constant.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     staging, census = warehouse.read(schemas.STAGING), warehouse.read(schemas.CENSUS)
     return marts.demographic_correlations(staging, census)
@@ -89,7 +104,11 @@ def demographic_correlation(
 def count_quantiles_approx(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the usual and the extreme regional weekly counts of each disease and year."""
+    """Estimate the usual and the extreme regional weekly counts of each disease and year.
+
+    The median and the 90th and 99th percentiles are counts that occur, close to the true rank. The
+    number of rows, the least and the greatest count are exact.
+    """
     return marts.count_quantiles(Warehouse(spark, data_dir, output_dir).read(schemas.STAGING))
 
 
@@ -113,7 +132,11 @@ def dashboard_refresh(
 def dashboard_latest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give one value per disease and week: actual totals, continued by the newest model."""
+    """Give one value per disease and week: actual totals, continued by the newest model.
+
+    Forecasts start after the disease's last actual week. Older models fill nothing in, so a curve
+    never mixes two of them.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     totals = materialize(disease_points(warehouse))
     return marts.actuals_then_newest_forecast(totals, warehouse.read(schemas.PREDICTIONS))

@@ -39,24 +39,40 @@ def required_audit(
 
 
 def column_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Catalogue the warehouse's columns with their types, exact counts and ranges."""
+    """Catalogue the warehouse's columns with their types, exact counts and ranges.
+
+    Numeric columns give their least and greatest finite number; the others their least and greatest
+    value as text.
+    """
     return profiles.exact_profile(_audited(Warehouse(spark, data_dir, output_dir)))
 
 
 def column_profile_approx(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate distinct values per column and per fact key, cheaply enough to follow every load."""
+    """Estimate distinct values per column and per fact key, cheaply enough to follow every load.
+
+    Row and null counts are exact. Distinct counts come from sketches with a standard error under
+    1%, so no values are shuffled.
+    """
     return profiles.approximate_profile(_audited(Warehouse(spark, data_dir, output_dir)))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Find the keys that staging holds more than once, and how much they inflate the totals."""
+    """Find the keys that staging holds more than once, and how much they inflate the totals.
+
+    A key is a disease, a region and a date text. ``excess_count`` is the sum of its counts less the
+    greatest of them.
+    """
     return integrity.repeated_keys(Warehouse(spark, data_dir, output_dir).read(schemas.STAGING))
 
 
 def unmatched_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Report what the wide table drops for lack of a label, symptom texts or a census row."""
+    """Report what the wide table drops for lack of a label, symptom texts or a census row.
+
+    One row per gap and disease or region, with the staged rows and cases that it affects. Keys
+    compare as exact text, so ``0370`` has no label even if 370 has.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     return integrity.keys_without_match(*map(warehouse.read, JOINED_TABLES))
 
@@ -64,12 +80,19 @@ def unmatched_keys(spark: SparkSession, data_dir: str, output_dir: str | None =
 def dimension_duplicates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Find dimension keys loaded more than once, and the staged rows that a join would multiply."""
+    """Find dimension keys loaded more than once, and the staged rows that a join would multiply.
+
+    ``n_versions`` tells a repeated load, whose rows are all equal, from rows that disagree.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     return integrity.repeated_dimension_keys(*map(warehouse.read, JOINED_TABLES))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Find the runs of weeks in which a region did not report a disease, and those still open."""
+    """Find the runs of weeks in which a region did not report a disease, and those still open.
+
+    A region is expected every week from its own first report to the disease's last in any region. A
+    count of 0 is a report.
+    """
     staging = Warehouse(spark, data_dir, output_dir).read(schemas.STAGING)
     return series.find_gaps(series.saturday_points(staging))

@@ -37,7 +37,10 @@ def registry_write(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def registry_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Find models whose stored files, training record and logged forecasts do not all exist."""
+    """Find models whose stored files, training record and logged forecasts do not all exist.
+
+    Gives a row per such model, showing what it has. The contents of stored files are not examined.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     tables = (schemas.MODEL_STORE, schemas.TRAINING_RESULTS, schemas.PREDICTIONS)
     return registry.incomplete_models(*map(warehouse.read, tables))
@@ -46,7 +49,11 @@ def registry_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
 def model_leaderboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rank each disease's models by test error, and show how it moved from run to run."""
+    """Rank each disease's models by test error, and show how it moved from run to run.
+
+    Only models with a disease and a finite error take part. Equal errors share a rank, and
+    ``mse_ratio`` compares a model with the one trained before it.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     return registry.leaderboard(warehouse.read(schemas.TRAINING_RESULTS))
 
@@ -54,7 +61,11 @@ def model_leaderboard(
 def forecast_accuracy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score every model's logged forecasts against the weekly totals that came in later."""
+    """Score every model's logged forecasts against the weekly totals that came in later.
+
+    Where a model logged a week several times, its latest finite value counts. Weeks without an
+    actual total are not scored.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     return evaluation.model_accuracy(warehouse.read(schemas.PREDICTIONS), disease_points(warehouse))
 
@@ -62,7 +73,11 @@ def forecast_accuracy(
 def forecast_skill_by_horizon(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Show how forecast error grows with the weeks ahead, against repeating the last total."""
+    """Show how forecast error grows with the weeks ahead, against repeating the last total.
+
+    The last total is that of the week before a model's first forecast; a model without one is left
+    out. A positive ``bias`` means that forecasts run high.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     predictions = warehouse.read(schemas.PREDICTIONS)
     return evaluation.skill_by_horizon(predictions, disease_points(warehouse))
@@ -74,13 +89,20 @@ def retrain_candidates(
     output_dir: str | None = None,
     threshold: float = evaluation.RETRAIN_THRESHOLD,
 ) -> DataFrame:
-    """List the diseases whose newest checkable model's mean squared error exceeds the threshold."""
+    """List the diseases whose newest checkable model's mean squared error exceeds the threshold.
+
+    A model is checkable once at least one of its forecast weeks has an actual total.
+    """
     return evaluation.failing_models(forecast_accuracy(spark, data_dir, output_dir), threshold)
 
 
 def forecast_run_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give each forecast run as one nested record, and say whether it has all its eight weeks."""
+    """Give each forecast run as one nested record, and say whether it has all its eight weeks.
+
+    A run is a disease, a model and an hour. Exact repeats are listed once; a week logged with two
+    values is listed twice and makes the run incomplete.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     return evaluation.run_summaries(warehouse.read(schemas.PREDICTIONS))

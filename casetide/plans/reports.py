@@ -63,35 +63,56 @@ def report_transform(
 def report_line_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every data line that parsing drops, so that nothing vanishes without a reason."""
+    """Store every data line that parsing drops, so that nothing vanishes without a reason.
+
+    A line of an accepted file is dropped as ``blank``, as a ``total``, for having only
+    ``one_field`` or as an ``aggregate`` of other regions. Line numbers count from 0. Replaces
+    ``rejected_lines``.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     dropped = reports.dropped_lines(landed_reports(warehouse))
     return warehouse.table(schemas.REJECTED_LINES).replace(dropped).read()
 
 
 def report_measures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read all four figures of each report line, telling true zeros from unknown counts."""
+    """Read all four figures of each report line, telling true zeros from unknown counts.
+
+    A dash is 0 and ``1,204`` is read in full. A withheld or unreadable figure is null, where
+    staging would hold 0; ``count_kind`` says which case the week's count is.
+    """
     return reports.measures(landed_reports(Warehouse(spark, data_dir, output_dir)))
 
 
 def suppressed_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Show per disease and region which stored zeros are true, withheld or lost in parsing."""
+    """Show per disease and region which stored zeros are true, withheld or lost in parsing.
+
+    Lines of all jobs count, repeats included. ``lost_cases`` sums the counts that are staged as 0
+    only because they were printed with a thousands separator.
+    """
     return reports.zero_causes(report_measures(spark, data_dir, output_dir))
 
 
 def report_total_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Compare each report's parsed counts with its Total line, to find lost or doubled cases."""
+    """Compare each report's parsed counts with its Total line, to find lost or doubled cases.
+
+    One row per accepted file. A positive ``difference`` means that cases were lost; it is null if
+    the file states no readable total.
+    """
     return reports.check_totals(landed_reports(Warehouse(spark, data_dir, output_dir)))
 
 
 def disease_name_variants(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """List the names that reports print for each disease code, checked against the dictionary."""
+    """List the names that reports print for each disease code, checked against the dictionary.
+
+    Names compare exactly, so another case or a footnote mark makes a variant. Each comes with its
+    number of files and its first and last week.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     labels = diseases.labels(warehouse.read(schemas.DICTIONARY))
     return reports.name_variants(landed_reports(warehouse), labels)
@@ -104,7 +125,11 @@ def report_coverage(
     first_year: int = coverage.FIRST_YEAR,
     last_year: int = coverage.LAST_YEAR,
 ) -> DataFrame:
-    """List the files that each download job should have fetched, and whether they landed."""
+    """List the files that each download job should have fetched, and whether they landed.
+
+    For each disease that a job has a file of, it should have 52 weeks of every earlier year and, of
+    the last year, the ISO weeks that had ended before the job's date.
+    """
     files = Warehouse(spark, data_dir, output_dir).read(schemas.REPORT_FILES)
     expected = coverage.expected_files(coverage.job_diseases(files), first_year, last_year)
     return coverage.with_landed(expected, files)

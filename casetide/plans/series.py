@@ -57,13 +57,21 @@ def training_set_export(
 
 
 def series_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Label each point of every disease's series under the four splits that model jobs use."""
+    """Label each point of every disease's series under the four splits that model jobs use.
+
+    Tuning and training hold out the last three months and differ only on a point at the cutoff.
+    Backtests split at two fixed dates, and the one-week holdout is the last point.
+    """
     points = series.weekly_points(_staging(spark, data_dir, output_dir))
     return series.label_splits(points, BY_DISEASE).withColumnRenamed("cases", "total_occurrences")
 
 
 def series_gap_fill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Put every disease and region on an even grid of Saturdays, with 0 for missing weeks."""
+    """Put every disease and region on an even grid of Saturdays, with 0 for missing weeks.
+
+    A count dated on another day moves to the Saturday after it, so no series' total changes.
+    ``is_filled`` marks the weeks that nobody reported.
+    """
     points = series.saturday_points(_staging(spark, data_dir, output_dir))
     return series.fill_gaps(points, BY_REGION).withColumnRenamed("cases", "occurrence_count")
 
@@ -71,19 +79,29 @@ def series_gap_fill(spark: SparkSession, data_dir: str, output_dir: str | None =
 def seasonal_differences(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Difference each disease's series plainly and by each season length that tuning tries."""
+    """Difference each disease's series plainly and by each season length that tuning tries.
+
+    One row per point and season length. A difference that would reach before the start is null.
+    """
     points = series.weekly_points(_staging(spark, data_dir, output_dir))
     return series.differences(points, BY_DISEASE).withColumnRenamed("cases", "total_occurrences")
 
 
 def lag_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each regional count its values 1, 2, 4, 12 and 52 points earlier, for autoregression."""
+    """Give each regional count its values 1, 2, 4, 12 and 52 points earlier, for autoregression.
+
+    Lags count positions, not weeks; ``days_since_previous`` shows where a series has gaps.
+    """
     points = series.weekly_points(_staging(spark, data_dir, output_dir), BY_REGION)
     return series.with_lags(points, BY_REGION).withColumnRenamed("cases", "occurrence_count")
 
 
 def year_to_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Derive each regional count's running totals for this year and last, and its 52-week high."""
+    """Derive each regional count's running totals for this year and last, and its 52-week high.
+
+    Last year's total runs to the same weekday, 364 days earlier. The high covers the 364 days
+    before the count, and ``is_new_high`` marks a count above it.
+    """
     points = series.weekly_points(_staging(spark, data_dir, output_dir), BY_REGION)
     return series.running_totals(points, BY_REGION).withColumnRenamed("cases", "occurrence_count")
 
@@ -91,7 +109,10 @@ def year_to_date(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def series_autocorrelation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Measure each disease's autocorrelation up to a year, to see which season length it needs."""
+    """Measure each disease's autocorrelation up to a year, to see which season length it needs.
+
+    One row per lag from 1 to 52 that the series is long enough for; null for a constant series.
+    """
     points = series.weekly_points(_staging(spark, data_dir, output_dir))
     return series.autocorrelation(series.pack(points, BY_DISEASE), BY_DISEASE)
 
@@ -99,13 +120,20 @@ def series_autocorrelation(
 def seasonal_naive_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Forecast eight weeks per disease and region by repeating those of a year before."""
+    """Forecast eight weeks per disease and region by repeating those of a year before.
+
+    A series of under 52 points repeats its last value instead. ``source_date`` names the point
+    used.
+    """
     points = series.weekly_points(_staging(spark, data_dir, output_dir), BY_REGION)
     return baselines.seasonal_naive(series.pack(points, BY_REGION), BY_REGION)
 
 
 def ar1_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Forecast eight weeks per disease and region by regressing each change on the one before."""
+    """Forecast eight weeks per disease and region by regressing each change on the one before.
+
+    A series needs four points. The slope is not bounded, so forecasts may be negative or grow fast.
+    """
     points = series.weekly_points(_staging(spark, data_dir, output_dir), BY_REGION)
     return baselines.ar1_with_drift(points, BY_REGION)
 
@@ -113,7 +141,11 @@ def ar1_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def season_length_choice(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Pick per disease and region the season whose repetition best fits the last three months."""
+    """Pick per disease and region the season whose repetition best fits the last three months.
+
+    Tries 4, 12 and 52 weeks, as far as the earlier points allow. The least mean squared error wins,
+    and the shorter season on a tie.
+    """
     points = series.weekly_points(_staging(spark, data_dir, output_dir), BY_REGION)
     return baselines.best_season(series.pack(points, BY_REGION), BY_REGION)
 
@@ -121,6 +153,11 @@ def season_length_choice(
 def rolling_origin_backtest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay three baselines from every past week, giving the errors that models must beat."""
+    """Replay three baselines from every past week, giving the errors that models must beat.
+
+    From the 53rd point of each regional series on, ``last_value`` repeats the latest count,
+    ``seasonal`` that of a year before, and ``seasonal_change`` adds last year's change to the
+    latest count. Errors are pooled per disease and horizon.
+    """
     points = series.weekly_points(_staging(spark, data_dir, output_dir), BY_REGION)
     return baselines.rolling_origin_errors(points, BY_REGION)

@@ -41,7 +41,10 @@ def weekly_train_and_predict(
     output_dir: str | None = None,
     from_training_sets: bool = False,
 ) -> DataFrame:
-    """Set up the registry, train every tuned disease and log its next eight weeks."""
+    """Set up the registry, train every tuned disease and log its next eight weeks.
+
+    Returns the forecasts as logged, each disease's under the id of its new model.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     points = disease_points(warehouse, from_training_sets=from_training_sets)
     with warehouse.run("weekly_train_and_predict", from_training_sets) as run:

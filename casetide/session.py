@@ -1,12 +1,16 @@
-"""The Spark session that the command line uses. Jobs accept any other session as well."""
+"""The Spark session, and the shared folder that it names."""
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Mapping
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+# For the command line's own session. Jobs accept any other session as well.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -32,3 +36,14 @@ def build_session(
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach and that outlives any of them."""
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="casetide-"))
+    return spark.sparkContext.getCheckpointDir()

@@ -1,25 +1,11 @@
-"""Small file operations on whatever file system a path names, and the cluster's shared folder."""
+"""Small file operations on whatever file system a path names."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach and that outlives any of them."""
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="casetide-"))
-    return spark.sparkContext.getCheckpointDir()
-
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -27,6 +13,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
@@ -46,6 +33,7 @@ def absolute_path(spark: SparkSession, path: str) -> str:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:

@@ -90,6 +90,7 @@ class Table:
         self._schema_file = f"{folder}/_schema.json"
 
     def exists(self) -> bool:
+        """Whether the table has a seed or has been created."""
         return self.seed is not None or files.exists(self.spark, self._schema_file)
 
     def create(self) -> Table:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetide.operators.frames import in_few_files
 from casetide.schemas import TableSpec
+from casetide.session import shared_folder
 from casetide.sources import files
 from casetide.sources.runs import Run, resumable_run
 from casetide.sources.tables import Table
@@ -35,7 +36,7 @@ class Warehouse:
     def output_dir(self) -> str:
         if self._output_dir:
             return str(self._output_dir).rstrip("/")
-        return f"{files.shared_folder(self.spark)}/casetide-{uuid.uuid4().hex}"
+        return f"{shared_folder(self.spark)}/casetide-{uuid.uuid4().hex}"
 
     def table(self, spec: TableSpec) -> Table:
         """A table to write to, created with its declared schema if it is absent."""

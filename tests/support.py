@@ -98,7 +98,9 @@ def _equal_in_bulk(actual: pa.Table, expected: pa.Table) -> bool:
     order = [(name, "ascending") for name in exact + doubles]
     a, e = actual.sort_by(order), expected.sort_by(order)
     return all(a[name].equals(e[name]) for name in exact) and all(
-        np.allclose(a[name], e[name], rtol=1e-10, atol=1e-10, equal_nan=True) for name in doubles
+        a[name].is_null().equals(e[name].is_null())
+        and np.allclose(a[name], e[name], rtol=1e-10, atol=1e-10, equal_nan=True)
+        for name in doubles
     )
 
 

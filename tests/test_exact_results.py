@@ -3,6 +3,7 @@
 from importlib import import_module
 from importlib.util import find_spec
 
+import pyarrow as pa
 import pytest
 
 from casetide.cli import JOBS
@@ -37,3 +38,17 @@ def test_job_copes_with_empty_tables(spark, empty_dir, name):
         assert actual.where("n_rows > 0").isEmpty()
     else:
         assert actual.isEmpty()
+
+
+@pytest.mark.parametrize(
+    "other",
+    [
+        {"key": ["a", "b"], "value": [1.0, float("nan")]},
+        {"key": ["a", "b"], "value": [1.000001, None]},
+        {"key": ["a", "B"], "value": [1.0, None]},
+        {"key": ["a", "b", "b"], "value": [1.0, None, None]},
+    ],
+)
+def test_the_comparison_notices_small_differences(other):
+    with pytest.raises(AssertionError):
+        assert_same_rows(pa.table({"key": ["a", "b"], "value": [1.0, None]}), pa.table(other))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casetide import plans, schemas, streaming
 from casetide.schemas import TableSpec
-from casetide.sources import files
+from casetide.session import shared_folder
 from casetide.sources.tables import Table
 from casetide.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, staged
@@ -100,9 +100,15 @@ def test_a_missing_input_table_is_an_error(spark, tmp_path):
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
-    assert files.shared_folder(named) == "hdfs:///shared"
+    assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        files.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_folders_may_be_given_as_uris(spark, awkward_dir, tmp_path):
+    data_uri, output_uri = f"file://{awkward_dir}/", f"file://{tmp_path}/with space"
+    for job in (plans.training_set_export, streaming.stream_forecast_errors):
+        assert_same_rows(job(spark, data_uri, output_uri), job(spark, awkward_dir))
 
 
 def test_training_sets_are_one_ordered_csv_per_disease(spark, tables, output_dir):
