@@ -13,10 +13,11 @@ from datetime import date
 from types import UnionType
 from typing import get_args, get_type_hints
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from casetide import plans, streaming
+from casetide import plans, schemas, streaming
 from casetide.session import build_session
+from casetide.sources.warehouse import Warehouse
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name) for package in (plans, streaming) for name in package.__all__
@@ -42,9 +43,25 @@ _OPTION_HELP = {
     "state_list": "read this pipe-delimited file instead of state_lines",
     "from_training_sets": "read the exported CSV files instead of staging",
     "files_per_batch": "the most files in one micro-batch (default: all that have arrived)",
+    "sql": "a Spark SQL statement",
+    "table": "the table's name",
 }
 
 
+def query(spark: SparkSession, data_dir: str, sql: str, output_dir: str | None = None) -> DataFrame:
+    """Run your own SQL over the delivered and written tables."""
+    return Warehouse(spark, data_dir, output_dir).sql(sql)
+
+
+def compact(spark: SparkSession, data_dir: str, output_dir: str, table: str) -> DataFrame:
+    """Rewrite a table as a single write, and list the folders that may then be removed."""
+    unneeded = Warehouse(spark, data_dir, output_dir).table(schemas.TABLES[table]).compact()
+    return spark.createDataFrame([(folder,) for folder in unneeded], "unneeded_folder string")
+
+
+_COMMANDS = {**JOBS, "query": query, "compact": compact}
+
+
 def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     hints = get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
@@ -63,7 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="casetide", description="Run one surveillance job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in _COMMANDS.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
@@ -80,7 +97,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, then show or save its result."""
     options = vars(build_parser().parse_args(arguments))
-    job, n_shown, target = JOBS[options.pop("job")], options.pop("show"), options.pop("save_to")
+    job = _COMMANDS[options.pop("job")]
+    n_shown, target = options.pop("show"), options.pop("save_to")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("casetide").setLevel(logging.INFO)
 
@@ -90,4 +108,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(target)
         result = spark.read.parquet(target)
     if n_shown:
-        result.show(n_shown, truncate=60)
+        result.show(n_shown, truncate=False)

@@ -285,3 +285,5 @@ UNUSABLE_MODELS = TableSpec(
 SHORT_SERIES = TableSpec(
     "short_series", "disease string not null, region_name string not null, n_points bigint not null"
 )
+
+TABLES = {spec.name: spec for spec in list(globals().values()) if isinstance(spec, TableSpec)}

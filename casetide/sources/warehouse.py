@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from contextlib import AbstractContextManager
 from functools import cached_property
@@ -10,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from casetide.operators.frames import in_few_files
-from casetide.schemas import TableSpec
+from casetide.schemas import TABLES, TableSpec
 from casetide.session import shared_folder
 from casetide.sources import files
 from casetide.sources.runs import Run, resumable_run
@@ -53,6 +54,14 @@ class Warehouse:
         """An existing table's current rows."""
         return self.existing(spec).read()
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL, after making a view of each table whose name occurs in it."""
+        for name in TABLES.keys() & re.findall(r"\w+", statement.lower()):
+            table = self._open(TABLES[name])
+            if table.exists():
+                table.read().createOrReplaceTempView(name)
+        return self.spark.sql(statement)
+
     def report(self, spec: TableSpec, findings: DataFrame) -> None:
         """Store what a job had to leave out, and log how much it was and where to look.
 

@@ -29,3 +29,15 @@ def test_a_result_is_shown_and_saved(spark, small_dir, output_dir, capsys):
     assert "weekly_incidence" in capsys.readouterr().out
     expected = plans.recent_history_forecast(spark, small_dir, as_of=date(2024, 10, 1))
     assert_same_rows(spark.read.parquet(output_dir), expected)
+
+
+def test_written_tables_can_be_queried_and_compacted(spark, awkward_dir, output_dir, capsys):
+    def run(*arguments):
+        cli.main([*arguments, "--data-dir", awkward_dir, "--output-dir", output_dir])
+        return capsys.readouterr().out
+
+    count = "SELECT count(*) || ' labels' AS dashboard FROM Disease_Dic"
+    assert "6 labels" in run("query", "--sql", count)
+    run("dictionary_load")
+    assert f"{output_dir}/disease_dic/write=00000001" in run("compact", "--table", "disease_dic")
+    assert "7 labels" in run("query", "--sql", count)
