@@ -1,7 +1,7 @@
 """Tables as folders of Spark writes, so that a stopped job never leaves half of a write visible.
 
 Each write goes to a new numbered folder, ``<table>/write=00000003-append-<tag>``, and counts once
-Spark has put its ``_SUCCESS`` marker there. A table is its last complete ``replace`` and the
+it has its ``_SUCCESS`` marker. A table is its last complete ``replace`` together with the
 complete appends after it. Nothing is overwritten or removed, so a job may replace the table that
 it is reading. A table takes one writer at a time.
 """
@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from casetide.operators.joins import join_lookup
 from casetide.schemas import TableSpec
-from casetide.sources import files
+from casetide.sources import files, folder_names
 
 log = logging.getLogger(__name__)
 
@@ -41,17 +41,6 @@ def conform(rows: DataFrame, spec: TableSpec, extra: Sequence[str] = ()) -> Data
     return rows.select(*(checked(field).alias(field.name) for field in spec.schema), *extra)
 
 
-def _to_folder_name(value: Column) -> Column:
-    """Plain ASCII for any text. Escapes use ``~`` since Spark would escape ``%`` once more."""
-    escaped = F.replace(F.url_encode(value), F.lit("%"), F.lit("~"))
-    # Spark's own name for the folder of empty values starts with two underscores.
-    return F.replace(escaped, F.lit("__"), F.lit("_~5F"))
-
-
-def _from_folder_name(name: Column) -> Column:
-    return F.url_decode(F.replace(F.coalesce(name, F.lit("")), F.lit("~"), F.lit("%")))
-
-
 @dataclass(frozen=True)
 class Write:
     """One write to a table, complete or not."""
@@ -67,6 +56,10 @@ class Write:
         name = f"{_WRITE}={self.number:08d}-{self.mode}" + (f"-{self.tag}" if self.tag else "")
         return f"{self.table.folder}/{name}"
 
+    def complete(self) -> None:
+        """Make the write part of its table."""
+        files.write_text(self.table.spark, f"{self.path}/_SUCCESS")
+
     def is_complete(self) -> bool:
         return files.exists(self.table.spark, f"{self.path}/_SUCCESS")
 
@@ -88,6 +81,7 @@ class Table:
         self.seed = seed
         self.appended_files = f"{folder}/{_WRITE}=*-append*/part-*"
         self._schema_file = f"{folder}/_schema.json"
+        self._long_names = f"{folder}/long_names"
 
     def exists(self) -> bool:
         """Whether the table has a seed or has been created."""
@@ -132,8 +126,7 @@ class Table:
 
     def clear(self) -> None:
         """Empty the table."""
-        nothing = Write(self, self._next_number(), "replace", "")
-        files.write_text(self.spark, f"{nothing.path}/_SUCCESS")
+        Write(self, self._next_number(), "replace", "").complete()
 
     def compact(self) -> list[str]:
         """Rewrite the table as one write. Returns the folders that it then no longer needs."""
@@ -149,9 +142,24 @@ class Table:
             .load([write.path for write in writes], spec.format, schema)
             .select(*schema.fieldNames())
         )
-        if spec.folder_by:
-            rows = rows.withColumn(spec.folder_by, _from_folder_name(F.col(spec.folder_by)))
-        return rows
+        return self._with_folder_values(rows) if spec.folder_by else rows
+
+    def _with_folder_values(self, rows: DataFrame) -> DataFrame:
+        column = self.spec.folder_by
+        decoded = folder_names.decode(F.col(column))
+        if not files.exists(self.spark, self._long_names):
+            return rows.withColumn(column, decoded)
+        known = self.spark.read.schema(f"{column} string, _text string").parquet(self._long_names)
+        named = join_lookup(rows, known.distinct(), [column], "left")
+        return named.withColumn(column, F.coalesce("_text", decoded)).select(*rows.columns)
+
+    def _keep_long_names(self, rows: DataFrame, write: Write) -> None:
+        """Record what the write's digest-named folders stand for, in the rare case of any."""
+        column, mark = self.spec.folder_by, folder_names.DIGEST_MARK
+        if column and files.any_match(self.spark, f"{write.path}/{column}={mark}*"):
+            texts = rows.select(F.col(column).alias("_text")).distinct()
+            names = texts.withColumn(column, folder_names.encode(F.col("_text")))
+            names.where(F.col(column).startswith(mark)).write.parquet(self._long_names, "append")
 
     def _all_writes(self) -> list[Write]:
         names = map(_WRITE_NAME.fullmatch, files.list_names(self.spark, self.folder))
@@ -175,13 +183,15 @@ class Table:
                 return Write(self, earlier.number, mode, tag, extra_fields)
         write = Write(self, self._next_number(), mode, tag, extra_fields)
         self._save(conform(rows, self.spec, extra), write.path)
+        self._keep_long_names(rows, write)
+        write.complete()
         log.info("wrote %s", write.path)
         return write
 
     def _save(self, rows: DataFrame, path: str) -> None:
         spec = self.spec
         if spec.folder_by:
-            rows = rows.withColumn(spec.folder_by, _to_folder_name(F.col(spec.folder_by)))
+            rows = rows.withColumn(spec.folder_by, folder_names.encode(F.col(spec.folder_by)))
         if spec.sort_by:
             # The cost lies in opening files, not in bytes, so every core takes a share.
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, spec.folder_by)
@@ -191,7 +201,7 @@ class Table:
             rows = rows.hint("rebalance", F.col(spec.folder_by))
         (
             rows.write.options(**_FORMAT_OPTIONS[spec.format])
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             .save(path, format=spec.format, partitionBy=spec.folder_by)
         )
 

@@ -40,6 +40,7 @@ STAGING = [
     *(row for state in "ABCDEFG" for row in staged("4", [2, 0, -1], state)),
     *[("5", "Ash", _random.randint(-2, 9), str(day)) for day in _DAILY + _YEAR_ENDS],
     *staged("Fièvre, a/b = 50% *§", _noise(14)),
+    *staged("Note: données révisées. " * 12, [2]),
     *staged("", [1, 2], ""),
     *staged("\U0001f9a0", [3], "￮"),
     *[("1", "Ash", 9, text) for text in BAD_DATES * 2],

@@ -127,6 +127,15 @@ def test_raw_line_breaks_in_a_reply_do_not_join_words(ask):
     assert answers.first().answer == '{"n":6}'
 
 
+def test_very_long_replies_are_read_whole(spark, ask):
+    statement = "SELECT length('" + "ab\\'" * 200_000 + "') AS n"
+    warehouse, answers = ask([*as_replies([statement]), "[" * 100_000, '{"SQL": "' + "x" * 10**6])
+    expected = [("answered", '{"n":600000}'), ("no_sql", None), ("no_sql", None)]
+    assert_same_rows(answers.select("outcome", "answer"), expected)
+    cleaned = plans.sql_reply_cleanup(spark, warehouse.data_dir).where("reply_id = 0").first()
+    assert cleaned.sql_intact == statement
+
+
 def test_a_given_model_writes_the_sql_from_the_prompt(ask):
     def write_sql(prompt):
         assert "disease_dic|disease_label|string" in prompt

@@ -29,6 +29,16 @@ def test_counts_survive_being_printed_and_parsed(spark, tables):
     assert_same_rows(plans.report_transform(spark, tables({schemas.REPORT_FILES: files})), counts)
 
 
+def test_very_long_files_and_lines_are_read_whole(spark, tables):
+    many = (f"District {n}\t{n}" for n in range(300_000))
+    wide = [f"Ash\t{'1_' * 200_000}1", f"Elm{' ' * 400_000}\t7", f"Fir\t1{',000' * 100_000}"]
+    files = [("job/table370.txt", NOON, report(*many, *wide, "Total\t1"))]
+    data_dir = tables({schemas.REPORT_FILES: files})
+    checked = plans.report_total_check(spark, data_dir).first()
+    assert checked[1:4] == (300_003, sum(range(300_000)) + 7, 1)
+    assert plans.report_measures(spark, data_dir).where("count_kind = 'unreadable'").count() == 2
+
+
 @pytest.fixture(scope="module")
 def corrupted(spark, tmp_path_factory):
     rng, bodies = random.Random(1), {}

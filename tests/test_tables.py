@@ -73,7 +73,8 @@ def test_later_rows_supersede_earlier_ones_of_their_key(spark, rows, tables, out
 
 def test_any_text_survives_as_a_folder_name(spark, rows, output_dir):
     names = ["", " ", "007", "a/b", "a=b", "~41", "%41", "+", "é§*?[x]", "..", "null", "1e3", "\n"]
-    values = [(name, 1) for name in [*names, "__HIVE_DEFAULT_PARTITION__"]]
+    values = [(name, 1) for name in [*names, "__HIVE_DEFAULT_PARTITION__", "~~"]]
+    values += [(long_name, 1) for long_name in ("x" * 300, "x" * 301, "é" * 60, "*" * 190)] * 2
     assert_same_rows(Table(spark, KEYED, output_dir).create().append(rows(*values)).read(), values)
 
 
