@@ -8,7 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import UnionType
 from typing import get_args, get_type_hints
@@ -19,7 +19,9 @@ from casetide import plans, schemas, streaming
 from casetide.session import build_session
 from casetide.sources.warehouse import Warehouse
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Job = Callable[..., DataFrame]
+
+JOBS: dict[str, Job] = {
     name: getattr(package, name) for package in (plans, streaming) for name in package.__all__
 }
 
@@ -62,7 +64,7 @@ def compact(spark: SparkSession, data_dir: str, output_dir: str, table: str) ->
 _COMMANDS = {**JOBS, "query": query, "compact": compact}
 
 
-def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     hints = get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
         kind = get_args(hints[name])[0] if isinstance(hints[name], UnionType) else hints[name]
@@ -76,11 +78,13 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Mapping[str, Job] = _COMMANDS, program: str = "casetide"
+) -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="casetide", description="Run one surveillance job.")
+    parser = argparse.ArgumentParser(prog=program, description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in _COMMANDS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
@@ -94,10 +98,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Job] = _COMMANDS,
+    program: str = "casetide",
+) -> None:
     """Run the job that the arguments name, then show or save its result."""
-    options = vars(build_parser().parse_args(arguments))
-    job = _COMMANDS[options.pop("job")]
+    options = vars(build_parser(jobs, program).parse_args(arguments))
+    job = jobs[options.pop("job")]
     n_shown, target = options.pop("show"), options.pop("save_to")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("casetide").setLevel(logging.INFO)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -59,3 +61,15 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
     if not file_system.rename(draft, location):
         raise FileExistsError(path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder in ``parent``, and remove it with its content when the block ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
