@@ -58,12 +58,12 @@ def points_needed(model_orders: Column | str = "orders") -> Column:
 def affordable_orders(n_points: Column) -> Column:
     """``DEFAULT_ORDERS`` less the seasonal terms that a series is too short for.
 
-    P goes first. D and Q go together: without its moving average to damp it, seasonal
-    differencing doubles the noise.
+    They go one at a time: P, then D, then Q. Without its moving average to damp it, seasonal
+    differencing would double the noise.
     """
     p, d, q, *_, s = DEFAULT_ORDERS
     seasons = F.floor((n_points - (SPARE_POINTS + p + d + q)) / s)
-    return orders(p, d, q, seasons >= 3, seasons >= 2, seasons >= 2, s)
+    return orders(p, d, q, seasons >= 3, seasons >= 2, seasons >= 1, s)
 
 
 def _matrix(lists: pa.ListArray, pad_front: bool = True) -> np.ndarray:
