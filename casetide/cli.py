@@ -9,13 +9,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 from types import UnionType
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casetide import plans, schemas, streaming
+from casetide.plans.forest import score_with_latest_forest
 from casetide.session import build_session
 from casetide.sources.warehouse import Warehouse
 
@@ -31,6 +32,7 @@ _OPTION_STYLES = {
     float: {"type": float},
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
     list[str]: {"nargs": "+"},
 }
 _OPTION_HELP = {
@@ -41,17 +43,18 @@ _OPTION_HELP = {
     "disease": "only this disease code (default: all)",
     "region": "only this region (default: all)",
     "report_dir": "read <job_id>/<report>.txt files from this folder instead of report_files",
-    "model_dir": "read stored objects from this folder instead of model_store",
+    "model_dir": "a folder of tuning results and models, kept as files",
     "state_list": "read this pipe-delimited file instead of state_lines",
     "from_training_sets": "read the exported CSV files instead of staging",
     "files_per_batch": "the most files in one micro-batch (default: all that have arrived)",
     "sql": "a Spark SQL statement",
+    "rows": "Parquet rows with region_name, total_this_year, total_last_year and population",
     "table": "the table's name",
 }
 
 
 def query(spark: SparkSession, data_dir: str, sql: str, output_dir: str | None = None) -> DataFrame:
-    """Run your own SQL over the delivered and written tables."""
+    """Run your own SQL over the delivered and written tables and the views of them."""
     return Warehouse(spark, data_dir, output_dir).sql(sql)
 
 
@@ -61,7 +64,13 @@ def compact(spark: SparkSession, data_dir: str, output_dir: str, table: str) ->
     return spark.createDataFrame([(folder,) for folder in unneeded], "unneeded_folder string")
 
 
-_COMMANDS = {**JOBS, "query": query, "compact": compact}
+def score_rows(spark: SparkSession, output_dir: str, rows: str) -> DataFrame:
+    """Predict the counts of new rows with the newest saved forest, without training anything."""
+    warehouse = Warehouse(spark, output_dir, output_dir)
+    return score_with_latest_forest(warehouse, spark.read.parquet(rows))
+
+
+_COMMANDS = {**JOBS, "query": query, "compact": compact, "score_rows": score_rows}
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:

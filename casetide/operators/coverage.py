@@ -16,7 +16,7 @@ WEEKS_PER_YEAR = 52
 PATH_FORMAT = "%s/%d_week%02d_table%s.txt"
 # Where the publisher keeps it, below its base address: year, week, disease code.
 SOURCE_FORMAT = "%1$d/%2$02d/%1$d-%2$02d-table%3$s.txt"
-_PATH_PATTERN = r"^([^/]*)/[0-9]{4}_week[0-9]{2}_table([0-9]+)\.txt\z"
+_PATH_PATTERN = r"^([^/]*)/([0-9]{4})_week([0-9]{2})_table([0-9]+)\.txt\z"
 
 
 def job_diseases(files: DataFrame) -> DataFrame:
@@ -25,12 +25,17 @@ def job_diseases(files: DataFrame) -> DataFrame:
         files.where(F.col("file_path").rlike(_PATH_PATTERN))
         .select(
             F.regexp_extract("file_path", _PATH_PATTERN, 1).alias("job_id"),
-            F.regexp_extract("file_path", _PATH_PATTERN, 2).alias("disease"),
+            F.regexp_extract("file_path", _PATH_PATTERN, 4).alias("disease"),
         )
         .distinct()
     )
 
 
+def with_diseases(wanted: DataFrame, codes: list[str]) -> DataFrame:
+    """``job_diseases`` with these diseases added to every job."""
+    return wanted.union(wanted.select("job_id", F.explode(F.lit(codes)))).distinct()
+
+
 def expected_files(
     wanted: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
@@ -56,17 +61,21 @@ def with_landed(expected: DataFrame, files: DataFrame) -> DataFrame:
 
 def still_needed(expected: DataFrame, reports: DataFrame) -> DataFrame:
     """The expected reports that no job delivered in usable form, with the path to fetch them at."""
-    verdict = F.col("verdict")
+    year, week, disease = (F.regexp_extract("file_path", _PATH_PATTERN, i) for i in (2, 3, 4))
+    key = {"disease": disease, "report_year": year.cast("int"), "report_week": week.cast("int")}
+    is_accepted = F.col("verdict") == "accepted"
+    copies = (
+        reports.where(F.col("file_path").rlike(_PATH_PATTERN))
+        .withColumns(key)
+        .groupBy(*key)
+        .agg(F.count_if(~is_accepted).alias("n_rejected"), F.count_if(is_accepted).alias("n_good"))
+    )
     source_path = F.format_string(SOURCE_FORMAT, "report_year", "report_week", "disease")
     return (
-        expected.join(reports.select("file_path", "verdict"), "file_path", "left")
-        .groupBy("disease", "report_year", "report_week")
-        .agg(
-            F.count("*").alias("n_jobs"),
-            F.count(verdict).alias("n_rejected"),
-            F.count_if(verdict == "accepted").alias("n_accepted"),
-        )
-        .where(F.col("n_accepted") == 0)
-        .drop("n_accepted")
-        .withColumn("source_path", source_path)
+        expected.groupBy(*key)
+        .agg(F.count("*").alias("n_jobs"))
+        .join(copies, list(key), "left")
+        .fillna(0, ["n_rejected", "n_good"])
+        .where(F.col("n_good") == 0)
+        .select(*key, "n_jobs", "n_rejected", source_path.alias("source_path"))
     )

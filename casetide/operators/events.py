@@ -10,38 +10,25 @@ from casetide.functions.dates import week_end
 WEEK_KEY = ("event_type", "week_ending")
 
 
-def first_arrivals(events: DataFrame, lateness: str | None = None) -> DataFrame:
-    """From a stream in update mode, each distinct event's type and week, once, when it first comes.
-
-    ``dropDuplicates`` would send all copies of an event to one task. An aggregate folds them
-    beforehand. It tells a new event by having seen it in one batch only: in a stream,
-    ``current_timestamp`` is the batch's own time, and is the same if the batch is replayed.
-    """
-    # The stated zone keeps the session's own out of the conversion.
-    instant = F.concat(F.col("ts").cast("string"), F.lit("Z")).cast("timestamp")
-    known = events.dropna(subset=["ts", "event_type"]).select(
-        "event_id",
-        "event_type",
-        week_end(F.col("ts").cast("date")).alias("week_ending"),
-        instant.alias("instant"),
-        F.current_timestamp().alias("batch_time"),
-    )
-    if lateness:
-        known = known.withWatermark("instant", lateness)
-    return (
-        known.groupBy("event_id", "instant", *WEEK_KEY)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(*WEEK_KEY)
-    )
+def distinct_events(events: DataFrame) -> DataFrame:
+    """Each event once, with its week. Weeks run from Sunday to Saturday in UTC."""
+    known = events.dropna(subset=["ts", "event_type"]).distinct()
+    return known.withColumn("week_ending", week_end(F.col("ts").cast("date")))
 
 
-def weekly_counts(arrivals: DataFrame) -> DataFrame:
-    """The number of events per type and week. Weeks run from Sunday to Saturday in UTC."""
-    return arrivals.groupBy(*WEEK_KEY).agg(F.count("*").alias("n_events"))
+def not_too_late(events: DataFrame, counts: DataFrame, lateness: str) -> DataFrame:
+    """The events that lie at most ``lateness`` before the latest one counted so far."""
+    earliest = F.max("last_ts") - F.expr(f"INTERVAL '{lateness}'")
+    bound = counts.select(earliest.cast("string")).first()[0]
+    return events.where(F.col("ts") >= F.lit(bound).cast("timestamp_ntz")) if bound else events
 
 
-def added_to(stored: DataFrame, counts: DataFrame) -> DataFrame:
-    """The new totals of the weeks that ``counts`` adds to."""
-    touched = stored.join(counts, list(WEEK_KEY), "left_semi")
-    return counts.unionByName(touched).groupBy(*WEEK_KEY).agg(F.sum("n_events").alias("n_events"))
+def added_to(counts: DataFrame, new_events: DataFrame) -> DataFrame:
+    """The new totals of the weeks and types that these events add to."""
+    added = new_events.groupBy(*WEEK_KEY).agg(
+        F.count("*").alias("n_events"), F.max("ts").alias("last_ts")
+    )
+    both = added.unionByName(counts.join(added, list(WEEK_KEY), "left_semi"))
+    return both.groupBy(*WEEK_KEY).agg(
+        F.sum("n_events").alias("n_events"), F.max("last_ts").alias("last_ts")
+    )

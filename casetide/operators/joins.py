@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetide.operators.frames import materialize
+
 # The most integers that ``narrow_to`` ever broadcasts, whatever the size of the tables.
 KEY_BUCKETS = 2**21
 
@@ -54,3 +56,16 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     # Spark sorts to aggregate a struct, and a leading hash settles most comparisons at once.
     best = rows.groupBy(F.xxhash64(*keys), *keys).agg(F.max(F.struct(*order)).alias("_best"))
     return best.select(*keys, "_best.*")
+
+
+def salted_semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is wanted, with the rows of a hot key spread over all tasks.
+
+    Adaptive execution splits by compressed size, and so overlooks a key whose rows are all alike.
+    Here each row draws a salt. A key is looked up once per salt that its rows have, so only keys
+    with many rows are multiplied.
+    """
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = materialize(rows.withColumn("_salt", F.monotonically_increasing_id() % n_salts))
+    slots = join_lookup(salted.select(*keys, "_salt").distinct(), wanted, keys, "left_semi")
+    return salted.join(slots, [*keys, "_salt"], "left_semi").select(*rows.columns)

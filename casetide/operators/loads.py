@@ -1,7 +1,8 @@
 """Validation of parsed batches, and the policies by which their rows enter staging.
 
-Every policy reduces both tables to one row per key before it joins or compares them, so a key
-that was delivered a great many times costs no more than any other.
+Every policy reads only the staged weeks that its batch has, and reduces both tables to one row per
+key before it compares them. Where all rows of a key go in, they are fetched by a salted join, so a
+key that was delivered a great many times overloads no task.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetide.functions.dates import iso_date
-from casetide.operators.joins import greatest_per_key, join_lookup, narrow_to, not_stored
+from casetide.operators.frames import materialize
+from casetide.operators.joins import greatest_per_key, narrow_to, not_stored, salted_semi_join
 from casetide.schemas import COUNT_KEY
 
 REQUIRED = ("job_id", "parsed_at", "disease", "region_name", "occurrence_count", "week_ending")
@@ -78,10 +80,25 @@ def typed_rows(batches: DataFrame) -> DataFrame:
     )
 
 
+def in_weeks_of(batch: DataFrame) -> Column:
+    """A filter for the dates of a batch of valid rows, as values that a Parquet scan can skip by.
+
+    The calendar bounds their number.
+    """
+    weeks = batch.select("week_ending").distinct().collect()
+    return F.col("week_ending").isin(sorted(row.week_ending for row in weeks))
+
+
+def unstaged(keyed: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, few per key, whose key ``stored`` lacks. Only their weeks of it are read."""
+    keyed = materialize(keyed)
+    return not_stored(keyed, stored.where(in_weeks_of(keyed)), keys)
+
+
 def absent_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str] = COUNT_KEY) -> DataFrame:
     """Every batch row whose key is not stored, repeats included."""
-    new_keys = not_stored(batch.select(*keys).distinct(), stored, keys)
-    return join_lookup(batch, new_keys, keys, "left_semi")
+    new_keys = unstaged(batch.select(*keys).distinct(), stored, keys)
+    return salted_semi_join(batch, new_keys, keys)
 
 
 def first_deliveries(
@@ -89,7 +106,7 @@ def first_deliveries(
 ) -> DataFrame:
     """What loading the jobs one by one would insert: each new key's rows from its earliest job."""
     earliest = batches.groupBy(*keys).agg(F.min("job_id").alias("job_id"))
-    return join_lookup(batches, not_stored(earliest, stored, keys), [*keys, "job_id"], "left_semi")
+    return salted_semi_join(batches, unstaged(earliest, stored, keys), [*keys, "job_id"])
 
 
 def first_counts(batches: DataFrame, stored: DataFrame) -> DataFrame:
@@ -99,7 +116,7 @@ def first_counts(batches: DataFrame, stored: DataFrame) -> DataFrame:
     chosen = batches.groupBy(*COUNT_KEY).agg(
         F.min(preference).alias("first"), (F.count("*") - 1).alias("n_dropped")
     )
-    return not_stored(chosen, stored, COUNT_KEY).select(
+    return unstaged(chosen, stored, COUNT_KEY).select(
         *COUNT_KEY,
         F.bitwise_not("first.complement").alias("occurrence_count"),
         "first.job_id",
@@ -112,17 +129,12 @@ def latest_counts(batches: DataFrame) -> DataFrame:
     return greatest_per_key(batches, COUNT_KEY, ["job_id", "occurrence_count"])
 
 
-def current_totals(batches: DataFrame) -> DataFrame:
-    """Each disease's weekly total over its regions' latest counts."""
-    week = F.col("week_ending").cast("date").alias("week_ending")
-    return (
-        latest_counts(batches)
-        .groupBy("disease", week)
-        .agg(
-            F.sum("occurrence_count").alias("total_occurrences"),
-            F.count("*").alias("n_regions"),
-            F.max("job_id").alias("last_job_id"),
-        )
+def current_totals(latest: DataFrame) -> DataFrame:
+    """Each disease's weekly total over its regions' ``latest_counts``."""
+    return latest.groupBy("disease", F.col("week_ending").cast("date").alias("week_ending")).agg(
+        F.sum("occurrence_count").alias("total_occurrences"),
+        F.count("*").alias("n_regions"),
+        F.max("job_id").alias("last_job_id"),
     )
 
 
@@ -147,7 +159,8 @@ def revisions(batches: DataFrame, staging: DataFrame) -> DataFrame:
     delivered = batches.groupBy(*COUNT_KEY, "job_id").agg(
         F.max("occurrence_count").alias("new_count")
     )
-    staged = _staged_counts(narrow_to(staging, batches, COUNT_KEY), "new_count")
+    touched = narrow_to(staging.where(in_weeks_of(batches)), batches, COUNT_KEY)
+    staged = _staged_counts(touched, "new_count")
     history = Window.partitionBy(*COUNT_KEY).orderBy(F.col("job_id").asc_nulls_first())
     return (
         delivered.unionByName(staged, allowMissingColumns=True)
@@ -171,7 +184,7 @@ def arrival_delays(batches: DataFrame, staging: DataFrame) -> DataFrame:
     arrivals = batches.groupBy(*COUNT_KEY).agg(F.min("parsed_at").alias("arrived_at"))
     days = F.datediff(F.col("arrived_at").cast("date"), F.col("week_ending").cast("date"))
     return (
-        not_stored(arrivals, staging, COUNT_KEY)
+        unstaged(arrivals, staging, COUNT_KEY)
         .groupBy("region_name")
         .agg(
             F.count("*").alias("n_keys"),

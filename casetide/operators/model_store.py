@@ -27,6 +27,7 @@ MAX_ORDER = 999
 
 _MODEL_SUFFIX = ".model"
 _METADATA_SUFFIX = "_metadata.json"
+_MODEL_OBJECT = rf"(?s)^{MODELS_FOLDER}/model_for_([0-9]+)/(.+)(\.model|_metadata\.json)\z"
 _MODEL_LISTS = (*COEFFICIENTS, "history", "residuals")
 
 
@@ -39,12 +40,16 @@ def model_path(suffix: str = _MODEL_SUFFIX) -> Column:
     return F.format_string(f"{MODELS_FOLDER}/model_for_%s/%s{suffix}", "disease", "model_id")
 
 
+def is_model_object(path: str) -> Column:
+    """Whether a column names a model or its metadata, under a disease code of digits only."""
+    return F.col(path).rlike(_MODEL_OBJECT)
+
+
 def model_objects(store: DataFrame) -> DataFrame:
     """The ``disease`` and ``model_id`` of each model and metadata object, from paths alone."""
-    pattern = rf"(?s)^{MODELS_FOLDER}/model_for_([0-9]+)/(.+)(\.model|_metadata\.json)\z"
-    return store.where(F.col("object_path").rlike(pattern)).select(
-        F.regexp_extract("object_path", pattern, 1).alias("disease"),
-        F.regexp_extract("object_path", pattern, 2).alias("model_id"),
+    return store.where(is_model_object("object_path")).select(
+        F.regexp_extract("object_path", _MODEL_OBJECT, 1).alias("disease"),
+        F.regexp_extract("object_path", _MODEL_OBJECT, 2).alias("model_id"),
         F.col("object_path").endswith(_MODEL_SUFFIX).alias("is_model"),
     )
 
@@ -82,24 +87,28 @@ def with_metadata(models: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
-def newest_models(store: DataFrame) -> DataFrame:
-    """Each disease's newest model with its metadata. An older one never stands in."""
-    newest = (
+def newest_ids(store: DataFrame) -> DataFrame:
+    """Each disease's number of models and its newest ``model_id``, from paths alone."""
+    return (
         model_objects(store)
         .where("is_model")
         .groupBy("disease")
         .agg(F.count("*").alias("n_models"), F.max("model_id").alias("model_id"))
     )
-    return with_metadata(newest, store)
 
 
-def load_models(models: DataFrame, store: DataFrame, max_differences: int = 2) -> DataFrame:
+def newest_models(store: DataFrame) -> DataFrame:
+    """Each disease's newest model with its metadata. An older one never stands in."""
+    return with_metadata(newest_ids(store), store)
+
+
+def load_models(models: DataFrame, store: DataFrame) -> DataFrame:
     """Add each listed model's contents, and a ``reason`` where it cannot be used."""
     lists = ", ".join(f"{name} array<double>" for name in _MODEL_LISTS)
     contents = parse_object(F.col("body"), f"d int, seasonal_d int, s int, {lists}")
     is_sound = (
-        F.col("d").between(0, max_differences)
-        & F.col("seasonal_d").between(0, max_differences)
+        F.col("d").between(0, MAX_ORDER)
+        & F.col("seasonal_d").between(0, MAX_ORDER)
         & F.col("s").between(1, MAX_ORDER)
         & F.forall(F.concat(*_MODEL_LISTS), F.isnotnull)
     )

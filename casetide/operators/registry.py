@@ -23,12 +23,12 @@ def order_text(values: str) -> Column:
     return F.when(F.forall(values, F.isnotnull), F.format_string("(%s)", listed))
 
 
-def run_rows(results: DataFrame, now: datetime) -> DataFrame:
+def run_rows(results: DataFrame, now: datetime, store_path: str | None = None) -> DataFrame:
     """One row per model. ``now`` stands in for a missing creation time."""
     return results.select(
         "model_id",
         F.lit(MODEL_NAME).alias("name"),
-        F.lit(model_store.MODELS_FOLDER).alias("storage_path"),
+        F.lit(store_path or model_store.MODELS_FOLDER).alias("store_path"),
         "model_path",
         F.col("disease").alias("disease_code"),
         F.coalesce("created_at", utc_timestamp(now)).alias("created_at"),

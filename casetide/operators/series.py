@@ -69,6 +69,11 @@ def weekly_points(staging: DataFrame, keys: Sequence[str] = BY_DISEASE) -> DataF
     return points.dropna(subset="day").select(*keys, F.col("day").alias("week_ending"), "cases")
 
 
+def weekly_totals(staging: DataFrame) -> DataFrame:
+    """Each disease's ``weekly_points`` under the column name that they are published with."""
+    return weekly_points(staging).withColumnRenamed("cases", "total_occurrences")
+
+
 def saturday_points(staging: DataFrame, keys: Sequence[str] = BY_REGION) -> DataFrame:
     """As ``weekly_points``, with every date moved to the Saturday that ends its week."""
     return _summed(dated(staging).withColumn("week_ending", week_end(F.col("week_ending"))), keys)

@@ -1,215 +1,141 @@
-"""Running SQL statements that a language model wrote: guarded, and many at a time.
+"""Running SQL statements that a language model wrote, after Spark's own plans have been judged.
 
-People ask the same few things about different diseases and regions, so most statements differ
-only in the values that they compare with. Those are taken out as arguments, and all statements
-that share what remains run as one lateral join against a table of their arguments. Spark turns
-that into ordinary joins: the warehouse is read once per kind of question, not once per question.
+Nothing here reads or rewrites SQL. Spark parses, analyses and optimises each statement, and it is
+run as written if those plans show a plain query of the offered tables. This guards against
+mistakes and mischief in a reply, but is no substitute for permissions on the data.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator, Mapping
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, ParseException, PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.functions.documents import to_document
-from casetide.functions.text import first_match
-from casetide.operators.frames import with_computed
 from casetide.operators.joins import join_lookup
 
 ANSWER_ROWS = 5
 
-# The only words that may stand before an opening parenthesis: SQL keywords, then functions.
-ALLOWED_BEFORE_PARENTHESIS = """
-    all and as between by case distinct else except exists filter from having in intersect join not
-    on or over select then union using when where
-    abs add_months avg cast ceil coalesce concat corr count count_if current_date date date_add
-    date_format date_sub date_trunc datediff decimal dense_rank extract floor greatest if ifnull
-    lag lead least length lower max max_by median min min_by month nullif rank round row_number
-    stddev substr substring sum to_date trim try_cast try_divide upper weekofyear year
-""".split()
-
-# Statements cannot read files or settings or multiply tables, and bad arithmetic gives null.
+# Statements cannot read files or settings, and bad arithmetic gives null.
 _SESSION_SETTINGS = {
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.variable.substitute": "false",
-    "spark.sql.crossJoin.enabled": "false",
     "spark.sql.ansi.enabled": "false",
-    "spark.sql.parser.escapedStringLiterals": "false",
 }
+_INHERITED_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")
+# Spark's functions that call arbitrary Java methods.
+_REFLECTION = ("reflect", "try_reflect", "java_method")
+# Plan nodes without input that read nothing but the statement itself.
+_LITERAL_SOURCES = ("OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef")
 
-_LITERAL = r"""(?s)'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
-
-# These patterns see a statement with single spaces and with each of its literals emptied to ''.
-_READS_ONLY = r"(?i)^(?:select|with) (?:[\w .,()*/%+<>=!|-]|'')*+\z"
-_FORBIDDEN = (
-    r"(?i)--|/\*|\w'|\b_"  # comments, raw strings, and names that could clash with ours
-    r"|\b(?:insert|update|delete|merge|cross|recursive)\b"
-    r"|\busing\b(?! ?\()"  # the USING that starts a script
-)
-_SORT_KEY = r"\w+(?: asc| desc)?"
-_ENDING = rf"(?i)(?: order by ({_SORT_KEY}(?:, {_SORT_KEY})*+))?(?: limit ([0-9]{{1,9}}))?\z"
-_ONE_BLOCK = r"(?i)^select [^']+? from .+ where "
-_BEYOND_ONE_BLOCK = (
-    r"(?i).\b(?:select|distinct|over|or|not|case|between|left|right|full|anti|having|rollup|cube"
-    r"|grouping|union|except|intersect|order|sort|limit|offset)\b|\bfrom\b.+\bfrom\b"
-)
-_BEFORE_ARGUMENT = r"(?i)\b(?:where|and) [\w.`]+ ?= ?\z"
-_AFTER_ARGUMENT = r"(?i)^ (?:and|group|order|limit) "
+
+class Refusal(Exception):
+    """Why a statement may not run."""
 
 
 def guarded_session(spark: SparkSession) -> SparkSession:
-    """A session of the same application, without its temporary views, for running statements."""
+    """A session on the same cluster without the caller's views and without Java reflection."""
     session = spark.newSession()
-    for name in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
-        session.conf.set(name, spark.conf.get(name))
-    for name, value in _SESSION_SETTINGS.items():
+    inherited = {name: spark.conf.get(name) for name in _INHERITED_SETTINGS}
+    for name, value in (inherited | _SESSION_SETTINGS).items():
         session.conf.set(name, value)
+    state = session._jsparkSession.sessionState()
+    for name in _REFLECTION:
+        state.functionRegistry().dropFunction(state.sqlParser().parseFunctionIdentifier(name))
     return session
 
 
-def _is_allowed(outline: Column) -> Column:
-    called = F.regexp_extract_all(F.lower(outline), F.lit(r"\b(\w++) *\("), 1)
-    unknown = F.array_except(called, F.lit(ALLOWED_BEFORE_PARENTHESIS))
-    return outline.rlike(_READS_ONLY) & ~outline.rlike(_FORBIDDEN) & (F.size(unknown) == 0)
-
-
-def _with_placeholder(code: Column, i: Column) -> Column:
-    """A piece of code and the literal after it, or a placeholder if that literal is an argument."""
-    literal, following = F.get("literals", i), F.get("code", i + 1)
-    is_last = (following == "") & (i + 2 == F.size("code"))
-    is_argument = (
-        code.rlike(_BEFORE_ARGUMENT)
-        & (is_last | following.rlike(_AFTER_ARGUMENT))
-        & ~literal.rlike(r"""\\[^'"]""")
-    )
-    placeholder = F.format_string("_argument_%d", i)
-    single_quoted = F.regexp_replace(literal, r"""^"([^'\\]*)"\z""", "'$1'")
-    return F.concat_ws("", code, F.when(is_argument, placeholder).otherwise(single_quoted))
-
-
-def prepare(statements: DataFrame) -> DataFrame:
-    """Say for each distinct ``statement`` whether it ``is_allowed``, and how to run it.
-
-    A plain filtered SELECT is split into a ``template``, its ``arguments``, its ``order_by`` and
-    its ``row_limit``. Any other statement is its own template.
-    """
-    text = F.btrim("statement", F.lit("; \t\r\n"))
-    rows = with_computed(
-        statements,
-        code=F.transform(F.split(text, _LITERAL), lambda c: F.regexp_replace(c, r"\s+", " ")),
-        literals=F.regexp_extract_all(text, F.lit(_LITERAL), 0),
-    )
-    rows = with_computed(
-        rows,
-        outline=F.regexp_replace(F.array_join("code", "''"), r"`([\w ]+)`", " $1 "),
-        general=F.array_join(F.transform("code", _with_placeholder), ""),
-    )
-    outline, general = F.col("outline"), F.col("general")
-    block = F.regexp_replace(outline, _ENDING, "")
-    is_plain = block.rlike(_ONE_BLOCK) & ~block.rlike(_BEYOND_ONE_BLOCK)
-    has_arguments = general.contains("_argument_") & ~text.contains("_argument_")
-    template = F.when(is_plain & has_arguments, F.regexp_replace(general, _ENDING, ""))
-    arguments = F.transform("literals", lambda v: F.regexp_replace(v, r"(?s)^.|.\z|\\", ""))
-    row_limit = F.least(first_match(outline, _ENDING, 2).cast("int"), F.lit(ANSWER_ROWS))
-    return rows.select(
-        "statement",
-        _is_allowed(outline).alias("is_allowed"),
-        F.coalesce(template, "statement").alias("template"),
-        F.regexp_extract(outline, _ENDING, 1).alias("order_by"),
-        arguments.alias("arguments"),
-        row_limit.alias("row_limit"),
-    )
-
-
-def families(prepared: DataFrame) -> DataFrame:
-    """The groups of allowed statements that can run as one query, each with an ``example``."""
-    return (
-        prepared.where("is_allowed")
-        .groupBy("template", "order_by")
-        .agg(F.count("*").alias("n_statements"), F.min("statement").alias("example"))
-    )
-
-
-def members(prepared: DataFrame, family: Row) -> DataFrame:
-    """The prepared statements of one family."""
-    return prepared.where(
-        F.col("is_allowed")
-        & (F.col("template") == family.template)
-        & (F.col("order_by") == family.order_by)
-    )
-
-
-def one_by_one(prepared: DataFrame, family: Row) -> DataFrame:
-    """The prepared statements of one family, each made a family of its own."""
-    return members(prepared, family).withColumn("template", F.col("statement"))
-
-
-def failure(prepared: DataFrame, family: Row, error: Exception) -> DataFrame:
-    """The ``error`` as the result of each statement of a family."""
-    message = str(error).strip().partition("\n")[0]
-    return members(prepared, family).select("statement", F.lit(message).alias("error"))
-
-
-def first_rows(prepared: DataFrame, family: Row) -> DataFrame:
-    """The first rows that each statement of a family gives: ``row_no`` and a JSON ``answer``."""
-    try:
-        example = prepared.sparkSession.sql(family.example)
-    except AnalysisException as error:
-        return failure(prepared, family, error)
-    if family.n_statements > 1:
-        return _first_rows_together(prepared, family, example.columns)
-    first = example.limit(ANSWER_ROWS).coalesce(1)
-    return first.select(
-        F.lit(family.example).alias("statement"),
-        (F.monotonically_increasing_id() + 1).cast("int").alias("row_no"),
-        to_document("*").alias("answer"),
-    )
-
-
-def _first_rows_together(prepared: DataFrame, family: Row, headings: list[str]) -> DataFrame:
-    session = prepared.sparkSession
-    # The rows are ranked out here: inside a lateral join, Spark loses an order by a column that
-    # the statement does not return. Such columns are returned for the purpose, then left out.
-    names = [name.lower() for name in headings]
-    keys = [key.split() for key in family.order_by.lower().split(", ") if key]
-    hidden = [key for key, *_ in keys if not key.isdigit() and key not in names]
-    widened = "".join(f", {key}" for key in hidden) + " from "
-    block = re.sub(" from ", widened, family.template, count=1, flags=re.IGNORECASE)
-    columns = [f"_column_{i}" for i in range(len(names + hidden))]
-
-    def sort_key(key: str, direction: str = "asc") -> Column:
-        column = columns[int(key) - 1 if key.isdigit() else (names + hidden).index(key)]
-        return F.desc(column) if direction == "desc" else F.asc(column)
-
-    numbers = set(map(int, re.findall(r"_argument_([0-9]+)", block)))
-    members(prepared, family).select(
-        F.col("statement").alias("_statement"),
-        F.col("row_limit").alias("_row_limit"),
-        *(F.get("arguments", i).alias(f"_argument_{i}") for i in numbers),
-    ).createOrReplaceTempView("_asked")
-    returned = (F.col(column).alias(name) for column, name in zip(columns, headings))
-    in_order = Window.partitionBy("_statement").orderBy(*(sort_key(*key) for key in keys), *columns)
-    return (
-        session.sql(f"SELECT * FROM _asked, LATERAL ({block}) result({', '.join(columns)})")
-        .withColumn("row_no", F.row_number().over(in_order))
-        .where((F.col("row_no") <= ANSWER_ROWS) & (F.col("row_no") <= F.col("_row_limit")))
-        .select("_statement", "row_no", to_document(*returned))
-        .toDF("statement", "row_no", "answer")
-    )
-
-
-def with_answers(questions: DataFrame, prepared: DataFrame, results: DataFrame) -> DataFrame:
-    """Give each question its statement's rows, or one row whose ``outcome`` says why not."""
-    outcome = (
-        F.when(F.col("statement").isNull(), "no_sql")
-        .when(~F.col("is_allowed"), "refused")
-        .when(F.col("error").isNotNull(), "failed")
-        .when(F.col("row_no").isNull(), "no_rows")
-        .otherwise("answered")
+class StatementRunner:
+    """Answers statements about some tables of a ``guarded_session``, from any number of threads."""
+
+    def __init__(self, session: SparkSession, tables: Mapping[str, DataFrame]):
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(name)
+        self._session, self._names = session, set(tables)
+        self._parser = session._jsparkSession.sessionState().sqlParser()
+        self._join_keys = getattr(
+            session._jvm, "org.apache.spark.sql.catalyst.planning.ExtractEquiJoinKeys"
+        )
+        self._as_json = to_document("*")
+
+    def results(self, statement: str) -> list[dict]:
+        """The statement's first rows as JSON, or else one record that says why there are none."""
+        try:
+            rows = self._checked(statement).collect()
+        except Refusal as reason:
+            return [{"statement": statement, "outcome": "refused", "error": str(reason)}]
+        except (PySparkException, Py4JJavaError) as error:
+            return [{"statement": statement, "outcome": "failed", "error": _summary(error)}]
+        return [
+            {"statement": statement, "outcome": "answered", "row_no": row_no, "answer": answer}
+            for row_no, (answer,) in enumerate(rows, start=1)
+        ] or [{"statement": statement, "outcome": "no_rows"}]
+
+    def _checked(self, statement: str) -> DataFrame:
+        # Spark carries out a command as soon as it gets one, so the parser has to be asked first.
+        self._parser.parsePlan(statement)
+        try:
+            self._parser.parseQuery(statement.rstrip("; \t\r\n"))
+            first_rows = self._session.sql(statement).limit(ANSWER_ROWS).select(self._as_json)
+        except ParseException as error:
+            raise Refusal("only queries may run") from error
+        except AnalysisException as error:
+            unknown_function = (error.getMessageParameters() or {}).get("routineName", "")
+            if unknown_function.strip("`").lower() in _REFLECTION:
+                raise Refusal("Java methods may not be called") from error
+            raise
+        execution = first_rows._jdf.queryExecution()
+        self._check_sources(execution.analyzed())
+        self._check_joins(execution.optimizedPlan())
+        return first_rows
+
+    def _check_sources(self, analysed: JavaObject) -> None:
+        for node, kind, inputs in _nodes(analysed):
+            if kind == "ScriptTransformation":
+                raise Refusal("scripts may not be called")
+            is_offered = kind == "View" and node.desc().identifier().unquotedString() in self._names
+            if not (inputs or is_offered or kind in _LITERAL_SOURCES):
+                raise Refusal("only the listed tables may be read")
+
+    def _check_joins(self, optimised: JavaObject) -> None:
+        for node, kind, inputs in _nodes(optimised):
+            if kind == "Join" and self._join_keys.unapply(node).isEmpty():
+                bounds = (side.maxRows() for side in inputs)
+                if not any(bound.isDefined() and bound.get() <= ANSWER_ROWS for bound in bounds):
+                    raise Refusal("a join needs equal keys, or a side of just a few rows")
+
+
+def _items(sequence: JavaObject) -> list[JavaObject]:
+    return [sequence.apply(i) for i in range(sequence.size())]
+
+
+def _nodes(plan: JavaObject) -> Iterator[tuple[JavaObject, str, list[JavaObject]]]:
+    """Each node of a plan and of its subqueries, with its kind and inputs. Views stay closed."""
+    waiting = [plan]
+    while waiting:
+        node = waiting.pop()
+        kind = node.nodeName()
+        inputs = [] if kind == "View" else _items(node.children())
+        yield node, kind, inputs
+        waiting += inputs + _items(node.subqueries())
+
+
+def _summary(error: Exception) -> str:
+    """The first line of an error's root cause."""
+    if isinstance(error, Py4JJavaError):
+        error = error.java_exception
+        while error.getCause() is not None:
+            error = error.getCause()
+    return str(error).strip().partition("\n")[0]
+
+
+def with_answers(questions: DataFrame, results: DataFrame) -> DataFrame:
+    """Give each question its statement's results. Without a statement, ``call_error`` says why."""
+    unasked = F.when(F.col("call_error").isNull(), "no_sql").otherwise("failed")
+    return join_lookup(questions, results, ["statement"], "left").withColumns(
+        {"outcome": F.coalesce("outcome", unasked), "error": F.coalesce("error", "call_error")}
     )
-    by_statement = prepared.select("statement", "is_allowed").join(results, "statement", "left")
-    answered = join_lookup(questions, by_statement, ["statement"], "left")
-    return answered.withColumn("outcome", outcome)

@@ -9,13 +9,19 @@ from casetide.plans.dimensions import census_fetch_audit, census_load, dictionar
 from casetide.plans.forecasting import (
     latest_model_forecast,
     latest_models,
+    model_store_publish,
     recent_history_forecast,
     regional_forecast,
     sarima_fit,
     sarima_training,
     training_plan,
 )
-from casetide.plans.forest import forest_features, forest_regression, holdout_retrain
+from casetide.plans.forest import (
+    forest_features,
+    forest_future_scoring,
+    forest_regression,
+    holdout_retrain,
+)
 from casetide.plans.loads import (
     count_revisions,
     named_report_etl,
@@ -52,6 +58,7 @@ from casetide.plans.questions import (
     question_answers,
     question_prompts,
     sql_reply_cleanup,
+    trial_answers,
 )
 from casetide.plans.registry import (
     forecast_accuracy,
@@ -76,6 +83,7 @@ from casetide.plans.reports import (
 from casetide.plans.series import (
     ar1_forecast,
     lag_features,
+    outbreak_episodes,
     rolling_origin_backtest,
     season_length_choice,
     seasonal_differences,
@@ -92,6 +100,7 @@ from casetide.plans.tuning import (
     regional_backtest,
     sarima_tuning,
 )
+from casetide.plans.warehouse import warehouse_build
 from casetide.plans.weekly import retune_failing_models, weekly_refresh, weekly_train_and_predict
 
 __all__ = [
@@ -115,6 +124,7 @@ __all__ = [
     "forecast_run_summary",
     "forecast_skill_by_horizon",
     "forest_features",
+    "forest_future_scoring",
     "forest_regression",
     "holdout_retrain",
     "incidence_rates",
@@ -123,8 +133,10 @@ __all__ = [
     "latest_models",
     "mega_table",
     "model_leaderboard",
+    "model_store_publish",
     "monthly_cases_by_label",
     "named_report_etl",
+    "outbreak_episodes",
     "prompt_context",
     "question_answers",
     "question_prompts",
@@ -166,8 +178,10 @@ __all__ = [
     "trailing_six_months",
     "training_plan",
     "training_set_export",
+    "trial_answers",
     "typed_reload",
     "unmatched_keys",
+    "warehouse_build",
     "weekly_refresh",
     "weekly_report_etl",
     "weekly_train_and_predict",

@@ -34,7 +34,7 @@ def dictionary_load(
 def symptom_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, marks_as_null: bool = False
 ) -> DataFrame:
-    """Rebuild ``symptoms``: seven text sections per disease, from its latest sheet.
+    """Rebuild ``symptom``: seven text sections per disease, from its latest sheet.
 
     Sheets that lack a section are listed in ``incomplete_sheets``. ``marks_as_null`` turns the
     text ``N/A`` into null.

@@ -12,18 +12,21 @@ from casetide import schemas
 from casetide.functions.dates import utc_timestamp
 from casetide.operators import baselines, model_store, registry, sarima, series, training
 from casetide.operators.baselines import HORIZON_WEEKS
-from casetide.operators.frames import materialize, only
+from casetide.operators.frames import materialize, only, use_all_cores
 from casetide.operators.joins import not_stored
 from casetide.operators.series import BY_DISEASE, BY_REGION
 from casetide.plans.marts import AS_OF, RECENT_MONTHS
 from casetide.plans.registry import register
 from casetide.plans.series import disease_points
-from casetide.sources.folders import read_object_folder
+from casetide.sources.folders import read_object_folder, write_object_folder
 from casetide.sources.runs import Run
 from casetide.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The default time of a publishing run, with which its model ids start.
+PUBLISHED_AT = datetime(2025, 1, 5, 23, 0)
+
 
 def _store(warehouse: Warehouse, model_dir: str | None) -> DataFrame:
     if model_dir:
@@ -35,24 +38,34 @@ def train_models(
     warehouse: Warehouse,
     run: Run,
     points: DataFrame,
+    store: DataFrame | None = None,
     model_dir: str | None = None,
+    now: datetime | None = None,
     stop_at_cutoff: bool = False,
 ) -> DataFrame:
     """Train, store and register a model for every ready disease, and return the models.
 
+    Tuned orders come from ``store``, by default the table. With ``model_dir``, the models of
+    all-digit diseases are also written there as files, and registered with their files' paths.
     Model ids follow from the run, and its writes are tagged with it, so this is safe to redo.
     """
-    planned = materialize(training.plan(points, _store(warehouse, model_dir)))
-    fitted = materialize(training.train(planned, run.id, run.started_at, stop_at_cutoff))
+    store, now = _store(warehouse, None) if store is None else store, now or run.started_at
+    planned = materialize(training.plan(points, store))
+    fitted = materialize(training.train(use_all_cores(planned), run.id, now, stop_at_cutoff))
     outcomes = planned.select("disease", "outcome").union(fitted.select("disease", "outcome"))
     untrained = outcomes.where(~F.col("outcome").isin("ready", "trained"))
     warehouse.report(schemas.UNTRAINED_DISEASES, untrained)
 
     models = fitted.where(F.col("outcome") == "trained")
-    objects = model_store.trained_objects(models, run.started_at)
-    warehouse.table(schemas.MODEL_STORE).append(objects, tag=run.id)
+    objects = model_store.trained_objects(models, now)
+    objects = warehouse.table(schemas.MODEL_STORE).append(objects, tag=run.id).read()
+    if model_dir:
+        write_object_folder(objects.where(model_store.is_model_object("object_path")), model_dir)
+        in_folder = F.concat(F.lit(f"{model_dir}/"), "model_path")
+        written = F.when(model_store.is_model_object("model_path"), in_folder)
+        models = models.withColumn("model_path", F.coalesce(written, "model_path"))
     results = warehouse.table(schemas.TRAINING_RESULTS).append(models, tag=run.id).read()
-    register(warehouse, results, run.started_at)
+    register(warehouse, results, now, model_dir)
     return models
 
 
@@ -97,7 +110,8 @@ def sarima_training(
 ) -> DataFrame:
     """Train each disease with its tuned orders, score it on the last three months and register it.
 
-    Diseases that are not ready, or whose fit fails, are listed in ``untrained_diseases``.
+    Diseases that are not ready, or whose fit fails, are listed in ``untrained_diseases``. With
+    ``model_dir``, tuned orders are read from that folder and the models are written into it too.
     ``stop_at_cutoff`` stores models that have not seen those three months at all, for comparison
     with older logs whose forecasts were made that way.
     """
@@ -105,13 +119,50 @@ def sarima_training(
     points = disease_points(warehouse, diseases, from_training_sets)
     options = diseases, from_training_sets, model_dir, stop_at_cutoff
     with warehouse.run("sarima_training", *options) as run:
-        models = train_models(warehouse, run, points, model_dir, stop_at_cutoff)
+        store = _store(warehouse, model_dir)
+        models = train_models(warehouse, run, points, store, model_dir, None, stop_at_cutoff)
     orders = (registry.order_text(name).alias(name) for name in ("arima_order", "seasonal_order"))
     return models.select(
         "disease", "model_id", *orders, "n_train", "n_test", "last_training_date", *registry.METRICS
     )
 
 
+def model_store_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    run_time: datetime = PUBLISHED_AT,
+) -> DataFrame:
+    """Train every ready disease, write its model and metadata as files, and forecast from those.
+
+    The files go to ``model_dir``, by default ``model_files`` in the output folder, which
+    ``latest_model_forecast`` can be given. Each new model is returned as read back from there,
+    with its eight forecasts and with whether it is now its disease's newest.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    folder = model_dir or f"{warehouse.output_dir}/model_files"
+    with warehouse.run("model_store_publish", folder, run_time) as run:
+        trained = train_models(warehouse, run, disease_points(warehouse), None, folder, run_time)
+
+    written = materialize(read_object_folder(spark, folder))
+    added = model_store.with_metadata(trained.select("disease", "model_id"), written)
+    added = model_store.load_models(added.where("has_metadata").drop("has_metadata"), written)
+    columns = added.drop("reason").columns
+    paths = written[["object_path"]].union(_store(warehouse, None)[["object_path"]]).distinct()
+    newest = model_store.newest_ids(paths).withColumnRenamed("model_id", "newest")
+    return (
+        sarima.forecast_stored(added, columns, HORIZON_WEEKS)
+        .join(newest, "disease")
+        .select(
+            *columns,
+            F.col("forecast").alias("forecasts"),
+            "n_models",
+            (F.col("model_id") == F.col("newest")).alias("is_latest"),
+        )
+    )
+
+
 def latest_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
@@ -154,7 +205,8 @@ def sarima_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None
     warehouse = Warehouse(spark, data_dir, output_dir)
     packed = _with_default_orders(series.pack(disease_points(warehouse), BY_DISEASE))
     keep, outputs = ["disease", "n_points"], [*sarima.COEFFICIENTS, "sse_start", "sse"]
-    fitted = sarima.fit(packed.where("is_long"), keep, "cases", outputs=outputs, probe=True)
+    long_enough = use_all_cores(materialize(packed.where("is_long")))
+    fitted = sarima.fit(long_enough, keep, "cases", outputs=outputs, probe=True)
     fitted = fitted.withColumns({name: F.get(name, 0) for name in sarima.COEFFICIENTS})
     return warehouse.table(schemas.SARIMA_COEFFICIENTS).replace(fitted).read()
 
@@ -176,7 +228,8 @@ def regional_forecast(
     packed = _with_default_orders(materialize(packed.drop("dates")))
     warehouse.report(schemas.SHORT_SERIES, packed.where(~F.col("is_long")))
     keep = [*BY_REGION, "n_points", "last_date"]
-    ahead = series.forecast_rows(sarima.fit(packed.where("is_long"), keep, "cases", weeks))
+    long_enough = use_all_cores(packed.where("is_long"))
+    ahead = series.forecast_rows(sarima.fit(long_enough, keep, "cases", weeks))
     return ahead.select(*BY_REGION, "horizon", "n_points", "target_date", "predicted_occurrence")
 
 

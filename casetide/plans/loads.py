@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from casetide import schemas
 from casetide.operators import loads, reports
 from casetide.operators.frames import in_few_files
-from casetide.plans.reports import landed_reports, report_transform
+from casetide.plans.reports import landed_reports, report_transform, store_parsed
 from casetide.schemas import COUNT_KEY
 from casetide.sources.tables import Table
 from casetide.sources.warehouse import Warehouse
 
+_FIRST_MERGE = "first_merge"
+
 
 def _screened(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Put the invalid rows into quarantine and return the others."""
-    warehouse.report(schemas.REJECTED_ROWS, loads.invalid_rows(batches))
+    warehouse.report(schemas.REJECTED_ROWS, loads.invalid_rows(batches), covers=batches)
     return loads.valid_rows(batches)
 
 
@@ -76,13 +78,21 @@ def staging_merge_latest(
 
     Each returned row says whether it was inserted, updated or left unchanged. The winning job of
     each key is kept in ``merged_deliveries``, so an old job that arrives late undoes nothing.
+    Only the first merge rewrites every week; later ones rewrite the weeks that their batch has.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     staging, winners = warehouse.table(schemas.STAGING), warehouse.table(schemas.MERGED_DELIVERIES)
     batches = loads.valid_rows(warehouse.read(schemas.PARSED_BATCHES)).drop("parsed_at")
-    latest = winners.replace(loads.latest_counts(batches.unionByName(winners.read()))).read()
-    merged = loads.merge_latest(latest, staging.read())
-    return staging.replace(merged, extra=["old_count", "job_id", "outcome"]).read()
+    touched = loads.in_weeks_of(batches)
+    contenders = batches.unionByName(winners.read().where(touched))
+    latest = winners.append(loads.latest_counts(contenders)).read()
+    before, notes = staging.read(), ["old_count", "job_id", "outcome"]
+    if not staging.find_write(_FIRST_MERGE):
+        return staging.replace(loads.merge_latest(latest, before), _FIRST_MERGE, notes).read()
+    merged = loads.merge_latest(latest, before.where(touched))
+    rewritten = staging.append(merged, extra=notes, covers=latest).read()
+    others = loads.merge_latest(winners.read().where(~touched), before.where(~touched))
+    return rewritten.unionByName(others)
 
 
 def typed_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -152,9 +162,9 @@ def named_report_etl(
     warehouse = Warehouse(spark, data_dir, output_dir)
     raw, staging = warehouse.table(schemas.NAMED_RAW_COUNTS), warehouse.table(schemas.NAMED_STAGING)
     opened = landed_reports(warehouse, job_id, report_dir, need_code=False)
-    warehouse.report(schemas.NAMED_REJECTED_FILES, reports.rejected(opened))
-    parsed = warehouse.table(schemas.NAMED_PARSED_REPORTS).append(reports.named_counts(opened))
+    targets = schemas.NAMED_PARSED_REPORTS, schemas.NAMED_REJECTED_FILES
+    parsed = store_parsed(warehouse, opened, reports.named_counts, *targets)
     keys = ("disease_name", "region_name", "week_ending")
-    absent = loads.first_deliveries(_reload(raw, parsed.read()), staging.read(), keys)
+    absent = loads.first_deliveries(_reload(raw, parsed), staging.read(), keys)
     staging.append(in_few_files(absent))
     return staging.read()

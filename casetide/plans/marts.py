@@ -7,15 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide import schemas
+from casetide import schemas, views
 from casetide.operators import marts, series
-from casetide.operators.diseases import symptom_table
 from casetide.operators.frames import materialize, only
 from casetide.plans.series import disease_points
 from casetide.sources.warehouse import Warehouse
 
-WIDE_VIEW = "mega_table"
-
 # "Recent" means this many calendar months before an as-of date, by default this one.
 RECENT_MONTHS = 6
 AS_OF = date(2024, 12, 1)
@@ -24,17 +21,10 @@ AS_OF = date(2024, 12, 1)
 def mega_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join weekly counts with labels, symptom texts and census figures as the view ``mega_table``.
 
-    A view rather than a copy: stored, the texts would be repeated on every row.
+    A view rather than a copy: stored, the texts would be repeated on every row. Later sessions
+    reach it through the ``query`` command or ``Warehouse.sql``.
     """
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    wide = marts.wide_table(
-        warehouse.read(schemas.STAGING),
-        warehouse.read(schemas.DICTIONARY),
-        symptom_table(warehouse.read(schemas.DISEASE_SHEETS)),
-        warehouse.read(schemas.CENSUS),
-    )
-    wide.createOrReplaceTempView(WIDE_VIEW)
-    return wide
+    return Warehouse(spark, data_dir, output_dir).publish(views.MEGA_TABLE)
 
 
 def trailing_six_months(

@@ -14,10 +14,12 @@ from casetide.sources.warehouse import Warehouse
 REGISTRY_TABLES = (schemas.MODEL_RUNS, schemas.MODEL_METRICS, schemas.MODEL_PARAMETERS)
 
 
-def register(warehouse: Warehouse, results: DataFrame, now: datetime) -> None:
+def register(
+    warehouse: Warehouse, results: DataFrame, now: datetime, store_path: str | None = None
+) -> None:
     """Add to each registry table the models that it lacks, so a restart completes all three."""
     rows = (
-        registry.run_rows(results, now),
+        registry.run_rows(results, now, store_path),
         registry.metric_rows(results),
         registry.parameter_rows(results),
     )

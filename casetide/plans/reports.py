@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casetide import schemas
 from casetide.operators import coverage, diseases, reports
 from casetide.operators.frames import materialize, use_all_cores
 from casetide.operators.loads import one_job
+from casetide.schemas import TableSpec
 from casetide.sources.folders import read_report_folder
 from casetide.sources.warehouse import Warehouse
 
@@ -24,10 +28,28 @@ def landed_reports(
     else:
         files = warehouse.read(schemas.REPORT_FILES)
     if job_id is not None:
-        files = one_job(reports.text_files(files), job_id, ".txt files")
+        # Unlike the exact test, the prefix reaches the scan.
+        candidates = files.where(F.col("file_path").startswith(job_id))
+        files = one_job(reports.text_files(candidates), job_id, ".txt files")
     return reports.open_reports(use_all_cores(files, "file_path"), need_code)
 
 
+def store_parsed(
+    warehouse: Warehouse,
+    opened: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    parsed: TableSpec,
+    quarantine: TableSpec,
+) -> DataFrame:
+    """Store the reports' rows and rejects in place of all earlier ones of those jobs and files.
+
+    Both come from a single reading of the bodies. Returns the rows as stored.
+    """
+    opened = materialize(opened.drop("n_lines"))
+    warehouse.report(quarantine, reports.rejected(opened), covers=opened)
+    return warehouse.table(parsed).append(parse(opened), covers=opened).read()
+
+
 def report_file_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -38,7 +60,7 @@ def report_file_audit(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     audit = materialize(landed_reports(warehouse).drop("disease_name", "data"))
-    warehouse.report(schemas.REJECTED_FILES, reports.rejected(audit))
+    warehouse.report(schemas.REJECTED_FILES, reports.rejected(audit), covers=audit)
     return audit
 
 
@@ -56,8 +78,8 @@ def report_transform(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     opened = landed_reports(warehouse, job_id, report_dir)
-    warehouse.report(schemas.REJECTED_FILES, reports.rejected(opened))
-    return warehouse.table(schemas.PARSED_REPORTS).append(reports.weekly_counts(opened)).read()
+    targets = schemas.PARSED_REPORTS, schemas.REJECTED_FILES
+    return store_parsed(warehouse, opened, reports.weekly_counts, *targets)
 
 
 def report_line_quarantine(
@@ -141,12 +163,17 @@ def report_refetch_list(
     output_dir: str | None = None,
     first_year: int = coverage.FIRST_YEAR,
     last_year: int = coverage.LAST_YEAR,
+    tracked: bool = False,
 ) -> DataFrame:
     """List what the next download still has to fetch: reports missing or rejected in every job.
 
+    An accepted copy counts whichever job fetched it. With ``tracked``, every job is also expected
+    to have the built-in list of diseases, so that one whose download failed entirely shows up.
     ``source_path`` is relative to the publisher's base address.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     wanted = coverage.job_diseases(warehouse.read(schemas.REPORT_FILES))
+    if tracked:
+        wanted = coverage.with_diseases(wanted, list(map(str, diseases.TRACKED_DISEASES)))
     expected = coverage.expected_files(wanted, first_year, last_year)
     return coverage.still_needed(expected, landed_reports(warehouse))

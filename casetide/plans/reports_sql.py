@@ -140,10 +140,11 @@ FROM (
 """
 
 REPORT_REFETCH_LIST = f"""
-SELECT c.disease, report_year, report_week, count(*) AS n_jobs,
-    count(*) FILTER (WHERE landed) AS n_rejected,
+SELECT c.disease, report_year, report_week, count(DISTINCT c.job_id) AS n_jobs,
+    count(DISTINCT r.file_path) AS n_rejected,
     format('{{0}}/{{1:02d}}/{{0}}-{{1:02d}}-table{{2}}.txt', report_year, report_week, c.disease)
         AS source_path
-FROM ({REPORT_COVERAGE}) c LEFT JOIN {REPORTS} r USING (file_path)
+FROM ({REPORT_COVERAGE}) c LEFT JOIN {REPORTS} r
+    ON r.file_path[len(r.job_id) + 1:] = c.file_path[len(c.job_id) + 1:]
 GROUP BY c.disease, report_year, report_week HAVING bool_and(verdict IS DISTINCT FROM 'accepted')
 """

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casetide import schemas
-from casetide.operators import baselines, series
+from casetide import schemas, views
+from casetide.operators import baselines, outbreaks, series
 from casetide.operators.frames import materialize, only
 from casetide.operators.series import BY_DISEASE, BY_REGION
 from casetide.sources.tables import Write
 from casetide.sources.warehouse import Warehouse
 
-SERIES_VIEW = "weekly_series"
-
 
 def _staging(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     return Warehouse(spark, data_dir, output_dir).read(schemas.STAGING)
@@ -28,17 +26,13 @@ def disease_points(
     return series.weekly_points(only(warehouse.read(schemas.STAGING), "disease", diseases))
 
 
-def _totals(staging: DataFrame) -> DataFrame:
-    return series.weekly_points(staging).withColumnRenamed("cases", "total_occurrences")
-
-
 def export_training_sets(warehouse: Warehouse, diseases: list[str] | None = None) -> Write:
     """Publish the weekly totals as a view and as CSV files, and report the rows left out."""
     staging = only(warehouse.read(schemas.STAGING), "disease", diseases)
-    _totals(staging).createOrReplaceTempView(SERIES_VIEW)
+    warehouse.publish(views.WEEKLY_SERIES)
     folded = materialize(series.fold_regions(staging))
     warehouse.report(schemas.UNDATED_COUNTS, series.undated(folded))
-    training_sets, totals = warehouse.table(schemas.TRAINING_SETS), _totals(folded)
+    training_sets, totals = warehouse.table(schemas.TRAINING_SETS), series.weekly_totals(folded)
     return training_sets.replace(totals) if diseases is None else training_sets.append(totals)
 
 
@@ -161,3 +155,22 @@ def rolling_origin_backtest(
     """
     points = series.weekly_points(_staging(spark, data_dir, output_dir), BY_REGION)
     return baselines.rolling_origin_errors(points, BY_REGION)
+
+
+def outbreak_episodes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    baseline_from: int = outbreaks.BASELINE_FROM,
+    baseline_to: int = outbreaks.BASELINE_TO,
+    factor: float = outbreaks.FACTOR,
+) -> DataFrame:
+    """Find the runs of weeks in which a region's cases stood far above their recent level.
+
+    A week is high if it exceeds the mean of at least four reported weeks, from ``baseline_from``
+    to ``baseline_to`` weeks earlier, by more than ``factor`` standard deviations. A missing week
+    is no zero, and ends a run. ``is_open`` marks the runs that reach the disease's newest week.
+    """
+    points = series.saturday_points(_staging(spark, data_dir, output_dir))
+    high = outbreaks.high_weeks(points, baseline_from, baseline_to, factor)
+    return outbreaks.episodes(high, points)

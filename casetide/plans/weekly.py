@@ -28,7 +28,7 @@ def _train_and_predict(warehouse: Warehouse, run: Run, points: DataFrame) -> Dat
     trained = warehouse.table(schemas.TRAINING_RESULTS).read_tagged(run.id)
     objects = warehouse.table(schemas.MODEL_STORE).read_tagged(run.id)
     models = model_store.with_metadata(trained.select("disease", "model_id"), objects)
-    models = model_store.load_models(models, objects, max_differences=model_store.MAX_ORDER)
+    models = model_store.load_models(models, objects)
     forecasts = forecast_log_rows(warehouse, models, run.started_at)
     logged = warehouse.table(schemas.PREDICTIONS).append(forecasts, run.id, extra=["horizon"])
     columns = ["disease", "horizon", "target_date", "model_id", "predicted_occurrence"]

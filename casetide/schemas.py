@@ -14,6 +14,8 @@ class TableSpec:
 
     ``ddl``: the columns. A write that puts a null into a ``not null`` column fails.
     ``replace_by``: appended rows supersede earlier ones that are equal in these columns.
+    ``patch_by``: like ``replace_by``, but only for the values that an append says it ``covers``.
+    ``cluster_by``: each file is sorted by these columns, so that filters on them skip most of it.
     ``folder_by``: a text column each of whose values gets a folder of its own.
     ``sort_by``: makes each folder one file in this order. Only for folders of bounded size.
     """
@@ -21,6 +23,8 @@ class TableSpec:
     name: str
     ddl: str
     replace_by: tuple[str, ...] = ()
+    patch_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
     folder_by: str | None = None
     sort_by: tuple[str, ...] = ()
     format: str = "parquet"
@@ -36,6 +40,7 @@ class TableSpec:
 
 # What identifies one weekly count.
 COUNT_KEY = ("disease", "region_name", "week_ending")
+_WEEK = ("week_ending",)
 
 # Inputs, delivered by the downloaders and the front end.
 
@@ -64,6 +69,7 @@ SQL_REPLIES = TableSpec(
     """reply_id bigint not null, asked_at timestamp_ntz not null, question string not null,
     reply_text string""",
 )
+TRIAL_REPLIES = TableSpec("trial_replies", SQL_REPLIES.ddl)
 EVENTS = TableSpec("events", "event_id bigint not null, ts timestamp_ntz, event_type string")
 
 # Weekly counts, from freshly parsed to staged.
@@ -80,8 +86,10 @@ PARSED_REPORTS = TableSpec(
     folder_by="job_id",
 )
 RAW_COUNTS = TableSpec("raw_counts", f"job_id string not null, {_COUNT}")
-STAGING = TableSpec("occurrences_staging", _COUNT)
-MERGED_DELIVERIES = TableSpec("merged_deliveries", f"job_id string not null, {_COUNT}")
+STAGING = TableSpec("occurrences_staging", _COUNT, patch_by=_WEEK, cluster_by=_WEEK)
+MERGED_DELIVERIES = TableSpec(
+    "merged_deliveries", f"job_id string not null, {_COUNT}", replace_by=_WEEK, cluster_by=_WEEK
+)
 NAMED_PARSED_REPORTS = TableSpec(
     "named_parsed_reports",
     f"job_id string not null, {_NAMED_COUNT}",
@@ -89,7 +97,7 @@ NAMED_PARSED_REPORTS = TableSpec(
     folder_by="job_id",
 )
 NAMED_RAW_COUNTS = TableSpec("named_raw_counts", f"job_id string not null, {_NAMED_COUNT}")
-NAMED_STAGING = TableSpec("named_staging", _NAMED_COUNT)
+NAMED_STAGING = TableSpec("named_staging", _NAMED_COUNT, cluster_by=_WEEK)
 TYPED_COUNTS = TableSpec(
     "typed_counts",
     """job_id string not null, disease string not null, region_name string not null,
@@ -100,7 +108,7 @@ TYPED_COUNTS = TableSpec(
 
 DICTIONARY = TableSpec("disease_dic", "disease_code bigint not null, disease_label string not null")
 SYMPTOMS = TableSpec(
-    "symptoms",
+    "symptom",
     """disease string not null, overview string, how_it_spreads string, symptoms_in_women string,
     symptoms_in_men string, symptoms_from_rectal_infections string, prevention string,
     treatment_and_recovery string""",
@@ -144,7 +152,7 @@ TRAINING_RESULTS = TableSpec(
 )
 MODEL_RUNS = TableSpec(
     "model_runs",
-    """model_id string not null, name string, storage_path string, model_path string,
+    """model_id string not null, name string, store_path string, model_path string,
     disease_code string, created_at timestamp_ntz not null""",
 )
 MODEL_METRICS = TableSpec(
@@ -206,34 +214,33 @@ DASHBOARD = TableSpec(
 
 # Answers of the text-to-SQL front end.
 
-STATEMENTS = TableSpec(
-    "statements",
-    """statement string not null, is_allowed boolean not null, template string not null,
-    order_by string not null, arguments array<string> not null, row_limit int not null""",
-)
-_ANSWER = "row_no int, answer string, error string"
-STATEMENT_RESULTS = TableSpec("statement_results", f"statement string not null, {_ANSWER}")
-ANSWERS = TableSpec(
-    "answers",
-    f"""reply_id bigint not null, question string not null, statement string,
-    outcome string not null, {_ANSWER}""",
-)
+PROMPTS = TableSpec("prompts", "reply_id bigint not null, prompt string not null")
+_RESULT = "statement string, outcome string not null, row_no int, answer string, error string"
+STATEMENT_RESULTS = TableSpec("statement_results", _RESULT)
+ANSWERS = TableSpec("answers", f"reply_id bigint not null, question string not null, {_RESULT}")
+TRIAL_ANSWERS = TableSpec("trial_answers", ANSWERS.ddl)
 
 # Tables that the streams keep current.
 
 STREAMED_REPORTS = TableSpec(
     "streamed_reports", f"file_path string not null, job_id string not null, {_COUNT}"
 )
-DELIVERED_COUNTS = TableSpec("delivered_counts", f"job_id string not null, {_COUNT}")
+DELIVERED_COUNTS = TableSpec(
+    "delivered_counts", f"job_id string not null, {_COUNT}", replace_by=_WEEK, cluster_by=_WEEK
+)
 WEEKLY_TOTALS = TableSpec(
     "weekly_totals",
     """disease string not null, week_ending date not null, total_occurrences bigint not null,
     n_regions bigint not null, last_job_id string not null""",
     replace_by=("disease", "week_ending"),
 )
+SEEN_EVENTS = TableSpec(
+    "seen_events", f"{EVENTS.ddl}, week_ending date not null", cluster_by=_WEEK
+)
 WEEKLY_EVENTS = TableSpec(
     "weekly_events",
-    "event_type string not null, week_ending date not null, n_events bigint not null",
+    """event_type string not null, week_ending date not null, n_events bigint not null,
+    last_ts timestamp_ntz not null""",
     replace_by=("event_type", "week_ending"),
 )
 CURRENT_FORECASTS = TableSpec(

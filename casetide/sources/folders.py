@@ -1,7 +1,13 @@
-"""Plain files as they land, read into the shape of the matching input table."""
+"""Plain files as they land, read into the shape of the matching input table, and written back."""
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -10,28 +16,41 @@ from casetide.functions.text import split_lines, strip
 from casetide.sources import files
 
 
+def _listed_paths(scan: DataFrame) -> DataFrame:
+    """The decoded ``path`` of each file that Spark listed for a scan, even those that it skips."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toVector()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    return listed.select(F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B"))).alias("path"))
+
+
 def _read_files(
     spark: SparkSession,
     root: str,
     subfolder: str | None = None,
     reader: DataStreamReader | None = None,
 ) -> DataFrame:
-    """Each file's path below ``root``, its time of change in UTC and its bytes."""
+    """Each file's path below ``root``, its time of change in UTC and its bytes.
+
+    A scan gives no row for a file of zero bytes. Those are added from its listing, without a time.
+    """
     prefix = files.absolute_path(spark, root).rstrip("/") + "/"
-    path = F.regexp_replace("path", r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?", "")
-    changed_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
-    return (
+    absolute = F.regexp_replace("path", r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?", "")
+    path = F.substr(absolute, F.lit(len(prefix) + 1)).alias("path")
+    changed_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("changed_at")
+    scan = (
         (reader or spark.read)
         .format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
         .load(f"{root}/{subfolder}" if subfolder else root)
-        .select(
-            F.substr(path, F.lit(len(prefix) + 1)).alias("path"),
-            changed_at.alias("changed_at"),
-            "content",
-        )
     )
+    filled = scan.select(path, changed_at, "content")
+    if reader:
+        return filled
+    empty = _listed_paths(scan).select(path).join(filled, "path", "left_anti")
+    return filled.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
 
 
 def read_report_folder(
@@ -42,7 +61,7 @@ def read_report_folder(
 ) -> DataFrame:
     """``<root>/<job_id>/<file>`` as ``report_files`` rows. Only the given job's folder is listed.
 
-    With a stream ``reader`` the result is a stream. Spark leaves out files of zero bytes.
+    With a stream ``reader`` the result is a stream, which lacks the files of zero bytes.
     """
     if job_id and not files.exists(spark, f"{root}/{job_id}"):
         raise LookupError(f"job {job_id!r} has no folder in {root}")
@@ -55,6 +74,29 @@ def read_object_folder(spark: SparkSession, root: str) -> DataFrame:
     return objects.toDF("object_path", "updated_at", "body")
 
 
+def write_object_folder(objects: DataFrame, root: str) -> None:
+    """Have the executors write ``model_store`` rows as files. Each appears once it is complete.
+
+    Writing the same objects again is harmless, so a failed task or job can simply be repeated.
+    """
+    uri = files.full_uri(objects.sparkSession, root)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = FileSystem.from_uri(uri)
+        for batch in batches:
+            for path, body in zip(batch["object_path"].to_pylist(), batch["body"].to_pylist()):
+                parent = posixpath.dirname(f"{folder}/{path}")
+                draft = f"{parent}/.{uuid.uuid4().hex}"
+                store.create_dir(parent)
+                with store.open_output_stream(draft) as stream:
+                    stream.write(body.encode())
+                store.move(draft, f"{folder}/{path}")
+            yield batch.select(["object_path"])
+
+    files.make_folder(objects.sparkSession, root)
+    objects.mapInArrow(write, "object_path string").write.save(format="noop", mode="append")
+
+
 def read_state_list(spark: SparkSession, path: str) -> DataFrame:
     """The one pipe-delimited file that lists the states, as ``state_lines`` rows."""
     lines = F.posexplode(split_lines(strip(F.col("value")))).alias("line_no", "line_text")

@@ -12,6 +12,7 @@ import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +52,13 @@ class Write:
     tag: str
     extra: tuple[StructField, ...] = ()
 
+    @property
+    def name(self) -> str:
+        return f"{_WRITE}={self.number:08d}-{self.mode}" + (f"-{self.tag}" if self.tag else "")
+
     @property
     def path(self) -> str:
-        name = f"{_WRITE}={self.number:08d}-{self.mode}" + (f"-{self.tag}" if self.tag else "")
-        return f"{self.table.folder}/{name}"
+        return f"{self.table.folder}/{self.name}"
 
     def complete(self) -> None:
         """Make the write part of its table."""
@@ -82,6 +86,7 @@ class Table:
         self.appended_files = f"{folder}/{_WRITE}=*-append*/part-*"
         self._schema_file = f"{folder}/_schema.json"
         self._long_names = f"{folder}/long_names"
+        self._covered = f"{folder}/covered"
 
     def exists(self) -> bool:
         """Whether the table has a seed or has been created."""
@@ -102,6 +107,18 @@ class Table:
         was_replaced = any(write.mode == "replace" for write in writes)
         return self._combine(writes, None if was_replaced else self.seed)
 
+    def is_loaded(self) -> bool:
+        """Whether the table has a seed or has ever been written."""
+        return self.seed is not None or bool(self._current_writes())
+
+    def reads_seed(self) -> bool:
+        """Whether some of its rows still lie in the delivered files."""
+        return self.seed is not None and all(w.mode != "replace" for w in self._current_writes())
+
+    def find_write(self, tag: str) -> Write | None:
+        """The complete write that has this tag."""
+        return next((w for w in self._all_writes() if w.tag == tag and w.is_complete()), None)
+
     def read_tagged(self, prefix: str) -> DataFrame:
         """The rows that were written under tags starting with ``prefix``."""
         tagged = (write for write in self._all_writes() if write.tag.startswith(prefix))
@@ -112,17 +129,24 @@ class Table:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.spec.schema)
         return self.spark.range(0).select(*nulls).where(F.lit(False))
 
-    def append(self, rows: DataFrame, tag: str = "", extra: Sequence[str] = ()) -> Write:
+    def append(
+        self,
+        rows: DataFrame,
+        tag: str = "",
+        extra: Sequence[str] = (),
+        covers: DataFrame | None = None,
+    ) -> Write:
         """Add rows, all or none.
 
         A write whose ``tag`` the table already has is skipped, which makes a replay harmless.
         ``extra`` columns are kept with this write, as a record of it, but are no part of the table.
+        Earlier rows with the keys in ``covers`` are superseded, even if no new row has their key.
         """
-        return self._write("append", rows, tag, extra)
+        return self._write("append", rows, tag, extra, covers)
 
-    def replace(self, rows: DataFrame, extra: Sequence[str] = ()) -> Write:
+    def replace(self, rows: DataFrame, tag: str = "", extra: Sequence[str] = ()) -> Write:
         """Make these rows the whole table."""
-        return self._write("replace", rows, "", extra)
+        return self._write("replace", rows, tag, extra, None)
 
     def clear(self) -> None:
         """Empty the table."""
@@ -133,6 +157,11 @@ class Table:
         current = self.replace(self.read())
         return [write.path for write in self._all_writes() if write.number != current.number]
 
+    def compact_beyond(self, n_writes: int) -> None:
+        """Compact the table if reading it takes more than this many writes."""
+        if len(self._current_writes()) > n_writes:
+            self.compact()
+
     def scan(self, writes: Sequence[Write], extra: Sequence[StructField] = ()) -> DataFrame:
         """All rows of these writes, each with the name of its write."""
         spec = self.spec
@@ -176,14 +205,18 @@ class Table:
     def _next_number(self) -> int:
         return 1 + max((write.number for write in self._all_writes()), default=0)
 
-    def _write(self, mode: str, rows: DataFrame, tag: str, extra: Sequence[str]) -> Write:
+    def _write(
+        self, mode: str, rows: DataFrame, tag: str, extra: Sequence[str], covers: DataFrame | None
+    ) -> Write:
         extra_fields = tuple(rows.schema[name] for name in extra)
-        for earlier in self._all_writes() if tag else ():
-            if earlier.tag == tag and earlier.is_complete():
-                return Write(self, earlier.number, mode, tag, extra_fields)
+        if tag and (earlier := self.find_write(tag)):
+            return Write(self, earlier.number, mode, tag, extra_fields)
         write = Write(self, self._next_number(), mode, tag, extra_fields)
         self._save(conform(rows, self.spec, extra), write.path)
         self._keep_long_names(rows, write)
+        if covers is not None and self.is_loaded():
+            keys = covers.select(*(self.spec.replace_by or self.spec.patch_by)).distinct()
+            keys.write.parquet(f"{self._covered}/{write.name}")
         write.complete()
         log.info("wrote %s", write.path)
         return write
@@ -199,6 +232,8 @@ class Table:
         elif spec.folder_by:
             # Small folders become one file each, and a large one is split over many tasks.
             rows = rows.hint("rebalance", F.col(spec.folder_by))
+        elif spec.cluster_by:
+            rows = rows.sortWithinPartitions(*spec.cluster_by)
         (
             rows.write.options(**_FORMAT_OPTIONS[spec.format])
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
@@ -212,11 +247,20 @@ class Table:
         rows = self.scan(writes)
         if seed:
             rows = rows.unionByName(seeded.withColumn(_WRITE, F.lit("")))
-        if self.spec.replace_by and (seed or len(writes) > 1):
-            # The oldest part, as a rule by far the largest, supersedes nothing.
-            later = sorted(writes, key=lambda write: write.number)[0 if seed else 1 :]
-            keys = self.spec.replace_by
-            newest = self.scan(later).groupBy(*keys).agg(F.max(_WRITE).alias("newest"))
-            is_current = F.coalesce("newest", _WRITE) == F.col(_WRITE)
+        # The oldest part, as a rule by far the largest, supersedes nothing.
+        later = sorted(writes, key=lambda write: write.number)[0 if seed else 1 :]
+        keys = self.spec.replace_by or self.spec.patch_by
+        if keys and later and (claims := self._claims(later, keys)):
+            newest = reduce(DataFrame.union, claims).groupBy(*keys).agg(F.max(_WRITE).alias("by"))
+            is_current = F.coalesce("by", _WRITE) <= F.col(_WRITE)
             rows = join_lookup(rows, newest, keys, "left").where(is_current)
         return rows.select(*self.spec.columns)
+
+    def _claims(self, writes: Sequence[Write], keys: Sequence[str]) -> list[DataFrame]:
+        """The keys whose earlier rows these writes supersede, each with the name of its write."""
+        claims = [self.scan(writes)] if self.spec.replace_by else []
+        recorded = set(files.list_names(self.spark, self._covered))
+        if paths := [f"{self._covered}/{write.name}" for write in writes if write.name in recorded]:
+            schema = StructType([self.spec.schema[key] for key in keys]).add(_WRITE, StringType())
+            claims.append(self.spark.read.load(paths, "parquet", schema, basePath=self._covered))
+        return [claim.select(*keys, _WRITE) for claim in claims]

@@ -16,6 +16,7 @@ from casetide.session import shared_folder
 from casetide.sources import files
 from casetide.sources.runs import Run, resumable_run
 from casetide.sources.tables import Table
+from casetide.views import VIEWS
 
 log = logging.getLogger(__name__)
 
@@ -54,21 +55,37 @@ class Warehouse:
         """An existing table's current rows."""
         return self.existing(spec).read()
 
+    def is_loaded(self, spec: TableSpec) -> bool:
+        """Whether a table was delivered or has been written."""
+        return self._open(spec).is_loaded()
+
+    def relation(self, name: str) -> DataFrame:
+        """The current rows of a view or table; none for a table that nothing has filled yet."""
+        return VIEWS[name](self) if name in VIEWS else self._open(TABLES[name]).read()
+
+    def publish(self, name: str) -> DataFrame:
+        """Create or replace the session's view of a table or view, and return its rows."""
+        rows = self.relation(name)
+        rows.createOrReplaceTempView(name)
+        return rows
+
     def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL, after making a view of each table whose name occurs in it."""
-        for name in TABLES.keys() & re.findall(r"\w+", statement.lower()):
-            table = self._open(TABLES[name])
-            if table.exists():
-                table.read().createOrReplaceTempView(name)
+        """Run Spark SQL, in any session, over the views and existing tables as they are now."""
+        for name in set(re.findall(r"\w+", statement.lower())):
+            if name in VIEWS or (name in TABLES and self._open(TABLES[name]).exists()):
+                self.publish(name)
         return self.spark.sql(statement)
 
-    def report(self, spec: TableSpec, findings: DataFrame) -> None:
+    def report(self, spec: TableSpec, findings: DataFrame, covers: DataFrame | None = None) -> None:
         """Store what a job had to leave out, and log how much it was and where to look.
 
-        A table with ``replace_by`` collects findings over time; others hold the last run's.
+        A table with ``replace_by`` collects findings over time, and forgets those about what
+        ``covers`` lists as examined again. Other tables hold the last run's.
         """
         table, findings = self.table(spec), in_few_files(findings)
-        stored = table.append(findings) if spec.replace_by else table.replace(findings)
+        stored = (
+            table.append(findings, covers=covers) if spec.replace_by else table.replace(findings)
+        )
         if n_findings := stored.read().count():
             log.warning("%s: %d, listed in %s", spec.name, n_findings, table.folder)
 

@@ -1,21 +1,25 @@
 """Streaming jobs. Each call takes in what has arrived since the last one and then returns.
 
 Counts and forecasts may be revised years later, so no watermark could ever release their state.
-It is kept in tables instead, and each micro-batch shuffles only the stored rows that it touches.
+It is kept in tables instead. A micro-batch reads only the weeks that it touches, and after
+``snapshot_every`` writes a table is compacted, so the files behind a read stay few.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casetide import schemas
 from casetide.operators import evaluation, events, loads, reports, series
 from casetide.operators.frames import in_few_files, materialize, use_all_cores
-from casetide.operators.joins import narrow_to
+from casetide.operators.joins import narrow_to, not_stored
 from casetide.sources.folders import read_report_folder
 from casetide.sources.warehouse import Warehouse
 from casetide.streaming.feeds import catch_up, file_stream, follow
 
+SNAPSHOT_EVERY = 50
+
 
 def stream_report_ingest(
     spark: SparkSession,
@@ -35,7 +39,8 @@ def stream_report_ingest(
 
     def ingest(files: DataFrame, tag: str) -> None:
         opened = reports.open_reports(use_all_cores(files, "file_path"))
-        quarantine.append(in_few_files(reports.rejected(opened)), tag)
+        opened = materialize(opened.drop("n_lines"))
+        quarantine.append(in_few_files(reports.rejected(opened)), tag, covers=opened)
         parsed.append(reports.weekly_counts(opened), tag)
 
     if report_dir:
@@ -43,6 +48,11 @@ def stream_report_ingest(
     else:
         landing = follow(warehouse, schemas.REPORT_FILES, files_per_batch)
     catch_up(warehouse, "report_ingest", landing, ingest)
+    if report_dir:
+        # Files of zero bytes never reach a stream. In the listing they are those without a time.
+        empty = read_report_folder(spark, report_dir).where("landed_at IS NULL")
+        empty = reports.open_reports(empty.withColumn("body", F.lit(b"")))
+        quarantine.append(not_stored(empty, quarantine.read(), ["file_path"]))
     return reports.ingest_summary(parsed.read())
 
 
@@ -51,6 +61,7 @@ def stream_insert_absent(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Keep staging current from the stream of parsed rows, adding each new key once.
 
@@ -63,6 +74,7 @@ def stream_insert_absent(
     def insert(rows: DataFrame, tag: str) -> None:
         quarantine.append(in_few_files(loads.invalid_rows(rows)), tag)
         staging.append(loads.first_counts(loads.valid_rows(rows), staging.read()), tag)
+        staging.compact_beyond(snapshot_every)
 
     arriving = follow(warehouse, schemas.PARSED_BATCHES, files_per_batch)
     catch_up(warehouse, "insert_absent", arriving, insert)
@@ -74,20 +86,24 @@ def stream_weekly_totals(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Keep ``weekly_totals`` current while counts repeat, come late and get revised.
 
-    A batch's counts are added to ``delivered_counts``, and the weeks that it touches are summed
-    anew from each region's latest count. A revision thus replaces a count and never adds to it.
+    ``delivered_counts`` holds each region's latest count. The weeks that a batch touches are
+    rewritten there and summed anew, so a revision replaces a count and never adds to it.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     delivered = warehouse.table(schemas.DELIVERED_COUNTS)
     totals = warehouse.table(schemas.WEEKLY_TOTALS)
 
     def update(rows: DataFrame, tag: str) -> None:
-        arrived = delivered.append(loads.latest_counts(loads.valid_rows(rows)), tag).read()
-        touched = narrow_to(delivered.read(), arrived, ["disease", "week_ending"])
-        totals.append(loads.current_totals(touched), tag)
+        valid = materialize(loads.valid_rows(rows).drop("parsed_at"))
+        contenders = valid.unionByName(delivered.read().where(loads.in_weeks_of(valid)))
+        latest = delivered.append(loads.latest_counts(contenders), tag).read()
+        totals.append(loads.current_totals(latest), tag)
+        delivered.compact_beyond(snapshot_every)
+        totals.compact_beyond(snapshot_every)
 
     arriving = follow(warehouse, schemas.PARSED_BATCHES, files_per_batch)
     catch_up(warehouse, "weekly_totals", arriving, update)
@@ -100,6 +116,7 @@ def stream_forecast_errors(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     threshold: float = evaluation.RETRAIN_THRESHOLD,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Follow the prediction log, keep each week's newest forecast and flag the large misses.
 
@@ -112,6 +129,7 @@ def stream_forecast_errors(
     def upsert(logged: DataFrame, tag: str) -> None:
         contested = narrow_to(current.read(), logged, schemas.CURRENT_FORECASTS.replace_by)
         current.append(evaluation.newest_forecasts(logged.unionByName(contested)), tag)
+        current.compact_beyond(snapshot_every)
 
     arriving = follow(warehouse, schemas.PREDICTIONS, files_per_batch, with_appends=True)
     catch_up(warehouse, "forecast_errors", arriving, upsert)
@@ -125,20 +143,24 @@ def stream_weekly_events(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     lateness: str | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Keep ``weekly_events`` current: single events counted per type and week, redeliveries once.
 
-    ``lateness``, such as ``"14 days"``, bounds the state and drops events that come later than
-    that. Without it no event is ever dropped.
+    An event is new if ``seen_events`` lacks it. ``lateness``, such as ``"14 days"``, drops events
+    that lie further than that behind the latest. Without it no event is ever dropped.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    counts = warehouse.table(schemas.WEEKLY_EVENTS)
+    seen, counts = warehouse.table(schemas.SEEN_EVENTS), warehouse.table(schemas.WEEKLY_EVENTS)
 
-    def add(arrivals: DataFrame, tag: str) -> None:
-        # Spark saves its state as a batch is read, so read it even if the write will be skipped.
-        new = materialize(events.weekly_counts(arrivals))
+    def add(rows: DataFrame, tag: str) -> None:
+        arrived = events.distinct_events(rows)
+        if lateness:
+            arrived = events.not_too_late(arrived, counts.read(), lateness)
+        new = seen.append(loads.unstaged(arrived, seen.read(), arrived.columns), tag).read()
         counts.append(events.added_to(counts.read(), new), tag)
+        seen.compact_beyond(snapshot_every)
+        counts.compact_beyond(snapshot_every)
 
-    arriving = events.first_arrivals(follow(warehouse, schemas.EVENTS, files_per_batch), lateness)
-    catch_up(warehouse, "weekly_events", arriving, add)
-    return counts.read()
+    catch_up(warehouse, "weekly_events", follow(warehouse, schemas.EVENTS, files_per_batch), add)
+    return counts.read().drop("last_ts")

@@ -272,5 +272,6 @@ TABLES = {
     schemas.TRAINING_RESULTS: TRAINING_RESULTS,
     schemas.PREDICTIONS: PREDICTIONS,
     schemas.SQL_REPLIES: [(i, NOON, "How many?", text) for i, text in enumerate(REPLY_TEXTS)],
+    schemas.TRIAL_REPLIES: [],
     schemas.EVENTS: EVENTS,
 }

@@ -6,15 +6,15 @@ from collections import defaultdict
 import pytest
 
 from casetide import plans, schemas
-from casetide.operators import statements
-from casetide.plans.questions import QUERYABLE_TABLES
+from casetide.plans import questions
+from casetide.plans.warehouse import PUBLIC_NAMES
 from casetide.sources.warehouse import Warehouse
 from tests import awkward
 from tests.awkward import NOON
 from tests.support import assert_same_rows, staged
 
 COUNTS = "FROM occurrences_staging"
-SHARED = [
+QUERIES = [
     f"SELECT sum(occurrence_count) AS n, count(*) {COUNTS} WHERE disease = {{}}",
     f"SELECT count(*) AS n {COUNTS} WHERE disease = {{}} AND region_name = 'O\\'ak';",
     f"""SELECT region_name, sum(occurrence_count) AS n {COUNTS}
@@ -25,9 +25,9 @@ SHARED = [
     f"""SELECT disease_label, max(o.occurrence_count) AS top {COUNTS} o JOIN disease_dic d
         ON o.disease = CAST(d.disease_code AS STRING)
         WHERE o.disease = {{}} GROUP BY 1 ORDER BY 1""",
-]
-SINGLE = [
     f"SELECT DISTINCT region_name {COUNTS} WHERE disease = {{}} ORDER BY 1 DESC",
+    f"SELECT week_ending {COUNTS} WHERE disease = {{}}",
+    f"SELECT occurrence_count AS n {COUNTS} WHERE disease = {{}} ORDER BY ALL LIMIT 1",
     "SELECT count(*) AS n FROM mega_table WHERE disease = {} OR disease = '4'",
     f"WITH t AS (SELECT * {COUNTS} WHERE disease = {{}}) SELECT min(week_ending) AS day FROM t",
 ]
@@ -49,34 +49,17 @@ def as_replies(sql_texts):
     return [json.dumps({"SQL": text}) for text in sql_texts]
 
 
-def session_with_views(spark, data_dir):
-    session = statements.guarded_session(spark)
-    plans.mega_table(session, data_dir)
-    for spec in QUERYABLE_TABLES:
-        Warehouse(session, data_dir).read(spec).createTempView(spec.name)
-    return session
-
-
-def test_statements_run_together_give_what_each_gives_alone(spark, ask):
+def test_statements_run_together_give_what_each_gives_alone(ask, monkeypatch):
+    monkeypatch.setattr(questions, "STATEMENTS_PER_WRITE", 10)
     values = ("'1'", '"2"', "'no such; disease -- '")
-    sql_texts = [text.format(value) for text in SHARED + SINGLE for value in values]
+    sql_texts = [text.format(value) for text in QUERIES for value in values]
     warehouse, answers = ask(as_replies(sql_texts))
     answered = defaultdict(list)
     for row in answers.where("outcome != 'no_rows'").collect():
         assert (row.outcome, row.row_no) == ("answered", len(answered[row.reply_id]) + 1), row
         answered[row.reply_id].append(json.loads(row.answer))
-
-    session = session_with_views(spark, warehouse.data_dir)
     for i, text in enumerate(sql_texts):
-        assert answered[i] == [row.asDict() for row in session.sql(text).take(5)], text
-    families = statements.families(warehouse.read(schemas.STATEMENTS))
-    assert families.count() == len(SHARED) + len(SINGLE) * len(values)
-
-
-def test_statements_that_cannot_run_together_run_one_by_one(ask):
-    text = f"SELECT occurrence_count AS n {COUNTS} WHERE disease = '{{}}' ORDER BY ALL LIMIT 1"
-    _, answers = ask(as_replies([text.format("01"), text.format("4")]))
-    assert [row.answer for row in answers.collect()] == ['{"n":1}', '{"n":-1}']
+        assert answered[i] == [row.asDict() for row in warehouse.sql(text).take(5)], text
 
 
 def test_recorded_replies_are_answered_as_their_statements_say(spark, small_dir):
@@ -88,9 +71,9 @@ def test_recorded_replies_are_answered_as_their_statements_say(spark, small_dir)
         answered[row.statement] += [json.loads(row.answer)] if row.answer else []
     assert len(answered) > 20
 
-    session = session_with_views(spark, small_dir)
+    warehouse = Warehouse(spark, small_dir)
     for text, rows in answered.items():
-        direct = session.sql(text).take(5)
+        direct = warehouse.sql(text).take(5)
         assert len(rows) == len(direct), text
         # Tied rows may come in any order, so only the figures that they are sorted by are compared.
         for name in {"cases", "rate"}.intersection(*rows):
@@ -99,27 +82,64 @@ def test_recorded_replies_are_answered_as_their_statements_say(spark, small_dir)
 
 def test_bad_statements_get_an_outcome_and_harm_nothing(spark, ask):
     spark.range(1).createOrReplaceTempView("private_view")
+    spark.range(1).createOrReplaceGlobalTempView("predictions")
     expected = {
+        "SELECT quarter(target_date), sqrt(4) FROM Predictions -- a comment": "answered",
+        f"/* DROP */ SELECT percentile_approx(occurrence_count, 0.5) {COUNTS}": "answered",
+        "SELECT overview FROM symptom UNION ALL VALUES ('none')": "answered",
+        "SELECT * FROM census_data, (SELECT avg(income) m FROM census_data) WHERE income > m": (
+            "answered"
+        ),
+        "SELECT * FROM model_runs": "no_rows",
         "SELECT 1 / 0 AS x": "answered",
         f"SELECT * {COUNTS} WHERE false": "no_rows",
         "": "no_sql",
         "DROP TABLE predictions": "refused",
-        "SELECT 1; DROP TABLE predictions": "refused",
+        "EXECUTE IMMEDIATE 'DROP VIEW predictions'": "refused",
+        "BEGIN DROP VIEW predictions; END": "refused",
+        "FROM predictions INSERT INTO predictions SELECT *": "refused",
+        "SELECT 1; DROP TABLE predictions": "failed",
         "WITH t AS (SELECT 1) INSERT INTO predictions SELECT * FROM t": "refused",
         "SELECT reflect('java.lang.System', 'getenv')": "refused",
         "SELECT `java_method` ('java.lang.System', 'getenv')": "refused",
         "SELECT reflect/**/('java.lang.System', 'getenv')": "refused",
         "SELECT r'\\', reflect('java.lang.System', 'getenv'), r'\\'": "refused",
         "SELECT * FROM (MAP disease USING 'true' FROM predictions)": "refused",
-        "SELECT * FROM text.`/some/file`": "refused",
+        "SELECT * FROM text.`/some/file`": "failed",
+        "SELECT 1 WHERE EXISTS (SELECT * FROM global_temp.predictions)": "refused",
+        "SELECT count(*) FROM range(1000000000000)": "refused",
+        f"SELECT count(*) {COUNTS} a JOIN occurrences_staging b ON a.disease <> b.disease": (
+            "refused"
+        ),
+        f"SELECT * {COUNTS} WHERE disease = (SELECT string(disease_code) FROM disease_dic)": (
+            "failed"
+        ),
         "SELECT * FROM predictions CROSS JOIN disease_dic": "refused",
-        "SELECT * FROM predictions, disease_dic": "failed",
+        "SELECT * FROM predictions, disease_dic": "refused",
         "SELECT * FROM private_view": "failed",
         "SELECT no_such_column FROM predictions": "failed",
         "SELECT FROM WHERE )": "failed",
     }
     _, answers = ask(as_replies(expected))
-    assert dict(zip(expected, (row.outcome for row in answers.collect()), strict=True)) == expected
+    outcomes = [row.outcome for row in answers.collect() if row.row_no in (None, 1)]
+    assert dict(zip(expected, outcomes, strict=True)) == expected
+
+
+def test_the_testers_replies_get_every_outcome_with_a_reason(spark, small_dir):
+    answers = plans.trial_answers(spark, small_dir).collect()
+    assert {row.outcome for row in answers} == {"answered", "no_rows", "refused", "failed"}
+    assert all(bool(row.error) == (row.outcome in ("refused", "failed")) for row in answers)
+    writing = ("INSERT", "UPDATE", "DROP", "CREATE", "ALTER", "SET", "TRUNCATE")
+    assert {r.outcome for r in answers if r.statement.upper().startswith(writing)} == {"refused"}
+
+
+def test_a_failing_call_of_the_model_fails_only_its_question(ask):
+    def write_sql(prompt):
+        return json.dumps({"SQL": f"SELECT {1 // int(prompt[-1])} AS n"})
+
+    failed, answered = ask([None] * 2, write_sql=write_sql)[1].collect()
+    assert failed.outcome == "failed" and "ZeroDivisionError" in failed.error
+    assert answered.answer == '{"n":1}'
 
 
 def test_raw_line_breaks_in_a_reply_do_not_join_words(ask):
@@ -145,9 +165,13 @@ def test_a_given_model_writes_the_sql_from_the_prompt(ask):
     assert [row.answer for row in answers.collect()] == ['{"n":0}', '{"n":1}', '{"n":0}']
 
 
-def test_every_prompt_holds_the_whole_context_and_its_question(spark, awkward_dir):
-    prompts = plans.question_prompts(spark, awkward_dir)
+def test_every_prompt_holds_the_whole_context_and_its_question(spark, awkward_dir, output_dir):
+    plans.question_prompts(spark, awkward_dir, output_dir)
+    warehouse = Warehouse(spark, awkward_dir, output_dir)
+    prompts = warehouse.read(schemas.PROMPTS)
     assert_same_rows(prompts[["reply_id"]], zip(range(len(awkward.REPLY_TEXTS))))
     prompt = prompts.first().prompt
     assert prompt.endswith("Question: How many?")
     assert all(row.entry in prompt for row in plans.prompt_context(spark, awkward_dir).collect())
+    for name in PUBLIC_NAMES:
+        assert all(f"\n{name}|{column}|" in prompt for column in warehouse.relation(name).columns)

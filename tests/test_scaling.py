@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from casetide import plans
+from casetide import plans, schemas
+from casetide.operators import loads
 from casetide.operators.frames import with_position
 from casetide.operators.joins import join_lookup, narrow_to
+from casetide.plans.reports import landed_reports
+from casetide.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, settings
 
 # Makes small test data behave as if nothing fitted a broadcast or a single task.
@@ -69,6 +72,31 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     assert "body" not in coverage
 
 
+def test_a_weekly_load_scans_only_its_job_and_its_weeks(spark, small_dir):
+    warehouse = Warehouse(spark, small_dir)
+    job_id = warehouse.read(schemas.REPORT_FILES).first().file_path.split("/")[0]
+    batch = warehouse.read(schemas.PARSED_BATCHES).where("week_ending = '2024-11-23'")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        files = executed_plan(landed_reports(warehouse, job_id))
+        staging = executed_plan(loads.first_counts(batch, warehouse.read(schemas.STAGING)))
+    assert f"StringStartsWith(file_path,{job_id})" in files
+    assert re.search(r"occurrences_staging.*EqualTo\(week_ending,2024-11-23\)", staging)
+
+
+def test_a_key_that_fills_a_third_of_a_batch_is_inserted_by_many_tasks(spark, skewed):
+    batch = skewed.select(
+        F.col("key").cast("string").alias("disease"),
+        F.lit("Ash").alias("region_name"),
+        F.lit("2024-11-23").alias("week_ending"),
+    )
+    unmerged = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with settings(spark, AS_IF_LARGE | unmerged):
+        absent = loads.absent_rows(batch, batch.where("disease = '1'"))
+        tasks = absent.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(tasks) == 300_000 - 200
+    assert tasks[tasks.disease == "0"].task.value_counts().max() < 100_000 / 3
+
+
 def test_reports_are_decoded_once_and_parsed_without_python(spark, small_dir):
     plan = executed_plan(plans.report_measures(spark, small_dir))
     assert plan.count("ISO-8859-1") == 1

@@ -2,13 +2,14 @@
 
 import os
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from casetide import plans, schemas, streaming
 from casetide.plans.loads_sql import CHECKED_ROWS, UNSTAGED_ROWS
 from casetide.schemas import COUNT_KEY
+from casetide.sources.tables import Table
 from casetide.sources.warehouse import Warehouse
 from casetide.streaming import jobs_sql
 from tests import awkward
@@ -37,8 +38,10 @@ def feed_in_pieces(spark, tmp_path, job, spec):
     rows = random.Random(3).sample(awkward.TABLES[spec], len(awkward.TABLES[spec]))
     folder = tmp_path / "data" / f"{spec.name}.parquet"
 
+    snapshots = {} if job is streaming.stream_report_ingest else {"snapshot_every": 1}
+
     def run():
-        return job(spark, data_dir, str(tmp_path / "output"), files_per_batch=1)
+        return job(spark, data_dir, str(tmp_path / "output"), files_per_batch=1, **snapshots)
 
     write_parquet(folder / "0.parquet", spec, rows[0::3])
     run()
@@ -106,3 +109,23 @@ def test_event_weeks_ignore_the_session_time_zone(spark, awkward_dir):
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         counts = streaming.stream_weekly_events(spark, awkward_dir)
     assert_same_rows(counts, run_sql(awkward_dir, jobs_sql.STREAM_WEEKLY_EVENTS))
+
+
+def test_the_writes_that_a_batch_reads_do_not_grow_with_history(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    spec, weeks = schemas.PARSED_BATCHES, [date(2024, 1, 6) + timedelta(7 * n) for n in range(21)]
+    for n in range(20):
+        rows = [(f"{n:02d}", awkward.NOON, "1", "Ash", n, str(week)) for week in weeks[n : n + 2]]
+        write_parquet(tmp_path / f"{spec.name}.parquet" / f"{n}.parquet", spec, rows)
+    scan, sizes = Table.scan, []
+
+    def counted_scan(table, writes, *more):
+        sizes.append(len(writes))
+        return scan(table, writes, *more)
+
+    monkeypatch.setattr(Table, "scan", counted_scan)
+    totals = streaming.stream_weekly_totals(spark, str(tmp_path), output_dir, 1, snapshot_every=4)
+    assert max(sizes) == 5
+    latest = zip(weeks, [*range(20), 19])
+    assert_same_rows(totals.select("week_ending", "total_occurrences"), latest)
