@@ -64,13 +64,17 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# The least share of a page's remaining text that an unmarked article is taken to have.
-_ARTICLE_SHARE = 0.2
+# The least share of a page's remaining text that an article is taken to have, if a tag or headline
+# points to it and if nothing does.
+_MARKED_SHARE, _UNMARKED_SHARE = 0.2, 0.5
 
 
 @dataclass
 class Element:
-    """An element. Its subtree is ``elements[index:end]``, and the counts cover all of that."""
+    """An element. Its subtree is ``elements[index:end]``, and the counts cover all of that.
+
+    ``block`` is the index of the nearest block element, itself included.
+    """
 
     tag: str
     index: int
@@ -79,7 +83,8 @@ class Element:
     is_header: bool = False
     in_article: bool = False
     in_link: bool = False
-    block_tag: str = ""
+    block: int = 0
+    classes: str = ""
     end: int = 0
     digest: int = 0
     n_chars: int = 0
@@ -138,7 +143,7 @@ class Page:
     def _start(self, tag: str, rest: str) -> None:
         if tag in _BLOCKS:
             for ended in ("p", *_ENDS.get(tag, ())):
-                if self._open[-1].block_tag == ended:
+                if self.elements[self._open[-1].block].tag == ended:
                     self._end(ended)
         if tag in _VOID or (tag not in _BLOCKS and tag != "a" and rest.endswith("/")):
             return
@@ -151,7 +156,7 @@ class Page:
             is_header=tag == "header",
             in_article=parent.in_article or parent.tag == "article",
             in_link=parent.in_link or tag == "a",
-            block_tag=tag if tag in _BLOCKS else parent.block_tag,
+            block=len(self.elements) if tag in _BLOCKS else parent.block,
             n_links=int(tag == "a"),
             has_headline=tag == "h1",
             has_main=tag == "main",
@@ -226,35 +231,53 @@ class Page:
 
     def _main_element(self, alive: list[bool]) -> Element:
         """The article with a headline, or else the narrowest likely holder of the main text."""
-        elements, prose = self.elements, [0] * len(self.elements)
+        elements = self.elements
+        below, in_own_paragraphs = [0] * len(elements), [0] * len(elements)
         for run in self._runs:
-            prose[run.element] += len(run.text.strip()) * alive[run.element]
+            n_chars = len(run.text.strip()) * alive[run.element]
+            below[run.element] += n_chars
+            in_own_paragraphs[elements[elements[run.element].block].parent] += n_chars
         for element in reversed(elements[1:]):
-            prose[element.parent] += prose[element.index]
+            below[element.parent] += below[element.index]
 
         def size(element: Element) -> int:
-            return prose[element.index]
+            return below[element.index]
 
         living = [e for e in elements if size(e)]
         if headed := [e for e in living if e.tag == "article" and e.has_headline]:
             return max(headed, key=size)
         scope = next((e for e in reversed(living) if e.has_main), elements[0])
         inside = [e for e in living if scope.index <= e.index < scope.end]
-        enough = _ARTICLE_SHARE * size(scope)
+        enough = _MARKED_SHARE * size(scope)
         if headline := next((e for e in inside if e.tag == "h1"), None):
             holder = headline
             while holder is not scope and size(holder) - size(headline) < enough:
                 holder = elements[holder.parent]
-            return holder
-        articles = [e for e in inside if e.tag == "article" and size(e) >= enough]
-        return max(articles, key=size, default=scope)
+        elif articles := [e for e in inside if e.tag == "article" and size(e) >= enough]:
+            return max(articles, key=size)
+        else:
+            holder = max(inside, key=lambda e: in_own_paragraphs[e.index], default=scope)
+            is_container = holder.tag in ("div", "section", "td")
+            if not is_container or size(holder) <= _UNMARKED_SHARE * size(scope):
+                return scope
+        siblings = (e for e in inside if e.parent == holder.parent and e is not holder)
+        return elements[holder.parent] if any(_continues(e, holder) for e in siblings) else holder
+
+
+def _continues(sibling: Element, holder: Element) -> bool:
+    """Whether a sibling leads into the text in ``holder``, or is another section of it."""
+    if sibling.tag in _PROSE:
+        return sibling.index < holder.index and not holder.has_headline
+    is_alike = (sibling.tag, sibling.classes) == (holder.tag, holder.classes)
+    return is_alike and bool(holder.classes or holder.tag != "div")
 
 
 def _read_attributes(element: Element, source: str) -> None:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     # A heading's id usually spells out its text, and says nothing about its role.
     own_id = "" if element.tag in _HEADINGS else values.get("id", "")
-    words = set(map(str.lower, _NAME_WORD.findall(f"{values.get('class', '')} {own_id}")))
+    element.classes = values.get("class", "")
+    words = set(map(str.lower, _NAME_WORD.findall(f"{element.classes} {own_id}")))
     role = values.get("role", "").lower()
     element.has_main |= role == "main"
     element.is_header |= "header" in words
