@@ -41,8 +41,9 @@ class DictionaryPair:
     slope: float
     intercept: float
 
-    def log_odds(self) -> Column:
-        margin = _margin(_bytes_saved(self.good, self.bad), _n_bytes(), self.typical_margin)
+    def log_odds(self, contents: list[bytes]) -> np.ndarray:
+        saved, sizes = _bytes_saved(contents, self.good, self.bad), np.array([*map(len, contents)])
+        margin = _margin(saved, sizes, self.typical_margin)
         return self.slope * margin + self.intercept
 
 
@@ -104,15 +105,21 @@ def score(docs: DataFrame, model: CompressionClassifier) -> DataFrame:
     """
     if not model.pairs:
         return docs.withColumn("score", F.lit(model.good_share))
-    log_odds = sum(pair.log_odds() for pair in model.pairs) / len(model.pairs)
-    chance = 1 / (1 + F.exp(-log_odds))
-    return docs.withColumn("score", F.when(_n_bytes() > 0, chance).otherwise(model.good_share))
+
+    def log_odds(texts: pa.Array) -> pa.Array:
+        contents = texts.to_pylist()
+        return pa.array(np.mean([pair.log_odds(contents) for pair in model.pairs], axis=0))
+
+    chance = 1 / (1 + F.exp(-sliced_udf(log_odds, "double")(_content())))
+    has_text = F.col("text") != ""
+    return docs.withColumn("score", F.when(has_text, chance).otherwise(model.good_share))
 
 
 def _fit_pair(examples: DataFrame, unseen: DataFrame) -> DictionaryPair | None:
     good, bad = _dictionary(examples.where("is_good")), _dictionary(examples.where("NOT is_good"))
+    saving = sliced_udf(lambda texts: pa.array(_bytes_saved(texts.to_pylist(), good, bad)), "long")
     measured = unseen.select(
-        "doc_id", "is_good", _bytes_saved(good, bad).alias("saved"), _n_bytes().alias("size")
+        "doc_id", "is_good", saving(_content()).alias("saved"), F.length(_content()).alias("size")
     )
     measured = measured.toArrow().sort_by("doc_id")
     is_good, saved, size = (measured[name].to_numpy() for name in ("is_good", "saved", "size"))
@@ -146,12 +153,12 @@ def platt_scaling(margins: np.ndarray, is_good: np.ndarray) -> tuple[float, floa
         weights += step
 
 
-def _margin(saved, n_bytes, typical: float):
+def _margin(saved: np.ndarray, n_bytes: np.ndarray, typical: float) -> np.ndarray:
     return (saved + _PRIOR_BYTES * typical) / (n_bytes + _PRIOR_BYTES)
 
 
-def _n_bytes() -> Column:
-    return F.octet_length(text_or_empty())
+def _content() -> Column:
+    return text_or_empty().cast("binary")
 
 
 def _dictionary(examples: DataFrame) -> bytes:
@@ -163,7 +170,7 @@ def _dictionary(examples: DataFrame) -> bytes:
         drawn = F.slice(F.sort_array(lots), 1, _BLOCKS_PER_DOCUMENT)
         return F.transform(drawn, lambda lot: F.substring(data, lot["start"], BLOCK_BYTES))
 
-    blocks = let(F.col("text").cast("binary"), drawn_blocks)
+    blocks = let(_content(), drawn_blocks)
     offered = examples.select("doc_id", F.posexplode(blocks).alias("turn", "block"))
     taken = offered.orderBy("turn", F.xxhash64("doc_id")).limit(_TRAINING_BLOCKS).collect()
     samples = [bytes(row.block) for row in taken]
@@ -174,15 +181,9 @@ def _dictionary(examples: DataFrame) -> bytes:
     return trained.as_bytes()
 
 
-def _bytes_saved(good_dictionary: bytes, bad_dictionary: bytes) -> Column:
-    """The text's compressed size with the bad dictionary, less that with the good one."""
-
-    def saved(texts: pa.Array) -> pa.Array:
-        contents = texts.to_pylist()
-        with_bad, with_good = (_sizes(contents, d) for d in (bad_dictionary, good_dictionary))
-        return pa.array(with_bad - with_good)
-
-    return sliced_udf(saved, "long")(text_or_empty().cast("binary"))
+def _bytes_saved(contents: list[bytes], good: bytes, bad: bytes) -> np.ndarray:
+    """Each text's compressed size with the bad dictionary, less that with the good one."""
+    return _sizes(contents, bad) - _sizes(contents, good)
 
 
 def _sizes(contents: list[bytes], dictionary: bytes) -> np.ndarray:
