@@ -4,7 +4,6 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from casetide.llm import jobs
 from casetide.llm.mixing import Recipe, by_value, mix, plan_budgets

@@ -56,7 +56,8 @@ def test_the_job_reports_counts_and_base_checks(spark, sample_dir):
     expected = []
     for doc in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist():
         counts = counts_by_hand(doc["text"])
-        expected.append((doc["doc_id"], *counts, counts[0] < 20 or 100 * counts[4] > 30 * counts[0]))
+        base_failed = counts[0] < 20 or 100 * counts[4] > 30 * counts[0]
+        expected.append((doc["doc_id"], *counts, base_failed))
     verdicts = jobs.rule_verdicts(spark, sample_dir, max_false_rejection=0.2)
     assert_same_rows(verdicts.select("doc_id", *COUNTS, "base_failed"), expected)
     assert verdicts.where("kept AND base_failed").isEmpty()
@@ -97,8 +98,10 @@ def test_strata_with_too_few_labels_get_only_the_base_checks(spark):
     plenty = [(i, None, 10 if i < 500 else 300) for i in range(520)]
     scarce = [(i, "rare", 10 if i < 1020 else 300) for i in range(1000, 1030)] * 50
     unlabelled = [(2000, None, 155), (2001, None, 156), (2002, "new", 900), (None, None, 300)]
-    labels = [(i, int(n < 100)) for i, _, n in plenty + scarce] + [(2000, 0), (2000, 1), (2001, None)]
-    measured = corpus.with_clashes(with_symbols(spark, plenty + scarce + unlabelled), "kept", "rule")
+    labels = [(i, int(n < 100)) for i, _, n in plenty + scarce]
+    labels += [(2000, 0), (2000, 1), (2001, None)]
+    measured = with_symbols(spark, plenty + scarce + unlabelled)
+    measured = corpus.with_clashes(measured, "kept", "rule")
     cutoffs = quality_rules.calibrate(measured, frame(spark, labels, LABELS))
     verdicts = quality_rules.judge(measured, cutoffs)
     assert verdicts.count() == measured.count() and not corpus.runs_python(verdicts)

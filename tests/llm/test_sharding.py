@@ -32,7 +32,8 @@ def test_the_expression_equals_swapping_in_a_loop(spark):
     draws = F.transform(F.sequence(F.lit(0), F.col("size") - 1), draw)
     # Swapping each item with the one before it gives the longest possible chain.
     chain = fisher_yates(F.col("size"), lambda step: step - 1)
-    for drawn, places, moved in sizes.select(draws, fisher_yates(F.col("size"), draw), chain).collect():
+    shuffles = sizes.select(draws, fisher_yates(F.col("size"), draw), chain)
+    for drawn, places, moved in shuffles.collect():
         items = list(range(len(drawn)))
         for i, number in enumerate(drawn):
             j = number % (i + 1)
@@ -43,7 +44,7 @@ def test_the_expression_equals_swapping_in_a_loop(spark):
 
 def test_all_orders_are_equally_likely(spark):
     order = fisher_yates(F.lit(4), lambda step: F.xxhash64("id", step))
-    counts = [n for _, n in spark.range(24_000).select(order.alias("o")).groupBy("o").count().collect()]
+    counts = [n for _, n in spark.range(24_000).groupBy(order).count().collect()]
     assert len(counts) == 24 and 850 < min(counts) and max(counts) < 1150
 
 

@@ -52,7 +52,7 @@ def test_the_audit_widens_a_search_that_misses_borderline_links(spark, monkeypat
     with pytest.raises(RuntimeError, match="finds only"):
         group_vectors(embeddings, settings=GraphSettings(shard_size=300, overlap=1, attempts=1))
     rows = group_vectors(embeddings, settings=GraphSettings(shard_size=300, overlap=2)).collect()
-    assert all(row.component_id == (row.vec_id % 1500 if row.n_links else row.vec_id) for row in rows)
+    assert all(r.component_id == (r.vec_id % 1500 if r.n_links else r.vec_id) for r in rows)
     recall = np.mean([row.n_links for row in rows])
     assert recall > 0.94 and rows[0].audited_recall == pytest.approx(recall, abs=0.03)
 
