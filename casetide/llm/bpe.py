@@ -1,116 +1,28 @@
 """Byte-level BPE encoding and decoding from a file of merge ranks.
 
-Merging follows a queue with a bucket of positions per rank, under a hierarchy of bitmaps that
-find the lowest occupied rank in a few steps. A pre-token of a million bytes therefore costs
-about as much per byte as a word. Around that, tasks encode each distinct word of a slice once.
+A task splits a slice of texts into pre-tokens, and sends each distinct one through the
+hierarchical-bitmap rank queue of ``merges``. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from array import array
-from collections import defaultdict
 from collections.abc import Mapping
-from functools import cached_property
-from heapq import heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
-from pyspark.sql import Column, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column
 
-from casetide.llm.batches import binaries, bounds_of, flat_bytes, lists, sliced_udf
+from casetide.llm.batches import binaries, bounds_of, flat_bytes, lists, ranges, sliced_udf, slices
+from casetide.llm.merges import PairRanks, merge
+from casetide.llm.pre_tokens import character_kinds, pre_token_bounds
 
-# Pre-tokens: English contractions, runs of letters, digits or other signs, and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
-# Larger slices repeat more of their words.
-SLICE_BYTES = 2**22
-
-_PRE_TOKEN = regex.compile(SPLIT_PATTERN)
-# The bytes with which a white space character can begin in UTF-8.
-_MAY_START_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
-_MEMO_ENTRIES, _MEMO_KEY_BYTES = 2**19, 64
-_ID_BYTES = 4
-
-
-class RankQueue:
-    """Positions filed under ranks; ``pop`` gives the lowest rank's leftmost position.
-
-    Bit ``r`` of the bottom level says that rank ``r`` has positions. A bit of a higher level
-    says that a 64-bit word of the level below it is not zero.
-    """
-
-    def __init__(self, n_ranks: int):
-        self._buckets: defaultdict[int, list[int]] = defaultdict(list)
-        self._levels = [[0] * ((n_ranks + 63) // 64)]
-        while len(self._levels[-1]) > 1:
-            self._levels.append([0] * ((len(self._levels[-1]) + 63) // 64))
-
-    def __bool__(self) -> bool:
-        return self._levels[-1][0] != 0
-
-    def push(self, rank: int, position: int) -> None:
-        heappush(self._buckets[rank], position)
-        for words in self._levels:
-            words[rank >> 6] |= 1 << (rank & 63)
-            rank >>= 6
-
-    def pop(self) -> tuple[int, int]:
-        rank = 0
-        for words in reversed(self._levels):
-            word = words[rank]
-            rank = (rank << 6) + (word & -word).bit_length() - 1
-        bucket = self._buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            index = rank
-            for words in self._levels:
-                words[index >> 6] ^= 1 << (index & 63)
-                index >>= 6
-                if words[index]:
-                    break
-        return rank, position
-
-
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
-    """The ids of one pre-token. The queue must be empty, and is left so.
-
-    Parts form a linked list over their start positions. A queued pair is stale, and skipped, if
-    a merge beside it has since changed the rank that ``pair_rank`` holds for its position.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    after, before = list(range(1, size + 1)), list(range(-1, size))
-    pair_rank: list[int | None] = [None] * size
-
-    def offer(start: int) -> None:
-        middle = after[start]
-        pair_rank[start] = rank = ranks.get(piece[start : after[middle]]) if middle < size else None
-        if rank is not None:
-            queue.push(rank, start)
-
-    for start in range(size - 1):
-        offer(start)
-    while queue:
-        rank, start = queue.pop()
-        if pair_rank[start] == rank:
-            absorbed = after[start]
-            pair_rank[absorbed] = None
-            after[start] = after[absorbed]
-            before[after[start]] = start
-            offer(start)
-            if start:
-                offer(before[start])
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : after[start]]])
-        start = after[start]
-    return ids
+# Larger slices repeat more of their words, and fill the queue's buckets better.
+SLICE_BYTES = 2**23
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -130,18 +42,18 @@ class Tokenizer:
 
     There are no special tokens: their spellings are ordinary text. A null text encodes like an
     empty one, to no ids, and null ids decode to no bytes. An id outside the vocabulary is an
-    error. Only the vocabulary is broadcast.
+    error. Tasks get a few megabytes of tables, which depend on the vocabulary alone.
     """
 
-    def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int]):
+    def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
         if sorted(ranks.values()) != list(range(len(ranks))):
             raise ValueError("ranks must count up from 0")
         self.n_ids = len(ranks)
-        self._ranks = spark.sparkContext.broadcast(dict(ranks))
-        # A worker process keeps its copy of a broadcast value, so its memo outlives a task.
-        self._memo = spark.sparkContext.broadcast({})
+        self._tokens = pa.array(sorted(ranks, key=ranks.get), pa.binary())
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self._pair_ranks, self._kinds = PairRanks(ranks), character_kinds()
 
     def encode(self, text: Column | str) -> Column:
         """The text's ids, as ``array<int>``."""
@@ -156,56 +68,33 @@ class Tokenizer:
 
         def there_and_back(texts: pa.Array) -> pa.Array:
             ids = self.encode_array(texts)
-            return pa.StructArray.from_arrays(
-                [ids, self.decode_array(ids)], ["token_ids", "decoded"]
-            )
+            decoded = pa.concat_arrays([self.decode_array(ids[part]) for part in slices(ids)])
+            return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
 
         return sliced_udf(there_and_back, "token_ids array<int>, decoded binary", SLICE_BYTES)(text)
 
     def encode_array(self, texts: pa.Array) -> pa.Array:
-        """``encode`` for use inside a task.
-
-        The split pattern always starts a pre-token at a space that no white space follows.
-        Cutting there first leaves it only the distinct chunks to look at.
-        """
-        data, bounds = flat_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = True
-        is_cut[bounds - 1] = False
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-
-        chunks, memo = binaries(data, cuts).dictionary_encode(), self._memo.value
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        encoded = [memo.get(chunk) or self._encode_chunk(chunk, memo) for chunk in distinct]
-        ids, id_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(chunks.indices))
-        return lists(ids.view(np.int32), id_bounds[np.searchsorted(cuts, bounds)] // _ID_BYTES)
+        """``encode`` for use inside a task."""
+        pieces, first_pieces = self._split(texts)
+        encoded = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        return lists(encoded.values, encoded.offsets.to_numpy()[first_pieces])
 
     def decode_array(self, token_ids: pa.Array) -> pa.Array:
         """``decode`` for use inside a task."""
         data, bounds = flat_bytes(self._tokens.take(token_ids.flatten()))
         return binaries(data, bounds[bounds_of(token_ids.value_lengths().fill_null(0).to_numpy())])
 
-    @cached_property
-    def _tokens(self) -> pa.Array:
-        ranks = self._ranks.value
-        return pa.array(sorted(ranks, key=ranks.get), pa.large_binary())
-
-    @cached_property
-    def _queue(self) -> RankQueue:
-        return RankQueue(self.n_ids)
-
-    def _encode_chunk(self, chunk: bytes, memo: dict[bytes, bytes]) -> bytes:
-        encoded = []
-        for match in _PRE_TOKEN.findall(chunk.decode(errors="surrogateescape")):
-            piece = match.encode(errors="surrogateescape")
-            ids = memo.get(piece)
-            if ids is None:
-                ids = array("i", merge_bytes(piece, self._ranks.value, self._queue)).tobytes()
-                if len(memo) >= _MEMO_ENTRIES:
-                    memo.clear()
-                if len(piece) <= _MEMO_KEY_BYTES:
-                    memo[piece] = ids
-            encoded.append(ids)
-        return b"".join(encoded)
+    def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """All pre-tokens, and the bounds of each text among them."""
+        data, bounds = flat_bytes(texts)
+        cuts = pre_token_bounds(data, bounds, self._kinds)
+        return binaries(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """A piece that is a token starts as that token, and any other as its single bytes."""
+        data, bounds = flat_bytes(pieces)
+        whole = pc.index_in(pieces, self._tokens).fill_null(-1).to_numpy()
+        sizes = np.where(whole < 0, np.diff(bounds), 1)
+        ids, bounds = self._byte_ids[data[ranges(bounds[:-1], sizes)]], bounds_of(sizes)
+        ids[bounds[:-1][whole >= 0]] = whole[whole >= 0]
+        return lists(*merge(ids, bounds, self._pair_ranks))

@@ -85,7 +85,7 @@ def mixed_by_house_recipe(
 
 def tokenized(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """Per row: doc_id, n_tokens, digests of the ids and of their decoding, and the token_ids."""
-    tokenizer = bpe.Tokenizer(docs.sparkSession, bpe.read_ranks(ranks_file))
+    tokenizer = bpe.Tokenizer(bpe.read_ranks(ranks_file))
     ids = F.col("trip.token_ids")
     return docs.select("doc_id", tokenizer.round_trip("text").alias("trip")).select(
         "doc_id",
@@ -182,7 +182,7 @@ def packed_sequences(
     ranks_file: str | None = None,
 ) -> DataFrame:
     """Tokenize all documents, pack them into training sequences and write those to a new folder."""
-    tokenizer = bpe.Tokenizer(spark, bpe.read_ranks(ranks_file))
+    tokenizer = bpe.Tokenizer(bpe.read_ranks(ranks_file))
     sequences = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer, length)
     return packing.write_sequences(sequences, output_dir or new_folder(spark))
 

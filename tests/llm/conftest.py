@@ -4,6 +4,7 @@ import pytest
 import tiktoken
 
 from casetide.llm import bpe
+from casetide.llm.pre_tokens import SPLIT_PATTERN
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -18,14 +19,14 @@ def ranks() -> dict[bytes, int]:
 
 
 @pytest.fixture(scope="session")
-def tokenizer(spark, ranks) -> bpe.Tokenizer:
-    return bpe.Tokenizer(spark, ranks)
+def tokenizer(ranks) -> bpe.Tokenizer:
+    return bpe.Tokenizer(ranks)
 
 
 @pytest.fixture(scope="session")
 def true_ids(ranks):
     """The tiktoken library's ids for a text."""
     encoding = tiktoken.Encoding(
-        "plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
     return lambda text: encoding.encode_ordinary(text or "")

@@ -5,18 +5,21 @@ from collections import Counter
 from hashlib import sha256
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings, strategies
 
-from casetide.llm import bpe, jobs, packing
+from casetide.llm import bpe, jobs, merges, packing, pre_tokens
+from casetide.llm.batches import binaries, flat_bytes
 from tests.llm import corpus
 from tests.llm.corpus import frame, prose
 from tests.support import assert_same_rows
 
-TRICKY = [*" \n\t\x1c\x85\xa0 　'sLé٣1.—😀\x00", "  ", "'ll", " the", "<|endoftext|>"]
+TRICKY = [*" \n\t\x1c\x85\xa0\u2003\u3000'slLé٣1.—😀\x00", "  ", "'ll", " the", "<|endoftext|>"]
 tricky_texts = strategies.lists(strategies.sampled_from(TRICKY)).map("".join)
 
 
@@ -28,30 +31,48 @@ def test_any_texts_encode_as_the_library_does_and_decode_again(tokenizer, true_i
     assert tokenizer.decode_array(ids).to_pylist() == [(t or "").encode() for t in texts[1:]]
 
 
-def test_very_long_pre_tokens(ranks, true_ids):
-    queue = bpe.RankQueue(len(ranks))
-    for piece in ("a" * 20_001, prose("joined", 4000).replace(" ", ""), "=-" * 5000):
-        assert bpe.merge_bytes(piece.encode(), ranks, queue) == true_ids(piece)
-    assert bpe.merge_bytes(b"a" * 200_000, ranks, queue) == [ranks[b"aaaa"]] * 50_000
+@settings(database=None, deadline=None, max_examples=500)
+@given(strategies.lists(tricky_texts))
+def test_texts_are_cut_where_the_split_pattern_cuts_them(texts):
+    data, bounds = flat_bytes(pa.array(texts, pa.string()))
+    cuts = pre_tokens.pre_token_bounds(data, bounds, pre_tokens.character_kinds())
+    matches = [piece for text in texts for piece in regex.findall(pre_tokens.SPLIT_PATTERN, text)]
+    assert binaries(data, cuts).to_pylist() == [piece.encode() for piece in matches]
 
 
-def test_a_merge_may_open_up_a_lower_rank():
-    rng = random.Random(0)
-    tokens = dict.fromkeys(bytes(rng.choices(b"abc", k=rng.randint(2, 5))) for _ in range(150))
+def test_bytes_that_are_not_text_come_back_unchanged(tokenizer):
+    # Deliberately corrupted text, made up for the test.
+    broken = [b"a\xff b\xc2", b"\xa0x \xe2\x80", bytes(range(256))]
+    assert tokenizer.decode_array(tokenizer.encode_array(pa.array(broken))).to_pylist() == broken
+
+
+def test_very_long_pre_tokens(tokenizer, ranks, true_ids):
+    pieces = ["a" * 20_001, prose("joined", 4000).replace(" ", ""), "=-" * 5000]
+    assert tokenizer.encode_array(pa.array(pieces)).to_pylist() == list(map(true_ids, pieces))
+    assert tokenizer.encode_array(pa.array(["a" * 10**6]))[0].as_py() == [ranks[b"aaaa"]] * 250_000
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_a_merge_may_open_up_a_lower_rank(seed):
+    rng = random.Random(seed)
+    tokens = dict.fromkeys(bytes(rng.choices(b"aabc", k=rng.randint(2, 5))) for _ in range(150))
     ranks = {token: i for i, token in enumerate([*(bytes([b]) for b in range(256)), *tokens])}
     library = tiktoken.Encoding("odd", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
-    queue = bpe.RankQueue(len(ranks))
-    for size in range(1, 90):
-        piece = bytes(rng.choices(b"abc", k=size))
-        assert bpe.merge_bytes(piece, ranks, queue) == library.encode_ordinary(piece.decode())
+    pieces = ["".join(rng.choices("aabc", k=size)) for size in range(1, 90)]
+    encoded = bpe.Tokenizer(ranks).encode_array(pa.array(pieces))
+    assert encoded.to_pylist() == list(map(library.encode_ordinary, pieces))
 
 
-def test_the_queue_pops_by_rank_then_position():
-    rng, queue = random.Random(0), bpe.RankQueue(300_000)
-    entries = [(rng.choice([0, 63, 64, 4096, 262_144, 299_999]), rng.randrange(9)) for _ in range(99)]
-    for entry in entries:
-        queue.push(*entry)
-    assert [queue.pop() for _ in entries] == sorted(entries) and not queue
+def test_the_queue_pops_whole_buckets_from_the_lowest_rank():
+    used = [0, 63, 64, 4096, 262_144, 299_999]
+    ranks = np.random.default_rng(0).choice([*used, merges.NO_RANK], 100)
+    queue = merges.RankQueue(300_000)
+    for half in np.split(np.arange(100), 2):
+        queue.push(ranks[half], half)
+    for expected in used:
+        rank, positions = queue.pop()
+        assert (rank, sorted(positions)) == (expected, list(np.flatnonzero(ranks == expected)))
+    assert not queue
 
 
 def test_column_functions_on_odd_rows(spark, tokenizer, true_ids):
@@ -64,7 +85,7 @@ def test_column_functions_on_odd_rows(spark, tokenizer, true_ids):
     )
     assert jobs.tokenized(docs.limit(0)).collect() == []
     with pytest.raises(ValueError, match="256 bytes"):
-        bpe.Tokenizer(spark, {b"a": 0})
+        bpe.Tokenizer({b"a": 0})
 
 
 def test_the_digest_job(spark, sample_dir, true_ids):
