@@ -13,7 +13,7 @@ from casetide.llm.batches import ranges
 NOBODY = -1
 _N_MEDOIDS = 16
 _QUERY_BATCH = 512
-# One round of building per value: how much closer a kept neighbour must be to replace an edge.
+# One pass of building per value: how much closer a kept neighbour must be to replace an edge.
 _ALPHAS = (1.0, 1.2)
 # Squared distances below this are rounding noise in single precision, and count as ties.
 _NOISE = 1e-5
@@ -31,7 +31,7 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (points**2).sum(-1, keepdims=True) - 2 * points @ centres.T + (centres**2).sum(1)
 
 
-def k_means(points: np.ndarray, k: int, separation: float = 0.0, rounds: int = 6) -> np.ndarray:
+def k_means(points: np.ndarray, k: int, separation: float = 0.0, steps: int = 6) -> np.ndarray:
     """Up to ``k`` centres by Lloyd's algorithm, the same for the same points in the same order.
 
     They start at points more than ``separation`` apart, so a spot narrower than that gets at most
@@ -43,7 +43,7 @@ def k_means(points: np.ndarray, k: int, separation: float = 0.0, rounds: int = 6
         distances = squared_distances(points, points[free[:1]])[free[1:], 0]
         free = free[1:][distances > separation**2]
     centres = points[starts]
-    for _ in range(rounds):
+    for _ in range(steps):
         nearest = nearest_centres(points, centres)
         sums, counts = np.zeros_like(centres), np.bincount(nearest, minlength=len(centres))
         np.add.at(sums, nearest, points)
@@ -69,7 +69,7 @@ def padded(owners: np.ndarray, values: np.ndarray, n_rows: int, width: int) -> n
 def build_graph(points: np.ndarray, degree: int, beam: int) -> np.ndarray:
     """Up to ``degree`` neighbours per point.
 
-    From a random graph, each round searches for every point, prunes what the search visited to
+    From a random graph, each pass searches for every point, prunes what the search visited to
     the point's new neighbours, and then offers each edge to its other end.
     """
     points, n_points = points.astype(np.float32), len(points)
