@@ -179,7 +179,7 @@ MODEL_STORE = [
     *model_objects("3", "e"),
     model_objects("3", "f")[0],
     *model_objects("4", "g", day="2024-2-3"),
-    *model_objects("5", "h", d=3),
+    *model_objects("5", "h", d=1000),
     *model_objects("6", "i", ar=[None]),
     *model_objects("7", "j", history=["1"]),
     *model_objects("8", "k", history=[nan]),
