@@ -59,6 +59,17 @@ def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     return narrow_to(docs.select(doc_id(), "text"), wanted, ["doc_id"]).join(wanted, "doc_id")
 
 
+def seeded_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
+    """Of a stored table, the ``size`` rows whose unique keys have the lowest hashes, in that order.
+
+    A limit alone would fetch that many rows from every partition, so a filter on the hash first
+    leaves about twice as many in all.
+    """
+    draw = F.xxhash64(F.lit(seed), key)
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, key).limit(size)
+
+
 def usable_labels(labels: DataFrame, column: str) -> DataFrame:
     """``doc_id`` and ``is_good`` for the documents labelled 1 or 0, and never both."""
     label = F.col(column).cast("double")

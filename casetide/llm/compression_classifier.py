@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetide.llm.batches import sliced_udf
-from casetide.llm.columns import doc_id, let, text_or_empty, usable_labels
+from casetide.llm.columns import doc_id, let, seeded_sample, text_or_empty, usable_labels
 from casetide.llm.storage import scratch
 
 BLOCK_BYTES = 1024
@@ -69,32 +69,19 @@ def fit(
     share of good labels: 0.5 if there are no labels at all.
     """
     texts = docs.select(doc_id(), "text")
-    chosen = (
-        usable_labels(labels, label)
-        .join(texts.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-        .limit(max_sample)
-        .collect()
-    )
-    by_class = sorted(chosen, key=lambda row: row.is_good)
-    roles = pa.table(
-        {
-            "doc_id": pa.array([row.doc_id for row in by_class], pa.int64()),
-            "is_good": pa.array([row.is_good for row in by_class], pa.bool_()),
-            "half": np.arange(len(by_class)) % 2,
-        }
-    )
-    good_share = (sum(row.is_good for row in chosen) + 1) / (len(chosen) + 2)
-
     with scratch(docs.sparkSession) as store:
+        labelled = usable_labels(labels, label).join(texts.select("doc_id").distinct(), "doc_id")
+        chosen = seeded_sample(store(labelled), "doc_id", max_sample, seed).toArrow()
+        chosen = chosen.sort_by("is_good").append_column("half", [np.arange(len(chosen)) % 2])
         sample = store(
-            texts.join(F.broadcast(docs.sparkSession.createDataFrame(roles)), "doc_id")
+            texts.join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "doc_id")
             .where(F.col("text") != "")
-            .groupBy(*roles.column_names)
+            .groupBy(*chosen.column_names)
             .agg(F.min("text").alias("text"))
         )
         first, second = sample.where("half = 0"), sample.where("half = 1")
         pairs = _fit_pair(first, second), _fit_pair(second, first)
+    good_share = (sum(chosen["is_good"].to_pylist()) + 1) / (len(chosen) + 2)
     return CompressionClassifier(tuple(filter(None, pairs)), good_share)
 
 

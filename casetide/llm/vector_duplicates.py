@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from casetide.llm import vector_graph
 from casetide.llm.batches import bounds_of, lists, map_slices, row_lists, sliced_udf
+from casetide.llm.columns import seeded_sample
 from casetide.llm.components import connected_components, unite
 from casetide.llm.storage import Store, scratch, stored
 from casetide.operators.joins import join_lookup
@@ -124,7 +125,7 @@ def _link_counts(links: DataFrame) -> DataFrame:
 
 
 def _sample(nodes: DataFrame, size: int, seed: int) -> pa.Table:
-    drawn = nodes.select("node", "vector").orderBy(F.xxhash64(F.lit(seed), "node")).limit(size)
+    drawn = seeded_sample(nodes.select("node", "vector"), "node", size, seed)
     return drawn.toArrow().sort_by("node")
 
 
