@@ -88,7 +88,8 @@ def staging_merge_latest(
     latest = winners.append(loads.latest_counts(contenders)).read()
     before, notes = staging.read(), ["old_count", "job_id", "outcome"]
     if not staging.find_write(_FIRST_MERGE):
-        return staging.replace(loads.merge_latest(latest, before), _FIRST_MERGE, notes).read()
+        everything = loads.merge_latest(winners.read(), before)
+        return staging.replace(everything, _FIRST_MERGE, notes).read()
     merged = loads.merge_latest(latest, before.where(touched))
     rewritten = staging.append(merged, extra=notes, covers=latest).read()
     others = loads.merge_latest(winners.read().where(~touched), before.where(~touched))
