@@ -13,7 +13,7 @@ Two kinds of paragraph are hashed into buckets, and verified where they collide:
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetide.llm import similarity
-from casetide.llm.batches import map_slices, ranges, sliced_udf
+from casetide.llm.batches import bounds_of, lists, map_slices, ranges, sliced_udf
 from casetide.llm.columns import WORD, doc_id, look_up, unused_name, with_texts
 from casetide.llm.minhash import MinHash
 from casetide.llm.similarity import text_key
@@ -86,30 +86,47 @@ def _verbatim_windows(docs: DataFrame, width: int, store: Store) -> DataFrame:
             "doc_id long, text_key int, first int, size int, bucket long, content long",
         )
     )
-    all_alike = (F.min("content") == F.max("content")).alias("all_alike")
-    colliding = store(_with_first_doc(runs, ["bucket"], all_alike))
+    buckets = runs.groupBy("bucket").agg(
+        F.min("doc_id").alias("first_doc"),
+        F.max("doc_id").alias("last_doc"),
+        (F.min("content") == F.max("content")).alias("all_alike"),
+    )
+    colliding = store(join_lookup(runs, buckets.where("first_doc < last_doc"), ["bucket"]))
     settled = colliding.where("all_alike AND doc_id > first_doc")
 
     unclear = colliding.where("NOT all_alike").groupBy(*_DOCUMENT)
     unclear = store(unclear.agg(F.collect_set(F.struct("first", "size", "bucket")).alias("runs")))
+    texts = with_texts(unclear, docs).where(F.col("text_key") == text_key())
+    return settled.select(*_CUT).union(_repeats_within_runs(texts, width, store))
+
+
+def _repeats_within_runs(texts: DataFrame, width: int, store: Store) -> DataFrame:
+    """The ranges of each text's listed ``runs`` whose windows an earlier document has.
+
+    One aggregate names the first holder of every distinct window. Each document then learns which
+    of its windows it holds first, and all its others are repeats. No window is ever joined.
+    """
     windows = store(
         map_slices(
-            with_texts(unclear, docs).where(F.col("text_key") == text_key()),
+            texts,
             "text",
             partial(_single_windows, width=width),
-            "doc_id long, text_key int, first int, bucket long, content long",
+            "doc_id long, text_key int, starts array<int>, buckets array<long>, hashes array<long>",
         )
     )
-    repeats = _with_first_doc(windows, ["bucket", "content"]).where("doc_id > first_doc")
-    return settled.select(*_CUT).union(repeats.withColumn("size", F.lit(width)).select(*_CUT))
-
-
-def _with_first_doc(rows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
-    """The rows whose key occurs in several documents, with the smallest doc_id of those."""
-    extent = rows.groupBy(*keys).agg(
-        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), *more
+    originals = (
+        windows.select("doc_id", F.inline(F.arrays_zip("buckets", "hashes")))
+        .groupBy("buckets", "hashes")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("doc_id")
+        .agg(F.collect_list("hashes").alias("originals"))
+    )
+    return map_slices(
+        windows.drop("buckets").join(originals, "doc_id", "left"),
+        "hashes",
+        partial(_ranges_of_repeats, width=width),
+        "doc_id long, text_key int, first int, size int",
     )
-    return join_lookup(rows, extent.where("first_doc < last_doc").drop("last_doc"), keys)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -141,21 +158,30 @@ def _runs_of_windows(rows: pa.RecordBatch, width: int) -> dict:
 
 
 def _single_windows(rows: pa.RecordBatch, width: int) -> dict:
-    """Each window of the ``runs`` that are listed beside the texts."""
-    words = Words(rows["text"])
+    """Per text, the start, bucket and hash of each window of the ``runs`` listed beside it."""
+    words, n_runs = Words(rows["text"]), rows["runs"].value_lengths().to_numpy()
     first, size, bucket = (field.to_numpy() for field in rows["runs"].flatten().flatten())
     n_windows = size - width + 1
-    row = np.arange(len(rows)).repeat(rows["runs"].value_lengths()).repeat(n_windows)
-    starts = ranges(first, n_windows)
+    starts, bounds = ranges(first, n_windows), bounds_of(n_windows)[bounds_of(n_runs)]
+    hashes = words.hash_of(words.bounds[:-1].repeat(np.diff(bounds)) + starts, width)
     return {
-        "doc_id": rows["doc_id"].take(row),
-        "text_key": rows["text_key"].take(row),
-        "first": starts,
-        "bucket": bucket.repeat(n_windows),
-        "content": words.hash_of(words.bounds[row] + starts, width).view(np.int64),
+        "doc_id": rows["doc_id"],
+        "text_key": rows["text_key"],
+        "starts": lists(starts.astype(np.int32), bounds),
+        "buckets": lists(bucket.repeat(n_windows), bounds),
+        "hashes": lists(hashes.view(np.int64), bounds),
     }
 
 
+def _ranges_of_repeats(rows: pa.RecordBatch, width: int) -> dict:
+    found = []
+    for doc in rows.to_pylist():
+        originals = set(doc["originals"] or ())
+        repeats = [(s, width) for s, h in zip(doc["starts"], doc["hashes"]) if h not in originals]
+        found += [(doc["doc_id"], doc["text_key"], a, b - a) for a, b in _merged(repeats)]
+    return {name: [cut[i] for cut in found] for i, name in enumerate(_CUT)}
+
+
 def _apply_cuts(docs: DataFrame, cuts: DataFrame) -> DataFrame:
     name = unused_name("edit")
 
@@ -199,13 +225,12 @@ def _edit(content: bytes, cuts: list[list[int]]) -> dict:
     return {"text": "".join([*pieces, text[done:]]).encode(), "spans": spans, "n_words": n_words}
 
 
-def _merged(cuts: list[list[int]]) -> Iterator[tuple[int, int]]:
-    """Ranges of words, given by first and size, as disjoint (first, end) pairs."""
-    first = end = 0
-    for start, size in sorted(cuts):
-        if start > end:
-            if end > first:
-                yield first, end
-            first = start
-        end = max(end, start + size)
-    yield first, end
+def _merged(cuts: Iterable[Sequence[int]]) -> list[list[int]]:
+    """Ranges of words, given by first and size, as disjoint [first, end] pairs."""
+    merged: list[list[int]] = []
+    for first, size in sorted(cuts):
+        if merged and first <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], first + size)
+        else:
+            merged.append([first, first + size])
+    return merged
