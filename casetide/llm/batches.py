@@ -28,6 +28,12 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(cuts.tolist()))
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system, since a worker process outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -35,7 +41,9 @@ def map_batches(
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pydict(columns, target) for columns in function(batches))
+        for columns in function(batches):
+            yield pa.RecordBatch.from_pydict(columns, target)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -61,6 +69,7 @@ def sliced_udf(
             arrays = batch if isinstance(batch, tuple) else (batch,)
             for part in slices(arrays[0], size):
                 yield function(*(array[part] for array in arrays))
+        _release_memory()
 
     # The mark keeps the optimizer from copying the call into every filter that uses its result.
     return F.arrow_udf(run, return_type).asNondeterministic()

@@ -13,7 +13,12 @@ from casetide.sources import files
 
 Store = Callable[[DataFrame], DataFrame]
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a table is written: shuffle files are freed as soon as it is complete, instead of
+# at some later garbage collection, and long texts reach Python workers in small batches.
+_WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def new_folder(spark: SparkSession, parent: str | None = None) -> str:
@@ -24,16 +29,18 @@ def new_folder(spark: SparkSession, parent: str | None = None) -> str:
 def stored(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """Compute the rows now, and return them as a scan of new Parquet files.
 
-    Spark then knows their size, and broadcasts them only if they are small. The shuffle files
-    behind them are freed at once instead of at some later garbage collection.
+    Spark then knows their size, and broadcasts them only if they are small.
     """
     spark = rows.sparkSession
-    path, before = new_folder(spark, parent), spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    path = new_folder(spark, parent)
+    before = {name: spark.conf.get(name) for name in _WRITE_SETTINGS}
+    for name, value in _WRITE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         rows.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(path)
 
 
