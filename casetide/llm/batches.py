@@ -49,12 +49,16 @@ def map_batches(
 
 
 def map_slices(
-    rows: DataFrame, by: str, function: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame,
+    by: str,
+    function: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    size: int = SLICE_SIZE,
 ) -> DataFrame:
     """Turn each slice of the rows, measured in the column ``by``, into any number of new rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (function(batch[part]) for batch in batches for part in slices(batch[by]))
+        return (function(batch[part]) for batch in batches for part in slices(batch[by], size))
 
     return map_batches(rows, run, schema)
 

@@ -18,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,10 @@ from casetide.operators.joins import join_lookup
 
 _DOCUMENT = ["doc_id", "text_key"]
 _CUT = [*_DOCUMENT, "first", "size"]
+# Packs a row and a 32-bit number within it into one integer, which sorts by row first.
+_ROW_STRIDE = 2**32
+# Windows compared at once: each takes about a hundred bytes of hash tables and keys meanwhile.
+_WINDOWS_PER_SLICE = 2**16
 _WORD = re.compile(WORD)
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 _EDIT = pa.struct({"text": pa.binary(), "spans": pa.list_(_SPAN), "n_words": pa.int64()})
@@ -126,6 +131,7 @@ def _repeats_within_runs(texts: DataFrame, width: int, store: Store) -> DataFram
         "hashes",
         partial(_ranges_of_repeats, width=width),
         "doc_id long, text_key int, first int, size int",
+        _WINDOWS_PER_SLICE,
     )
 
 
@@ -174,12 +180,34 @@ def _single_windows(rows: pa.RecordBatch, width: int) -> dict:
 
 
 def _ranges_of_repeats(rows: pa.RecordBatch, width: int) -> dict:
-    found = []
-    for doc in rows.to_pylist():
-        originals = set(doc["originals"] or ())
-        repeats = [(s, width) for s, h in zip(doc["starts"], doc["hashes"]) if h not in originals]
-        found += [(doc["doc_id"], doc["text_key"], a, b - a) for a, b in _merged(repeats)]
-    return {name: [cut[i] for cut in found] for i, name in enumerate(_CUT)}
+    """Per text, the disjoint ranges of words under the windows that are not its ``originals``."""
+    places = _rows_of_items(rows["starts"]) * _ROW_STRIDE + rows["starts"].flatten().to_numpy()
+    repeats = np.sort(places[~_is_listed(rows["hashes"], rows["originals"])])
+    apart = np.diff(repeats, prepend=-_ROW_STRIDE, append=len(rows) * _ROW_STRIDE) > width
+    firsts, lasts = repeats[apart[:-1]], repeats[apart[1:]]
+    row, first = np.divmod(firsts, _ROW_STRIDE)
+    return {
+        "doc_id": rows["doc_id"].take(row),
+        "text_key": rows["text_key"].take(row),
+        "first": first,
+        "size": lasts + width - firsts,
+    }
+
+
+def _rows_of_items(items: pa.Array) -> np.ndarray:
+    """For each item of an array of lists, the row that it lies in. A null list is empty."""
+    return np.arange(len(items)).repeat(items.value_lengths().fill_null(0).to_numpy())
+
+
+def _is_listed(items: pa.Array, listed: pa.Array) -> np.ndarray:
+    """For each item of an array of lists, whether the same row of ``listed`` has it."""
+    distinct = listed.flatten().unique()
+
+    def keys(values: pa.Array) -> np.ndarray:
+        codes = pc.index_in(values.flatten(), distinct).fill_null(len(distinct))
+        return _rows_of_items(values) * _ROW_STRIDE + codes.to_numpy()
+
+    return pc.is_in(keys(items), pa.array(keys(listed))).to_numpy(zero_copy_only=False)
 
 
 def _apply_cuts(docs: DataFrame, cuts: DataFrame) -> DataFrame:
