@@ -64,15 +64,19 @@ def map_slices(
 
 
 def sliced_udf(
-    function: Callable[..., pa.Array], return_type: str, size: int = SLICE_SIZE
+    function: Callable[..., pa.Array | Iterator[pa.Array]], return_type: str, size: int = SLICE_SIZE
 ) -> Callable[..., Column]:
-    """A column function of Arrow arrays, called on slices measured in its first argument."""
+    """A column function of Arrow arrays, called on slices measured in its first argument.
+
+    It returns a slice's results as one array, or yields them in parts.
+    """
 
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch if isinstance(batch, tuple) else (batch,)
             for part in slices(arrays[0], size):
-                yield function(*(array[part] for array in arrays))
+                results = function(*(array[part] for array in arrays))
+                yield from [results] if isinstance(results, pa.Array) else results
         _release_memory()
 
     # The mark keeps the optimizer from copying the call into every filter that uses its result.

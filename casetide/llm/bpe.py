@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -21,8 +21,11 @@ from casetide.llm.merges import PairRanks, merge
 from casetide.llm.pre_tokens import character_kinds, pre_token_bounds
 
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
-# Larger slices repeat more of their words, and fill the queue's buckets better.
-SLICE_BYTES = 2**23
+# Larger slices repeat more of their words, and fill the queue's buckets better, but
+# the linked list takes about fifty bytes for each byte of their distinct pre-tokens.
+SLICE_BYTES = 2**22
+# Splitting takes many times a text's size in memory, so it goes through a slice in small parts.
+PART_BYTES = 2**18
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -57,7 +60,7 @@ class Tokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The text's ids, as ``array<int>``."""
-        return sliced_udf(self.encode_array, "array<int>", SLICE_BYTES)(text)
+        return sliced_udf(self.encode_parts, "array<int>", SLICE_BYTES)(text)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that the ids stand for; part of a text's ids need not give valid UTF-8."""
@@ -66,18 +69,27 @@ class Tokenizer:
     def round_trip(self, text: Column | str) -> Column:
         """A struct of the text's ``token_ids`` and the bytes ``decoded`` from them, in one call."""
 
-        def there_and_back(texts: pa.Array) -> pa.Array:
-            ids = self.encode_array(texts)
-            decoded = pa.concat_arrays([self.decode_array(ids[part]) for part in slices(ids)])
-            return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+        def there_and_back(texts: pa.Array) -> Iterator[pa.Array]:
+            for ids in self.encode_parts(texts):
+                decoded = self.decode_array(ids)
+                yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
 
         return sliced_udf(there_and_back, "token_ids array<int>, decoded binary", SLICE_BYTES)(text)
 
     def encode_array(self, texts: pa.Array) -> pa.Array:
         """``encode`` for use inside a task."""
-        pieces, first_pieces = self._split(texts)
-        encoded = self._encode_pieces(pieces.dictionary).take(pieces.indices)
-        return lists(encoded.values, encoded.offsets.to_numpy()[first_pieces])
+        return pa.chunked_array(self.encode_parts(texts), pa.list_(pa.int32())).combine_chunks()
+
+    def encode_parts(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The rows of ``encode_array``, a few at a time. All parts share one run of the queue."""
+        parts = [self._split(texts[part]) for part in slices(texts, PART_BYTES)]
+        own_pieces = pa.chunked_array([pieces.dictionary for pieces, _ in parts], pa.binary())
+        distinct = own_pieces.combine_chunks().dictionary_encode()
+        encoded, codes = self._encode_pieces(distinct.dictionary), distinct.indices
+        for pieces, first_pieces in parts:
+            ids = encoded.take(codes.take(pieces.indices))
+            yield lists(ids.values, ids.offsets.to_numpy()[first_pieces])
+            codes = codes[len(pieces.dictionary) :]
 
     def decode_array(self, token_ids: pa.Array) -> pa.Array:
         """``decode`` for use inside a task."""

@@ -14,6 +14,8 @@ import numpy as np
 # In place of an id: what separates pre-tokens, and what is left of a part that was absorbed.
 _WALL, _ABSORBED = -1, -2
 NO_RANK = np.iinfo(np.int32).max
+# The queue is first filled with this many positions at a time, which keeps temporaries small.
+_FILL_SIZE = 2**16
 
 
 class PairRanks:
@@ -41,11 +43,12 @@ class RankQueue:
     """Positions filed under ranks; ``pop`` empties the bucket of the lowest rank.
 
     Bit ``r`` of the bottom level says that rank ``r`` has positions. A bit of a higher level
-    says that a 64-bit word of the level below it is not zero.
+    says that a 64-bit word of the level below it is not zero. A bucket is one flat buffer of
+    64-bit positions, since most pushes add only one or two to it.
     """
 
     def __init__(self, n_ranks: int):
-        self._buckets: dict[int, list[np.ndarray]] = {}
+        self._buckets: dict[int, bytearray] = {}
         self._levels = [[0] * ((n_ranks + 63) // 64)]
         while len(self._levels[-1]) > 1:
             self._levels.append([0] * ((len(self._levels[-1]) + 63) // 64))
@@ -56,13 +59,13 @@ class RankQueue:
     def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
         """File each position under its rank, unless that is ``NO_RANK``."""
         order = ranks.argsort()
-        ranks, positions = ranks[order], positions[order]
+        ranks, positions = ranks[order], positions[order].astype(np.int64, copy=False).data
         starts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()][: len(ranks)]
         for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], None]):
             if rank in self._buckets:
-                self._buckets[rank].append(positions[start:end])
+                self._buckets[rank] += positions[start:end]
             elif rank != NO_RANK:
-                self._buckets[rank] = [positions[start:end]]
+                self._buckets[rank] = bytearray(positions[start:end])
                 for words in self._levels:
                     words[rank >> 6] |= 1 << (rank & 63)
                     rank >>= 6
@@ -78,7 +81,7 @@ class RankQueue:
             index >>= 6
             if words[index]:
                 break
-        return rank, np.concatenate(self._buckets.pop(rank))
+        return rank, np.frombuffer(self._buckets.pop(rank), np.int64)
 
 
 def merge(ids: np.ndarray, bounds: np.ndarray, rank_of: PairRanks) -> tuple[np.ndarray, np.ndarray]:
@@ -89,9 +92,11 @@ def merge(ids: np.ndarray, bounds: np.ndarray, rank_of: PairRanks) -> tuple[np.n
     """
     ids = np.insert(ids, bounds, _WALL)
     before, after = np.arange(-1, len(ids) - 1), np.arange(1, len(ids) + 1)
-    pair_rank = np.append(rank_of(ids[:-1], ids[1:]), np.int32(NO_RANK))
-    queue = RankQueue(rank_of.n_ranks)
-    queue.push(pair_rank, np.arange(len(ids)))
+    pair_rank, queue = np.full(len(ids), NO_RANK, np.int32), RankQueue(rank_of.n_ranks)
+    for first in range(0, len(ids) - 1, _FILL_SIZE):
+        starts = np.arange(first, min(first + _FILL_SIZE, len(ids) - 1))
+        pair_rank[starts] = rank_of(ids[starts], ids[starts + 1])
+        queue.push(pair_rank[starts], starts)
     while queue:
         rank, waiting = queue.pop()
         waiting = waiting[pair_rank[waiting] == rank]

@@ -46,6 +46,15 @@ def test_bytes_that_are_not_text_come_back_unchanged(tokenizer):
     assert tokenizer.decode_array(tokenizer.encode_array(pa.array(broken))).to_pylist() == broken
 
 
+def test_the_parts_of_a_slice_keep_their_rows_in_order(tokenizer, true_ids, monkeypatch):
+    monkeypatch.setattr(bpe, "PART_BYTES", 200)
+    texts = [*(prose(i % 7, i) for i in range(60)), *[None, ""] * 5, prose("last", 500)]
+    parts = list(tokenizer.encode_parts(pa.array(texts)))
+    assert len(parts) > 10
+    assert pa.concat_arrays(parts).to_pylist() == list(map(true_ids, texts))
+    assert tokenizer.encode_array(pa.array([], pa.string())).to_pylist() == []
+
+
 def test_very_long_pre_tokens(tokenizer, ranks, true_ids):
     pieces = ["a" * 20_001, prose("joined", 4000).replace(" ", ""), "=-" * 5000]
     assert tokenizer.encode_array(pa.array(pieces)).to_pylist() == list(map(true_ids, pieces))
