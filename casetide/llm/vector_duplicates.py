@@ -5,9 +5,10 @@
 3. Every node runs a range search in each of its shards, over the united edges that lie there.
 4. A sample of nodes is compared with all others, and the search is widened if it missed too much.
 
-A crowded shard, such as that of a large group of near copies, is cut into parts with graphs of
-their own, and each part is searched by all others. Tasks count the links that they find and
-return one link per node for the components, so no list of pairs is ever shuffled.
+A crowded shard is cut into parts with graphs of their own, and each part is searched by all
+others. Where the crowd is a group of close copies, ``vector_cores`` links those by counting, and
+they search only the rest of the shard. Tasks count the links that they find and return one link
+per node for the components, so no list of pairs is ever shuffled.
 """
 
 from __future__ import annotations
@@ -25,14 +26,14 @@ from casetide.llm.batches import bounds_of, lists, map_slices, row_lists, sliced
 from casetide.llm.columns import seeded_sample
 from casetide.llm.components import connected_components, unite
 from casetide.llm.storage import Store, scratch, stored
+from casetide.llm.vector_cores import find_cores
+from casetide.llm.vectors import SHARD, SLICE_ITEMS, by_length, directions
 from casetide.operators.joins import join_lookup
 
 # Clusters are sums of one centre from each of a few codebooks of at most this size.
 CODEBOOK_SIZE = 512
 # Centres start this many link lengths apart, lest they divide a group of near copies among them.
 _SEPARATION = 1.5
-_SLICE_ITEMS = 2**17
-_SHARD = ["n_dims", "shard"]
 
 
 @dataclass(frozen=True)
@@ -109,9 +110,11 @@ def _search_until_recalled(
 ) -> tuple[DataFrame, float]:
     truth = store(_exact_link_counts(nodes, _sample(nodes, settings.audit_sample, 1), threshold))
     for _ in range(settings.attempts):
-        members = _shard_members(nodes, threshold, settings, store)
+        placed = store(_with_shards(nodes, threshold, settings))
+        cores = find_cores(placed, threshold, settings.shard_size, store)
+        members = _shard_members(placed, cores, 2 * settings.shard_size, store)
         graph = store(_united_graph(members, settings))
-        links = store(_search(members, graph, threshold, settings))
+        links = store(_search(members, graph, threshold, settings)).union(cores)
         audited = truth.join(_link_counts(links), "node", "left").fillna(0, "n_links")
         recall = audited.select(F.coalesce(F.expr("avg(n_links / n_true)"), F.lit(1.0))).first()[0]
         if recall >= settings.min_recall:
@@ -129,25 +132,6 @@ def _sample(nodes: DataFrame, size: int, seed: int) -> pa.Table:
     return drawn.toArrow().sort_by("node")
 
 
-def _by_length(vectors: pa.Array | pa.ChunkedArray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each length among the vectors, their row numbers and the matrix of their directions."""
-    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    lengths, found = vectors.value_lengths().to_numpy(), {}
-    for n_dims in np.unique(lengths).tolist():
-        rows = np.flatnonzero(lengths == n_dims)
-        values = vectors.take(rows).flatten().to_numpy().reshape(-1, n_dims)
-        found[n_dims] = rows, vector_graph.unit_rows(values)
-    return found
-
-
-def _directions(vectors: pa.Array | pa.ChunkedArray, n_dims: int) -> np.ndarray:
-    """The vectors at length 1, cut or filled up with zeros to ``n_dims`` items."""
-    result = np.zeros((len(vectors), n_dims))
-    for length, (rows, directions) in _by_length(vectors).items():
-        result[rows, :length] = directions[:, :n_dims]
-    return result
-
-
 def _fit_codebooks(sample: pa.ChunkedArray, n_clusters: int, threshold: float) -> list[np.ndarray]:
     """Residual k-means: each codebook clusters what those before it leave unexplained.
 
@@ -155,9 +139,9 @@ def _fit_codebooks(sample: pa.ChunkedArray, n_clusters: int, threshold: float) -
     """
     if not len(sample):
         return [np.zeros((1, 1), np.float32)]
-    by_length = _by_length(sample)
-    usual_length = max(by_length, key=lambda length: len(by_length[length][0]))
-    rest = _directions(sample, usual_length).astype(np.float32)
+    groups = by_length(sample)
+    usual_length = max(groups, key=lambda length: len(groups[length][0]))
+    rest = directions(sample, usual_length).astype(np.float32)
     n_books = max(1, math.ceil(math.log(n_clusters, CODEBOOK_SIZE)))
     codebooks, separation = [], _SEPARATION * math.sqrt(2 - 2 * threshold)
     for _ in range(n_books):
@@ -169,7 +153,7 @@ def _fit_codebooks(sample: pa.ChunkedArray, n_clusters: int, threshold: float) -
 
 def _nearest_clusters(vectors: pa.Array, codebooks: list[np.ndarray], count: int) -> pa.Array:
     """The numbers of each vector's ``count`` nearest clusters, by beam search over codebooks."""
-    rest = _directions(vectors, codebooks[0].shape[1]).astype(np.float32)[:, None, :]
+    rest = directions(vectors, codebooks[0].shape[1]).astype(np.float32)[:, None, :]
     clusters, rows = np.zeros((len(vectors), 1), np.int64), np.arange(len(vectors))[:, None]
     for centres in codebooks:
         distances = vector_graph.squared_distances(rest, centres).reshape(len(vectors), -1)
@@ -179,24 +163,39 @@ def _nearest_clusters(vectors: pa.Array, codebooks: list[np.ndarray], count: int
     return row_lists(clusters)
 
 
-def _shard_members(
-    nodes: DataFrame, threshold: float, settings: GraphSettings, store: Store
-) -> DataFrame:
-    """A row for each node and ``shard`` of it, with its ``part`` among the shard's ``n_parts``."""
+def _with_shards(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+    """Add each node's ``n_dims`` and its ``shards``, the nearest first."""
     n_clusters = math.ceil(nodes.count() * settings.overlap / settings.shard_size)
     sample = _sample(nodes, settings.fit_sample, 0)
     codebooks = _fit_codebooks(sample["vector"], n_clusters, threshold)
     nearest = sliced_udf(
         lambda vectors: _nearest_clusters(vectors, codebooks, settings.overlap),
         "array<long>",
-        _SLICE_ITEMS,
+        SLICE_ITEMS,
     )
-    placed = store(nodes.withColumns({"n_dims": F.size("vector"), "shards": nearest("vector")}))
-    members = placed.withColumn("shard", F.explode("shards"))
-    n_parts = F.ceil(F.count("*") / (2 * settings.shard_size))
-    shards = store(members.groupBy(*_SHARD).agg(n_parts.alias("n_parts")))
-    part = F.pmod(F.xxhash64("node"), "n_parts")
-    return join_lookup(members, shards, _SHARD).withColumn("part", part)
+    return nodes.withColumns({"n_dims": F.size("vector"), "shards": nearest("vector")})
+
+
+def _shard_members(placed: DataFrame, cores: DataFrame, part_size: int, store: Store) -> DataFrame:
+    """A row for each node and ``shard`` of it, with its ``part`` there and any ``core`` it has.
+
+    The shard's largest core fills the last ``n_inner`` parts, and the rest the first ``n_outer``.
+    """
+    members = placed.join(cores.drop("n_links"), "node", "left")
+    members = members.withColumn("shard", F.explode("shards"))
+    n_in_core = F.when(F.col("core").isNotNull(), F.col("count")).otherwise(0).alias("n")
+    sizes = members.groupBy(*SHARD, "core").count().groupBy(*SHARD)
+    sizes = sizes.agg(F.sum("count").alias("n"), F.max(F.struct(n_in_core, "core")).alias("top"))
+    shards = sizes.select(
+        *SHARD,
+        F.col("top.core").alias("largest"),
+        F.ceil(F.col("top.n") / part_size).alias("n_inner"),
+        F.ceil((F.col("n") - F.col("top.n")) / part_size).alias("n_outer"),
+    )
+    n_outer, n_inner, draw = F.col("n_outer"), F.col("n_inner"), F.xxhash64("node")
+    inner_part = F.when(F.col("core") == F.col("largest"), n_outer + F.pmod(draw, n_inner))
+    part = inner_part.otherwise(F.pmod(draw, n_outer))
+    return join_lookup(members, store(shards), SHARD).withColumn("part", part)
 
 
 def _per_group(rows: DataFrame, keys: list[str], function, schema: str) -> DataFrame:
@@ -206,18 +205,18 @@ def _per_group(rows: DataFrame, keys: list[str], function, schema: str) -> DataF
 
 
 def _united_graph(members: DataFrame, settings: GraphSettings) -> DataFrame:
-    """Each ``node`` with its ``neighbours`` from the graphs of all its shards."""
+    """Each ``node`` with its ``neighbours`` from the graphs of all its outer parts."""
 
     def build(part: pa.Table) -> pa.Table:
         part = part.sort_by("node")
-        points, nodes = _directions(part["vector"], part["n_dims"][0].as_py()), part["node"]
+        points, nodes = directions(part["vector"], part["n_dims"][0].as_py()), part["node"]
         graph = vector_graph.build_graph(points, settings.degree, settings.beam)
         is_edge = graph != vector_graph.NOBODY
         neighbours = lists(nodes.to_numpy()[graph[is_edge]], bounds_of(is_edge.sum(1)))
         return pa.table({"node": nodes, "neighbours": neighbours})
 
-    parts = members.select(*_SHARD, "part", "node", "vector")
-    own = _per_group(parts, [*_SHARD, "part"], build, "node long, neighbours array<long>")
+    parts = members.where("part < n_outer").select(*SHARD, "part", "node", "vector")
+    own = _per_group(parts, [*SHARD, "part"], build, "node long, neighbours array<long>")
     united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
     return own.groupBy("node").agg(united.alias("neighbours"))
 
@@ -226,14 +225,18 @@ def _search(
     members: DataFrame, graph: DataFrame, threshold: float, settings: GraphSettings
 ) -> DataFrame:
     """Rows of ``node``, the ``n_links`` that one task found for it, and a connected ``peer``."""
+    n_outer = F.col("n_outer")
+    n_partners = n_outer + F.when(F.col("part") < n_outer, F.col("n_inner")).otherwise(0)
     tiles = (
-        members.join(graph, "node")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        members.join(graph, "node", "left")
+        .withColumn("core", F.coalesce("core", "node"))
+        .withColumn("partner", F.explode(F.when(n_outer > 0, F.sequence(F.lit(0), n_partners - 1))))
         .withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
+        .drop("largest", "n_inner", "n_outer", "partner")
     )
     return _per_group(
         tiles,
-        [*_SHARD, "low", "high"],
+        [*SHARD, "low", "high"],
         lambda tile: _search_tile(tile.sort_by("node"), threshold, settings.beam),
         "node long, n_links long, peer long",
     )
@@ -241,16 +244,19 @@ def _search(
 
 def _search_tile(tile: pa.Table, threshold: float, beam: int) -> pa.Table:
     """Let the nodes of the high part search the graph of the low part, which may be the same."""
-    n_dims, shard, low, high = (tile[name][0].as_py() for name in (*_SHARD, "low", "high"))
-    nodes, n_copies, part = (tile[name].to_numpy() for name in ("node", "n_copies", "part"))
+    n_dims, shard, low, high = (tile[name][0].as_py() for name in (*SHARD, "low", "high"))
+    nodes, n_copies, part, core = (
+        tile[name].to_numpy() for name in ("node", "n_copies", "part", "core")
+    )
     asking, indexed = np.flatnonzero(part == high), np.flatnonzero(part == low)
     n_links, peers = np.zeros(len(tile), np.int64), nodes.copy()
     if len(asking) and len(indexed):
-        points = _directions(tile["vector"], n_dims)
+        points = directions(tile["vector"], n_dims)
         graph = _local_graph(nodes[indexed], tile["neighbours"].take(indexed).combine_chunks())
         queries = None if low == high else points[asking]
         found = vector_graph.range_search(points[indexed], graph, queries, threshold, beam)
         found = np.triu(found | found.T, 1) if low == high else found
+        found &= core[asking, None] != core[indexed]
 
         # Two nodes may share several shards; their link counts in the first of those.
         shards = tile["shards"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
@@ -277,12 +283,12 @@ def _local_graph(nodes: np.ndarray, neighbours: pa.Array) -> np.ndarray:
 def _exact_link_counts(nodes: DataFrame, sample: pa.Table, threshold: float) -> DataFrame:
     """``node`` and ``n_true`` for the sampled nodes with links, from comparing them with all."""
     sampled = sample["node"].to_numpy()
-    queries = {n: (sampled[rows], unit) for n, (rows, unit) in _by_length(sample["vector"]).items()}
+    queries = {n: (sampled[rows], unit) for n, (rows, unit) in by_length(sample["vector"]).items()}
 
     def count_in_slice(rows: pa.RecordBatch) -> dict:
         ids, n_copies = rows["node"].to_numpy(), rows["n_copies"].to_numpy()
         counts = {}
-        for n_dims, (numbers, points) in _by_length(rows["vector"]).items():
+        for n_dims, (numbers, points) in by_length(rows["vector"]).items():
             for node, query in zip(*queries.get(n_dims, ((), ()))):
                 near = numbers[points @ query >= threshold]
                 counts[node] = n_copies[near[ids[near] != node]].sum()

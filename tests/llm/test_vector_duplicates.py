@@ -43,6 +43,39 @@ def test_a_crowd_of_near_copies_is_split_and_counted_exactly(spark):
     assert_same_rows(result, [(*row, 1.0) for row in by_brute_force(vectors)])
 
 
+def test_crowds_that_touch_each_other_and_have_a_fringe_are_counted_exactly(spark):
+    rng = np.random.default_rng(2)
+    lone = rng.normal(size=(300, 24))
+    centres = [lone[:1], at_cosine(lone[:1], 0.955, rng), lone[1:2]]
+    crowds = [at_cosine(np.tile(c, (n, 1)), 0.996, rng) for c, n in zip(centres, (400, 60, 200))]
+    fringe = [at_cosine(np.tile(lone[1], (15, 1)), cosine, rng) for cosine in (0.9874, 0.97)]
+    vectors = rng.permutation(np.vstack([lone, *crowds, *fringe, crowds[0][:30]]))
+    embeddings = frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    result = group_vectors(embeddings, settings=GraphSettings(shard_size=128, overlap=4))
+    assert_same_rows(result.drop("audited_recall"), by_brute_force(vectors))
+
+
+def test_close_copies_are_linked_without_being_compared(spark, monkeypatch):
+    handed_to_tasks, per_group = [], vector_duplicates._per_group
+
+    def counting(rows, *arguments):
+        handed_to_tasks.append(rows.count())
+        return per_group(rows, *arguments)
+
+    monkeypatch.setattr(vector_duplicates, "_per_group", counting)
+    rng = np.random.default_rng(3)
+    lone = rng.normal(size=(21, 16))
+    vectors = np.vstack([at_cosine(np.tile(lone[0], (6000, 1)), 0.995, rng), lone[1:]])
+    embeddings = frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    result = group_vectors(embeddings, settings=GraphSettings(shard_size=64, overlap=2))
+    assert_same_rows(
+        result.select("vec_id", "n_links", "component_id"),
+        [(i, 5999, 0) if i < 6000 else (i, 0, i) for i in range(len(vectors))],
+    )
+    # Pairing all parts of the crowd would hand each vector to about a hundred tasks.
+    assert sum(handed_to_tasks) < 3 * len(vectors)
+
+
 def test_the_audit_widens_a_search_that_misses_borderline_links(spark, monkeypatch):
     monkeypatch.setattr(vector_duplicates, "CODEBOOK_SIZE", 6)
     rng = np.random.default_rng(1)
