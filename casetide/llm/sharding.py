@@ -2,7 +2,7 @@
 
 The first pass scatters the rows into buckets that fit in memory. The second gives each bucket a
 Fisher-Yates shuffle and writes it. Laid end to end, the buckets are a uniformly random order of
-all rows, which is cut into shards. The texts cross the network once.
+all rows, which is cut into shards. The texts cross the network once, unless rows are repeated.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetide.llm.columns import doc_id, let, text_or_empty, unused_name
+from casetide.llm.storage import Store, scratch, stored
+from casetide.operators.frames import with_position
 
 # What a row takes in memory besides its text; this also bounds the number of rows in a bucket.
 _ROW_BYTES = 256
@@ -76,31 +78,36 @@ def shuffle_into_shards(
 
     Slots count from 0 without gaps, and the shards' row counts differ by at most one. The order
     depends on the rows and the arguments, not on how the input is partitioned. Rows with null
-    texts or ids are placed like any other, and each repeat of a row gets a slot of its own.
+    texts or ids are placed like any other. Rows that repeat a doc_id and its text are scattered
+    one by one, so they neither fill a bucket nor end up near each other; only which of them takes
+    which of their slots is left open.
     """
     if n_shards < 1 or bucket_bytes < 1:
         raise ValueError("the number of shards and the size of a bucket must be positive")
-    n_bytes = docs.select(F.sum(F.octet_length(text_or_empty()) + _ROW_BYTES)).first()[0] or 0
-    n_buckets = max(n_shards, math.ceil(n_bytes / bucket_bytes))
-    ticket = F.xxhash64(F.lit(seed), doc_id(), text_or_empty())
-    scatter = F.pmod(ticket, F.lit(n_buckets)).cast("int")
-
-    bucket, start, total, places, rank = map(
-        unused_name, ("bucket", "start", "total", "places", "rank")
+    ticket, bucket, start, total, places, rank = map(
+        unused_name, ("ticket", "bucket", "start", "total", "places", "rank")
     )
+    rows = docs.withColumn(ticket, F.xxhash64(F.lit(seed), doc_id(), text_or_empty()))
+    with scratch(docs.sparkSession) as store:
+        size = (F.octet_length(text_or_empty()) + _ROW_BYTES).alias("size")
+        tickets = store(rows.select(ticket, size))
+        n_bytes = tickets.select(F.sum("size")).first()[0] or 0
+        n_buckets = max(n_shards, math.ceil(n_bytes / bucket_bytes))
+        scatter = F.pmod(ticket, F.lit(n_buckets)).cast("int")
+        rows, tickets = _redraw_repeats(rows, tickets.select(ticket), store)
+        counts = stored(tickets.groupBy(scatter.alias(bucket)).count())
+
     in_order = Window.orderBy(bucket)
     every_bucket = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shuffled = fisher_yates(F.col("count"), lambda step: F.xxhash64(F.lit(seed), bucket, step))
     plans = (
-        docs.groupBy(scatter.alias(bucket))
-        .count()
-        .withColumn(start, F.sum("count").over(in_order) - F.col("count"))
+        counts.withColumn(start, F.sum("count").over(in_order) - F.col("count"))
         .withColumn(total, F.sum("count").over(every_bucket))
         .repartitionById(n_buckets, bucket)
         .select(bucket, start, total, shuffled.alias(places))
     )
     arrived = (
-        docs.withColumn(bucket, scatter)
+        rows.withColumn(bucket, scatter)
         .repartitionById(n_buckets, bucket)
         .withColumn(rank, F.row_number().over(Window.partitionBy(bucket).orderBy(ticket)) - 1)
     )
@@ -117,6 +124,31 @@ def shuffle_into_shards(
     )
 
 
+def _redraw_repeats(
+    rows: DataFrame, tickets: DataFrame, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The rows and their column of tickets, after those that shared one have each drawn anew.
+
+    They draw by their positions when sorted by the old ticket, which no partitioning changes.
+    """
+    (ticket,), serial, position = tickets.columns, unused_name("serial"), unused_name("position")
+    shared = tickets.groupBy(ticket).count().where("count > 1").select(ticket)
+    if shared.isEmpty():
+        return rows, tickets
+    shared = stored(shared)
+    repeats = rows.join(shared, ticket, "left_semi")
+    repeats = store(repeats.withColumn(serial, F.monotonically_increasing_id()))
+    redrawn = (
+        with_position(repeats, [ticket, serial], position)
+        .withColumn(ticket, F.xxhash64(ticket, position))
+        .drop(serial, position)
+    )
+    return (
+        rows.join(shared, ticket, "left_anti").union(redrawn),
+        tickets.join(shared, ticket, "left_anti").union(redrawn.select(ticket)),
+    )
+
+
 def write_shards(shuffled: DataFrame, path: str) -> DataFrame:
     """Write shuffled rows to a new folder, and return them as read from there.
 

@@ -63,6 +63,22 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(spark):
     assert 900 < sum(a.doc_id < b.doc_id for a, b in zip(first, first[1:])) < 1100
 
 
+def test_a_row_repeated_for_a_third_of_the_table_is_spread_like_any_others(spark):
+    rows = [(i // 2, "drawn twice") for i in range(2000)] + [(None, None)] * 1000
+
+    def order(docs):
+        shuffled = shuffle_into_shards(docs, 5, bucket_bytes=30_000)
+        return shuffled.withColumn("task", F.spark_partition_id()).collect()
+
+    placed = order(frame(spark, rows))
+    assert_even_and_gapless(placed, 5)
+    assert_same_rows([(row.doc_id, row.text) for row in placed], rows)
+    assert placed == order(frame(spark, rows).repartition(7))
+    assert max(Counter(row.task for row in placed).values()) < 160
+    assert min(Counter(row.shard for row in placed if row.text is None).values()) > 160
+    assert len({(row.doc_id, row.task) for row in placed if row.text}) > 1900
+
+
 @pytest.mark.parametrize("n_rows", [0, 3, 11])
 def test_odd_rows_are_all_written(spark, output_dir, n_rows):
     rows = [(None, "no id"), (7, "twice"), (7, "twice"), (None, None), (8, "w " * 10**6)]
