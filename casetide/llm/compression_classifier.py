@@ -10,7 +10,9 @@ on the other, and a text's log odds are the mean of both pairs' verdicts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,6 @@ from casetide.llm.storage import scratch
 
 BLOCK_BYTES = 1024
 DICTIONARY_BYTES = 2**16
-# A dictionary learns from at most this many blocks, and from at most so many of one document.
-_TRAINING_BLOCKS, _BLOCKS_PER_DOCUMENT = 4096, 2
 _LEVEL = 3
 # Every text counts as having this many more bytes of typical margin, which steadies short ones.
 _PRIOR_BYTES = 200
@@ -61,14 +61,23 @@ def fit(
     label: str = "quality",
     max_sample: int = 20_000,
     seed: int = 0,
+    max_blocks: int = 4096,
+    blocks_per_document: int = 2,
 ) -> CompressionClassifier:
     """Learn from a seeded sample of at most ``max_sample`` labelled documents.
 
+    A dictionary is trained on at most ``max_blocks`` blocks of ``BLOCK_BYTES``, which are all the
+    text that leaves the executors. They are drawn from anywhere in the sampled texts, and at most
+    ``blocks_per_document`` from each, so that no long one dominates. Calibration reads whole texts.
+
     Labels other than 1 (good) and 0, contradictory labels and empty texts are ignored, and a
     repeated doc_id counts once. Without two examples of each class, every text scores the smoothed
     share of good labels: 0.5 if there are no labels at all.
     """
+    if min(max_sample, max_blocks, blocks_per_document) < 1:
+        raise ValueError("the bounds of the sample must be positive")
     texts = docs.select(doc_id(), "text")
+    train = partial(_dictionary, max_blocks=max_blocks, blocks_per_document=blocks_per_document)
     with scratch(docs.sparkSession) as store:
         labelled = usable_labels(labels, label).join(texts.select("doc_id").distinct(), "doc_id")
         chosen = seeded_sample(store(labelled), "doc_id", max_sample, seed).toArrow()
@@ -80,7 +89,7 @@ def fit(
             .agg(F.min("text").alias("text"))
         )
         first, second = sample.where("half = 0"), sample.where("half = 1")
-        pairs = _fit_pair(first, second), _fit_pair(second, first)
+        pairs = _fit_pair(first, second, train), _fit_pair(second, first, train)
     good_share = (sum(chosen["is_good"].to_pylist()) + 1) / (len(chosen) + 2)
     return CompressionClassifier(tuple(filter(None, pairs)), good_share)
 
@@ -102,8 +111,10 @@ def score(docs: DataFrame, model: CompressionClassifier) -> DataFrame:
     return docs.withColumn("score", F.when(has_text, chance).otherwise(model.good_share))
 
 
-def _fit_pair(examples: DataFrame, unseen: DataFrame) -> DictionaryPair | None:
-    good, bad = _dictionary(examples.where("is_good")), _dictionary(examples.where("NOT is_good"))
+def _fit_pair(
+    examples: DataFrame, unseen: DataFrame, train: Callable[[DataFrame], bytes]
+) -> DictionaryPair | None:
+    good, bad = train(examples.where("is_good")), train(examples.where("NOT is_good"))
     saving = sliced_udf(lambda texts: pa.array(_bytes_saved(texts.to_pylist(), good, bad)), "long")
     measured = unseen.select(
         "doc_id", "is_good", saving(_content()).alias("saved"), F.length(_content()).alias("size")
@@ -148,18 +159,18 @@ def _content() -> Column:
     return text_or_empty().cast("binary")
 
 
-def _dictionary(examples: DataFrame) -> bytes:
+def _dictionary(examples: DataFrame, max_blocks: int, blocks_per_document: int) -> bytes:
     """Train on blocks drawn from anywhere in the examples. Too few of them serve as they are."""
 
     def drawn_blocks(data: Column) -> Column:
         starts = F.sequence(F.lit(1), F.length(data), F.lit(BLOCK_BYTES))
         lots = F.transform(starts, lambda s: F.struct(F.xxhash64("doc_id", s), s.alias("start")))
-        drawn = F.slice(F.sort_array(lots), 1, _BLOCKS_PER_DOCUMENT)
+        drawn = F.slice(F.sort_array(lots), 1, blocks_per_document)
         return F.transform(drawn, lambda lot: F.substring(data, lot["start"], BLOCK_BYTES))
 
     blocks = let(_content(), drawn_blocks)
     offered = examples.select("doc_id", F.posexplode(blocks).alias("turn", "block"))
-    taken = offered.orderBy("turn", F.xxhash64("doc_id")).limit(_TRAINING_BLOCKS).collect()
+    taken = offered.orderBy("turn", F.xxhash64("doc_id")).limit(max_blocks).collect()
     samples = [bytes(row.block) for row in taken]
     try:
         trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8, level=_LEVEL)

@@ -71,6 +71,16 @@ def test_without_both_classes_all_score_the_share_of_good_labels(spark, n_docs,
     assert_same_rows(scored.select("score"), [(expected,)] * n_docs)
 
 
+def test_dictionaries_learn_from_no_more_blocks_than_allowed(spark):
+    docs = frame(spark, [(i, prose(i, 900) if i % 2 else junk(i, 900)) for i in range(20)])
+    labels = frame(spark, [(i, i % 2) for i in range(20)], LABELS)
+    model = compression_classifier.fit(docs, labels, max_blocks=2)
+    sizes = [len(dictionary) for pair in model.pairs for dictionary in (pair.good, pair.bad)]
+    assert len(sizes) == 4 and max(sizes) <= 2 * compression_classifier.BLOCK_BYTES
+    with pytest.raises(ValueError, match="positive"):
+        compression_classifier.fit(docs, labels, blocks_per_document=0)
+
+
 def test_platt_scaling_recovers_a_logistic_curve_and_survives_ties():
     rng = np.random.default_rng(0)
     margins = rng.normal(0, 0.1, 20_000)
