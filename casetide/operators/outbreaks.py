@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetide.operators.frames import materialize
 from casetide.operators.joins import join_lookup
 from casetide.operators.series import BY_REGION, in_time
 
@@ -14,8 +15,8 @@ MIN_BASELINE_WEEKS = 4
 FACTOR = 3.0
 
 
-def high_weeks(saturdays: DataFrame, weeks_from: int, weeks_to: int, factor: float) -> DataFrame:
-    """The weeks whose ``excess`` over their baseline's mean is above ``factor`` deviations.
+def with_excess(saturdays: DataFrame, weeks_from: int, weeks_to: int, factor: float) -> DataFrame:
+    """Add a week's ``excess`` over its baseline's mean, if that is above ``factor`` deviations.
 
     A deviation is the baseline's sample standard deviation, but at least 1. The test is multiplied
     out into whole numbers, so that no rounding lifts a count that lies right on the limit.
@@ -29,18 +30,21 @@ def high_weeks(saturdays: DataFrame, weeks_from: int, weeks_to: int, factor: flo
     rise = F.aggregate("baseline", F.lit(0.0), lambda total, old: total + (cases - old))
     squares = F.aggregate("baseline", F.lit(0.0), lambda total, old: total + (cases - old) ** 2)
     beyond_spread = (n - 1) * rise**2 > factor**2 * n * (n * squares - rise**2)
-    return (
-        saturdays.withColumn("baseline", F.collect_list("cases").over(before))
-        .where((n >= MIN_BASELINE_WEEKS) & (rise > factor * n) & beyond_spread)
-        .select(*saturdays.columns, (rise / n).alias("excess"))
-    )
+    is_high = (n >= MIN_BASELINE_WEEKS) & (rise > factor * n) & beyond_spread
+    weeks = saturdays.withColumn("baseline", F.collect_list("cases").over(before))
+    return weeks.select(*saturdays.columns, F.when(is_high, rise / n).alias("excess"))
 
 
-def episodes(high: DataFrame, saturdays: DataFrame) -> DataFrame:
-    """Each run of successive high weeks; it is open if nobody has reported a later week."""
+def episodes(weeks: DataFrame) -> DataFrame:
+    """Each run of successive weeks with an excess; open if nobody has reported a later week."""
+    is_high = F.col("excess").isNotNull()
+    is_last = F.lead("week_ending").over(in_time(BY_REGION)).isNull()
+    # Only high weeks and each series' last matter below, so the counts are read just once.
+    telling = materialize(weeks.withColumn("is_last", is_last).where(is_high | F.col("is_last")))
     run = F.unix_date("week_ending") - 7 * F.row_number().over(in_time(BY_REGION))
     runs = (
-        high.withColumn("run", run)
+        telling.where(is_high)
+        .withColumn("run", run)
         .groupBy(*BY_REGION, "run")
         .agg(
             F.min("week_ending").alias("first_week"),
@@ -51,6 +55,6 @@ def episodes(high: DataFrame, saturdays: DataFrame) -> DataFrame:
         )
         .drop("run")
     )
-    newest = saturdays.groupBy("disease").agg(F.max("week_ending").alias("newest"))
+    newest = telling.groupBy("disease").agg(F.max("week_ending").alias("newest"))
     is_open = (F.col("last_week") == F.col("newest")).alias("is_open")
     return join_lookup(runs, newest, ["disease"]).select(*runs.columns, is_open)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from casetide.functions.dates import add_weeks, iso_date, week_end
 from casetide.functions.scores import array_mean
-from casetide.operators.frames import with_computed
+from casetide.operators.frames import materialize, with_computed
 from casetide.operators.joins import join_lookup
 
 BY_DISEASE = ("disease",)
@@ -180,10 +180,11 @@ def fill_gaps(saturdays: DataFrame, keys: Sequence[str]) -> DataFrame:
 def find_gaps(saturdays: DataFrame) -> DataFrame:
     """The runs of weeks that a region missed, up to the last week anyone reported the disease."""
     day = F.col("week_ending")
-    last_weeks = saturdays.groupBy("disease").agg(F.max(day).alias("last_week"))
-    before_gap = saturdays.withColumn("next_week", F.lead(day).over(in_time(BY_REGION))).where(
-        ~F.col("next_week").eqNullSafe(F.date_add(day, 7))
-    )
+    with_next = saturdays.withColumn("next_week", F.lead(day).over(in_time(BY_REGION)))
+    before_gap = with_next.where(~F.col("next_week").eqNullSafe(F.date_add(day, 7)))
+    # These few rows include each series' last, so the counts need not be read again.
+    before_gap = materialize(before_gap.select(*BY_REGION, day, "next_week"))
+    last_weeks = before_gap.groupBy("disease").agg(F.max(day).alias("last_week"))
     gap_end = F.coalesce(F.date_sub("next_week", 7), "last_week")
     return (
         join_lookup(before_gap, last_weeks, ["disease"])

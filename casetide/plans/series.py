@@ -172,5 +172,4 @@ def outbreak_episodes(
     is no zero, and ends a run. ``is_open`` marks the runs that reach the disease's newest week.
     """
     points = series.saturday_points(_staging(spark, data_dir, output_dir))
-    high = outbreaks.high_weeks(points, baseline_from, baseline_to, factor)
-    return outbreaks.episodes(high, points)
+    return outbreaks.episodes(outbreaks.with_excess(points, baseline_from, baseline_to, factor))

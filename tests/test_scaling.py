@@ -118,13 +118,41 @@ def test_reports_are_decoded_once_and_parsed_without_python(spark, small_dir):
     ],
     ids=lambda job: job.__name__,
 )
-def test_rows_are_folded_before_their_first_shuffle(spark, small_dir, job):
+def test_rows_are_folded_before_their_first_shuffle(spark, small_dir, monkeypatch, job):
+    # A checkpoint would hide the stages before it from the plan.
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows)
     plan = executed_plan(job(spark, small_dir))
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan)
     first_stages = [stage for stage in plan.split("Exchange hashpart")[1:] if "FileScan" in stage]
     assert first_stages and all("Aggregate" in stage.split("FileScan")[0] for stage in first_stages)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [plans.forecast_skill_by_horizon, plans.outbreak_episodes, plans.reporting_gaps],
+    ids=lambda job: job.__name__,
+)
+def test_staging_is_scanned_once(spark, small_dir, monkeypatch, job):
+    frame_class, steps = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def recording(rows):
+        steps.append(executed_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_class, "checkpoint", recording)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        steps.append(executed_plan(job(spark, small_dir)))
+    assert "".join(steps).count("occurrences_staging") == 1
+
+
+def test_a_prompt_reads_only_the_outermost_weeks_for_its_sample_rows(spark, small_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(plans.prompt_context(spark, small_dir))
+    scans = re.findall("FileScan.*occurrences_staging.*", plan)
+    assert scans and all("In(week_ending" in scan for scan in scans)
+
+
 @pytest.mark.parametrize("job", [plans.model_leaderboard, plans.forest_features])
 def test_unbounded_groups_are_ranked_without_a_window(spark, small_dir, job):
     assert "Window" not in executed_plan(job(spark, small_dir))
