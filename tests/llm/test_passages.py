@@ -9,8 +9,26 @@ from tests.llm.corpus import edited, frame, prose, words_of
 from tests.support import assert_same_rows, settings
 
 
+def runs_of_lines(text: str | None, width: int) -> set[tuple[int, int]]:
+    breaks, runs, paragraph = [0], set(), 0
+    for line in [*(text or "").split("\n"), ""]:
+        size = len(words_of(line))
+        if not 0 < size < width:
+            runs.add((paragraph, breaks[-1]))
+            paragraph = breaks[-1] + size
+        breaks.append(breaks[-1] + size)
+    for here in breaks:
+        runs.add((here, min((end for end in breaks if end - here >= width), default=here)))
+        runs.add((max((start for start in breaks if here - start >= width), default=here), here))
+    return {(start, end) for start, end in runs if end - start >= width}
+
+
+def wrapped(words: list[str], per_line: int) -> str:
+    return "\n".join(" ".join(words[i : i + per_line]) for i in range(0, len(words), per_line))
+
+
 def surviving_words(docs: dict[int, str | None], width: int = 50) -> dict[int, list[str]]:
-    cut, first_seen, lines = set(), {}, {}
+    cut, first_seen, lines, runs = set(), {}, {}, {}
     for doc_id, text in sorted(docs.items()):
         words, start = corpus.folded_words(text), 0
         for i in range(len(words) - width + 1):
@@ -21,10 +39,14 @@ def surviving_words(docs: dict[int, str | None], width: int = 50) -> dict[int, l
             if end - start >= width:
                 lines[doc_id, start, end] = corpus.shingles_of(line, 5)
             start = end
-    least = corpus.smallest_reachable(lines, corpus.similar_pairs(lines, 80))
-    for (doc_id, start, end), (first_doc, _, _) in least.items():
-        if first_doc < doc_id:
-            cut.update((doc_id, k) for k in range(start, end))
+        for start, end in runs_of_lines(text, width):
+            alike = runs.setdefault((*words[start : start + 5], *words[end - 5 : end]), {})
+            alike[doc_id, start, end] = {tuple(words[i : i + 5]) for i in range(start, end - 4)}
+    for sets in (lines, *runs.values()):
+        least = corpus.smallest_reachable(sets, corpus.similar_pairs(sets, 80))
+        for (doc_id, start, end), (first_doc, _, _) in least.items():
+            if first_doc < doc_id:
+                cut.update((doc_id, k) for k in range(start, end))
     return {
         doc_id: [word for k, word in enumerate(words_of(text)) if (doc_id, k) not in cut]
         for doc_id, text in docs.items()
@@ -67,6 +89,30 @@ def test_hot_pasted_and_reworded_passages(spark):
         assert_cut_as_by_brute_force(remove_repeated_passages(frame(spark, docs.items())), docs)
 
 
+def test_reworded_passages_over_short_lines_go_and_their_neighbours_stay(spark):
+    # All texts and their changed words are made up for the test.
+    def three_lines(words: list[str]) -> str:
+        return "\n".join(" ".join(part) for part in (words[:49], words[49:52], words[52:]))
+
+    def changed(words: list[str], *places: int) -> list[str]:
+        return [f"changed{i}" if i in places else word for i, word in enumerate(words)]
+
+    sixty, long = corpus.invented_words("sixty", 60), corpus.invented_words("long", 144)
+    table = [f"| row{i} |" for i in range(200)]
+    originals = [three_lines(sixty), wrapped(long, 12), "\n".join(table[:20])]
+    too_different = three_lines(changed(sixty, 10, 20, 40))
+    cases = [
+        *((text, text) for text in [*originals, too_different]),
+        (f"mine\n{three_lines(changed(sixty, 30))}\nalso mine", "mine\nalso mine"),
+        (three_lines(changed(sixty, 49)), ""),
+        (f"top\n{wrapped(changed(long, 47, 96), 12)}\nend", "top\nend"),
+        (f"title\n\n{wrapped([*long[:45], 'new', *long[45:94], *long[95:]], 7)}", "title"),
+        ("\n".join(table), "\n".join(table[20:])),
+    ]
+    result = remove_repeated_passages(frame(spark, enumerate(text for text, _ in cases)))
+    assert_same_rows(result.select("doc_id", "text"), list(enumerate(rest for _, rest in cases)))
+
+
 def test_boundaries_gaps_and_odd_rows(spark):
     fifty = f"{prose(0, 25)}\n{prose(1, 25)}"
     short, own, line = prose(2, 49), prose(3, 60), prose(4, 90).split()
