@@ -4,6 +4,7 @@
 2. Every shard gets a robust-pruned graph, and each node's lists from all its shards are united.
 3. Every node runs a range search in each of its shards, over the united edges that lie there.
 4. A sample of nodes is compared with all others, and the search is widened if it missed too much.
+   Small groups are judged on their own, since a crowd's links are easy to find and would hide them.
 
 A crowded shard is cut into parts with graphs of their own, and each part is searched by all
 others. Where the crowd is a group of close copies, ``vector_cores`` links those by counting, and
@@ -42,8 +43,13 @@ class GraphSettings:
 
     A node lies in ``overlap`` shards of about ``shard_size`` nodes and has up to ``degree``
     neighbours in each; searches keep their ``beam`` best nodes. Clusters are fitted on at most
-    ``fit_sample`` nodes, and at most ``audit_sample`` are audited. While the audit's recall is
-    below ``min_recall``, overlap and beam are doubled, for ``attempts`` searches in all.
+    ``fit_sample`` nodes. While the audit's recall is below ``min_recall``, overlap and beam are
+    doubled, for ``attempts`` searches in all.
+
+    The audit starts with ``audit_sample`` nodes, and grows until it has all nodes or
+    ``min_audited`` that lie in small groups, with one to ``degree`` linked nodes. If
+    ``max_audit_sample`` nodes are not enough, nothing vouches for a narrow search, and the widest
+    is run at once.
     """
 
     shard_size: int = 2048
@@ -54,6 +60,8 @@ class GraphSettings:
     audit_sample: int = 1024
     min_recall: float = 0.95
     attempts: int = 3
+    min_audited: int = 100
+    max_audit_sample: int = 16_384
 
 
 def group_vectors(
@@ -64,7 +72,8 @@ def group_vectors(
     Two vectors are linked if the search finds them and the cosine of their ``embedding`` arrays,
     in double precision, is at least ``threshold``. ``component_id`` is the smallest vec_id that
     links lead to, and that vector is kept. ``audited_recall`` is the mean share of true links
-    found for the audited nodes that have any. It is an error if that stays too low.
+    found for the audited nodes in small groups or for those in large ones, whichever is lower.
+    It is an error if that stays too low. It is null if the audit met too few small groups to tell.
 
     A vector that is null, empty or zero, or has a null or non-finite item, links with nothing,
     and so do vectors of different lengths. Rows that repeat a vec_id give one row, for their
@@ -100,29 +109,47 @@ def group_vectors(
                 n_links.alias("n_links"),
                 component.alias("component_id"),
                 component.eqNullSafe(F.col("vec_id")).alias("kept"),
-                F.lit(recall).alias("audited_recall"),
+                F.lit(recall).cast("double").alias("audited_recall"),
             )
         )
 
 
 def _search_until_recalled(
     nodes: DataFrame, threshold: float, settings: GraphSettings, store: Store
-) -> tuple[DataFrame, float]:
-    truth = store(_exact_link_counts(nodes, _sample(nodes, settings.audit_sample, 1), threshold))
-    for _ in range(settings.attempts):
-        placed = store(_with_shards(nodes, threshold, settings))
-        cores = find_cores(placed, threshold, settings.shard_size, store)
-        members = _shard_members(placed, cores, 2 * settings.shard_size, store)
-        graph = store(_united_graph(members, settings))
-        links = store(_search(members, graph, threshold, settings)).union(cores)
+) -> tuple[DataFrame, float | None]:
+    truth, is_conclusive = _audit(nodes, threshold, settings, store)
+    efforts = [
+        replace(settings, overlap=settings.overlap * 2**i, beam=settings.beam * 2**i)
+        for i in range(settings.attempts)
+    ]
+    for effort in efforts if is_conclusive else efforts[-1:]:
+        placed = store(_with_shards(nodes, threshold, effort))
+        cores = find_cores(placed, threshold, effort.shard_size, store)
+        members = _shard_members(placed, cores, 2 * effort.shard_size, store)
+        graph = store(_united_graph(members, effort))
+        links = store(_search(members, graph, threshold, effort)).union(cores)
         audited = truth.join(_link_counts(links), "node", "left").fillna(0, "n_links")
-        recall = audited.select(F.coalesce(F.expr("avg(n_links / n_true)"), F.lit(1.0))).first()[0]
+        recalls = audited.groupBy("in_small_group").agg(F.expr("avg(n_links / n_true) AS recall"))
+        recall = recalls.select(F.coalesce(F.min("recall"), F.lit(1.0))).first()[0]
         if recall >= settings.min_recall:
-            return links, recall
-        settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
+            return links, recall if is_conclusive else None
     raise RuntimeError(f"the search finds only {recall:.1%} of the links; raise overlap or beam")
 
 
+def _audit(
+    nodes: DataFrame, threshold: float, settings: GraphSettings, store: Store
+) -> tuple[DataFrame, bool]:
+    """The true link counts of a sample, and whether they are enough to judge a search by."""
+    n_nodes, size = nodes.count(), max(settings.audit_sample, 1)
+    while True:
+        counts = _exact_link_counts(nodes, _sample(nodes, size, 1), threshold)
+        truth = store(counts.withColumn("in_small_group", F.col("n_peers") <= settings.degree))
+        enough = size >= n_nodes or truth.where("in_small_group").count() >= settings.min_audited
+        if enough or size >= settings.max_audit_sample:
+            return truth, enough
+        size = min(4 * size, settings.max_audit_sample)
+
+
 def _link_counts(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
@@ -281,18 +308,22 @@ def _local_graph(nodes: np.ndarray, neighbours: pa.Array) -> np.ndarray:
 
 
 def _exact_link_counts(nodes: DataFrame, sample: pa.Table, threshold: float) -> DataFrame:
-    """``node`` and ``n_true`` for the sampled nodes with links, from comparing them with all."""
+    """By brute force, each sampled ``node``'s ``n_true`` links to ``n_peers`` nodes, if any."""
     sampled = sample["node"].to_numpy()
     queries = {n: (sampled[rows], unit) for n, (rows, unit) in by_length(sample["vector"]).items()}
 
     def count_in_slice(rows: pa.RecordBatch) -> dict:
         ids, n_copies = rows["node"].to_numpy(), rows["n_copies"].to_numpy()
-        counts = {}
+        counts = {"node": [], "n_true": [], "n_peers": []}
         for n_dims, (numbers, points) in by_length(rows["vector"]).items():
             for node, query in zip(*queries.get(n_dims, ((), ()))):
                 near = numbers[points @ query >= threshold]
-                counts[node] = n_copies[near[ids[near] != node]].sum()
-        return {"node": list(counts), "n_true": list(counts.values())}
-
-    counts = map_slices(nodes, "vector", count_in_slice, "node long, n_true long")
-    return counts.where("n_true > 0").groupBy("node").agg(F.sum("n_true").alias("n_true"))
+                peers = near[ids[near] != node]
+                counts["node"].append(node)
+                counts["n_true"].append(n_copies[peers].sum())
+                counts["n_peers"].append(len(peers))
+        return counts
+
+    counts = map_slices(nodes, "vector", count_in_slice, "node long, n_true long, n_peers long")
+    totals = (F.sum(name).alias(name) for name in ("n_true", "n_peers"))
+    return counts.where("n_true > 0").groupBy("node").agg(*totals)

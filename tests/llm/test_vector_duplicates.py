@@ -90,6 +90,31 @@ def test_the_audit_widens_a_search_that_misses_borderline_links(spark, monkeypat
     assert recall > 0.94 and rows[0].audited_recall == pytest.approx(recall, abs=0.03)
 
 
+def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark, monkeypatch):
+    search = vector_duplicates._search
+
+    def blind_at_first(members, graph, threshold, effort):
+        return search(members, graph, threshold, effort).where(f"{effort.overlap} > 3")
+
+    monkeypatch.setattr(vector_duplicates, "_search", blind_at_first)
+    rng = np.random.default_rng(4)
+    lone = rng.normal(size=(11, 32))
+    crowd = at_cosine(np.tile(lone[0], (900, 1)), 0.999, rng)
+    vectors = np.vstack([crowd, lone[1:], at_cosine(lone[1:], 0.96, rng)])
+    embeddings = frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    result = group_vectors(embeddings, settings=GraphSettings(shard_size=128, audit_sample=64))
+    assert_same_rows(result, [(*row, 1.0) for row in by_brute_force(vectors)])
+
+
+def test_an_audit_that_meets_too_few_links_reports_no_recall(spark):
+    rng = np.random.default_rng(5)
+    lone = rng.normal(size=(300, 32))
+    vectors = np.vstack([lone, at_cosine(lone[:1], 0.96, rng)])
+    embeddings = frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    result = group_vectors(embeddings, settings=GraphSettings(audit_sample=4, max_audit_sample=16))
+    assert_same_rows(result, [(*row, None) for row in by_brute_force(vectors)])
+
+
 def test_odd_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [-inf, 1.0]] * 2
