@@ -1,8 +1,9 @@
 """Extracting the main text of web pages by removing what their site repeats on page after page.
 
-One pass hashes every element's subtree and counts the hashes per host. A second pass deletes the
-subtrees that recur. Adverts and comments differ from page to page, and a host may have a single
-page, so the markup's own signs of what is not the article are heeded as well; see ``html_page``.
+One pass hashes every element's subtree and counts the hashes per host and per section of a host.
+A second pass deletes the subtrees that recur. Adverts and comments differ from page to page, and a
+host may have a single page, so the markup's own signs of what is not the article are heeded as
+well; see ``html_page``.
 """
 
 from __future__ import annotations
@@ -16,20 +17,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetide.llm.batches import map_slices, sliced_udf
-from casetide.llm.columns import look_up
+from casetide.llm.columns import look_up, unused_name
 from casetide.llm.html_page import Page
 from casetide.llm.storage import scratch, stored
 from casetide.operators.joins import join_lookup
 
 
 class Frequency(NamedTuple):
-    """Occurring on at least ``pages`` of a host's pages, and on at least this share of them."""
+    """Occurring on at least ``pages`` of a section's pages, and on at least this share of them."""
 
     pages: int
     share: float
 
-    def reached(self, n_pages: Column, n_host_pages: Column) -> Column:
-        return (n_pages >= self.pages) & (n_pages / n_host_pages >= self.share)
+    def reached(self, n_pages: Column, n_section_pages: Column) -> Column:
+        return (n_pages >= self.pages) & (n_pages / n_section_pages >= self.share)
 
 
 def host() -> Column:
@@ -38,33 +39,58 @@ def host() -> Column:
     return F.nullif(F.lower(name), F.lit(""))
 
 
+def sections() -> list[Column]:
+    """Names for the parts of its host that a page belongs to, null where it has no such part.
+
+    They are the whole host, the URL's first folder, its first two, the page's declared language,
+    and its layout: the classes of its body, without the digits that number single pages.
+    """
+
+    def found(column: str, pattern: str) -> Column:
+        return F.nullif(F.regexp_extract(F.col(column).cast("string"), pattern, 1), F.lit(""))
+
+    folders = (found("url", rf"^[^/]*//[^/?#]*((?:/[^/?#]+){{{n}}})/") for n in (1, 2))
+    language = found("html", r"""(?i)<html\b[^<>]*?\slang\s*=\s*["']?([\w-]+)""")
+    classes = found("html", r"""(?i)<body\b[^<>]*?\sclass\s*=\s*("[^"<]*"|'[^'<]*'|[\w-]+)""")
+    layout = F.regexp_replace(classes, r"""[\d"']""", "")
+    return [F.lit(""), *folders, F.concat(F.lit("lang "), language), F.concat(F.lit("."), layout)]
+
+
 def find_templates(
     pages: DataFrame,
     recurring: Frequency = Frequency(3, 0.3),
     pervasive: Frequency = Frequency(8, 0.8),
 ) -> DataFrame:
-    """Per ``host``, the hashes of its ``recurring`` and of its ``pervasive`` subtrees.
+    """Per ``host`` and ``section``, the hashes of its ``recurring`` and ``pervasive`` subtrees.
 
     Recurring subtrees are deleted around an article. Within it, where a much-quoted paragraph is
     still content, only pervasive ones are. Pages with the same main text count as one, so copies
     of an article do not make it a template. Pages without a host are not counted.
 
-    A host's lists cannot be longer than its mean number of subtrees per page, divided by the
-    share, however many pages it has.
+    Shares are measured in each of a page's ``sections``, so a section's own notice is found however
+    small a part of the host it covers. A section's lists cannot be longer than its mean number of
+    subtrees per page, divided by the share, however many pages it has.
     """
-    hosted = pages.select(host().alias("host"), F.col("html").cast("binary")).dropna()
-    outlines = map_slices(hosted, "html", _outlines, "host string, text long, subtrees array<long>")
+    keys = ["host", "section"]
+    names = F.array_compact(F.array(*sections())).alias("sections")
+    hosted = pages.select(host().alias("host"), names, F.col("html").cast("binary"))
+    outlines = map_slices(
+        hosted.dropna(subset=["host", "html"]),
+        "html",
+        _outlines,
+        "host string, sections array<string>, text long, subtrees array<long>",
+    ).withColumn("section", F.explode("sections"))
     with scratch(pages.sparkSession) as store:
-        distinct = store(outlines.groupBy("text", "host").agg(F.max("subtrees").alias("subtrees")))
-        hosts = distinct.groupBy("host").agg(F.count("*").alias("n_host_pages"))
-        counts = distinct.select("host", F.explode("subtrees").alias("subtree"))
-        counts = counts.groupBy("host", "subtree").count().where(F.col("count") >= recurring.pages)
-        frequency = F.col("count"), F.col("n_host_pages")
+        distinct = store(outlines.groupBy("text", *keys).agg(F.max("subtrees").alias("subtrees")))
+        sizes = distinct.groupBy(*keys).agg(F.count("*").alias("n_section_pages"))
+        counts = distinct.select(*keys, F.explode("subtrees").alias("subtree"))
+        counts = counts.groupBy(*keys, "subtree").count().where(F.col("count") >= recurring.pages)
+        frequency = F.col("count"), F.col("n_section_pages")
         is_pervasive = pervasive.reached(*frequency)
         return stored(
-            join_lookup(counts, hosts, ["host"])
+            join_lookup(counts, sizes, keys)
             .where(recurring.reached(*frequency))
-            .groupBy("host")
+            .groupBy(*keys)
             .agg(
                 F.collect_list("subtree").alias("recurring"),
                 F.collect_list(F.when(is_pervasive, F.col("subtree"))).alias("pervasive"),
@@ -84,12 +110,20 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
     """
     templates = find_templates(pages) if templates is None else templates
     main_text = sliced_udf(_main_texts, "string")
+    names = {kind: unused_name(kind) for kind in ("recurring", "pervasive")}
+    nothing = F.array().cast("array<long>")
 
-    def text(site: Column) -> dict[str, Column]:
-        html = F.col("html").cast("binary")
-        return {"text": main_text(html, site["recurring"], site["pervasive"])}
+    def gathered(section: Column) -> dict[str, Column]:
+        return {
+            name: F.array_union(name, F.coalesce(section[kind], nothing))
+            for kind, name in names.items()
+        }
 
-    return look_up(pages, {"host": host()}, templates, text)
+    pages = pages.withColumns(dict.fromkeys(names.values(), nothing))
+    for section in sections():
+        pages = look_up(pages, {"host": host(), "section": section}, templates, gathered)
+    text = main_text(F.col("html").cast("binary"), *names.values())
+    return pages.withColumn("text", text).drop(*names.values())
 
 
 def _parsed(sources: pa.Array) -> Iterator[Page]:
@@ -101,7 +135,7 @@ def _outlines(rows: pa.RecordBatch) -> dict:
     for page in _parsed(rows["html"]):
         texts.append(xxhash.xxh3_64_intdigest(page.main_text().encode()) >> 1)
         subtrees.append(sorted(page.subtree_digests()))
-    return {"host": rows["host"], "text": texts, "subtrees": subtrees}
+    return {"host": rows["host"], "sections": rows["sections"], "text": texts, "subtrees": subtrees}
 
 
 def _main_texts(sources: pa.Array, recurring: pa.Array, pervasive: pa.Array) -> pa.Array:
