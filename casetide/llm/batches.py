@@ -63,6 +63,54 @@ def map_slices(
     return map_batches(rows, run, schema)
 
 
+def _as_table(parts: Iterable[Columns], target: pa.Schema) -> pa.Table:
+    """Parts that give their columns by name as one table. A column that a part lacks is null."""
+    batches = []
+    for columns in parts:
+        n_rows = len(next(iter(columns.values())))
+        missing = {field.name: pa.nulls(n_rows, field.type) for field in target}
+        batches.append(pa.RecordBatch.from_pydict(missing | dict(columns), target))
+    _release_memory()
+    return pa.Table.from_batches(batches, target)
+
+
+def map_groups(
+    rows: DataFrame,
+    key: str,
+    function: Callable[[pa.Table], Iterable[Columns]],
+    schema: str,
+    n_groups: int,
+) -> DataFrame:
+    """Turn each group, which must be of bounded size, into new rows, in a task of its own.
+
+    The ``key`` numbers the groups from 0.
+    """
+    target = to_arrow_schema(StructType.fromDDL(schema))
+    groups = rows.repartitionById(n_groups, F.col(key)).groupBy(key)
+    return groups.applyInArrow(lambda group: _as_table(function(group), target), schema)
+
+
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    function: Callable[[pa.Table, pa.Table], Iterable[Columns]],
+    schema: str,
+    n_groups: int | None = None,
+) -> DataFrame:
+    """Turn the rows that two tables have under each key, a bounded number, into new rows.
+
+    If the ``key`` numbers ``n_groups`` groups from 0, each of them gets a task of its own.
+    """
+    target = to_arrow_schema(StructType.fromDDL(schema))
+    # Spark cannot tell the two sides' columns apart if one was derived from the other.
+    left, right = (side.toDF(*side.columns) for side in (left, right))
+    if n_groups:
+        left, right = (side.repartitionById(n_groups, F.col(key)) for side in (left, right))
+    groups = left.groupBy(key).cogroup(right.groupBy(key))
+    return groups.applyInArrow(lambda one, other: _as_table(function(one, other), target), schema)
+
+
 def sliced_udf(
     function: Callable[..., pa.Array | Iterator[pa.Array]], return_type: str, size: int = SLICE_SIZE
 ) -> Callable[..., Column]:
@@ -102,6 +150,37 @@ def lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def items(values: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """The items of all lists, one list after the other."""
+    return (values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values).flatten()
+
+
+def grouped(keys: np.ndarray, columns: Columns) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """The distinct keys, which are not negative, and of each column a list per key, in order."""
+    order = pc.sort_indices(keys).to_numpy().astype(np.int64)
+    bounds = np.flatnonzero(np.diff(keys[order], prepend=-1, append=-2))
+    listed = {name: lists(values.take(order), bounds) for name, values in columns.items()}
+    return keys[order[bounds[:-1]]], listed
+
+
+def padded_rows(values: pa.Array | pa.ChunkedArray, filler: object) -> np.ndarray:
+    """A matrix with a row per list, the shorter ones filled up."""
+    flat = items(values).to_numpy(zero_copy_only=False)
+    sizes = pc.list_value_length(values).to_numpy()
+    width = sizes.max(initial=0)
+    if len(flat) == len(sizes) * width:
+        return flat.reshape(len(sizes), width)
+    matrix = np.full((len(sizes), width), filler, flat.dtype)
+    matrix[np.arange(width) < sizes[:, None]] = flat
+    return matrix
+
+
+def places_in(values: np.ndarray, distinct: np.ndarray) -> np.ndarray:
+    """For each value, where it stands among the distinct ones; -1 if it is not there."""
+    places = pc.index_in(values.ravel(), pa.array(distinct)).fill_null(-1)
+    return places.to_numpy().astype(np.int64).reshape(values.shape)
+
+
 def row_lists(matrix: np.ndarray) -> pa.Array:
     """A list per row of a matrix."""
     return lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])

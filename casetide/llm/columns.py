@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetide.operators.joins import narrow_to
@@ -70,6 +70,25 @@ def seeded_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, key).limit(size)
 
 
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int
+) -> DataFrame:
+    """Each group's first ``limit`` rows in this order, with their ``rank`` from 1.
+
+    The rows of each input partition are ranked apart first, so no task gets all of a large group.
+    For a small limit Spark does that of its own accord, and before the shuffle.
+    """
+
+    def ranked(candidates: DataFrame, *groups: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return candidates.withColumn("rank", rank).where(F.col("rank") <= limit)
+
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        part = unused_name("part")
+        rows = ranked(rows.withColumn(part, F.spark_partition_id()), *keys, part).drop(part)
+    return ranked(rows, *keys)
+
+
 def usable_labels(labels: DataFrame, column: str) -> DataFrame:
     """``doc_id`` and ``is_good`` for the documents labelled 1 or 0, and never both."""
     label = F.col(column).cast("double")

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from casetide.llm import (
     bpe,
+    collocations,
     compression_classifier,
     mixing,
     near_duplicates,
     packing,
     passages,
+    periodic_runs,
     quality_rules,
     sharding,
     site_templates,
@@ -22,6 +24,7 @@ from casetide.llm import (
 )
 from casetide.llm.columns import text_or_empty
 from casetide.llm.minhash import MinHash
+from casetide.llm.nearest_neighbours import NeighbourIndex
 from casetide.llm.storage import new_folder, stored
 
 __all__ = [
@@ -35,6 +38,9 @@ __all__ = [
     "near_duplicate_vectors",
     "token_digests",
     "shuffled_shards",
+    "nearest_embeddings",
+    "top_collocations",
+    "texts_without_loops",
 ]
 
 # The least score at which a document passes for good.
@@ -222,3 +228,44 @@ def shuffled_shards(
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20
+) -> DataFrame:
+    """Index all embeddings, and find each query's ``k`` nearest others by inner product.
+
+    The queries are the rows whose vec_id is divisible by ``query_every``.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % query_every == 0)
+    return NeighbourIndex.build(embeddings).search(queries, k)
+
+
+def top_collocations(
+    spark: SparkSession, data_dir: str, min_count: int = 30, max_words: int = 4, limit: int = 2000
+) -> DataFrame:
+    """Rank each language's frequent phrases by how firmly their words keep together.
+
+    ``a`` counts the phrase, ``l`` and ``r`` its parts at the weakest cut, and ``n`` all words.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    mined = collocations.mine_collocations(docs, min_count, max_words)
+    return collocations.best_per_language(mined, limit).select(
+        "lang",
+        F.col("rank").cast("long").alias("rank"),
+        "phrase",
+        F.col("count").alias("a"),
+        F.col("head_count").alias("l"),
+        F.col("tail_count").alias("r"),
+        F.col("n_words").alias("n"),
+        "score",
+    )
+
+
+def texts_without_loops(
+    spark: SparkSession, data_dir: str, min_length: int = 6, min_turns: int = 4
+) -> DataFrame:
+    """Give every document with its periodic runs of words listed, and cut back to one turn."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return periodic_runs.collapse_runs(docs, min_length, min_turns)

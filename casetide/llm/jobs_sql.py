@@ -29,3 +29,39 @@ WITH RECURSIVE split AS (
 SELECT doc_id, n_shingles, min(other) AS component_id, min(other) = doc_id AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+TOP_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)),
+counts AS (
+    SELECT lang, size, phrase, count(*) AS f
+    FROM (SELECT lang, size, unnest(list_transform(range(1, len(words) - size + 2),
+                     lambda i: array_to_string(words[i:i + size - 1], ' '))) AS phrase
+          FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM pieces))
+    GROUP BY ALL),
+totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang),
+candidates AS (
+    SELECT lang, size, phrase, string_split(phrase, ' ') AS words, f AS a
+    FROM counts WHERE size > 1 AND f >= 30),
+held AS (
+    SELECT lang, array_to_string(words[part[1]:part[2]], ' ') AS phrase, max(a) AS longer
+    FROM (SELECT *, unnest([[1, 2], [2, 3], [3, 4], [1, 3], [2, 4]]) AS part FROM candidates)
+    WHERE part[2] <= size AND part[2] - part[1] + 1 < size
+    GROUP BY ALL),
+scored AS (
+    SELECT c.lang, c.phrase, a, head.f AS l, tail.f AS r,
+           (2000000 * a::HUGEINT // (head.f + tail.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, size)) AS k FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN counts tail ON tail.lang = c.lang AND tail.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) LEFT JOIN held USING (lang, phrase)
+WHERE 100 * coalesce(longer, 0) < 80 * a
+QUALIFY rank <= 2000
+"""

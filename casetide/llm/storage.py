@@ -19,6 +19,14 @@ _WRITE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+# For steps whose rows are whole blocks of data, of which a scan must not buffer thousands. They
+# compress well and take much work, so a task gets few bytes of them.
+_LARGE_ROW_SETTINGS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "1",
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
+# Parquet's writer otherwise buffers a hundred rows before it first looks at their size.
+_LARGE_ROW_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(2**24)}
 
 
 def new_folder(spark: SparkSession, parent: str | None = None) -> str:
@@ -26,18 +34,21 @@ def new_folder(spark: SparkSession, parent: str | None = None) -> str:
     return f"{parent or shared_folder(spark)}/table-{uuid.uuid4().hex}"
 
 
-def stored(rows: DataFrame, parent: str | None = None) -> DataFrame:
+def stored(rows: DataFrame, parent: str | None = None, large_rows: bool = False) -> DataFrame:
     """Compute the rows now, and return them as a scan of new Parquet files.
 
-    Spark then knows their size, and broadcasts them only if they are small.
+    Spark then knows their size, and broadcasts them only if they are small. ``large_rows`` says
+    that single rows of the tables read or written may hold megabytes.
     """
     spark = rows.sparkSession
     path = new_folder(spark, parent)
-    before = {name: spark.conf.get(name) for name in _WRITE_SETTINGS}
-    for name, value in _WRITE_SETTINGS.items():
+    settings = _WRITE_SETTINGS | (_LARGE_ROW_SETTINGS if large_rows else {})
+    writer = rows.write.options(**(_LARGE_ROW_OPTIONS if large_rows else {}))
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
-        rows.write.parquet(path, compression="zstd")
+        writer.parquet(path, compression="zstd")
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
@@ -45,7 +56,7 @@ def stored(rows: DataFrame, parent: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Store]:
+def scratch(spark: SparkSession, large_rows: bool = False) -> Iterator[Store]:
     """Offer a function like ``stored`` whose tables are removed when the block ends."""
     with files.temporary_folder(spark, shared_folder(spark)) as folder:
-        yield lambda rows: stored(rows, folder)
+        yield lambda rows: stored(rows, folder, large_rows)
