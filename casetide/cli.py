@@ -47,6 +47,9 @@ _OPTION_HELP = {
     "state_list": "read this pipe-delimited file instead of state_lines",
     "from_training_sets": "read the exported CSV files instead of staging",
     "files_per_batch": "the most files in one micro-batch (default: all that have arrived)",
+    "lateness": "drop events this far behind the latest, as in '14 days' (default: drop none)",
+    "merge_after": "merge a table's newest writes once this many are of like size",
+    "deadline": "the seconds for which one statement may run",
     "sql": "a Spark SQL statement",
     "rows": "Parquet rows with region_name, total_this_year, total_last_year and population",
     "table": "the table's name",
@@ -58,6 +61,20 @@ def query(spark: SparkSession, data_dir: str, sql: str, output_dir: str | None =
     return Warehouse(spark, data_dir, output_dir).sql(sql)
 
 
+def attach(
+    spark: SparkSession, data_dir: str, output_dir: str, database: str = "default"
+) -> DataFrame:
+    """Enter the public tables and views in the session's catalog, such as a shared metastore."""
+    Warehouse(spark, data_dir, output_dir).attach(database=database)
+    return spark.sql("SHOW VIEWS IN IDENTIFIER(:database)", {"database": database})
+
+
+def unneeded_folders(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """List the folders of a table's superseded writes, without rewriting or removing anything."""
+    stored = Warehouse(spark, output_dir, output_dir).existing(schemas.TABLES[table])
+    return spark.createDataFrame(zip(stored.unneeded_folders()), "unneeded_folder string")
+
+
 def compact(spark: SparkSession, data_dir: str, output_dir: str, table: str) -> DataFrame:
     """Rewrite a table as a single write, and list the folders that may then be removed."""
     unneeded = Warehouse(spark, data_dir, output_dir).table(schemas.TABLES[table]).compact()
@@ -70,7 +87,8 @@ def score_rows(spark: SparkSession, output_dir: str, rows: str) -> DataFrame:
     return score_with_latest_forest(warehouse, spark.read.parquet(rows))
 
 
-_COMMANDS = {**JOBS, "query": query, "compact": compact, "score_rows": score_rows}
+_TOOLS = (query, attach, unneeded_folders, compact, score_rows)
+_COMMANDS = JOBS | {tool.__name__: tool for tool in _TOOLS}
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:

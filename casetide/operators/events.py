@@ -2,33 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetide.functions.dates import week_end
 
-WEEK_KEY = ("event_type", "week_ending")
-
-
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Each event once, with its week. Weeks run from Sunday to Saturday in UTC."""
-    known = events.dropna(subset=["ts", "event_type"]).distinct()
-    return known.withColumn("week_ending", week_end(F.col("ts").cast("date")))
-
-
-def not_too_late(events: DataFrame, counts: DataFrame, lateness: str) -> DataFrame:
-    """The events that lie at most ``lateness`` before the latest one counted so far."""
-    earliest = F.max("last_ts") - F.expr(f"INTERVAL '{lateness}'")
-    bound = counts.select(earliest.cast("string")).first()[0]
-    return events.where(F.col("ts") >= F.lit(bound).cast("timestamp_ntz")) if bound else events
-
-
-def added_to(counts: DataFrame, new_events: DataFrame) -> DataFrame:
-    """The new totals of the weeks and types that these events add to."""
-    added = new_events.groupBy(*WEEK_KEY).agg(
-        F.count("*").alias("n_events"), F.max("ts").alias("last_ts")
-    )
-    both = added.unionByName(counts.join(added, list(WEEK_KEY), "left_semi"))
-    return both.groupBy(*WEEK_KEY).agg(
-        F.sum("n_events").alias("n_events"), F.max("last_ts").alias("last_ts")
+# Rows that are equal in these columns are deliveries of one event.
+EVENT_KEY = ["event_id", "ts", "event_type"]
+# Longer than the whole calendar, so that a watermark this far behind never moves.
+_NEVER_LATE = "4000000 days"
+# From the Sunday before the year 1 to the start of 1970.
+_DAYS_BEFORE_1970 = 719_163
+
+
+def _event_time(moment: Column) -> Column:
+    """A time without zone on a clock that starts on the Sunday before the year 1.
+
+    Spark's windows are aligned to the start of the clock, and whatever lies before it is late. On
+    this one weeks begin on Sundays, no date is too old, and the session's zone plays no part.
+    """
+    days = F.unix_date(moment.cast("date")).cast("bigint") + _DAYS_BEFORE_1970
+    minutes = (days * 24 + F.hour(moment)) * 60 + F.minute(moment)
+    return F.timestamp_seconds(minutes * 60 + F.second(moment))
+
+
+def weekly_counts(events: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Count a stream's distinct events per type and week, from Sunday to Saturday in UTC.
+
+    The state store holds a key per event and a counter per week and type. The watermark trails the
+    latest event by ``lateness``: events behind it are dropped, and their state is released.
+    """
+    return (
+        events.dropna(subset=["ts", "event_type"])
+        .withColumn("event_time", _event_time(F.col("ts")))
+        .withWatermark("event_time", lateness or _NEVER_LATE)
+        .dropDuplicatesWithinWatermark(EVENT_KEY)
+        .groupBy(F.window("event_time", "7 days"), "event_type")
+        .agg(F.count("*").alias("n_events"), F.max("ts").alias("last_ts"))
+        .withColumn("week_ending", week_end(F.col("last_ts").cast("date")))
+        .drop("window")
     )

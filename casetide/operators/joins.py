@@ -7,11 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetide.operators import key_filter
 from casetide.operators.frames import materialize
 
-# The most integers that ``narrow_to`` ever broadcasts, whatever the size of the tables.
-KEY_BUCKETS = 2**21
-
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -31,20 +29,26 @@ def join_lookup(
     )
 
 
-def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrow_to(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], n_keys: int | None = None
+) -> DataFrame:
     """The stored rows that may share a key with the batch: all that do, and a few others.
 
-    The hash buckets of the batch's keys filter the scan, so that a small batch does not cause a
-    shuffle of the whole history.
+    A Bloom filter of the batch's keys screens the scan, so that a batch does not cause a shuffle
+    of the whole history. Their number is estimated unless ``n_keys`` gives it. If there are too
+    many for a filter that can be broadcast, all rows pass and the caller's join shuffles them.
     """
-    bucket = F.xxhash64(*keys).bitwiseAND(KEY_BUCKETS - 1).alias("_bucket")
-    occupied = F.broadcast(batch.select(bucket).distinct())
-    return stored.select("*", bucket).join(occupied, "_bucket", "left_semi").drop("_bucket")
+    if n_keys is None:
+        n_keys = batch.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]
+    n_blocks = key_filter.blocks_for(n_keys)
+    return key_filter.screen(stored, batch, keys, n_blocks) if n_blocks else stored
 
 
-def not_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def not_stored(
+    batch: DataFrame, stored: DataFrame, keys: Sequence[str], n_keys: int | None = None
+) -> DataFrame:
     """The batch rows whose key ``stored`` lacks. The batch must have few rows per key."""
-    present = narrow_to(stored.select(*keys), batch, keys).distinct()
+    present = narrow_to(stored.select(*keys), batch, keys, n_keys).distinct()
     return batch.join(present, list(keys), "left_anti").select(*batch.columns)
 
 

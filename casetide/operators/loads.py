@@ -8,13 +8,14 @@ key that was delivered a great many times overloads no task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetide.functions.dates import iso_date
+from casetide.functions.dates import iso_date, leading_date
 from casetide.operators.frames import materialize
 from casetide.operators.joins import greatest_per_key, narrow_to, not_stored, salted_semi_join
 from casetide.schemas import COUNT_KEY
@@ -37,6 +38,24 @@ def invalid_rows(batches: DataFrame, required: Sequence[str] = REQUIRED) -> Data
     return batches.withColumn("reason", _flaw(required)).where(F.col("reason").isNotNull())
 
 
+def job_prefix(day: date) -> str:
+    """What the ids of the jobs that ran on a day start with."""
+    return day.isoformat().replace("-", "")
+
+
+def round_dates(batches: DataFrame) -> list[date]:
+    """The days on which jobs ran, in order. The calendar bounds their number."""
+    days = batches.select("job_id").distinct().select(leading_date(F.col("job_id")).alias("day"))
+    return sorted(row.day for row in days.distinct().collect() if row.day)
+
+
+def rows_outside_rounds(batches: DataFrame) -> DataFrame:
+    """The invalid rows, and with the reason ``undated_job`` those whose job id names no day."""
+    undated = F.when(leading_date(F.col("job_id")).isNull(), "undated_job")
+    flawed = batches.withColumn("reason", F.coalesce(_flaw(REQUIRED), undated))
+    return flawed.where(F.col("reason").isNotNull())
+
+
 def one_job(rows: DataFrame, job_id: str, what: str) -> DataFrame:
     """Exactly one job's rows. An empty id, or a job without rows, is an error."""
     if not job_id:
@@ -80,19 +99,22 @@ def typed_rows(batches: DataFrame) -> DataFrame:
     )
 
 
-def in_weeks_of(batch: DataFrame) -> Column:
-    """A filter for the dates of a batch of valid rows, as values that a Parquet scan can skip by.
+def _rows_per_day(batch: DataFrame, day: str) -> dict:
+    """The calendar bounds the number of entries, given a batch of valid rows."""
+    return dict(sorted(batch.dropna(subset=day).groupBy(day).count().collect()))
 
-    The calendar bounds their number.
-    """
-    weeks = batch.select("week_ending").distinct().collect()
-    return F.col("week_ending").isin(sorted(row.week_ending for row in weeks))
+
+def in_weeks_of(batch: DataFrame, day: str = "week_ending") -> Column:
+    """A filter for the dates of a batch of valid rows, as values that a scan can skip by."""
+    return F.col(day).isin(list(_rows_per_day(batch, day)))
 
 
 def unstaged(keyed: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, few per key, whose key ``stored`` lacks. Only their weeks of it are read."""
     keyed = materialize(keyed)
-    return not_stored(keyed, stored.where(in_weeks_of(keyed)), keys)
+    sizes = _rows_per_day(keyed, "week_ending")
+    same_weeks = stored.where(F.col("week_ending").isin(list(sizes)))
+    return not_stored(keyed, same_weeks, keys, sum(sizes.values()))
 
 
 def absent_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str] = COUNT_KEY) -> DataFrame:

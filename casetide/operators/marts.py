@@ -1,4 +1,4 @@
-"""What analysts and the dashboard read: the wide table, monthly totals, rates and forecasts."""
+"""What analysts and the dashboard read: monthly totals, rates and forecasts."""
 
 from __future__ import annotations
 
@@ -20,25 +20,6 @@ PER_INHABITANTS = 100_000.0
 FORECASTS_AFTER = date(2024, 11, 1)
 
 
-def wide_table(
-    staging: DataFrame, dictionary: DataFrame, symptoms: DataFrame, census: DataFrame
-) -> DataFrame:
-    """Each staged row with its label, symptom texts and census figures, if it has all three.
-
-    Identical dimension rows count once. The long texts are joined last, so that they are never
-    shuffled along with the counts.
-    """
-    states = census.distinct().withColumnRenamed("state_name", "region_name")
-    rows = join_lookup(staging, states, ["region_name"])
-    rows = join_lookup(rows, diseases.labels(dictionary), ["disease"])
-    return join_lookup(rows, symptoms, ["disease"]).select(
-        *staging.columns,
-        "disease_label",
-        *symptoms.drop("disease").columns,
-        *states.drop("region_name").columns,
-    )
-
-
 def monthly_cases(totals: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Cases per labelled disease and month, beside those of the same month a year before."""
     labels = dictionary.groupBy(diseases.code_as_text()).agg(

@@ -21,6 +21,7 @@ from casetide.operators.frames import with_computed
 from casetide.operators.sarima import COEFFICIENTS, ORDERS_TYPE, order_values
 
 MODELS_FOLDER = "models"
+TUNING_FOLDER = "tuning_results"
 # The keys of ``best_params``, in the order of the fields of ``orders``.
 PARAMETER_KEYS = ("p", "d", "q", "P", "D", "Q", "s")
 MAX_ORDER = 999
@@ -32,7 +33,7 @@ _MODEL_LISTS = (*COEFFICIENTS, "history", "residuals")
 
 
 def _tuning_path() -> Column:
-    return F.format_string("tuning_results/%1$s/%1$s_params.json", "disease")
+    return F.format_string(f"{TUNING_FOLDER}/%1$s/%1$s_params.json", "disease")
 
 
 def model_path(suffix: str = _MODEL_SUFFIX) -> Column:
@@ -40,6 +41,11 @@ def model_path(suffix: str = _MODEL_SUFFIX) -> Column:
     return F.format_string(f"{MODELS_FOLDER}/model_for_%s/%s{suffix}", "disease", "model_id")
 
 
+def is_code(disease: str) -> Column:
+    """Whether a column holds only digits. The store finds models under no other names."""
+    return F.col(disease).rlike(r"^[0-9]+\z")
+
+
 def is_model_object(path: str) -> Column:
     """Whether a column names a model or its metadata, under a disease code of digits only."""
     return F.col(path).rlike(_MODEL_OBJECT)
@@ -76,6 +82,12 @@ def with_tuned_orders(diseases: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def tuning_errors(results: DataFrame) -> DataFrame:
+    """The ``disease`` and ``tuning_mse`` that each of some tuning results states."""
+    stated = parse_object(F.col("body"), "disease_code string, MSE double")
+    return with_computed(results, stated=stated).select("stated.*").toDF("disease", "tuning_mse")
+
+
 def with_metadata(models: DataFrame, store: DataFrame) -> DataFrame:
     """Add ``has_metadata`` and, where that is readable, ``last_training_date``."""
     metadata = parse_object(F.col("body"), "last_training_date string")

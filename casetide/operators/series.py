@@ -24,6 +24,7 @@ BY_REGION = ("disease", "region_name")
 # Season lengths in weeks: about a month, a quarter and a year.
 SEASON_LENGTHS = (4, 12, 52)
 YEAR = 52
+LAGS = (1, 2, *SEASON_LENGTHS)
 
 # Models are scored on a series' last months, or on the weeks after two fixed dates.
 HOLDOUT_MONTHS = 3
@@ -222,9 +223,7 @@ def differences(
     return wide.select(*keys, "week_ending", F.inline("per_season"))
 
 
-def with_lags(
-    points: DataFrame, keys: Sequence[str], lags: Sequence[int] = (1, 2, *SEASON_LENGTHS)
-) -> DataFrame:
+def with_lags(points: DataFrame, keys: Sequence[str], lags: Sequence[int] = LAGS) -> DataFrame:
     """Add each point's position, the values some positions earlier and the days since the last."""
     window = in_time(keys)
     days = F.datediff("week_ending", F.lag("week_ending").over(window))

@@ -1,13 +1,15 @@
 """Running SQL statements that a language model wrote, after Spark's own plans have been judged.
 
 Nothing here reads or rewrites SQL. Spark parses, analyses and optimises each statement, and it is
-run as written if those plans show a plain query of the offered tables. This guards against
-mistakes and mischief in a reply, but is no substitute for permissions on the data.
+run as written if those plans show a plain query of the offered tables. What no plan shows, how
+long it runs and how much it returns, is bounded while it runs. This guards against mistakes and
+mischief in a reply, but is no substitute for permissions on the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -16,16 +18,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.functions.documents import to_document
+from casetide.operators.deadlines import deadline
 from casetide.operators.joins import join_lookup
 
 ANSWER_ROWS = 5
 
-# Statements cannot read files or settings, and bad arithmetic gives null.
+# Statements cannot read files or settings or force a broadcast, and bad arithmetic gives null.
 _SESSION_SETTINGS = {
+    "spark.sql.optimizer.disableHints": "true",
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.variable.substitute": "false",
     "spark.sql.ansi.enabled": "false",
 }
+# A task never notices its cancellation inside the loop of a hash join. With these settings, joins
+# merge sorted rows instead, and read a key's many matches from a buffer that does notice.
+_INTERRUPTIBLE_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.sortMergeJoinExec.buffer.in.memory.threshold": "16",
+    "spark.sql.cartesianProductExec.buffer.in.memory.threshold": "16",
+}
+# So many joins with lookups cannot multiply rows enough to need that.
+_HARMLESS_JOINS = 3
 _INHERITED_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")
 # Spark's functions that call arbitrary Java methods.
 _REFLECTION = ("reflect", "try_reflect", "java_method")
@@ -33,6 +47,14 @@ _REFLECTION = ("reflect", "try_reflect", "java_method")
 _LITERAL_SOURCES = ("OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef")
 
 
+@dataclass(frozen=True)
+class Limits:
+    """How many ``seconds`` one statement may run, and how large a row of its answer may be."""
+
+    seconds: float = 60.0
+    row_bytes: int = 2**16
+
+
 class Refusal(Exception):
     """Why a statement may not run."""
 
@@ -50,37 +72,62 @@ def guarded_session(spark: SparkSession) -> SparkSession:
 
 
 class StatementRunner:
-    """Answers statements about some tables of a ``guarded_session``, from any number of threads."""
-
-    def __init__(self, session: SparkSession, tables: Mapping[str, DataFrame]):
+    """Answers statements about some tables of a ``guarded_session``, from any number of threads.
+
+    ``lookups`` names the small tables among them, which may be joined by any condition.
+    """
+
+    def __init__(
+        self,
+        session: SparkSession,
+        tables: Mapping[str, DataFrame],
+        lookups: Collection[str] = (),
+        limits: Limits = Limits(),
+    ):
         for name, rows in tables.items():
             rows.createOrReplaceTempView(name)
-        self._session, self._names = session, set(tables)
+        self._session, self._names, self._limits = session, set(tables), limits
+        copy = session._jsparkSession.cloneSession()
+        self._wary_session = SparkSession(session.sparkContext, copy)
+        for name, value in _INTERRUPTIBLE_JOINS.items():
+            self._wary_session.conf.set(name, value)
+        plans = (tables[name]._jdf.queryExecution().optimizedPlan() for name in lookups)
+        self._lookup_scans = [scan for plan in plans for scan in _items(plan.collectLeaves())]
         self._parser = session._jsparkSession.sessionState().sqlParser()
         self._join_keys = getattr(
             session._jvm, "org.apache.spark.sql.catalyst.planning.ExtractEquiJoinKeys"
         )
-        self._as_json = to_document("*")
+        self._as_json = to_document("*").alias("answer")
+        size = F.octet_length("answer")
+        self._measured = [F.when(size <= limits.row_bytes, F.col("answer")), size]
 
     def results(self, statement: str) -> list[dict]:
         """The statement's first rows as JSON, or else one record that says why there are none."""
         try:
-            rows = self._checked(statement).collect()
+            answers = self._answers(statement)
         except Refusal as reason:
             return [{"statement": statement, "outcome": "refused", "error": str(reason)}]
-        except (PySparkException, Py4JJavaError) as error:
+        except (PySparkException, Py4JJavaError, TimeoutError, OverflowError) as error:
             return [{"statement": statement, "outcome": "failed", "error": _summary(error)}]
         return [
             {"statement": statement, "outcome": "answered", "row_no": row_no, "answer": answer}
-            for row_no, (answer,) in enumerate(rows, start=1)
+            for row_no, answer in enumerate(answers, start=1)
         ] or [{"statement": statement, "outcome": "no_rows"}]
 
+    def _answers(self, statement: str) -> list[str]:
+        with deadline(self._session.sparkContext, self._limits.seconds):
+            rows = self._checked(statement).collect()
+        largest, allowed = max((size for _, size in rows), default=0), self._limits.row_bytes
+        if largest > allowed:
+            raise OverflowError(f"a row of the answer has {largest} bytes; {allowed} are allowed")
+        return [answer for answer, _ in rows]
+
     def _checked(self, statement: str) -> DataFrame:
         # Spark carries out a command as soon as it gets one, so the parser has to be asked first.
         self._parser.parsePlan(statement)
         try:
             self._parser.parseQuery(statement.rstrip("; \t\r\n"))
-            first_rows = self._session.sql(statement).limit(ANSWER_ROWS).select(self._as_json)
+            first_rows = self._first_rows(self._session, statement)
         except ParseException as error:
             raise Refusal("only queries may run") from error
         except AnalysisException as error:
@@ -90,8 +137,16 @@ class StatementRunner:
             raise
         execution = first_rows._jdf.queryExecution()
         self._check_sources(execution.analyzed())
-        self._check_joins(execution.optimizedPlan())
-        return first_rows
+        nodes = _nodes(execution.optimizedPlan())
+        looks_up = [self._check_join(node, sides) for node, kind, sides in nodes if kind == "Join"]
+        if all(looks_up) and len(looks_up) <= _HARMLESS_JOINS:
+            return first_rows
+        return self._first_rows(self._wary_session, statement)
+
+    def _first_rows(self, session: SparkSession, statement: str) -> DataFrame:
+        answers = session.sql(statement).limit(ANSWER_ROWS).select(self._as_json)
+        # A limit at the very top would be applied on the driver, before any row is measured.
+        return answers.coalesce(1).select(self._measured)
 
     def _check_sources(self, analysed: JavaObject) -> None:
         for node, kind, inputs in _nodes(analysed):
@@ -101,12 +156,24 @@ class StatementRunner:
             if not (inputs or is_offered or kind in _LITERAL_SOURCES):
                 raise Refusal("only the listed tables may be read")
 
-    def _check_joins(self, optimised: JavaObject) -> None:
-        for node, kind, inputs in _nodes(optimised):
-            if kind == "Join" and self._join_keys.unapply(node).isEmpty():
-                bounds = (side.maxRows() for side in inputs)
-                if not any(bound.isDefined() and bound.get() <= ANSWER_ROWS for bound in bounds):
-                    raise Refusal("a join needs equal keys, or a side of just a few rows")
+    def _check_join(self, join: JavaObject, sides: list[JavaObject]) -> bool:
+        """Refuse a join that pairs large numbers of rows, and say whether one side is a lookup."""
+        looks_up = any(map(self._reads_only_lookups, sides))
+        bounds = (side.maxRows() for side in sides)
+        has_few_rows = any(bound.isDefined() and bound.get() <= ANSWER_ROWS for bound in bounds)
+        if self._join_keys.unapply(join).isEmpty() and not has_few_rows:
+            if join.condition().isEmpty():
+                raise Refusal("a join needs a condition, or a side of just a few rows")
+            if not looks_up:
+                raise Refusal("a join of two large tables needs equal keys")
+        return looks_up
+
+    def _reads_only_lookups(self, plan: JavaObject) -> bool:
+        scans = _items(plan.collectLeaves())
+        return all(
+            scan.nodeName() in _LITERAL_SOURCES or any(map(scan.sameResult, self._lookup_scans))
+            for scan in scans
+        )
 
 
 def _items(sequence: JavaObject) -> list[JavaObject]:

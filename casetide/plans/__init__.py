@@ -5,6 +5,7 @@ explains the two folders. Beside a module, ``<module>_sql.py`` states the result
 given exactly as DuckDB SQL, and the tests hold the jobs to it.
 """
 
+from casetide.plans.cycles import quarterly_model_cycle, weekly_catch_up
 from casetide.plans.dimensions import census_fetch_audit, census_load, dictionary_load, symptom_load
 from casetide.plans.forecasting import (
     latest_model_forecast,
@@ -21,8 +22,10 @@ from casetide.plans.forest import (
     forest_future_scoring,
     forest_regression,
     holdout_retrain,
+    one_hot_forest_scoring,
 )
 from casetide.plans.loads import (
+    count_nowcast,
     count_revisions,
     named_report_etl,
     raw_load,
@@ -62,6 +65,7 @@ from casetide.plans.questions import (
 )
 from casetide.plans.registry import (
     forecast_accuracy,
+    forecast_intervals,
     forecast_run_summary,
     forecast_skill_by_horizon,
     model_leaderboard,
@@ -83,6 +87,7 @@ from casetide.plans.reports import (
 from casetide.plans.series import (
     ar1_forecast,
     lag_features,
+    lag_matrix_fit,
     outbreak_episodes,
     rolling_origin_backtest,
     season_length_choice,
@@ -110,6 +115,7 @@ __all__ = [
     "census_load",
     "column_profile",
     "column_profile_approx",
+    "count_nowcast",
     "count_quantiles_approx",
     "count_revisions",
     "dashboard_latest",
@@ -121,6 +127,7 @@ __all__ = [
     "duplicate_keys",
     "fixed_split_backtest",
     "forecast_accuracy",
+    "forecast_intervals",
     "forecast_run_summary",
     "forecast_skill_by_horizon",
     "forest_features",
@@ -129,6 +136,7 @@ __all__ = [
     "holdout_retrain",
     "incidence_rates",
     "lag_features",
+    "lag_matrix_fit",
     "latest_model_forecast",
     "latest_models",
     "mega_table",
@@ -136,8 +144,10 @@ __all__ = [
     "model_store_publish",
     "monthly_cases_by_label",
     "named_report_etl",
+    "one_hot_forest_scoring",
     "outbreak_episodes",
     "prompt_context",
+    "quarterly_model_cycle",
     "question_answers",
     "question_prompts",
     "raw_load",
@@ -182,6 +192,7 @@ __all__ = [
     "typed_reload",
     "unmatched_keys",
     "warehouse_build",
+    "weekly_catch_up",
     "weekly_refresh",
     "weekly_report_etl",
     "weekly_train_and_predict",

@@ -18,7 +18,7 @@ from casetide.operators.series import BY_DISEASE, BY_REGION
 from casetide.plans.marts import AS_OF, RECENT_MONTHS
 from casetide.plans.registry import register
 from casetide.plans.series import disease_points
-from casetide.sources.folders import read_object_folder, write_object_folder
+from casetide.sources.models import ModelStore
 from casetide.sources.runs import Run
 from casetide.sources.warehouse import Warehouse
 
@@ -28,48 +28,53 @@ log = logging.getLogger(__name__)
 PUBLISHED_AT = datetime(2025, 1, 5, 23, 0)
 
 
-def _store(warehouse: Warehouse, model_dir: str | None) -> DataFrame:
-    if model_dir:
-        return read_object_folder(warehouse.spark, model_dir)
-    return warehouse.read(schemas.MODEL_STORE)
-
-
 def train_models(
     warehouse: Warehouse,
     run: Run,
-    points: DataFrame,
-    store: DataFrame | None = None,
-    model_dir: str | None = None,
+    planned: DataFrame,
+    store: ModelStore,
     now: datetime | None = None,
     stop_at_cutoff: bool = False,
 ) -> DataFrame:
-    """Train, store and register a model for every ready disease, and return the models.
+    """Train, store and register a model for every ready disease of a stored ``training.plan``.
 
-    Tuned orders come from ``store``, by default the table. With ``model_dir``, the models of
-    all-digit diseases are also written there as files, and registered with their files' paths.
-    Model ids follow from the run, and its writes are tagged with it, so this is safe to redo.
+    A folder takes only the models of all-digit diseases, which are registered with their files'
+    paths. Model ids follow from the run, and its writes are tagged with it, so this is safe to
+    redo. Returns the models.
     """
-    store, now = _store(warehouse, None) if store is None else store, now or run.started_at
-    planned = materialize(training.plan(points, store))
+    now, outcome = now or run.started_at, F.col("outcome")
+    if store.folder:
+        unfit = (outcome == "ready") & ~model_store.is_code("disease")
+        planned = planned.withColumn("outcome", F.when(unfit, "not_a_code").otherwise(outcome))
     fitted = materialize(training.train(use_all_cores(planned), run.id, now, stop_at_cutoff))
-    outcomes = planned.select("disease", "outcome").union(fitted.select("disease", "outcome"))
-    untrained = outcomes.where(~F.col("outcome").isin("ready", "trained"))
-    warehouse.report(schemas.UNTRAINED_DISEASES, untrained)
-
-    models = fitted.where(F.col("outcome") == "trained")
-    objects = model_store.trained_objects(models, now)
-    objects = warehouse.table(schemas.MODEL_STORE).append(objects, tag=run.id).read()
-    if model_dir:
-        write_object_folder(objects.where(model_store.is_model_object("object_path")), model_dir)
-        in_folder = F.concat(F.lit(f"{model_dir}/"), "model_path")
-        written = F.when(model_store.is_model_object("model_path"), in_folder)
-        models = models.withColumn("model_path", F.coalesce(written, "model_path"))
+    outcomes = planned.select("disease", outcome).union(fitted.select("disease", outcome))
+    warehouse.report(schemas.UNTRAINED_DISEASES, outcomes.where(~outcome.isin("ready", "trained")))
+
+    models = fitted.where(outcome == "trained")
+    store.add(model_store.trained_objects(models, now), run.id)
+    if store.folder:
+        models = models.withColumn("model_path", F.concat(F.lit(f"{store.folder}/"), "model_path"))
     results = warehouse.table(schemas.TRAINING_RESULTS).append(models, tag=run.id).read()
-    register(warehouse, results, now, model_dir)
+    register(warehouse, results, now, store.folder)
     return models
 
 
-def forecast_log_rows(warehouse: Warehouse, loaded_models: DataFrame, now: datetime) -> DataFrame:
+def plan_and_train(
+    warehouse: Warehouse, run: Run, points: DataFrame, store: ModelStore, **options
+) -> DataFrame:
+    """``train_models`` for these series, with the orders that the store holds now."""
+    planned = materialize(training.plan(points, store.tuning_results()))
+    return train_models(warehouse, run, planned, store, **options)
+
+
+def _added_models(warehouse: Warehouse, run: Run, store: ModelStore) -> DataFrame:
+    """The models that a run has trained, as read back from the store."""
+    trained, objects = warehouse.table(schemas.TRAINING_RESULTS), store.added(run.id)
+    listed = trained.read_tagged(run.id).select("disease", "model_id")
+    return model_store.load_models(model_store.with_metadata(listed, objects), objects)
+
+
+def _log_rows(warehouse: Warehouse, loaded_models: DataFrame, now: datetime) -> DataFrame:
     """Report the unusable models, and give the others' next weeks as rows of the prediction log."""
     loaded_models = materialize(loaded_models)
     warehouse.report(schemas.UNUSABLE_MODELS, loaded_models.where(F.col("reason").isNotNull()))
@@ -80,6 +85,23 @@ def forecast_log_rows(warehouse: Warehouse, loaded_models: DataFrame, now: datet
     return series.forecast_rows(ahead, "last_training_date").withColumn("inference_date", hour)
 
 
+def log_added_forecasts(warehouse: Warehouse, run: Run, store: ModelStore) -> DataFrame:
+    """Log the next weeks of the models that a run has stored, once, and return them as logged."""
+    forecasts = _log_rows(warehouse, _added_models(warehouse, run, store), run.started_at)
+    logged = warehouse.table(schemas.PREDICTIONS).append(forecasts, run.id, extra=["horizon"])
+    return logged.read()[["disease", "horizon", "target_date", "model_id", "predicted_occurrence"]]
+
+
+def log_newest_forecasts(warehouse: Warehouse, objects: DataFrame, now: datetime) -> DataFrame:
+    """Forecast with each disease's newest model among the objects, and log what the log lacks."""
+    models = model_store.load_models(model_store.newest_models(objects), objects)
+    forecasts = materialize(_log_rows(warehouse, models, now))
+    predictions = warehouse.table(schemas.PREDICTIONS)
+    same_forecast = ["disease", "model_id", "target_date", "predicted_occurrence"]
+    predictions.append(not_stored(forecasts, predictions.read(), same_forecast))
+    return forecasts.select("disease", "horizon", "model_id", "target_date", "predicted_occurrence")
+
+
 def training_plan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
@@ -88,7 +110,8 @@ def training_plan(
     The outcome is ``ready``, or else ``no_file``, ``bad_params`` or ``too_short``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    return training.plan(disease_points(warehouse), _store(warehouse, model_dir)).select(
+    tuned = ModelStore(warehouse, model_dir).tuning_results()
+    return training.plan(disease_points(warehouse), tuned).select(
         "disease",
         F.get("dates", 0).alias("first_date"),
         "last_date",
@@ -119,8 +142,8 @@ def sarima_training(
     points = disease_points(warehouse, diseases, from_training_sets)
     options = diseases, from_training_sets, model_dir, stop_at_cutoff
     with warehouse.run("sarima_training", *options) as run:
-        store = _store(warehouse, model_dir)
-        models = train_models(warehouse, run, points, store, model_dir, None, stop_at_cutoff)
+        store = ModelStore(warehouse, model_dir).fill()
+        models = plan_and_train(warehouse, run, points, store, stop_at_cutoff=stop_at_cutoff)
     orders = (registry.order_text(name).alias(name) for name in ("arima_order", "seasonal_order"))
     return models.select(
         "disease", "model_id", *orders, "n_train", "n_test", "last_training_date", *registry.METRICS
@@ -136,21 +159,18 @@ def model_store_publish(
 ) -> DataFrame:
     """Train every ready disease, write its model and metadata as files, and forecast from those.
 
-    The files go to ``model_dir``, by default ``model_files`` in the output folder, which
-    ``latest_model_forecast`` can be given. Each new model is returned as read back from there,
-    with its eight forecasts and with whether it is now its disease's newest.
+    ``model_dir``, by default ``model_files`` in the output folder, is filled from ``model_store``
+    on first use. The orders come from there and the files go there. Each new model is returned as
+    read back, with its eight forecasts and with whether it is now its disease's newest.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    folder = model_dir or f"{warehouse.output_dir}/model_files"
-    with warehouse.run("model_store_publish", folder, run_time) as run:
-        trained = train_models(warehouse, run, disease_points(warehouse), None, folder, run_time)
-
-    written = materialize(read_object_folder(spark, folder))
-    added = model_store.with_metadata(trained.select("disease", "model_id"), written)
-    added = model_store.load_models(added.where("has_metadata").drop("has_metadata"), written)
-    columns = added.drop("reason").columns
-    paths = written[["object_path"]].union(_store(warehouse, None)[["object_path"]]).distinct()
-    newest = model_store.newest_ids(paths).withColumnRenamed("model_id", "newest")
+    store = ModelStore.in_folder(warehouse, model_dir)
+    with warehouse.run("model_store_publish", store.folder, run_time) as run:
+        plan_and_train(warehouse, run, disease_points(warehouse), store, now=run_time)
+
+    added = _added_models(warehouse, run, store)
+    columns = added.drop("has_metadata", "reason").columns
+    newest = model_store.newest_ids(store.model_paths()).withColumnRenamed("model_id", "newest")
     return (
         sarima.forecast_stored(added, columns, HORIZON_WEEKS)
         .join(newest, "disease")
@@ -170,11 +190,16 @@ def latest_models(
 
     The newest has the greatest id. Its date is null if its metadata is missing or damaged.
     """
-    return model_store.newest_models(_store(Warehouse(spark, data_dir, output_dir), model_dir))
+    store = ModelStore(Warehouse(spark, data_dir, output_dir), model_dir)
+    return model_store.newest_models(store.read())
 
 
 def latest_model_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Forecast eight weeks with each disease's newest stored model and add them to the log.
 
@@ -182,13 +207,8 @@ def latest_model_forecast(
     with a damaged body are listed in ``unusable_models``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    store = _store(warehouse, model_dir)
-    models = model_store.load_models(model_store.newest_models(store), store)
-    forecasts = materialize(forecast_log_rows(warehouse, models, datetime.now(UTC)))
-    predictions = warehouse.table(schemas.PREDICTIONS)
-    same_forecast = ["disease", "model_id", "target_date", "predicted_occurrence"]
-    predictions.append(not_stored(forecasts, predictions.read(), same_forecast))
-    return forecasts.select("disease", "horizon", "model_id", "target_date", "predicted_occurrence")
+    objects = ModelStore(warehouse, model_dir).read()
+    return log_newest_forecasts(warehouse, objects, run_time or datetime.now(UTC))
 
 
 def _with_default_orders(packed: DataFrame) -> DataFrame:

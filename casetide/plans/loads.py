@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casetide import schemas
-from casetide.operators import loads, reports
+from casetide.operators import loads, nowcast, reports
 from casetide.operators.frames import in_few_files
 from casetide.plans.reports import landed_reports, report_transform, store_parsed
 from casetide.schemas import COUNT_KEY
@@ -128,6 +128,21 @@ def reporting_delay(spark: SparkSession, data_dir: str, output_dir: str | None =
     return loads.arrival_delays(batches, warehouse.read(schemas.STAGING))
 
 
+def count_nowcast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settling_weeks: int = nowcast.SETTLING_WEEKS,
+) -> DataFrame:
+    """Estimate where each disease's newest, still incomplete weekly totals will settle.
+
+    A week's ``reported`` total is multiplied by the ``growth`` that late reports and revisions
+    gave the disease's earlier weeks, from the same age until they were ``settling_weeks`` old.
+    """
+    batches = loads.valid_rows(Warehouse(spark, data_dir, output_dir).read(schemas.PARSED_BATCHES))
+    return nowcast.settled_totals(batches, settling_weeks)
+
+
 def weekly_report_etl(
     spark: SparkSession,
     data_dir: str,

@@ -87,3 +87,33 @@ SELECT disease_name, region_name, occurrence_count AS weekly_incidence, week_end
 FROM {DATA_LINES} WHERE week_ending IS NOT NULL AND len(fields) >= 2 AND NOT is_aggregate
 QUALIFY rank() OVER (PARTITION BY disease_name, region_name, week_ending ORDER BY job_id) = 1
 """
+
+JOB_DATE = real_date("(job_id[1:4] || '-' || job_id[5:6] || '-' || job_id[7:8])")
+
+COUNT_NOWCAST = f"""
+WITH delivered AS (
+    SELECT *, (job_date - day) // 7 AS age,
+        floor((min(job_date) OVER (PARTITION BY disease) - day) / 7) AS first_age,
+        ((max(job_date) OVER (PARTITION BY disease) - day) // 7)::INT AS age_weeks
+    FROM (SELECT *, {JOB_DATE} AS job_date FROM {VALID_ROWS}) WHERE job_date >= day
+),
+totals AS (
+    SELECT disease, day, first_age, age_weeks, a, coalesce(sum(latest), 0)::BIGINT AS total
+    FROM (
+        SELECT disease, day, first_age, age_weeks, a, region_name,
+            arg_max(occurrence_count, (job_id, occurrence_count)) FILTER (WHERE age <= a) AS latest
+        FROM (SELECT *, unnest(range(7)) AS a FROM delivered) GROUP BY ALL
+    ) GROUP BY ALL
+),
+factors AS (
+    SELECT disease, a, if(sum(total) > 0 AND sum(next) > 0, sum(next) / sum(total), 1) AS factor
+    FROM (SELECT *, lead(total) OVER (PARTITION BY disease, day ORDER BY a) AS next FROM totals)
+    WHERE a < 6 AND first_age <= a AND age_weeks > a GROUP BY ALL
+)
+SELECT *, reported * growth AS nowcast FROM (
+    SELECT disease, day AS week_ending, age_weeks, total AS reported, coalesce((
+        SELECT product(factor) FROM factors f WHERE f.disease = t.disease AND f.a >= t.a
+    ), 1) AS growth
+    FROM totals t WHERE a = age_weeks AND a < 6
+)
+"""

@@ -21,10 +21,13 @@ AS_OF = date(2024, 12, 1)
 def mega_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join weekly counts with labels, symptom texts and census figures as the view ``mega_table``.
 
-    A view rather than a copy: stored, the texts would be repeated on every row. Later sessions
-    reach it through the ``query`` command or ``Warehouse.sql``.
+    A view rather than a copy: stored, the texts would be repeated on every row. It is attached to
+    Spark's catalog, where any session finds it by name and sees later loads through it.
     """
-    return Warehouse(spark, data_dir, output_dir).publish(views.MEGA_TABLE)
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    rows = warehouse.relation(views.MEGA_TABLE)
+    warehouse.attach(views.MEGA_TABLE)
+    return rows
 
 
 def trailing_six_months(

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from casetide import schemas
-from casetide.operators import evaluation, registry
+from casetide.operators import evaluation, intervals, registry
 from casetide.plans.series import disease_points
 from casetide.sources.warehouse import Warehouse
 
@@ -85,6 +85,23 @@ def forecast_skill_by_horizon(
     return evaluation.skill_by_horizon(predictions, disease_points(warehouse))
 
 
+def forecast_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    level: int = intervals.LEVEL_PERCENT,
+) -> DataFrame:
+    """Put a band around every logged forecast that should hold ``level`` percent of the actuals.
+
+    The band is the forecast plus or minus ``margin``, which comes from the errors of its disease
+    and horizon before its model's first week. ``covered`` says whether the actual fell inside.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    predictions = warehouse.read(schemas.PREDICTIONS)
+    forecasts = evaluation.by_horizon(predictions, disease_points(warehouse))
+    return intervals.with_margins(forecasts, level).drop("start")
+
+
 def retrain_candidates(
     spark: SparkSession,
     data_dir: str,

@@ -98,6 +98,27 @@ JOIN actuals naive ON naive.disease = f.disease AND naive.target_date = first_da
 GROUP BY ALL
 """
 
+FORECAST_INTERVALS = f"""
+WITH forecasts AS (
+    SELECT *, (1 + (target_date - first_date) // 7)::INT AS horizon, abs(predicted - actual) AS miss
+    FROM (
+        SELECT *, min(target_date) OVER (PARTITION BY disease, model_id) AS first_date
+        FROM {_FINAL_FORECASTS}
+    ) LEFT JOIN {ACTUALS} USING (disease, target_date)
+)
+SELECT disease, model_id, target_date, horizon, predicted_occurrence, actual,
+    coalesce(len(misses), 0) AS n_errors, misses[(4 * (n_errors + 1) + 4) // 5] AS margin,
+    miss <= margin AS covered
+FROM (
+    SELECT *, (
+        SELECT list(past.miss ORDER BY past.miss) FROM forecasts past
+        WHERE past.disease = f.disease AND past.horizon = f.horizon
+            AND past.target_date < f.first_date AND past.miss IS NOT NULL
+    ) AS misses
+    FROM forecasts f
+)
+"""
+
 FORECAST_RUN_SUMMARY = """
 SELECT *, [f.target_date - forecasts[1].target_date FOR f IN forecasts] = range(0, 56, 7)
     AS is_complete

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casetide import schemas, views
-from casetide.operators import baselines, outbreaks, series
+from casetide.operators import baselines, lag_models, outbreaks, series
 from casetide.operators.frames import materialize, only
 from casetide.operators.series import BY_DISEASE, BY_REGION
 from casetide.sources.tables import Write
@@ -29,7 +30,7 @@ def disease_points(
 def export_training_sets(warehouse: Warehouse, diseases: list[str] | None = None) -> Write:
     """Publish the weekly totals as a view and as CSV files, and report the rows left out."""
     staging = only(warehouse.read(schemas.STAGING), "disease", diseases)
-    warehouse.publish(views.WEEKLY_SERIES)
+    warehouse.attach(views.WEEKLY_SERIES)
     folded = materialize(series.fold_regions(staging))
     warehouse.report(schemas.UNDATED_COUNTS, series.undated(folded))
     training_sets, totals = warehouse.table(schemas.TRAINING_SETS), series.weekly_totals(folded)
@@ -90,6 +91,26 @@ def lag_features(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return series.with_lags(points, BY_REGION).withColumnRenamed("cases", "occurrence_count")
 
 
+def lag_matrix_fit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_rows: int = lag_models.MIN_ROWS,
+) -> DataFrame:
+    """Fit each regional series to its lagged counts and its last error, by least squares.
+
+    Replaces ``lag_coefficients``. A series needs ``min_rows`` points that have all five lags; the
+    others are listed in ``unfitted_lag_series``.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    points = series.weekly_points(warehouse.read(schemas.STAGING), BY_REGION)
+    design = materialize(lag_models.design_rows(series.with_lags(points, BY_REGION), BY_REGION))
+    too_short = design.where(F.col("n_rows") < min_rows).select(*BY_REGION, "n_rows").distinct()
+    warehouse.report(schemas.UNFITTED_LAG_SERIES, too_short)
+    fitted = lag_models.two_stage_fit(design, BY_REGION, min_rows=min_rows)
+    return warehouse.table(schemas.LAG_COEFFICIENTS).replace(fitted).read()
+
+
 def year_to_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Derive each regional count's running totals for this year and last, and its 52-week high.
 

@@ -14,6 +14,7 @@ from casetide.operators.frames import materialize, only
 from casetide.operators.series import BY_DISEASE, BY_REGION, TRAIN_END, VALIDATION_END
 from casetide.plans.series import disease_points
 from casetide.schemas import TableSpec
+from casetide.sources.models import ModelStore
 from casetide.sources.runs import Run
 from casetide.sources.warehouse import Warehouse
 
@@ -21,20 +22,29 @@ from casetide.sources.warehouse import Warehouse
 MIN_BUDGETED_POINTS = 20
 
 
-def _store_results(warehouse: Warehouse, run: Run, tuned: DataFrame) -> None:
-    """Write a JSON file per disease, and the same record to the model store for training."""
+def tuning_tag(run: Run) -> str:
+    """The tag under which a run adds its winners to the model store."""
+    return f"tuned_{run.id}"
+
+
+def _store_results(warehouse: Warehouse, run: Run, tuned: DataFrame, store: ModelStore) -> None:
+    """Write a JSON file per disease, and each winner's record to the model store for training.
+
+    A disease without a winner keeps the orders that it had.
+    """
     records = model_store.tuning_records(tuned, run.id, run.started_at)
     warehouse.table(schemas.TUNING_RESULTS).append(records)
-    warehouse.table(schemas.MODEL_STORE).append(model_store.tuning_objects(records, run.started_at))
+    winners = records.where(F.col("best_params").isNotNull())
+    store.add(model_store.tuning_objects(winners, run.started_at), tuning_tag(run))
 
 
-def tune_models(warehouse: Warehouse, run: Run, points: DataFrame) -> DataFrame:
+def tune_models(warehouse: Warehouse, run: Run, points: DataFrame, store: ModelStore) -> DataFrame:
     """Search the full grid for each disease, report the failures and store the winners."""
     split = series.tuning_split(series.pack(points, BY_DISEASE))
     tuned = materialize(tuning.grid_search(split, BY_DISEASE))
     failed = tuned.select("disease", F.explode("failed").alias("orders"))
     warehouse.report(schemas.FAILED_CANDIDATES, failed.withColumns(sarima.order_lists()))
-    _store_results(warehouse, run, tuned)
+    _store_results(warehouse, run, tuned, store)
     return tuned
 
 
@@ -44,16 +54,18 @@ def sarima_tuning(
     output_dir: str | None = None,
     diseases: list[str] | None = None,
     from_training_sets: bool = False,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """The quarterly search: try 432 candidates per disease on its last three months.
 
     Each disease's result replaces its earlier one, and the next training run uses it. Candidates
     that fail are listed in ``failed_candidates``. A series of under ten training points has no
-    winner.
+    winner. With ``model_dir``, the winners are written into that folder.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    with warehouse.run("sarima_tuning", diseases, from_training_sets) as run:
-        tuned = tune_models(warehouse, run, disease_points(warehouse, diseases, from_training_sets))
+    points = disease_points(warehouse, diseases, from_training_sets)
+    with warehouse.run("sarima_tuning", diseases, from_training_sets, model_dir) as run:
+        tuned = tune_models(warehouse, run, points, ModelStore(warehouse, model_dir).fill())
     n_valid = F.col("n_holdout").alias("n_valid")
     return tuned.select("disease", "n_train", n_valid, "orders.*", "mse", "mae", "r2")
 
@@ -64,6 +76,7 @@ def budgeted_tuning(
     output_dir: str | None = None,
     diseases: list[str] | None = None,
     from_training_sets: bool = False,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Search each disease's orders with 20 trials instead of the full grid; a row per trial.
 
@@ -74,8 +87,8 @@ def budgeted_tuning(
     packed = series.pack(disease_points(warehouse, diseases, from_training_sets), BY_DISEASE)
     long_enough = series.tuning_split(packed).where(F.col("n_train") >= MIN_BUDGETED_POINTS)
     tuned = materialize(tuning.budgeted_search(long_enough, BY_DISEASE))
-    with warehouse.run("budgeted_tuning", diseases, from_training_sets) as run:
-        _store_results(warehouse, run, tuned)
+    with warehouse.run("budgeted_tuning", diseases, from_training_sets, model_dir) as run:
+        _store_results(warehouse, run, tuned, ModelStore(warehouse, model_dir).fill())
     is_best = (F.col("trial_no") == F.col("best_trial_no")).alias("is_best")
     trials = tuned.select("disease", "n_train", "best_trial_no", F.inline("trials"))
     return trials.select("disease", "trial_no", "n_train", "orders.*", "mse", is_best)

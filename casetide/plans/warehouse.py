@@ -7,25 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide import schemas, views
 from casetide.operators import profiles
 from casetide.plans.dimensions import census_load, dictionary_load, symptom_load
 from casetide.plans.loads import weekly_report_etl
 from casetide.plans.marts import dashboard_refresh
-from casetide.plans.registry import REGISTRY_TABLES, registry_write
+from casetide.plans.registry import registry_write
 from casetide.sources.warehouse import Warehouse
-
-PUBLIC_TABLES = (
-    schemas.STAGING,
-    schemas.DICTIONARY,
-    schemas.PREDICTIONS,
-    schemas.CENSUS,
-    schemas.SYMPTOMS,
-    schemas.DASHBOARD,
-    *REGISTRY_TABLES,
-)
-PUBLIC_VIEWS = (views.WEEKLY_SERIES, views.MEGA_TABLE)
-PUBLIC_NAMES = (*(spec.name for spec in PUBLIC_TABLES), *PUBLIC_VIEWS)
+from casetide.views import PUBLIC_NAMES, PUBLIC_TABLES, VIEWS
 
 # In an order in which each load comes after those whose tables it reads.
 _LOADS = (
@@ -41,7 +29,8 @@ _LOADS = (
 def warehouse_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all loads into one warehouse, and list each column of its nine tables and two views.
 
-    Delivered rows are copied in, so afterwards the ``query`` command needs only the output folder.
+    All eleven are attached to Spark's catalog, where any session finds them by name and sees later
+    loads. Delivered rows are copied in, so another application needs only the output folder.
     Started again after a failure, the build goes on from the load that failed. Each column comes
     with its type, its table's number of rows and its own number of nulls.
     """
@@ -53,6 +42,7 @@ def warehouse_build(spark: SparkSession, data_dir: str, output_dir: str | None =
         for table in tables:
             if table.reads_seed():
                 table.compact()
-    columns = profiles.null_counts({name: warehouse.publish(name) for name in PUBLIC_NAMES})
-    is_view = F.col("table_name").isin(*PUBLIC_VIEWS).alias("is_view")
+    warehouse.attach()
+    columns = profiles.null_counts({name: warehouse.catalog.read(name) for name in PUBLIC_NAMES})
+    is_view = F.col("table_name").isin(*VIEWS).alias("is_view")
     return columns.select("table_name", "column_name", is_view, "data_type", "n_rows", "n_null")

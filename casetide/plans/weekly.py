@@ -1,4 +1,8 @@
-"""The weekly chains. Started again after a failure, they go on from the stage that failed."""
+"""The weekly chains. Started again after a failure, they go on from the stage that failed.
+
+Given a ``model_dir``, they take tuned orders from that folder, write their models into it and
+forecast from those files.
+"""
 
 from __future__ import annotations
 
@@ -8,31 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide import schemas
-from casetide.operators import evaluation, model_store
+from casetide.operators import evaluation
 from casetide.operators.frames import materialize
-from casetide.plans.forecasting import forecast_log_rows, train_models
+from casetide.plans.forecasting import log_added_forecasts, plan_and_train
 from casetide.plans.loads import weekly_report_etl
 from casetide.plans.registry import REGISTRY_TABLES
 from casetide.plans.series import disease_points, export_training_sets
 from casetide.plans.tuning import tune_models
+from casetide.sources.models import ModelStore
 from casetide.sources.runs import Run
 from casetide.sources.warehouse import Warehouse
 
 
-def _train_and_predict(warehouse: Warehouse, run: Run, points: DataFrame) -> DataFrame:
+def _train_and_predict(
+    warehouse: Warehouse, run: Run, points: DataFrame, store: ModelStore
+) -> DataFrame:
     for spec in (*REGISTRY_TABLES, schemas.MODEL_STORE, schemas.PREDICTIONS):
         warehouse.table(spec)
-    run.stage("train", partial(train_models, warehouse, run, points))
-
+    run.stage("train", partial(plan_and_train, warehouse, run, points, store))
     # Forecasts come from the stored models, so a restart need not train them again.
-    trained = warehouse.table(schemas.TRAINING_RESULTS).read_tagged(run.id)
-    objects = warehouse.table(schemas.MODEL_STORE).read_tagged(run.id)
-    models = model_store.with_metadata(trained.select("disease", "model_id"), objects)
-    models = model_store.load_models(models, objects)
-    forecasts = forecast_log_rows(warehouse, models, run.started_at)
-    logged = warehouse.table(schemas.PREDICTIONS).append(forecasts, run.id, extra=["horizon"])
-    columns = ["disease", "horizon", "target_date", "model_id", "predicted_occurrence"]
-    return logged.read().select(columns)
+    return log_added_forecasts(warehouse, run, store)
 
 
 def weekly_train_and_predict(
@@ -40,6 +39,7 @@ def weekly_train_and_predict(
     data_dir: str,
     output_dir: str | None = None,
     from_training_sets: bool = False,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Set up the registry, train every tuned disease and log its next eight weeks.
 
@@ -47,8 +47,8 @@ def weekly_train_and_predict(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     points = disease_points(warehouse, from_training_sets=from_training_sets)
-    with warehouse.run("weekly_train_and_predict", from_training_sets) as run:
-        return _train_and_predict(warehouse, run, points)
+    with warehouse.run("weekly_train_and_predict", from_training_sets, model_dir) as run:
+        return _train_and_predict(warehouse, run, points, ModelStore(warehouse, model_dir).fill())
 
 
 def weekly_refresh(
@@ -57,6 +57,7 @@ def weekly_refresh(
     output_dir: str | None = None,
     job_id: str | None = None,
     report_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """The whole week's work: load the reports, export training sets, train and forecast.
 
@@ -64,11 +65,12 @@ def weekly_refresh(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     load = partial(weekly_report_etl, spark, data_dir, warehouse.output_dir, job_id, report_dir)
-    with warehouse.run("weekly_refresh", job_id, report_dir) as run:
+    store = ModelStore(warehouse, model_dir).fill()
+    with warehouse.run("weekly_refresh", job_id, report_dir, model_dir) as run:
         run.stage("load", load)
         run.stage("export", partial(export_training_sets, warehouse))
         points = disease_points(warehouse, from_training_sets=True)
-        forecasts = _train_and_predict(warehouse, run, points)
+        forecasts = _train_and_predict(warehouse, run, points, store)
 
     actual = points.select(
         "disease",
@@ -90,6 +92,7 @@ def retune_failing_models(
     data_dir: str,
     output_dir: str | None = None,
     threshold: float = evaluation.RETRAIN_THRESHOLD,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Tune, train and forecast anew the diseases whose newest checkable model misses badly.
 
@@ -103,7 +106,8 @@ def retune_failing_models(
         "disease", F.col("model_id").alias("old_model_id"), F.col("mse").alias("old_mse")
     )
     points = totals.join(failing, "disease", "left_semi")
-    with warehouse.run("retune_failing_models", threshold) as run:
-        run.stage("tune", partial(tune_models, warehouse, run, points))
-        forecasts = _train_and_predict(warehouse, run, points)
+    store = ModelStore(warehouse, model_dir).fill()
+    with warehouse.run("retune_failing_models", threshold, model_dir) as run:
+        run.stage("tune", partial(tune_models, warehouse, run, points, store))
+        forecasts = _train_and_predict(warehouse, run, points, store)
     return forecasts.join(failing, "disease")

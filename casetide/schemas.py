@@ -168,6 +168,21 @@ SARIMA_COEFFICIENTS = TableSpec(
     seasonal_ar double not null, seasonal_ma double not null, sse_start double not null,
     sse double not null""",
 )
+LAG_COEFFICIENTS = TableSpec(
+    "lag_coefficients",
+    """disease string not null, region_name string not null, n_rows bigint not null,
+    intercept double not null, ar array<double> not null, ma double not null,
+    sse_first double not null, sse double not null""",
+)
+OUTCOMES_BEFORE_TUNING = TableSpec(
+    "outcomes_before_tuning", "disease string not null, outcome string not null"
+)
+ROUND_SUMMARIES = TableSpec(
+    "round_summaries",
+    """run_date date not null, disease string not null, n_inserted bigint not null,
+    n_points bigint not null, last_date date not null, total_occurrences bigint not null,
+    outcome string not null, n_models bigint not null, model_id string, forecasts array<double>""",
+)
 FOREST_RUNS = TableSpec(
     "forest_runs",
     """model_path string not null, created_at timestamp_ntz not null, n_train bigint not null,
@@ -234,9 +249,6 @@ WEEKLY_TOTALS = TableSpec(
     n_regions bigint not null, last_job_id string not null""",
     replace_by=("disease", "week_ending"),
 )
-SEEN_EVENTS = TableSpec(
-    "seen_events", f"{EVENTS.ddl}, week_ending date not null", cluster_by=_WEEK
-)
 WEEKLY_EVENTS = TableSpec(
     "weekly_events",
     """event_type string not null, week_ending date not null, n_events bigint not null,
@@ -248,6 +260,7 @@ CURRENT_FORECASTS = TableSpec(
     """disease string not null, target_date date not null, model_id string not null,
     inference_date timestamp_ntz not null, predicted_occurrence double not null""",
     replace_by=("disease", "target_date"),
+    cluster_by=("target_date",),
 )
 
 # Quarantines, and reports of what a job had to leave out.
@@ -292,5 +305,12 @@ UNUSABLE_MODELS = TableSpec(
 SHORT_SERIES = TableSpec(
     "short_series", "disease string not null, region_name string not null, n_points bigint not null"
 )
+UNFITTED_LAG_SERIES = TableSpec(
+    "unfitted_lag_series",
+    "disease string not null, region_name string not null, n_rows bigint not null",
+)
+UNFILED_OBJECTS = TableSpec(
+    "unfiled_objects", "object_path string not null, reason string not null"
+)
 
 TABLES = {spec.name: spec for spec in list(globals().values()) if isinstance(spec, TableSpec)}

@@ -7,14 +7,18 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from casetide.functions.text import split_lines, strip
 from casetide.sources import files
 
+# A part of a path that is empty, that Spark hides or cannot open, or that could leave the folder.
+_AWKWARD_NAME = r"(?:^|/)(?:[._/]|\z)|[:\\\x00-\x1F]"
+_MAX_NAME_BYTES = 255
+
 
 def _listed_paths(scan: DataFrame) -> DataFrame:
     """The decoded ``path`` of each file that Spark listed for a scan, even those that it skips."""
@@ -25,6 +29,22 @@ def _listed_paths(scan: DataFrame) -> DataFrame:
     return listed.select(F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B"))).alias("path"))
 
 
+def _scan(
+    spark: SparkSession, root: str, subfolder: str | None, reader: DataStreamReader | None = None
+) -> tuple[DataFrame, Column]:
+    """A scan of all files in a folder, and the column that gives their paths below ``root``."""
+    prefix = files.absolute_path(spark, root).rstrip("/") + "/"
+    absolute = F.regexp_replace("path", r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?", "")
+    scan = (
+        (reader or spark.read)
+        .format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", "true")
+        .load(f"{root}/{subfolder}" if subfolder else root)
+    )
+    return scan, F.substr(absolute, F.lit(len(prefix) + 1)).alias("path")
+
+
 def _read_files(
     spark: SparkSession,
     root: str,
@@ -35,17 +55,8 @@ def _read_files(
 
     A scan gives no row for a file of zero bytes. Those are added from its listing, without a time.
     """
-    prefix = files.absolute_path(spark, root).rstrip("/") + "/"
-    absolute = F.regexp_replace("path", r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?", "")
-    path = F.substr(absolute, F.lit(len(prefix) + 1)).alias("path")
+    scan, path = _scan(spark, root, subfolder, reader)
     changed_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("changed_at")
-    scan = (
-        (reader or spark.read)
-        .format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("recursiveFileLookup", "true")
-        .load(f"{root}/{subfolder}" if subfolder else root)
-    )
     filled = scan.select(path, changed_at, "content")
     if reader:
         return filled
@@ -68,16 +79,64 @@ def read_report_folder(
     return _read_files(spark, root, job_id, reader).toDF("file_path", "landed_at", "body")
 
 
-def read_object_folder(spark: SparkSession, root: str) -> DataFrame:
+def read_object_folder(spark: SparkSession, root: str, subfolder: str | None = None) -> DataFrame:
     """A folder of tuning results, models and their metadata as ``model_store`` rows."""
-    objects = _read_files(spark, root).withColumn("content", F.col("content").cast("string"))
-    return objects.toDF("object_path", "updated_at", "body")
+    objects = _read_files(spark, root, subfolder).toDF("object_path", "updated_at", "body")
+    return objects.withColumn("body", F.col("body").cast("string"))
+
+
+def list_object_folder(spark: SparkSession, root: str, subfolder: str | None = None) -> DataFrame:
+    """The ``object_path`` of each file that ``read_object_folder`` would read."""
+    scan, path = _scan(spark, root, subfolder)
+    return _listed_paths(scan).select(path.alias("object_path"))
+
+
+def read_objects(wanted: DataFrame, root: str) -> DataFrame:
+    """Have the executors read the ``body`` at each ``object_path`` that exists, with no listing."""
+    uri = files.full_uri(wanted.sparkSession, root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = FileSystem.from_uri(uri)
+
+        def body(path: str) -> bytes | None:
+            try:
+                with store.open_input_stream(f"{folder}/{path}", compression=None) as stream:
+                    return stream.read()
+            except FileNotFoundError:
+                return None
+
+        for batch in batches:
+            bodies = map(body, batch["object_path"].to_pylist())
+            yield batch.append_column("body", pa.array(bodies, pa.binary()))
+
+    paths = wanted.select("object_path").where(is_file_path())
+    found = paths.mapInArrow(read, "object_path string, body binary").dropna()
+    return found.withColumn("body", F.col("body").cast("string"))
+
+
+def is_file_path() -> Column:
+    """Whether ``object_path`` can name a file that lies inside its folder and that Spark reads."""
+    fits = F.forall(F.split("object_path", "/"), lambda n: F.octet_length(n) <= _MAX_NAME_BYTES)
+    return fits & ~F.col("object_path").rlike(_AWKWARD_NAME)
+
+
+def with_obstacle(objects: DataFrame) -> DataFrame:
+    """Add the ``reason`` why an object cannot become a file: ``is_folder`` or ``bad_name``."""
+    path, parts = F.col("object_path"), F.split("object_path", "/")
+    depths = F.sequence(F.lit(0), F.size(parts) - 1)
+    parents = F.transform(depths, lambda depth: F.array_join(F.slice(parts, 1, depth), "/"))
+    taken = objects.select(F.explode(parents).alias("folder")).distinct()
+    is_folder = F.col("folder").isNotNull() | path.endswith("/")
+    reason = F.when(is_folder, "is_folder").when(~is_file_path(), "bad_name")
+    marked = objects.join(taken, path == F.col("folder"), "left")
+    return marked.select(*objects.columns, reason.alias("reason"))
 
 
-def write_object_folder(objects: DataFrame, root: str) -> None:
+def write_object_folder(objects: DataFrame, root: str, replace: bool = True) -> None:
     """Have the executors write ``model_store`` rows as files. Each appears once it is complete.
 
     Writing the same objects again is harmless, so a failed task or job can simply be repeated.
+    Without ``replace``, files that exist already stay as they are.
     """
     uri = files.full_uri(objects.sparkSession, root)
 
@@ -85,12 +144,15 @@ def write_object_folder(objects: DataFrame, root: str) -> None:
         store, folder = FileSystem.from_uri(uri)
         for batch in batches:
             for path, body in zip(batch["object_path"].to_pylist(), batch["body"].to_pylist()):
-                parent = posixpath.dirname(f"{folder}/{path}")
+                target = f"{folder}/{path}"
+                if not replace and store.get_file_info(target).type != FileType.NotFound:
+                    continue
+                parent = posixpath.dirname(target)
                 draft = f"{parent}/.{uuid.uuid4().hex}"
                 store.create_dir(parent)
                 with store.open_output_stream(draft) as stream:
                     stream.write(body.encode())
-                store.move(draft, f"{folder}/{path}")
+                store.move(draft, target)
             yield batch.select(["object_path"])
 
     files.make_folder(objects.sparkSession, root)

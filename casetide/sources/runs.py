@@ -54,6 +54,15 @@ class Run:
         self.mark(f"stage_{name}")
 
 
+def scheduled_run(
+    spark: SparkSession, folder: str, job: str, run_time: datetime, arguments: str
+) -> Run:
+    """The run whose id follows from its job, time and arguments. No stage of it is done twice."""
+    run_time = run_time.astimezone(UTC) if run_time.tzinfo else run_time
+    name = uuid.uuid5(uuid.NAMESPACE_URL, f"{job}{arguments}").hex
+    return Run(spark, f"{folder}/{job}", f"{run_time:{_TIME_FORMAT}}_{name}")
+
+
 @contextmanager
 def resumable_run(spark: SparkSession, folder: str, arguments: str) -> Iterator[Run]:
     """Continue the last run in ``folder`` if it was asked for the same and never finished."""

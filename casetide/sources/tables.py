@@ -3,29 +3,33 @@
 Each write goes to a new numbered folder, ``<table>/write=00000003-append-<tag>``, and counts once
 it has its ``_SUCCESS`` marker. A table is its last complete ``replace`` together with the
 complete appends after it. Nothing is overwritten or removed, so a job may replace the table that
-it is reading. A table takes one writer at a time.
+it is reading. A ``merge`` stands in for the appends before it, back to the number in its name.
+A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from casetide.operators.frames import in_few_files
 from casetide.operators.joins import join_lookup
 from casetide.schemas import TableSpec
 from casetide.sources import files, folder_names
 
 log = logging.getLogger(__name__)
 
-_WRITE = "write"
-_WRITE_NAME = re.compile(rf"{_WRITE}=([0-9]+)-(append|replace)-?(.*)")
+# The partition column that names a row's write.
+WRITE = "write"
+_WRITE_NAME = re.compile(rf"{WRITE}=([0-9]+)-(append|replace|merge)-?(.*)")
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true"}, "json": {"ignoreNullFields": "false"}}
 
 
@@ -42,6 +46,17 @@ def conform(rows: DataFrame, spec: TableSpec, extra: Sequence[str] = ()) -> Data
     return rows.select(*(checked(field).alias(field.name) for field in spec.schema), *extra)
 
 
+def n_to_merge(sizes: Sequence[int], at_least: int) -> int:
+    """How many writes to merge, given their sizes from the newest on; 0 if it is too early.
+
+    It is the longest stretch in which no write outweighs the others together. A row is thus only
+    ever copied into a write twice as large, and so at most a logarithmic number of times.
+    """
+    weights = [max(size, 1) for size in sizes]
+    lengths = range(len(weights), at_least - 1, -1)
+    return next((n for n in lengths if n and 2 * max(weights[:n]) <= sum(weights[:n])), 0)
+
+
 @dataclass(frozen=True)
 class Write:
     """One write to a table, complete or not."""
@@ -52,41 +67,66 @@ class Write:
     tag: str
     extra: tuple[StructField, ...] = ()
 
+    @property
+    def label(self) -> str:
+        """Its rows' value in the partition column."""
+        return f"{self.number:08d}-{self.mode}" + (f"-{self.tag}" if self.tag else "")
+
     @property
     def name(self) -> str:
-        return f"{_WRITE}={self.number:08d}-{self.mode}" + (f"-{self.tag}" if self.tag else "")
+        return f"{WRITE}={self.label}"
 
     @property
     def path(self) -> str:
         return f"{self.table.folder}/{self.name}"
 
-    def complete(self) -> None:
+    @property
+    def first_number(self) -> int:
+        """The number of the earliest write whose rows this one holds."""
+        return int(self.tag) if self.mode == "merge" else self.number
+
+    def complete(self, n_rows: int) -> None:
         """Make the write part of its table."""
-        files.write_text(self.table.spark, f"{self.path}/_SUCCESS")
+        files.write_text(self.table.spark, f"{self.path}/_SUCCESS", str(n_rows))
+        self.table.on_change(self.table)
+
+    def count(self) -> int:
+        """The number of its rows, as counted while they were written. No Spark job is needed."""
+        recorded = files.read_text(self.table.spark, f"{self.path}/_SUCCESS")
+        return int(recorded) if recorded else self.read().count()
 
     def is_complete(self) -> bool:
         return files.exists(self.table.spark, f"{self.path}/_SUCCESS")
 
     def read(self) -> DataFrame:
         """Just the rows of this write, as stored."""
-        return self.table.scan([self], self.extra).drop(_WRITE)
+        return self.table.scan([self], self.extra).drop(WRITE)
 
 
 class Table:
     """A declared table in ``folder``. ``seed`` names Parquet data that it starts as a copy of.
 
     The copy costs nothing: the seed is read in place until the table is first replaced.
+    ``on_change`` is called with the table after each write.
     """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, folder: str, seed: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        spec: TableSpec,
+        folder: str,
+        seed: str | None = None,
+        on_change: Callable[[Table], None] = lambda table: None,
+    ):
         self.spark = spark
         self.spec = spec
         self.folder = folder
         self.seed = seed
-        self.appended_files = f"{folder}/{_WRITE}=*-append*/part-*"
+        self.on_change = on_change
+        self.covered_folder = f"{folder}/covered"
+        self.appended_files = f"{folder}/{WRITE}=*-append*/part-*"
         self._schema_file = f"{folder}/_schema.json"
         self._long_names = f"{folder}/long_names"
-        self._covered = f"{folder}/covered"
 
     def exists(self) -> bool:
         """Whether the table has a seed or has been created."""
@@ -103,17 +143,17 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        writes = self._current_writes()
+        writes = self.current_writes()
         was_replaced = any(write.mode == "replace" for write in writes)
         return self._combine(writes, None if was_replaced else self.seed)
 
     def is_loaded(self) -> bool:
         """Whether the table has a seed or has ever been written."""
-        return self.seed is not None or bool(self._current_writes())
+        return self.seed is not None or bool(self.current_writes())
 
     def reads_seed(self) -> bool:
         """Whether some of its rows still lie in the delivered files."""
-        return self.seed is not None and all(w.mode != "replace" for w in self._current_writes())
+        return self.seed is not None and all(w.mode != "replace" for w in self.current_writes())
 
     def find_write(self, tag: str) -> Write | None:
         """The complete write that has this tag."""
@@ -150,22 +190,49 @@ class Table:
 
     def clear(self) -> None:
         """Empty the table."""
-        Write(self, self._next_number(), "replace", "").complete()
+        Write(self, self._next_number(), "replace", "").complete(0)
 
     def compact(self) -> list[str]:
         """Rewrite the table as one write. Returns the folders that it then no longer needs."""
-        current = self.replace(self.read())
-        return [write.path for write in self._all_writes() if write.number != current.number]
+        self.replace(self.read())
+        return self.unneeded_folders()
+
+    def merge_newest(self, at_least: int) -> None:
+        """Merge the newest appends into one write, once ``at_least`` of them are of like size.
+
+        That keeps the writes behind a read few, and never rewrites the seed or the last replace.
+        """
+        appends = [write for write in self.current_writes() if write.mode != "replace"]
+        if len(appends) < at_least:
+            return
+        if merged := appends[: n_to_merge([write.count() for write in appends], at_least)]:
+            rows = in_few_files(self._combine(merged))
+            self._write("merge", rows, f"{merged[-1].first_number:08d}", (), self._covers(merged))
+
+    def unneeded_folders(self) -> list[str]:
+        """The folders of superseded and abandoned writes."""
+        current = [write.number for write in self.current_writes()]
+        earlier = (write for write in self._all_writes() if write.number < max(current, default=0))
+        return [write.path for write in earlier if write.number not in current]
+
+    def current_writes(self) -> list[Write]:
+        """The writes that make up the table, the newest first."""
+        current, before = [], math.inf
+        for write in reversed(self._all_writes()):
+            if write.number < before and write.is_complete():
+                current.append(write)
+                before = 0 if write.mode == "replace" else write.first_number
+        return current
 
-    def compact_beyond(self, n_writes: int) -> None:
-        """Compact the table if reading it takes more than this many writes."""
-        if len(self._current_writes()) > n_writes:
-            self.compact()
+    def covering(self, writes: Sequence[Write]) -> list[Write]:
+        """Those of the writes that have recorded which keys they cover."""
+        recorded = set(files.list_names(self.spark, self.covered_folder))
+        return [write for write in writes if write.name in recorded]
 
     def scan(self, writes: Sequence[Write], extra: Sequence[StructField] = ()) -> DataFrame:
         """All rows of these writes, each with the name of its write."""
         spec = self.spec
-        schema = StructType([*spec.schema, *extra, StructField(_WRITE, StringType())])
+        schema = StructType([*spec.schema, *extra, StructField(WRITE, StringType())])
         rows = (
             self.spark.read.options(basePath=self.folder, **_FORMAT_OPTIONS[spec.format])
             .load([write.path for write in writes], spec.format, schema)
@@ -194,14 +261,6 @@ class Table:
         names = map(_WRITE_NAME.fullmatch, files.list_names(self.spark, self.folder))
         return [Write(self, int(name[1]), name[2], name[3]) for name in names if name]
 
-    def _current_writes(self) -> list[Write]:
-        current = []
-        for write in filter(Write.is_complete, reversed(self._all_writes())):
-            current.append(write)
-            if write.mode == "replace":
-                break
-        return current
-
     def _next_number(self) -> int:
         return 1 + max((write.number for write in self._all_writes()), default=0)
 
@@ -209,20 +268,22 @@ class Table:
         self, mode: str, rows: DataFrame, tag: str, extra: Sequence[str], covers: DataFrame | None
     ) -> Write:
         extra_fields = tuple(rows.schema[name] for name in extra)
-        if tag and (earlier := self.find_write(tag)):
+        if tag and mode != "merge" and (earlier := self.find_write(tag)):
+            self.on_change(self)
             return Write(self, earlier.number, mode, tag, extra_fields)
         write = Write(self, self._next_number(), mode, tag, extra_fields)
-        self._save(conform(rows, self.spec, extra), write.path)
+        n_rows = self._save(conform(rows, self.spec, extra), write.path)
         self._keep_long_names(rows, write)
         if covers is not None and self.is_loaded():
             keys = covers.select(*(self.spec.replace_by or self.spec.patch_by)).distinct()
-            keys.write.parquet(f"{self._covered}/{write.name}")
-        write.complete()
-        log.info("wrote %s", write.path)
+            keys.write.parquet(f"{self.covered_folder}/{write.name}")
+        write.complete(n_rows)
+        log.info("wrote %d rows to %s", n_rows, write.path)
         return write
 
-    def _save(self, rows: DataFrame, path: str) -> None:
-        spec = self.spec
+    def _save(self, rows: DataFrame, path: str) -> int:
+        """Write the rows, and return how many there were."""
+        spec, written = self.spec, Observation()
         if spec.folder_by:
             rows = rows.withColumn(spec.folder_by, folder_names.encode(F.col(spec.folder_by)))
         if spec.sort_by:
@@ -235,10 +296,12 @@ class Table:
         elif spec.cluster_by:
             rows = rows.sortWithinPartitions(*spec.cluster_by)
         (
-            rows.write.options(**_FORMAT_OPTIONS[spec.format])
+            rows.observe(written, F.count("*").alias("n_rows"))
+            .write.options(**_FORMAT_OPTIONS[spec.format])
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             .save(path, format=spec.format, partitionBy=spec.folder_by)
         )
+        return written.get["n_rows"]
 
     def _combine(self, writes: Sequence[Write], seed: str | None = None) -> DataFrame:
         seeded = self.spark.read.schema(self.spec.schema).parquet(seed) if seed else None
@@ -246,21 +309,26 @@ class Table:
             return seeded if seed else self.empty()
         rows = self.scan(writes)
         if seed:
-            rows = rows.unionByName(seeded.withColumn(_WRITE, F.lit("")))
+            rows = rows.unionByName(seeded.withColumn(WRITE, F.lit("")))
         # The oldest part, as a rule by far the largest, supersedes nothing.
         later = sorted(writes, key=lambda write: write.number)[0 if seed else 1 :]
         keys = self.spec.replace_by or self.spec.patch_by
         if keys and later and (claims := self._claims(later, keys)):
-            newest = reduce(DataFrame.union, claims).groupBy(*keys).agg(F.max(_WRITE).alias("by"))
-            is_current = F.coalesce("by", _WRITE) <= F.col(_WRITE)
+            newest = reduce(DataFrame.union, claims).groupBy(*keys).agg(F.max(WRITE).alias("by"))
+            is_current = F.coalesce("by", WRITE) <= F.col(WRITE)
             rows = join_lookup(rows, newest, keys, "left").where(is_current)
         return rows.select(*self.spec.columns)
 
     def _claims(self, writes: Sequence[Write], keys: Sequence[str]) -> list[DataFrame]:
         """The keys whose earlier rows these writes supersede, each with the name of its write."""
-        claims = [self.scan(writes)] if self.spec.replace_by else []
-        recorded = set(files.list_names(self.spark, self._covered))
-        if paths := [f"{self._covered}/{write.name}" for write in writes if write.name in recorded]:
-            schema = StructType([self.spec.schema[key] for key in keys]).add(_WRITE, StringType())
-            claims.append(self.spark.read.load(paths, "parquet", schema, basePath=self._covered))
-        return [claim.select(*keys, _WRITE) for claim in claims]
+        claims = [self.scan(writes) if self.spec.replace_by else None, self._covers(writes)]
+        return [claim.select(*keys, WRITE) for claim in claims if claim is not None]
+
+    def _covers(self, writes: Sequence[Write]) -> DataFrame | None:
+        """The keys that these writes were said to cover, if any were."""
+        paths = [f"{self.covered_folder}/{write.name}" for write in self.covering(writes)]
+        if not paths:
+            return None
+        keys = self.spec.replace_by or self.spec.patch_by
+        schema = StructType([self.spec.schema[key] for key in keys]).add(WRITE, StringType())
+        return self.spark.read.load(paths, "parquet", schema, basePath=self.covered_folder)

@@ -6,6 +6,7 @@ import logging
 import re
 import uuid
 from contextlib import AbstractContextManager
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,10 @@ from casetide.operators.frames import in_few_files
 from casetide.schemas import TABLES, TableSpec
 from casetide.session import shared_folder
 from casetide.sources import files
-from casetide.sources.runs import Run, resumable_run
+from casetide.sources.catalog import Catalog
+from casetide.sources.runs import Run, resumable_run, scheduled_run
 from casetide.sources.tables import Table
-from casetide.views import VIEWS
+from casetide.views import PUBLIC_NAMES, STAND_INS, VIEWS, View
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +42,10 @@ class Warehouse:
             return str(self._output_dir).rstrip("/")
         return f"{shared_folder(self.spark)}/casetide-{uuid.uuid4().hex}"
 
+    @cached_property
+    def catalog(self) -> Catalog:
+        return Catalog(self.spark, self.output_dir)
+
     def table(self, spec: TableSpec) -> Table:
         """A table to write to, created with its declared schema if it is absent."""
         return self._open(spec).create()
@@ -61,19 +67,38 @@ class Warehouse:
 
     def relation(self, name: str) -> DataFrame:
         """The current rows of a view or table; none for a table that nothing has filled yet."""
-        return VIEWS[name](self) if name in VIEWS else self._open(TABLES[name]).read()
-
-    def publish(self, name: str) -> DataFrame:
-        """Create or replace the session's view of a table or view, and return its rows."""
-        rows = self.relation(name)
-        rows.createOrReplaceTempView(name)
-        return rows
+        view = self._view(name)
+        if view is None:
+            return self._open(TABLES[name]).read()
+        sources = {
+            source: self.relation(source) if self._view(source) else self.read(TABLES[source])
+            for source in view.sources
+        }
+        return self.spark.sql(view.sql, **sources)
+
+    def attach(self, *names: str, database: str = "default") -> None:
+        """Make tables and views known to SQL by name; all public ones if none is named.
+
+        One call serves every session of this Spark application, and they all see what it loads
+        later. Applications that share a metastore see each other's loads too; others see those
+        by calling this again. Views of the same names in ``database`` are replaced.
+        """
+        defined: set[str] = set()
+        for name in names or PUBLIC_NAMES:
+            self._define(name, defined)
+            self.catalog.expose(name, database)
 
     def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL, in any session, over the views and existing tables as they are now."""
+        """Run Spark SQL over any of the warehouse's tables and views, attaching those it names.
+
+        A table that is kept in a folder per value enters as a temporary view of its current rows.
+        """
         for name in set(re.findall(r"\w+", statement.lower())):
-            if name in VIEWS or (name in TABLES and self._open(TABLES[name]).exists()):
-                self.publish(name)
+            if self._view(name) or (name in TABLES and self._open(TABLES[name]).exists()):
+                if name in TABLES and TABLES[name].folder_by:
+                    self.relation(name).createOrReplaceTempView(name)
+                else:
+                    self.attach(name, database=self.spark.catalog.currentDatabase())
         return self.spark.sql(statement)
 
     def report(self, spec: TableSpec, findings: DataFrame, covers: DataFrame | None = None) -> None:
@@ -86,14 +111,34 @@ class Warehouse:
         stored = (
             table.append(findings, covers=covers) if spec.replace_by else table.replace(findings)
         )
-        if n_findings := stored.read().count():
+        if n_findings := stored.count():
             log.warning("%s: %d, listed in %s", spec.name, n_findings, table.folder)
 
     def run(self, job: str, *arguments: object) -> AbstractContextManager[Run]:
         """The job's unfinished run if it had the same arguments, or else a new one."""
         return resumable_run(self.spark, f"{self.output_dir}/_runs/{job}", repr(arguments))
 
+    def run_at(self, job: str, run_time: datetime, *arguments: object) -> Run:
+        """The job's one run for this time and these arguments, however often it is started."""
+        return scheduled_run(self.spark, f"{self.output_dir}/_runs", job, run_time, repr(arguments))
+
+    def _view(self, name: str) -> View | None:
+        if name in STAND_INS and not self.is_loaded(TABLES[name]):
+            return STAND_INS[name]
+        return VIEWS.get(name)
+
+    def _define(self, name: str, defined: set[str]) -> None:
+        if name in defined:
+            return
+        defined.add(name)
+        if view := self._view(name):
+            for source in view.sources:
+                self._define(source, defined)
+            self.catalog.define_view(name, view)
+        else:
+            self.catalog.define_table(self._open(TABLES[name]))
+
     def _open(self, spec: TableSpec) -> Table:
         delivered = f"{self.data_dir}/{spec.name}.parquet"
         seed = delivered if files.exists(self.spark, delivered) else None
-        return Table(self.spark, spec, f"{self.output_dir}/{spec.name}", seed)
+        return Table(self.spark, spec, f"{self.output_dir}/{spec.name}", seed, self.catalog.follow)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import reduce
 
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import DataStreamReader
 from casetide.schemas import TableSpec
 from casetide.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of files as they appear, however late that is."""
@@ -50,11 +53,14 @@ def catch_up(
     ``handle`` also gets a tag that starts with ``name`` and stays the same if Spark replays the
     batch after a failure. Writes under that tag therefore happen exactly once.
     """
-    (
+    query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.output_dir}/_streams/{name}")
         .foreachBatch(lambda batch, batch_id: handle(batch, f"{name}_{batch_id}"))
         .trigger(availableNow=True)
         .start()
-        .awaitTermination()
     )
+    query.awaitTermination()
+    for progress in query.recentProgress:
+        if n_late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            log.warning("%s: batch %d dropped %d rows as too late", name, progress.batchId, n_late)

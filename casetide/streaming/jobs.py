@@ -1,8 +1,9 @@
 """Streaming jobs. Each call takes in what has arrived since the last one and then returns.
 
-Counts and forecasts may be revised years later, so no watermark could ever release their state.
-It is kept in tables instead. A micro-batch reads only the weeks that it touches, and after
-``snapshot_every`` writes a table is compacted, so the files behind a read stay few.
+Single events are counted in Spark's state store, which a watermark keeps small. Counts and
+forecasts may be revised years later, so no watermark could ever release their state: it is kept in
+tables, of which a micro-batch reads only the dates that it touches. Once ``merge_after`` writes to
+a table are of like size they are merged, so reads stay short and history is not rewritten.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from casetide.sources.folders import read_report_folder
 from casetide.sources.warehouse import Warehouse
 from casetide.streaming.feeds import catch_up, file_stream, follow
 
-SNAPSHOT_EVERY = 50
+MERGE_AFTER = 8
 
 
 def stream_report_ingest(
@@ -61,7 +62,7 @@ def stream_insert_absent(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    snapshot_every: int = SNAPSHOT_EVERY,
+    merge_after: int = MERGE_AFTER,
 ) -> DataFrame:
     """Keep staging current from the stream of parsed rows, adding each new key once.
 
@@ -74,7 +75,7 @@ def stream_insert_absent(
     def insert(rows: DataFrame, tag: str) -> None:
         quarantine.append(in_few_files(loads.invalid_rows(rows)), tag)
         staging.append(loads.first_counts(loads.valid_rows(rows), staging.read()), tag)
-        staging.compact_beyond(snapshot_every)
+        staging.merge_newest(merge_after)
 
     arriving = follow(warehouse, schemas.PARSED_BATCHES, files_per_batch)
     catch_up(warehouse, "insert_absent", arriving, insert)
@@ -86,7 +87,7 @@ def stream_weekly_totals(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    snapshot_every: int = SNAPSHOT_EVERY,
+    merge_after: int = MERGE_AFTER,
 ) -> DataFrame:
     """Keep ``weekly_totals`` current while counts repeat, come late and get revised.
 
@@ -102,8 +103,8 @@ def stream_weekly_totals(
         contenders = valid.unionByName(delivered.read().where(loads.in_weeks_of(valid)))
         latest = delivered.append(loads.latest_counts(contenders), tag).read()
         totals.append(loads.current_totals(latest), tag)
-        delivered.compact_beyond(snapshot_every)
-        totals.compact_beyond(snapshot_every)
+        delivered.merge_newest(merge_after)
+        totals.merge_newest(merge_after)
 
     arriving = follow(warehouse, schemas.PARSED_BATCHES, files_per_batch)
     catch_up(warehouse, "weekly_totals", arriving, update)
@@ -116,7 +117,7 @@ def stream_forecast_errors(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     threshold: float = evaluation.RETRAIN_THRESHOLD,
-    snapshot_every: int = SNAPSHOT_EVERY,
+    merge_after: int = MERGE_AFTER,
 ) -> DataFrame:
     """Follow the prediction log, keep each week's newest forecast and flag the large misses.
 
@@ -127,9 +128,10 @@ def stream_forecast_errors(
     current = warehouse.table(schemas.CURRENT_FORECASTS)
 
     def upsert(logged: DataFrame, tag: str) -> None:
-        contested = narrow_to(current.read(), logged, schemas.CURRENT_FORECASTS.replace_by)
+        same_days = current.read().where(loads.in_weeks_of(logged, "target_date"))
+        contested = narrow_to(same_days, logged, schemas.CURRENT_FORECASTS.replace_by)
         current.append(evaluation.newest_forecasts(logged.unionByName(contested)), tag)
-        current.compact_beyond(snapshot_every)
+        current.merge_newest(merge_after)
 
     arriving = follow(warehouse, schemas.PREDICTIONS, files_per_batch, with_appends=True)
     catch_up(warehouse, "forecast_errors", arriving, upsert)
@@ -143,24 +145,24 @@ def stream_weekly_events(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     lateness: str | None = None,
-    snapshot_every: int = SNAPSHOT_EVERY,
+    merge_after: int = MERGE_AFTER,
 ) -> DataFrame:
     """Keep ``weekly_events`` current: single events counted per type and week, redeliveries once.
 
-    An event is new if ``seen_events`` lacks it. ``lateness``, such as ``"14 days"``, drops events
-    that lie further than that behind the latest. Without it no event is ever dropped.
+    ``lateness``, such as ``"14 days"``, drops events that lie further behind those of earlier
+    batches, and lets the stream forget old events and weeks. Without it nothing is ever dropped
+    or forgotten. A week's count is stored whenever it changes, so the open week is included.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    seen, counts = warehouse.table(schemas.SEEN_EVENTS), warehouse.table(schemas.WEEKLY_EVENTS)
-
-    def add(rows: DataFrame, tag: str) -> None:
-        arrived = events.distinct_events(rows)
-        if lateness:
-            arrived = events.not_too_late(arrived, counts.read(), lateness)
-        new = seen.append(loads.unstaged(arrived, seen.read(), arrived.columns), tag).read()
-        counts.append(events.added_to(counts.read(), new), tag)
-        seen.compact_beyond(snapshot_every)
-        counts.compact_beyond(snapshot_every)
-
-    catch_up(warehouse, "weekly_events", follow(warehouse, schemas.EVENTS, files_per_batch), add)
+    counts = warehouse.table(schemas.WEEKLY_EVENTS)
+
+    def store(changed: DataFrame, tag: str) -> None:
+        if counts.find_write(tag):
+            # Spark saves a batch's state only if it is computed, so a replay has to be as well.
+            changed.write.save(format="noop", mode="append")
+        counts.append(in_few_files(changed), tag)
+        counts.merge_newest(merge_after)
+
+    arriving = follow(warehouse, schemas.EVENTS, files_per_batch)
+    catch_up(warehouse, "event_windows", events.weekly_counts(arriving, lateness), store)
     return counts.read().drop("last_ts")

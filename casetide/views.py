@@ -1,44 +1,79 @@
-"""The views of a warehouse. They store nothing, so they always show its tables as they are now."""
+"""What a warehouse offers to SQL: its public tables, and views of them that store nothing."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import TYPE_CHECKING
-
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from string import Formatter
 
 from casetide import schemas
-from casetide.operators import diseases, marts, series
-
-if TYPE_CHECKING:
-    from casetide.sources.warehouse import Warehouse
+from casetide.operators.diseases import SECTIONS
 
 WEEKLY_SERIES = "weekly_series"
 MEGA_TABLE = "mega_table"
 
 
-def _weekly_series(warehouse: Warehouse) -> DataFrame:
-    return series.weekly_totals(warehouse.read(schemas.STAGING))
+@dataclass(frozen=True)
+class View:
+    """A query in Spark SQL, which names the tables that it reads in braces."""
+
+    sql: str
+
+    @property
+    def sources(self) -> list[str]:
+        return [name for _, name, _, _ in Formatter().parse(self.sql) if name]
 
 
-def _symptoms(warehouse: Warehouse) -> DataFrame:
-    """The symptom table, or until that is first loaded, what loading it would give."""
-    if warehouse.is_loaded(schemas.SYMPTOMS):
-        return warehouse.read(schemas.SYMPTOMS)
-    return diseases.symptom_table(warehouse.read(schemas.DISEASE_SHEETS))
+_WEEKLY_SERIES = r"""
+SELECT disease, try_cast(week_ending AS date) AS week_ending, total_occurrences
+FROM (
+    SELECT disease, week_ending, sum(occurrence_count) AS total_occurrences
+    FROM {occurrences_staging}
+    GROUP BY disease, week_ending
+)
+WHERE week_ending RLIKE r'^(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\z'
+    AND try_cast(week_ending AS date) IS NOT NULL
+"""
 
+# Identical dimension rows count once. The long texts are joined last, so that they are never
+# shuffled along with the counts. Keys are also compared by hash, for the reason in join_lookup.
+_MEGA_TABLE = """
+SELECT counts.*, labels.disease_label, texts.* EXCEPT (disease), states.* EXCEPT (state_name)
+FROM {occurrences_staging} counts
+JOIN (SELECT DISTINCT * FROM {census_data}) states
+    ON xxhash64(region_name) = xxhash64(state_name) AND region_name = state_name
+JOIN (SELECT DISTINCT string(disease_code) AS disease, disease_label FROM {disease_dic}) labels
+    ON xxhash64(counts.disease) = xxhash64(labels.disease) AND counts.disease = labels.disease
+JOIN {symptom} texts
+    ON xxhash64(counts.disease) = xxhash64(texts.disease) AND counts.disease = texts.disease
+"""
 
-def _mega_table(warehouse: Warehouse) -> DataFrame:
-    return marts.wide_table(
-        warehouse.read(schemas.STAGING),
-        warehouse.read(schemas.DICTIONARY),
-        _symptoms(warehouse),
-        warehouse.read(schemas.CENSUS),
-    )
+_SECTION_TEXTS = ", ".join(
+    f"try_element_at(filter(sections, s -> s.section_name = '{name}'), -1).section_text"
+    f" AS {name.lower()}"
+    for name in SECTIONS
+)
+_SYMPTOMS_FROM_SHEETS = f"""
+SELECT string(disease_code) AS disease, {_SECTION_TEXTS}
+FROM (
+    SELECT disease_code, max_by(sections, sheet_id) AS sections
+    FROM {{disease_sheets}}
+    GROUP BY disease_code
+)
+"""
 
+VIEWS = {WEEKLY_SERIES: View(_WEEKLY_SERIES), MEGA_TABLE: View(_MEGA_TABLE)}
+# Until such a table is first loaded, its name stands for what loading it would give.
+STAND_INS = {schemas.SYMPTOMS.name: View(_SYMPTOMS_FROM_SHEETS)}
 
-VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {
-    WEEKLY_SERIES: _weekly_series,
-    MEGA_TABLE: _mega_table,
-    schemas.SYMPTOMS.name: _symptoms,
-}
+PUBLIC_TABLES = (
+    schemas.STAGING,
+    schemas.DICTIONARY,
+    schemas.PREDICTIONS,
+    schemas.CENSUS,
+    schemas.SYMPTOMS,
+    schemas.DASHBOARD,
+    schemas.MODEL_RUNS,
+    schemas.MODEL_METRICS,
+    schemas.MODEL_PARAMETERS,
+)
+PUBLIC_NAMES = (*(spec.name for spec in PUBLIC_TABLES), *VIEWS)

@@ -1,14 +1,17 @@
 """Answering questions. Every reply here, the hostile ones included, is made up for the tests."""
 
 import json
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from casetide import plans, schemas
+from casetide.operators.deadlines import deadline
 from casetide.plans import questions
-from casetide.plans.warehouse import PUBLIC_NAMES
 from casetide.sources.warehouse import Warehouse
+from casetide.views import PUBLIC_NAMES
 from tests import awkward
 from tests.awkward import NOON
 from tests.support import assert_same_rows, staged
@@ -49,8 +52,17 @@ def as_replies(sql_texts):
     return [json.dumps({"SQL": text}) for text in sql_texts]
 
 
+def sleep_on_all_cores(spark, milliseconds: int, seconds_allowed: float) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    nap = f"reflect('java.lang.Thread', 'sleep', {milliseconds}L)"
+    sleepers = spark.range(0, cores, numPartitions=cores).selectExpr(nap)
+    with deadline(spark.sparkContext, seconds_allowed):
+        return len(sleepers.collect())
+
+
 def test_statements_run_together_give_what_each_gives_alone(ask, monkeypatch):
     monkeypatch.setattr(questions, "STATEMENTS_PER_WRITE", 10)
+    monkeypatch.setattr(questions, "CACHED_FROM", 3)
     values = ("'1'", '"2"', "'no such; disease -- '")
     sql_texts = [text.format(value) for text in QUERIES for value in values]
     warehouse, answers = ask(as_replies(sql_texts))
@@ -90,6 +102,10 @@ def test_bad_statements_get_an_outcome_and_harm_nothing(spark, ask):
         "SELECT * FROM census_data, (SELECT avg(income) m FROM census_data) WHERE income > m": (
             "answered"
         ),
+        "SELECT count(*) FROM census_data a JOIN census_data b ON a.income < b.income": "answered",
+        f"SELECT count(*) {COUNTS} JOIN census_data ON occurrence_count BETWEEN 0 AND income": (
+            "answered"
+        ),
         "SELECT * FROM model_runs": "no_rows",
         "SELECT 1 / 0 AS x": "answered",
         f"SELECT * {COUNTS} WHERE false": "no_rows",
@@ -125,6 +141,35 @@ def test_bad_statements_get_an_outcome_and_harm_nothing(spark, ask):
     assert dict(zip(expected, outcomes, strict=True)) == expected
 
 
+def test_runaway_and_oversized_statements_fail_alone(spark, ask):
+    everyone = "JOIN occurrences_staging {0} ON a.occurrence_count * 0 = {0}.occurrence_count * 0"
+    weeks = ", ".join(f"{name}.week_ending" for name in "abcd")
+    endless = f"""SELECT sum(aggregate(array({weeks}), 0L, (total, week) -> total + crc32(week)))
+        {COUNTS} a {" ".join(map(everyone.format, "bcd"))}"""
+    whole_table = f"SELECT collect_list(struct(*)) AS everything {COUNTS}"
+    sorted_whole = f"{whole_table} GROUP BY disease = '' ORDER BY count(*)"
+    harmless = [f"SELECT count(*) * 0 + {n} AS n {COUNTS}" for n in range(3)]
+    replies = as_replies([endless, whole_table, sorted_whole, *harmless])
+    cancelled, *others = ask(replies, deadline=8, max_row_bytes=999)[1].collect()
+    oversized, answered = others[:2], others[2:]
+    assert cancelled.outcome == "failed" and "deadline of 8 seconds" in cancelled.error
+    assert [(row.outcome, row.answer) for row in oversized] == [("failed", None)] * 2
+    assert all(row.error.endswith("999 are allowed") for row in oversized)
+    assert [row.answer for row in answered] == ['{"n":0}', '{"n":1}', '{"n":2}']
+    running = spark.sparkContext._jsc.sc().taskScheduler().runningTasksByExecutors()
+    assert running.values().head() == 0
+
+
+def test_waiting_for_cores_does_not_use_up_a_deadline(spark):
+    sleep_on_all_cores(spark, 1, 60)
+    with ThreadPoolExecutor() as pool:
+        hog = pool.submit(sleep_on_all_cores, spark, 600_000, 7)
+        time.sleep(1)
+        assert sleep_on_all_cores(spark, 1, 3) == spark.sparkContext.defaultParallelism
+        with pytest.raises(TimeoutError):
+            hog.result()
+
+
 def test_the_testers_replies_get_every_outcome_with_a_reason(spark, small_dir):
     answers = plans.trial_answers(spark, small_dir).collect()
     assert {row.outcome for row in answers} == {"answered", "no_rows", "refused", "failed"}

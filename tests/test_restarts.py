@@ -1,5 +1,6 @@
 """A job that is run again, or stopped and restarted, leaves the same tables as one clean run."""
 
+from datetime import date
 from functools import partial
 
 import pytest
@@ -9,7 +10,8 @@ from casetide.plans.loads_sql import WEEKLY_REPORT_ETL
 from casetide.plans.registry import REGISTRY_TABLES
 from casetide.plans.series_sql import TRAINING_SET_EXPORT
 from casetide.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, rows_of, run_sql, stop_after_each_write
+from tests.awkward import NOON
+from tests.support import assert_same_rows, report, rows_of, run_sql, staged, stop_after_each_write
 
 WRITTEN_BY = {
     plans.report_transform: [schemas.PARSED_REPORTS, schemas.REJECTED_FILES],
@@ -59,6 +61,21 @@ def test_the_weekly_chain_resumes_at_the_stage_that_failed(spark, awkward_dir, o
         assert_same_rows(new_rows[["model_id"]], model_ids * n_rows)
 
 
+def test_the_weekly_chain_adds_new_keys_to_the_totals_and_revises_nothing(spark, tables):
+    late = report("Ash\t90", "Elm\t5", "Total\t95", day="November 23, 2024")
+    fresh = report("Ash\t7", "Elm\t-", "Fir\t1", day="November 30, 2024")
+    data_dir = tables(
+        {
+            schemas.STAGING: staged("1", [2, 3]),
+            schemas.REPORT_FILES: [
+                (f"job/{name}_table1.txt", NOON, body) for name, body in zip("ab", (late, fresh))
+            ],
+        }
+    )
+    totals = plans.weekly_refresh(spark, data_dir)[["week_ending", "total_occurrences"]]
+    assert_same_rows(totals, [(date(2024, 11, day), n) for day, n in ((16, 2), (23, 8), (30, 8))])
+
+
 def test_a_run_after_a_finished_one_trains_new_models(spark, awkward_dir, output_dir):
     for _ in range(2):
         plans.weekly_train_and_predict(spark, awkward_dir, output_dir)

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetide import plans, schemas
-from casetide.operators import loads
+from casetide.operators import key_filter, loads
 from casetide.operators.frames import with_position
-from casetide.operators.joins import join_lookup, narrow_to
+from casetide.operators.joins import join_lookup, narrow_to, not_stored
 from casetide.plans.reports import landed_reports
 from casetide.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, settings
@@ -55,6 +55,34 @@ def test_narrowing_keeps_every_match_and_little_else(spark):
     assert kept.count() < 7000
 
 
+def shuffled_rows(plan) -> int:
+    """The rows that all exchanges of an executed plan have written."""
+    written = plan.metrics().get("shuffleRecordsWritten")
+    inputs = (plan.children().apply(i) for i in range(plan.children().size()))
+    return (written.get().value() if written.isDefined() else 0) + sum(map(shuffled_rows, inputs))
+
+
+def test_a_batch_of_millions_of_keys_does_not_shuffle_the_stored_ones(spark):
+    stored, batch = spark.range(20_000_000), spark.range(19_900_000, 23_000_000, numPartitions=2)
+    as_planned = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    with settings(spark, AS_IF_LARGE | as_planned):
+        absent = not_stored(batch, stored.selectExpr("id + 0 * id AS id"), ["id"]).groupBy().count()
+        assert absent.collect() == [(3_000_000,)]
+    # The batch, the blocks of the filter from both its tasks, the true matches, and a few others.
+    assert shuffled_rows(absent._jdf.queryExecution().executedPlan()) < 3_100_000 + 400_000
+
+
+def test_the_filter_grows_with_the_keys_but_never_beyond_its_bound(spark, monkeypatch):
+    sizes = [key_filter.blocks_for(n) for n in (0, 3200, 10**8, 10**9)]
+    assert sizes == [1, 100, key_filter.MAX_BLOCKS, None]
+    monkeypatch.setattr(key_filter, "MAX_BLOCKS", 2)
+    for n_keys in (200, 2000):
+        with settings(spark, AS_IF_LARGE):
+            absent = not_stored(spark.range(n_keys), spark.range(0, 5000, 2), ["id"])
+            assert ("Broadcast" in executed_plan(absent)) == (n_keys == 200)
+        assert_same_rows(absent, zip(range(1, n_keys, 2)))
+
+
 def test_positions_run_on_across_partitions(spark, skewed):
     with settings(spark, AS_IF_LARGE):
         numbered = with_position(skewed, ["key", "id"], "position")

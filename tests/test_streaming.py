@@ -38,10 +38,10 @@ def feed_in_pieces(spark, tmp_path, job, spec):
     rows = random.Random(3).sample(awkward.TABLES[spec], len(awkward.TABLES[spec]))
     folder = tmp_path / "data" / f"{spec.name}.parquet"
 
-    snapshots = {} if job is streaming.stream_report_ingest else {"snapshot_every": 1}
+    merging = {} if job is streaming.stream_report_ingest else {"merge_after": 2}
 
     def run():
-        return job(spark, data_dir, str(tmp_path / "output"), files_per_batch=1, **snapshots)
+        return job(spark, data_dir, str(tmp_path / "output"), files_per_batch=1, **merging)
 
     write_parquet(folder / "0.parquet", spec, rows[0::3])
     run()
@@ -105,6 +105,37 @@ def test_events_later_than_the_allowed_lateness_are_dropped(spark, tmp_path, out
     assert_same_rows(counts, [("case", date(2024, 3, 23), 1), ("case", date(2024, 3, 30), 2)])
 
 
+def test_a_watermark_keeps_the_state_small_across_a_restart(spark, tmp_path, output_dir):
+    def week(n: int) -> list[tuple]:
+        return [(10 * n + i, datetime(2024, 1, 1, i) + timedelta(weeks=n), "a") for i in range(10)]
+
+    def deliver_and_run(weeks: range):
+        for n in weeks:
+            path = tmp_path / "events.parquet" / f"{n}.parquet"
+            write_parquet(path, schemas.EVENTS, week(n) + week(max(n - 1, 0)))
+            os.utime(path, (0, 1_700_000_000 + n))
+        return streaming.stream_weekly_events(spark, str(tmp_path), output_dir, 1, "10 days")
+
+    def state_rows(batch: int) -> list[int]:
+        reader = spark.read.format("statestore").option("batchId", batch)
+        checkpoint = f"{output_dir}/_streams/event_windows"
+        return [reader.option("operatorId", i).load(checkpoint).count() for i in range(2)]
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        deliver_and_run(range(10))
+        counts, _ = stop_after_each_write(lambda: deliver_and_run(range(10, 20)))
+    assert_same_rows(counts, [("a", date(2024, 1, 6) + timedelta(weeks=n), 10) for n in range(20)])
+    assert state_rows(8) == state_rows(19) == [4, 40]
+
+
+def test_without_a_lateness_no_event_is_too_old(spark, tmp_path, output_dir):
+    for n, year in enumerate([9998, 2024, 1900]):
+        rows = [(n, datetime(year, 3, 30), "case")]
+        write_parquet(tmp_path / "events.parquet" / f"{n}.parquet", schemas.EVENTS, rows)
+        counts = streaming.stream_weekly_events(spark, str(tmp_path), output_dir)
+    assert sorted(row.week_ending.year for row in counts.collect()) == [1900, 2024, 9998]
+
+
 def test_event_weeks_ignore_the_session_time_zone(spark, awkward_dir):
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         counts = streaming.stream_weekly_events(spark, awkward_dir)
@@ -125,7 +156,7 @@ def test_the_writes_that_a_batch_reads_do_not_grow_with_history(
         return scan(table, writes, *more)
 
     monkeypatch.setattr(Table, "scan", counted_scan)
-    totals = streaming.stream_weekly_totals(spark, str(tmp_path), output_dir, 1, snapshot_every=4)
-    assert max(sizes) == 5
+    totals = streaming.stream_weekly_totals(spark, str(tmp_path), output_dir, 1, merge_after=4)
+    assert max(sizes) <= 6
     latest = zip(weeks, [*range(20), 19])
     assert_same_rows(totals.select("week_ending", "total_occurrences"), latest)

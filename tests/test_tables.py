@@ -1,16 +1,20 @@
 """Writes are all or nothing, and nothing is ever removed."""
 
+import logging
+import math
+import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from casetide import plans, schemas, streaming
 from casetide.schemas import TableSpec
 from casetide.session import shared_folder
-from casetide.sources.tables import Table
+from casetide.sources.tables import Table, n_to_merge
 from casetide.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, staged
 
@@ -71,6 +75,55 @@ def test_later_rows_supersede_earlier_ones_of_their_key(spark, rows, tables, out
     assert_same_rows(table.read(), expected)
 
 
+def test_rows_are_counted_while_they_are_written(spark, output_dir, caplog):
+    def n_jobs(work) -> int:
+        group = f"{output_dir}-{random.random()}"
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        work()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    warehouse = Warehouse(spark, "", output_dir)
+    findings = spark.range(0, 1234, numPartitions=3).selectExpr("string(id % 5) AS name", "id AS n")
+    bare = n_jobs(lambda: findings.hint("rebalance").write.parquet(f"{output_dir}/bare"))
+    with caplog.at_level(logging.WARNING, "casetide"):
+        assert n_jobs(lambda: warehouse.report(PLAIN, findings)) == bare
+    assert f"plain: {warehouse.read(PLAIN).count()}, listed in" in caplog.text
+    keyed = warehouse.table(KEYED)
+    assert keyed.append(findings, "once").count() == 1234
+    assert keyed.append(findings.limit(0), "once").count() == 1234
+    assert keyed.append(findings.where("n < 0")).count() == keyed.append(keyed.empty()).count() == 0
+
+
+@pytest.mark.parametrize("size_of", [lambda n: 100, lambda n: 7 * n % 13, lambda n: 5000 - n])
+def test_merging_like_sizes_keeps_both_reads_and_copying_logarithmic(size_of):
+    newest_first, n_copied = [], 0
+    for n in range(5000):
+        newest_first.insert(0, size_of(n))
+        if count := n_to_merge(newest_first, 8):
+            newest_first[:count] = [sum(newest_first[:count])]
+            n_copied += newest_first[0]
+        assert len(newest_first) <= 8 + math.log2(5000)
+    assert n_copied <= sum(newest_first) * math.log2(5000)
+
+
+def test_two_hundred_batches_never_rewrite_the_seed(spark, tables, output_dir):
+    table = Warehouse(spark, tables({PLAIN: [("seed", 0)]}), output_dir).table(PLAIN)
+    for n in range(200):
+        table.append(spark.sql(f"SELECT 'batch' AS name, {n} AS n"), f"batch_{n}")
+        table.merge_newest(16)
+    table.append(spark.sql("SELECT 'replayed' AS name, 3 AS n"), "batch_3")
+    assert_same_rows(table.read(), [("seed", 0), *(("batch", n) for n in range(200))])
+    assert table.reads_seed() and len(table.current_writes()) < 16
+    assert table.read_tagged("batch_19").count() == 11
+
+    ever_written = pq.read_table(list(Path(output_dir).rglob("part-*")), columns=["name"])["name"]
+    assert ever_written.unique().to_pylist() == ["batch"] and len(ever_written) < 4 * 200
+    n_folders = len(list(Path(table.folder).glob("write=*")))
+    assert len(table.unneeded_folders()) == n_folders - len(table.current_writes())
+
+
 def test_any_text_survives_as_a_folder_name(spark, rows, output_dir):
     names = ["", " ", "007", "a/b", "a=b", "~41", "%41", "+", "é§*?[x]", "..", "null", "1e3", "\n"]
     values = [(name, 1) for name in [*names, "__HIVE_DEFAULT_PARTITION__", "~~"]]

@@ -59,7 +59,9 @@ def test_published_models_are_read_back_and_used_later(spark, tables, tmp_path,
     model = {name: first[name] for name in published.columns[3:12]}
     assert first.forecasts == pytest.approx(list(by_hand.forecast(8, **model)))
 
-    assert len([path for path in folder.rglob("*") if path.is_file()]) == 4
+    assert len(list(folder.glob("models/*/*"))) == 8 and not (tmp_path / "name").exists()
+    in_folder = plans.latest_models(spark, str(tmp_path), model_dir=str(folder))
+    assert_same_rows(in_folder[["disease", "n_models"]], published[["disease", "n_models"]])
     runs = Warehouse(spark, data_dir, output_dir).read(schemas.MODEL_RUNS)
     ((path,),) = runs.where("disease_code = '1'").select("model_path").collect()
     metadata = json.loads(Path(path.replace(".model", "_metadata.json")).read_text())
