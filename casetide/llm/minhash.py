@@ -63,6 +63,10 @@ class MinHash:
         """The threshold test in whole numbers, for columns and arrays alike."""
         return n_shared * (self._above + self._below) >= (size + other_size) * self._above
 
+    def are_similar_sets(self, one: set, other: set) -> bool:
+        """The threshold test for two sets of shingles."""
+        return self.is_similar(len(one & other), len(one), len(other))
+
     def shingle_sets(self, words: Words, spans: Spans) -> tuple[np.ndarray, np.ndarray]:
         """The distinct 64-bit shingle hashes of all spans, and each span's bounds in them."""
         widths = np.minimum(spans.size, self.shingle_words)

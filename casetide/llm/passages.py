@@ -4,13 +4,11 @@ Three kinds of paragraph are hashed into buckets, and verified where they collid
 
 - Long lines get full MinHash bands. Similar ones form groups, and a group's lines stay only in
   its earliest document.
-- So do overlapping runs of lines, for passages that are spread over short ones. Two runs must
-  also open with the same shingle and close with the same shingle. Otherwise each would be similar
-  to the next, and one group would creep along a document and take its original lines too.
-- A passage pasted into the middle of a line makes no two lines, or runs of lines,
-  similar. So each window of ``min_words`` words counts as a paragraph too, with one band of one
-  minimum, and is cut where it is verbatim in an earlier document. Neighbouring windows share
+- A passage that is wrapped over short lines, or pasted into the middle of one, makes no two long
+  lines similar. So each window of ``min_words`` words counts as a paragraph too, with one band of
+  one minimum, and is cut where it is verbatim in an earlier document. Neighbouring windows share
   their minimum, so they travel together, about three rows per ``min_words`` words of text.
+- Windows that are nearly but not quite the same meet by their halves; see ``reworded``.
 """
 
 from __future__ import annotations
@@ -29,9 +27,10 @@ from casetide.llm import similarity
 from casetide.llm.batches import bounds_of, lists, map_slices, ranges, sliced_udf
 from casetide.llm.columns import WORD, doc_id, look_up, unused_name, with_texts
 from casetide.llm.minhash import MinHash
-from casetide.llm.similarity import FindSpans, text_key
+from casetide.llm.reworded import reworded_passages
+from casetide.llm.similarity import text_key
 from casetide.llm.storage import Store, scratch, stored
-from casetide.llm.words import Words, scramble
+from casetide.llm.words import Words, sliding_minimum
 from casetide.operators.joins import join_lookup
 
 _DOCUMENT = ["doc_id", "text_key"]
@@ -52,14 +51,14 @@ def remove_repeated_passages(
     """Every row, its ``text`` without the passages that a smaller doc_id has too.
 
     A passage has at least ``min_words`` words. It is a line that is similar to another by
-    ``minhash``, directly or through others, or a run of lines that is similar in this way to one
-    with the same first and last shingle, or any verbatim run of words. Case of A-Z and kinds of
-    white space make no difference within a passage. Repeats within a single document stay.
+    ``minhash``, directly or through others, or any verbatim run of words, or any run that is
+    similar to one that ``reworded`` aligns with it. Case of A-Z and kinds of white space make no
+    difference within a passage. Repeats within a single document stay.
 
     Adds ``removed_spans``, the ranges of code points whose deletion gives the new text, and
     ``n_removed_words``. A text that loses all its words becomes empty. Null, empty and short
     texts and rows without a doc_id pass unchanged. Rows that repeat a doc_id are each cut by
-    their own text, and take nothing from each other.
+    their own text, and take nothing from each other. An empty table gives an empty one.
     """
     if min_words < 1:
         raise ValueError("a passage needs at least one word")
@@ -69,7 +68,7 @@ def remove_repeated_passages(
         with scratch(docs.sparkSession) as store:
             lines = keep(_similar_lines(known, min_words, minhash, store))
         with scratch(docs.sparkSession) as store:
-            runs = keep(_similar_line_runs(known, min_words, minhash, store))
+            runs = keep(reworded_passages(known, min_words, minhash, store))
         with scratch(docs.sparkSession) as store:
             windows = _verbatim_windows(known, min_words, store)
             cuts = lines.union(runs).union(windows).groupBy(*_DOCUMENT)
@@ -80,60 +79,10 @@ def remove_repeated_passages(
 def _similar_lines(docs: DataFrame, min_words: int, minhash: MinHash, store: Store) -> DataFrame:
     long_lines = partial(Words.lines, min_words=min_words)
     sketches = store(similarity.sketch(docs, long_lines, minhash))
-    return _later_copies(docs, sketches, long_lines, minhash, store)
-
-
-def _similar_line_runs(
-    docs: DataFrame, min_words: int, minhash: MinHash, store: Store
-) -> DataFrame:
-    """The runs of lines that an earlier document nearly has, between the same two ends.
-
-    Only ends that enclose different words, and occur in several documents, need sketches.
-    Where they always enclose the same words, the verbatim windows find those.
-    """
-    line_runs = partial(Words.line_runs, min_words=min_words)
-    runs = store(
-        map_slices(
-            docs.select(doc_id(), text_key(), "text"),
-            "text",
-            partial(_ends_of_spans, find_spans=line_runs, width=minhash.shingle_words),
-            "doc_id long, text_key int, first int, size int, ends long, content long",
-        )
-    )
-    differ = (F.min("doc_id") < F.max("doc_id")) & (F.min("content") < F.max("content"))
-    varied = runs.groupBy("ends").agg(differ.alias("differ")).where("differ")
-    wanted = store(join_lookup(runs, varied, ["ends"]).select(*_CUT, "ends").distinct())
-    texts = store(with_texts(wanted.select("doc_id").distinct(), docs))
-    sketches = similarity.sketch(texts, line_runs, minhash).join(wanted, _CUT)
-    buckets = F.transform("buckets", lambda bucket: F.xxhash64(bucket, "ends"))
-    sketches = store(sketches.withColumn("buckets", buckets))
-    return _later_copies(texts, sketches, line_runs, minhash, store)
-
-
-def _later_copies(
-    docs: DataFrame, sketches: DataFrame, find_spans: FindSpans, minhash: MinHash, store: Store
-) -> DataFrame:
-    holders = similarity.first_holders(docs, sketches, find_spans, minhash, store)
+    holders = similarity.first_holders(docs, sketches, long_lines, minhash, store)
     return join_lookup(sketches, holders, ["digest"]).where("doc_id > first_doc").select(*_CUT)
 
 
-def _ends_of_spans(rows: pa.RecordBatch, find_spans: FindSpans, width: int) -> dict:
-    """Per span, a hash of its first and last ``width`` words, and one of all its words."""
-    words = Words(rows["text"])
-    spans = find_spans(words)
-    widths = np.minimum(spans.size, width)
-    opening = words.hash_of(spans.first, widths)
-    closing = words.hash_of(spans.first + spans.size - widths, widths)
-    return {
-        "doc_id": rows["doc_id"].take(spans.row),
-        "text_key": rows["text_key"].take(spans.row),
-        "first": spans.first - words.bounds[spans.row],
-        "size": spans.size,
-        "ends": (scramble(opening) + closing).view(np.int64),
-        "content": words.hash_of(spans.first, spans.size).view(np.int64),
-    }
-
-
 def _verbatim_windows(docs: DataFrame, width: int, store: Store) -> DataFrame:
     """The windows of ``width`` words, or runs of them, that an earlier document has too.
 
@@ -192,20 +141,12 @@ def _repeats_within_runs(texts: DataFrame, width: int, store: Store) -> DataFram
     )
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _runs_of_windows(rows: pa.RecordBatch, width: int) -> dict:
     """Stretches of successive windows that have the same least shingle, which is their bucket."""
     words, shingle_words = Words(rows["text"]), max(1, width // 3)
     shingles = words.hash_of(np.arange(len(words.hashes) - shingle_words + 1), shingle_words)
     starts = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - width + 1, 0))
-    minima = _sliding_minimum(shingles, width - shingle_words + 1)[starts]
+    minima = sliding_minimum(shingles, width - shingle_words + 1)[starts]
     opens_run = np.isin(starts, words.bounds)
     opens_run[1:] |= minima[1:] != minima[:-1]
     n_windows = np.diff(np.flatnonzero(opens_run), append=len(starts))

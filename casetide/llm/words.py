@@ -31,6 +31,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` successive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 
@@ -68,26 +77,6 @@ class Words:
         long_enough = sizes >= min_words
         return self.spans((self._line_ends - sizes)[long_enough], sizes[long_enough])
 
-    def line_runs(self, min_words: int) -> Spans:
-        """Runs of whole lines that have at least ``min_words`` words. They may overlap.
-
-        These are the shortest run that starts with each line, the shortest that ends with it, and
-        each wrapped paragraph: all the short lines between two blank or long ones.
-        """
-        sizes = np.diff(self._line_ends, prepend=0)
-        breaks = bounds_of(sizes)
-        ahead = np.searchsorted(breaks, breaks + min_words).clip(max=len(sizes))
-        back = (np.searchsorted(breaks, breaks - min_words, "right") - 1).clip(min=0)
-        apart = (sizes == 0) | (sizes >= min_words)
-        edges = np.unique(np.concatenate([self.bounds, breaks[:-1][apart], breaks[1:][apart]]))
-        first = np.concatenate([breaks, breaks[back], edges[:-1]])
-        end = np.concatenate([breaks[ahead], breaks, edges[1:]])
-        stride = len(self.hashes) + 1
-        first, end = np.divmod(np.unique((first * stride + end)[end - first >= min_words]), stride)
-        runs = self.spans(first, end - first)
-        in_one_text = end <= self.bounds[runs.row + 1]
-        return Spans(*(values[in_one_text] for values in runs))
-
     def spans(self, first: np.ndarray, size: np.ndarray) -> Spans:
         """These runs of at least one word, with the texts that they lie in."""
         return Spans(np.searchsorted(self.bounds, first, "right") - 1, first, size)

@@ -1,5 +1,8 @@
 """Removal of repeated passages, against plain loops over all lines and windows."""
 
+from difflib import SequenceMatcher
+from itertools import combinations, combinations_with_replacement
+
 import pyarrow.parquet as pq
 
 from casetide.llm import jobs
@@ -9,26 +12,30 @@ from tests.llm.corpus import edited, frame, prose, words_of
 from tests.support import assert_same_rows, settings
 
 
-def runs_of_lines(text: str | None, width: int) -> set[tuple[int, int]]:
-    breaks, runs, paragraph = [0], set(), 0
-    for line in [*(text or "").split("\n"), ""]:
-        size = len(words_of(line))
-        if not 0 < size < width:
-            runs.add((paragraph, breaks[-1]))
-            paragraph = breaks[-1] + size
-        breaks.append(breaks[-1] + size)
-    for here in breaks:
-        runs.add((here, min((end for end in breaks if end - here >= width), default=here)))
-        runs.add((max((start for start in breaks if here - start >= width), default=here), here))
-    return {(start, end) for start, end in runs if end - start >= width}
+def aligned_near_copies(docs: dict[int, str | None], width: int = 50) -> set[tuple[int, int]]:
+    """The words in stretches that are similar to one of any earlier document, by all pairs."""
+    shingles = {}
+    for doc_id, words in zip(docs, map(corpus.folded_words, docs.values())):
+        shingles[doc_id] = [hash(tuple(words[i : i + 5])) for i in range(len(words) - 4)]
+    sets, cut = {doc_id: set(own) for doc_id, own in shingles.items()}, set()
+    for earlier, later in combinations(sorted(docs), 2):
+        if len(sets[earlier] & sets[later]) >= width // 2:
+            one, other = shingles[later], shingles[earlier]
+            blocks = SequenceMatcher(None, one, other, autojunk=False).get_matching_blocks()[:-1]
+            for first, last in combinations_with_replacement(blocks, 2):
+                a, b = one[first.a : last.a + last.size], other[first.b : last.b + last.size]
+                long_enough = min(len(a), len(b)) + 4 >= width
+                if long_enough and corpus.similar_pairs({0: set(a), 1: set(b)}, 80):
+                    cut.update((later, k) for k in range(first.a, first.a + len(a) + 4))
+    return cut
 
 
 def wrapped(words: list[str], per_line: int) -> str:
     return "\n".join(" ".join(words[i : i + per_line]) for i in range(0, len(words), per_line))
 
 
-def surviving_words(docs: dict[int, str | None], width: int = 50) -> dict[int, list[str]]:
-    cut, first_seen, lines, runs = set(), {}, {}, {}
+def repeated_windows_and_lines(docs: dict[int, str | None], width: int = 50) -> set[tuple]:
+    cut, first_seen, lines = set(), {}, {}
     for doc_id, text in sorted(docs.items()):
         words, start = corpus.folded_words(text), 0
         for i in range(len(words) - width + 1):
@@ -39,27 +46,31 @@ def surviving_words(docs: dict[int, str | None], width: int = 50) -> dict[int, l
             if end - start >= width:
                 lines[doc_id, start, end] = corpus.shingles_of(line, 5)
             start = end
-        for start, end in runs_of_lines(text, width):
-            alike = runs.setdefault((*words[start : start + 5], *words[end - 5 : end]), {})
-            alike[doc_id, start, end] = {tuple(words[i : i + 5]) for i in range(start, end - 4)}
-    for sets in (lines, *runs.values()):
-        least = corpus.smallest_reachable(sets, corpus.similar_pairs(sets, 80))
-        for (doc_id, start, end), (first_doc, _, _) in least.items():
-            if first_doc < doc_id:
-                cut.update((doc_id, k) for k in range(start, end))
-    return {
-        doc_id: [word for k, word in enumerate(words_of(text)) if (doc_id, k) not in cut]
-        for doc_id, text in docs.items()
-    }
+    least = corpus.smallest_reachable(lines, corpus.similar_pairs(lines, 80))
+    for (doc_id, start, end), (first_doc, _, _) in least.items():
+        if first_doc < doc_id:
+            cut.update((doc_id, k) for k in range(start, end))
+    return cut
 
 
 def assert_cut_as_by_brute_force(result, docs):
-    expected, rows = surviving_words(docs), result.collect()
-    assert {row.doc_id: words_of(row.text) for row in rows} == expected
-    assert len(rows) == len(docs) and any(row.n_removed_words for row in rows)
+    rows = result.collect()
+    cut = {
+        (row.doc_id, k)
+        for row in rows
+        for span in row.removed_spans
+        for k in range(*(len(words_of(docs[row.doc_id][:end])) for end in span))
+    }
+    certain = repeated_windows_and_lines(docs)
+    reworded = aligned_near_copies(docs) - certain
+    assert certain and not certain - cut and not cut - certain - reworded
+    assert len(cut & reworded) >= 0.9 * len(reworded)
+    assert len(rows) == len(docs)
     for row in rows:
         text = docs[row.doc_id]
-        assert row.n_removed_words == len(words_of(text)) - len(expected[row.doc_id])
+        left = [word for k, word in enumerate(words_of(text)) if (row.doc_id, k) not in cut]
+        assert words_of(row.text) == left
+        assert row.n_removed_words == len(words_of(text)) - len(left)
         for start, end in reversed(row.removed_spans):
             text = text[:start] + text[end:]
         assert text == row.text
@@ -105,6 +116,8 @@ def test_reworded_passages_over_short_lines_go_and_their_neighbours_stay(spark):
         *((text, text) for text in [*originals, too_different]),
         (f"mine\n{three_lines(changed(sixty, 30))}\nalso mine", "mine\nalso mine"),
         (three_lines(changed(sixty, 49)), ""),
+        (wrapped(changed(sixty, 0, 31), 30), "changed0"),
+        (f"my words {' '.join(changed(long[20:110], 45))} go on", "my words go on"),
         (f"top\n{wrapped(changed(long, 47, 96), 12)}\nend", "top\nend"),
         (f"title\n\n{wrapped([*long[:45], 'new', *long[45:94], *long[95:]], 7)}", "title"),
         ("\n".join(table), "\n".join(table[20:])),
