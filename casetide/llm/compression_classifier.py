@@ -10,7 +10,7 @@ on the other, and a text's log odds are the mean of both pairs' verdicts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,8 +20,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetide.llm.batches import sliced_udf
-from casetide.llm.columns import doc_id, let, seeded_sample, text_or_empty, usable_labels
+from casetide.llm.batches import map_batches, sliced_udf
+from casetide.llm.columns import doc_id, seeded_sample, text_or_empty, usable_labels
 from casetide.llm.storage import scratch
 
 BLOCK_BYTES = 1024
@@ -61,23 +61,21 @@ def fit(
     label: str = "quality",
     max_sample: int = 20_000,
     seed: int = 0,
-    max_blocks: int = 4096,
-    blocks_per_document: int = 2,
+    dictionary_sample: int = 2000,
 ) -> CompressionClassifier:
     """Learn from a seeded sample of at most ``max_sample`` labelled documents.
 
-    A dictionary is trained on at most ``max_blocks`` blocks of ``BLOCK_BYTES``, which are all the
-    text that leaves the executors. They are drawn from anywhere in the sampled texts, and at most
-    ``blocks_per_document`` from each, so that no long one dominates. Calibration reads whole texts.
+    Each dictionary is trained, in a task, on the whole texts of at most ``dictionary_sample`` of
+    them. Calibration reads the whole texts of all of them.
 
     Labels other than 1 (good) and 0, contradictory labels and empty texts are ignored, and a
     repeated doc_id counts once. Without two examples of each class, every text scores the smoothed
     share of good labels: 0.5 if there are no labels at all.
     """
-    if min(max_sample, max_blocks, blocks_per_document) < 1:
+    if min(max_sample, dictionary_sample) < 1:
         raise ValueError("the bounds of the sample must be positive")
     texts = docs.select(doc_id(), "text")
-    train = partial(_dictionary, max_blocks=max_blocks, blocks_per_document=blocks_per_document)
+    train = partial(_dictionary, n_rows=dictionary_sample)
     with scratch(docs.sparkSession) as store:
         labelled = usable_labels(labels, label).join(texts.select("doc_id").distinct(), "doc_id")
         chosen = seeded_sample(store(labelled), "doc_id", max_sample, seed).toArrow()
@@ -97,7 +95,8 @@ def fit(
 def score(docs: DataFrame, model: CompressionClassifier) -> DataFrame:
     """Add each whole text's ``score``, the probability that it is good.
 
-    A null or empty text tells nothing, and scores the share of good labels. No row is shuffled.
+    A null or empty text tells nothing, and scores the share of good labels. Repeated rows score
+    alike, and an empty table gives an empty one. No row is shuffled.
     """
     if not model.pairs:
         return docs.withColumn("score", F.lit(model.good_share))
@@ -159,24 +158,27 @@ def _content() -> Column:
     return text_or_empty().cast("binary")
 
 
-def _dictionary(examples: DataFrame, max_blocks: int, blocks_per_document: int) -> bytes:
-    """Train on blocks drawn from anywhere in the examples. Too few of them serve as they are."""
+def _blocks(content: bytes) -> list[bytes]:
+    return [content[i : i + BLOCK_BYTES] for i in range(0, len(content), BLOCK_BYTES)]
 
-    def drawn_blocks(data: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.length(data), F.lit(BLOCK_BYTES))
-        lots = F.transform(starts, lambda s: F.struct(F.xxhash64("doc_id", s), s.alias("start")))
-        drawn = F.slice(F.sort_array(lots), 1, blocks_per_document)
-        return F.transform(drawn, lambda lot: F.substring(data, lot["start"], BLOCK_BYTES))
 
-    blocks = let(_content(), drawn_blocks)
-    offered = examples.select("doc_id", F.posexplode(blocks).alias("turn", "block"))
-    taken = offered.orderBy("turn", F.xxhash64("doc_id")).limit(max_blocks).collect()
-    samples = [bytes(row.block) for row in taken]
-    try:
-        trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8, level=_LEVEL)
-    except zstandard.ZstdError:
-        return b"".join(samples)[:DICTIONARY_BYTES]
-    return trained.as_bytes()
+def _dictionary(examples: DataFrame, n_rows: int) -> bytes:
+    """Train on all blocks of some examples. Too little text to train on serves whole instead."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        rows = sorted(row for batch in batches for row in zip(*batch.to_pydict().values()))
+        blocks = [block for _, content in rows for block in _blocks(content)]
+        try:
+            trained = zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=256, d=8, level=_LEVEL)
+            yield {"dictionary": [trained.as_bytes()]}
+        except zstandard.ZstdError:
+            if sum(map(len, blocks)) > DICTIONARY_BYTES:
+                raise
+            yield {"dictionary": [b"".join(blocks)]}
+
+    drawn = seeded_sample(examples, "doc_id", n_rows, 1).select(F.xxhash64("doc_id"), _content())
+    found = map_batches(drawn.toDF("draw", "content").coalesce(1), train, "dictionary binary")
+    return b"".join(row.dictionary for row in found.collect())
 
 
 def _bytes_saved(contents: list[bytes], good: bytes, bad: bytes) -> np.ndarray:
@@ -190,7 +192,6 @@ def _sizes(contents: list[bytes], dictionary: bytes) -> np.ndarray:
     )
 
     def size(content: bytes) -> int:
-        starts = range(0, len(content), BLOCK_BYTES)
-        return sum(len(compressor.compress(content[i : i + BLOCK_BYTES])) for i in starts)
+        return sum(len(compressor.compress(block)) for block in _blocks(content))
 
     return np.fromiter(map(size, contents), np.int64, len(contents))

@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from casetide.llm import compression_classifier, jobs
@@ -71,14 +72,33 @@ def test_without_both_classes_all_score_the_share_of_good_labels(spark, n_docs,
     assert_same_rows(scored.select("score"), [(expected,)] * n_docs)
 
 
-def test_dictionaries_learn_from_no_more_blocks_than_allowed(spark):
-    docs = frame(spark, [(i, prose(i, 900) if i % 2 else junk(i, 900)) for i in range(20)])
-    labels = frame(spark, [(i, i % 2) for i in range(20)], LABELS)
-    model = compression_classifier.fit(docs, labels, max_blocks=2)
-    sizes = [len(dictionary) for pair in model.pairs for dictionary in (pair.good, pair.bad)]
-    assert len(sizes) == 4 and max(sizes) <= 2 * compression_classifier.BLOCK_BYTES
+def test_dictionaries_and_scores_equal_those_of_plain_zstandard_calls(spark):
+    def blocks(text: str) -> list[bytes]:
+        return [text.encode()[i : i + 1024] for i in range(0, len(text.encode()), 1024)]
+
+    def compressed(text: str, dictionary: bytes) -> int:
+        known = zstandard.ZstdCompressionDict(dictionary)
+        compressor = zstandard.ZstdCompressor(3, known, write_dict_id=False)
+        return sum(len(compressor.compress(block)) for block in blocks(text))
+
+    def log_odds(text: str, pair) -> float:
+        saved = compressed(text, pair.bad) - compressed(text, pair.good)
+        margin = (saved + 200 * pair.typical_margin) / (len(text.encode()) + 200)
+        return pair.slope * margin + pair.intercept
+
+    texts = [prose(i, 4000) if i % 2 else junk(i, 4000) for i in range(12)]
+    docs, labels = frame(spark, enumerate(texts)), frame(spark, enumerate([0, 1] * 6), LABELS)
+    model = compression_classifier.fit(docs, labels, dictionary_sample=1)
+    of_whole_texts = {
+        zstandard.train_dictionary(2**16, blocks(text), k=256, d=8, level=3).as_bytes(): i % 2
+        for i, text in enumerate(texts)
+    }
+    assert [(of_whole_texts[p.good], of_whole_texts[p.bad]) for p in model.pairs] == [(1, 0)] * 2
+    odds = np.array([[log_odds(text, pair) for pair in model.pairs] for text in texts]).mean(1)
+    scored = compression_classifier.score(docs, model).select("doc_id", "score")
+    assert_same_rows(scored, enumerate((1 / (1 + np.exp(-odds))).tolist()))
     with pytest.raises(ValueError, match="positive"):
-        compression_classifier.fit(docs, labels, blocks_per_document=0)
+        compression_classifier.fit(docs, labels, dictionary_sample=0)
 
 
 def test_platt_scaling_recovers_a_logistic_curve_and_survives_ties():
