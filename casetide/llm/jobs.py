@@ -56,6 +56,7 @@ SOURCE_DOMAINS = {
     "src6": "science",
 }
 DOMAIN_WEIGHTS = {"web": 0.7, "books": 0.15, "science": 0.15}
+OTHER_DOMAIN_WEIGHT = 0.05
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 OTHER_LANGUAGE_WEIGHT = 0.02
 
@@ -79,13 +80,18 @@ def with_quality_scores(docs: DataFrame, labels: DataFrame, max_sample: int = 20
 def mixed_by_house_recipe(
     docs: DataFrame, total_tokens: int | None = None, max_epochs: float = 2.0, seed: int = 0
 ) -> DataFrame:
-    """Mix the documents by domain, then language, then source, counting words as tokens."""
+    """Mix the documents by domain, then language, then source, counting words as tokens.
+
+    A document without a ``domain`` of its own gets that of its source.
+    """
     levels = {
-        "domain": mixing.by_value("domain", DOMAIN_WEIGHTS, 0.0),
+        "domain": mixing.by_value("domain", DOMAIN_WEIGHTS, OTHER_DOMAIN_WEIGHT),
         "lang": mixing.by_value("lang", LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT),
         "source": F.lit(1.0),
     }
-    with_domains = docs.withColumn("domain", mixing.by_value("source", SOURCE_DOMAINS, "web"))
+    given = [F.col("domain").cast("string")] if "domain" in docs.columns else []
+    domain = F.coalesce(*given, mixing.by_value("source", SOURCE_DOMAINS, "web"))
+    with_domains = docs.withColumn("domain", domain)
     return mixing.mix(with_domains, mixing.Recipe(levels, total_tokens, max_epochs, seed))
 
 

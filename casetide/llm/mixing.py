@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from casetide.llm.columns import WORD, doc_id, look_up, text_or_empty, unused_name
 from casetide.llm.storage import Store, scratch, stored
+from casetide.operators.frames import with_position
 from casetide.operators.joins import join_lookup
 
 
@@ -58,7 +59,8 @@ def mix(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None) -> Data
     leaf exceeds its budget by less than its last one.
 
     Null is a value like any other at every level. Documents without tokens are never drawn.
-    Repeated rows all count, and are drawn together.
+    Repeated rows all count and stand side by side in an epoch, which may end among them. An empty
+    table gives an empty one.
     """
     with scratch(docs.sparkSession) as store:
         sizes = store(_sizes(docs, recipe, n_tokens))
@@ -71,25 +73,42 @@ def mix(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None) -> Data
             )
         )
         ends = _ends_of_last_epochs(sizes, leaves.where("rest > 0"), recipe.seed)
-        plan = stored(leaves.join(ends, "path", "left").select("path", "full_epochs", "last_draw"))
-
-    times = unused_name("times")
-
-    def times_drawn(leaf: Column) -> dict[str, Column]:
-        once_more = _draw(recipe.seed, leaf["full_epochs"], _identity()) <= leaf["last_draw"]
-        return {times: (leaf["full_epochs"] + F.when(once_more, 1).otherwise(0)).cast("int")}
+        plan = stored(leaves.join(ends, "path", "left").drop("n_docs", "rest"))
+
+    times, leaf = unused_name("times"), unused_name("leaf")
+    rows = look_up(docs, {"path": _path(recipe)}, plan, lambda found: {leaf: found})
+    full_epochs, last_draw = F.col(leaf)["full_epochs"], F.col(leaf)["last_draw"]
+    draw = _draw(recipe.seed, full_epochs, _identity())
+    once_more = F.when(draw <= last_draw, 1).otherwise(0)
+    rows = rows.withColumn(times, (full_epochs + once_more).cast("int"))
+    if not plan.where("n_surplus > 0").isEmpty():
+        is_tied = F.coalesce((draw == last_draw) & (F.col(leaf)["n_surplus"] > 0), F.lit(False))
+        rows = rows.where(~is_tied).union(_without_surplus(rows.where(is_tied), leaf, times))
 
     epochs = F.when(F.col("n_tokens") > 0, F.sequence(F.lit(0), F.col(times) - 1))
     return (
-        look_up(docs, {"path": _path(recipe)}, plan, times_drawn)
-        .where(F.col(times) > 0)
+        rows.where(F.col(times) > 0)
         .withColumn("n_tokens", _measure(n_tokens))
         .withColumn("epoch", F.explode(epochs))
         .withColumn("draw", _draw(recipe.seed, F.col("epoch"), _identity()))
-        .drop(times)
+        .drop(times, leaf)
     )
 
 
+def _without_surplus(copies: DataFrame, leaf: str, times: str) -> DataFrame:
+    """Number the copies among which each leaf's budget ends, and draw the surplus once less."""
+    path, row, place = (unused_name(stem) for stem in ("path", "row", "place"))
+    told_apart = {path: F.col(leaf)["path"], row: F.monotonically_increasing_id()}
+    numbered = with_position(stored(copies.withColumns(told_apart)), [path, row], place)
+    starts = numbered.groupBy(path).agg(F.min(place).alias("start"))
+
+    def fewer(found: Column) -> dict[str, Column]:
+        is_surplus = F.col(place) - found["start"] < F.col(leaf)["n_surplus"]
+        return {times: F.col(times) - is_surplus.cast("int")}
+
+    return look_up(numbered, {path: F.col(path)}, starts, fewer).drop(path, row, place)
+
+
 def _measure(n_tokens: Column | None) -> Column:
     words = F.regexp_count(text_or_empty(), F.lit(WORD))
     return (words if n_tokens is None else n_tokens).cast("long")
@@ -171,18 +190,22 @@ def _ends_of_last_epochs(sizes: DataFrame, leaves: DataFrame, seed: int) -> Data
 
     A leaf of n documents is cut into the square root of n ranges of draws. One running total
     finds the range, and another the document in it, so that no task sorts a whole leaf.
+    ``n_surplus`` is the number of that document's copies that are not needed.
     """
     draw = _draw(seed, F.col("full_epochs"), F.col("identity"))
     drawn = join_lookup(sizes, leaves, ["path"]).withColumns(
         {"draw": draw, "range": F.floor(draw / 2.0**63 * F.ceil(F.sqrt("n_docs")))}
     )
-    in_range = join_lookup(drawn.drop("rest"), _reaching_rest(drawn, "range"), ["path", "range"])
-    return _reaching_rest(in_range, "draw").select("path", F.col("draw").alias("last_draw"))
+    last_ranges = _reaching_rest(drawn, "range").select("path", "range", "rest")
+    in_range = join_lookup(drawn.drop("rest"), last_ranges, ["path", "range"])
+    surplus = F.expr("(n_tokens - rest) div ceil(n_tokens / n_rows) AS n_surplus")
+    return _reaching_rest(in_range, "draw").select("path", F.expr("draw AS last_draw"), surplus)
 
 
 def _reaching_rest(drawn: DataFrame, step: str) -> DataFrame:
     """The step in which each leaf's running total reaches ``rest``, and what is left for it."""
-    totals = drawn.groupBy("path", "rest", step).agg(F.sum("n_tokens").alias("n_tokens"))
+    sizes = F.sum("n_tokens").alias("n_tokens"), F.count("*").alias("n_rows")
+    totals = drawn.groupBy("path", "rest", step).agg(*sizes)
     earlier = F.sum("n_tokens").over(Window.partitionBy("path").orderBy(step)) - F.col("n_tokens")
     left = totals.withColumn("rest", F.col("rest") - earlier)
-    return left.where("rest BETWEEN 1 AND n_tokens").drop("n_tokens")
+    return left.where("rest BETWEEN 1 AND n_tokens")

@@ -77,6 +77,20 @@ def test_odd_rows_and_clashing_columns(spark):
     assert mix(frame(spark, [], SCHEMA), Recipe(levels(), 100)).collect() == []
 
 
+def test_a_budget_may_end_among_copies_of_one_row(spark):
+    rows = [(1, "a b c d e", "en", "a")] * 1000 + [(2, "a b c", "de", "a")] * 500
+    docs = corpus.with_clashes(frame(spark, rows, SCHEMA), "path", "start")
+    mixture = mix(docs, Recipe(levels(), 100))
+    assert_same_rows(mixture.groupBy("lang").sum("n_tokens"), [("en", 75), ("de", 27)])
+    assert not corpus.runs_python(mixture)
+
+
+def test_a_given_domain_is_used(spark):
+    rows = [(1, "a", "en", "src9", "books"), (2, "b", "en", "src4", None)]
+    mixture = jobs.mixed_by_house_recipe(frame(spark, rows, f"{SCHEMA}, domain string"))
+    assert_same_rows(mixture.select("doc_id", "domain"), [(1, "books"), (2, "science")])
+
+
 def test_the_job_comes_close_to_the_house_weights(spark, sample_dir):
     words = Counter()
     for row in jobs.source_mixture(spark, sample_dir).collect():
