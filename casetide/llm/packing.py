@@ -1,14 +1,16 @@
 """Packing documents into rows of a fixed number of token ids, by best-fit decreasing.
 
-See Ding et al., "Fewer Truncations Improve Language Modeling" (2024). Each task tokenizes its own
-documents and packs them a pool at a time, so nothing is shuffled and no key can be hot. A pool of
-a few thousand rows wastes hardly more room than packing the whole corpus at once would.
+See Ding et al., "Fewer Truncations Improve Language Modeling" (2024). Documents are dealt into
+groups by a seeded hash, and a task tokenizes and packs each group a bounded pool at a time. A pool
+of a few thousand rows wastes hardly more room than packing the whole corpus at once would.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -26,9 +28,13 @@ from casetide.llm.batches import (
     slices,
 )
 from casetide.llm.bpe import SLICE_BYTES, Tokenizer
+from casetide.llm.columns import doc_id
 
+# A segment takes as much memory besides its ids as this many ids do.
+_SEGMENT_TOKENS = 64
+_MAX_TASKS = 2**18
 _SEQUENCES = (
-    "n_tokens int, n_padding int, input_ids binary, position_ids binary, "
+    "sequence_id long, n_tokens int, n_padding int, input_ids binary, position_ids binary, "
     "cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<long>"
 )
 
@@ -36,6 +42,7 @@ _SEQUENCES = (
 class Segment(NamedTuple):
     """A document's ids from ``offset`` on, as many as one row can take."""
 
+    group: int
     doc_id: int | None
     offset: int
     ids: np.ndarray
@@ -85,7 +92,12 @@ def best_fit_decreasing(sizes: Sequence[int], length: int) -> list[list[int]]:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: Tokenizer, length: int = 2048, pool_tokens: int = 2**22
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    length: int = 2048,
+    pool_tokens: int = 2**22,
+    group_rows: int = 2048,
+    seed: int = 0,
 ) -> DataFrame:
     """A row per training sequence of ``length`` ids.
 
@@ -98,18 +110,29 @@ def pack_documents(
     segment and are 0 in the padding. Segment ``i`` runs from ``cu_seqlens[i]`` to
     ``cu_seqlens[i + 1]`` and holds the ids of ``doc_ids[i]`` from ``doc_offsets[i]`` on.
 
-    Which documents share a row, and so ``sequence_id``, follows the partitions of ``docs``.
+    Groups have about ``group_rows`` documents. Which of them share a row, and its ``sequence_id``,
+    follows from the rows and the ``seed``, not from their partitions. An empty table gives no rows.
     """
     if length < 1:
         raise ValueError("a sequence needs room for at least one id")
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for pool in _pools(_segments(batches, tokenizer, length), pool_tokens):
-            yield _sequences(pool, length, padding_id=tokenizer.n_ids)
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    packed = map_batches(texts, pack_partition, _SEQUENCES)
-    return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
+        for group, segments in groupby(_segments(batches, tokenizer, length), lambda s: s.group):
+            next_id = group << 32
+            for pool in _pools(segments, pool_tokens):
+                packed = _sequences(pool, length, padding_id=tokenizer.n_ids)
+                yield {"sequence_id": next_id + np.arange(len(packed["n_tokens"])), **packed}
+                next_id += len(packed["n_tokens"])
+
+    n_groups = max(1, math.ceil(docs.count() / group_rows))
+    texts = (
+        docs.select(doc_id(), "text")
+        .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
+        .withColumn("group", F.pmod("draw", F.lit(n_groups)))
+        .repartitionById(min(n_groups, _MAX_TASKS), F.col("group").cast("int"))
+        .sortWithinPartitions("group", "draw")
+    )
+    return map_batches(texts, pack_partition, _SEQUENCES)
 
 
 def write_sequences(sequences: DataFrame, path: str) -> DataFrame:
@@ -154,17 +177,18 @@ def _segments(
         for part in slices(batch["text"], SLICE_BYTES):
             encoded = tokenizer.encode_array(batch["text"][part])
             each = np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:-1])
-            for doc_id, text_ids in zip(batch["doc_id"][part].to_pylist(), each):
+            owners = zip(*(batch[name][part].to_pylist() for name in ("group", "doc_id")))
+            for owner, text_ids in zip(owners, each):
                 ids = np.concatenate([text_ids, end])
                 for offset in range(0, len(ids), length):
-                    yield Segment(doc_id, offset, ids[offset : offset + length])
+                    yield Segment(*owner, offset, ids[offset : offset + length])
 
 
 def _pools(segments: Iterable[Segment], pool_tokens: int) -> Iterator[list[Segment]]:
     pool, n_tokens = [], 0
     for segment in segments:
         pool.append(segment)
-        n_tokens += len(segment.ids)
+        n_tokens += len(segment.ids) + _SEGMENT_TOKENS
         if n_tokens >= pool_tokens:
             yield pool
             pool, n_tokens = [], 0

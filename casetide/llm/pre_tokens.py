@@ -7,7 +7,7 @@ import sys
 from functools import cache
 
 import numpy as np
-import regex
+import tiktoken
 
 # Pre-tokens: English contractions, runs of letters, digits or other signs, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -18,13 +18,19 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 @cache
 def character_kinds() -> np.ndarray:
-    """For every code point, which of the pattern's four classes it belongs to."""
+    """For every code point, which of the pattern's four classes it belongs to.
+
+    Each version of Unicode adds letters, and pattern libraries differ in theirs. So the classes
+    are read off tiktoken's: given a class as its pattern, it passes over all other characters.
+    """
     codes = np.arange(sys.maxunicode + 1, dtype="<u4")
-    everything = codes.tobytes().decode("utf-32-le", "surrogatepass")
+    everything = codes.tobytes().decode("utf-32-le", "ignore")
+    byte_ranks = {bytes([byte]): byte for byte in range(256)}
     kinds = np.full(len(codes), _OTHER, np.uint8)
-    for kind, run in {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _SPACE: r"\s+"}.items():
-        for match in regex.finditer(run, everything):
-            kinds[match.start() : match.end()] = kind
+    for kind, name in {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _SPACE: r"\s"}.items():
+        sieve = tiktoken.Encoding("", pat_str=name, mergeable_ranks=byte_ranks, special_tokens={})
+        members = bytes(sieve.encode_ordinary(everything)).decode()
+        kinds[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
     return kinds
 
 

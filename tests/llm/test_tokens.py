@@ -1,6 +1,7 @@
 """Byte-level BPE against the tiktoken library, and packing against plain loops and its inverse."""
 
 import random
+import sys
 from collections import Counter
 from hashlib import sha256
 from itertools import pairwise
@@ -13,8 +14,9 @@ import regex
 import tiktoken
 from hypothesis import given, settings, strategies
 
-from casetide.llm import bpe, jobs, merges, packing, pre_tokens
+from casetide.llm import bpe, jobs, merges, packing
 from casetide.llm.batches import binaries, flat_bytes
+from casetide.llm.pre_tokens import SPLIT_PATTERN, character_kinds, pre_token_bounds
 from tests.llm import corpus
 from tests.llm.corpus import frame, prose
 from tests.support import assert_same_rows
@@ -35,8 +37,8 @@ def test_any_texts_encode_as_the_library_does_and_decode_again(tokenizer, true_i
 @given(strategies.lists(tricky_texts))
 def test_texts_are_cut_where_the_split_pattern_cuts_them(texts):
     data, bounds = flat_bytes(pa.array(texts, pa.string()))
-    cuts = pre_tokens.pre_token_bounds(data, bounds, pre_tokens.character_kinds())
-    matches = [piece for text in texts for piece in regex.findall(pre_tokens.SPLIT_PATTERN, text)]
+    cuts = pre_token_bounds(data, bounds, character_kinds())
+    matches = [piece for text in texts for piece in regex.findall(SPLIT_PATTERN, text)]
     assert binaries(data, cuts).to_pylist() == [piece.encode() for piece in matches]
 
 
@@ -143,8 +145,9 @@ def test_packing_odd_rows(spark, tokenizer, true_ids, length):
     texts = [*corpus.ODD_TEXTS, " a" * 63, " a" * 64, *(prose(i, i) for i in range(40))]
     rows = [*enumerate(texts), (None, "no id"), (3, "one"), (99, prose("long", length // 2))]
     docs = corpus.with_clashes(frame(spark, rows), "input_ids", "sequence_id")
-    sequences = packing.pack_documents(docs, tokenizer, length, pool_tokens=1000)
-    assert "Exchange" not in corpus.plan_of(sequences)
+    sequences = packing.pack_documents(docs, tokenizer, length, pool_tokens=1000, group_rows=20)
+    dealt_otherwise = packing.pack_documents(docs.repartition(5), tokenizer, length, 1000, 20)
+    assert_same_rows(dealt_otherwise, sequences)
     assert_packed_without_loss(sequences, rows, length, true_ids, tokenizer.n_ids)
     assert packing.pack_documents(docs.limit(0), tokenizer, length).collect() == []
 
@@ -156,3 +159,23 @@ def test_the_packing_job_writes_dense_rows(spark, sample_dir, output_dir, ranks,
     assert_packed_without_loss(sequences, rows, 2048, true_ids, len(ranks))
     written = pq.read_table(output_dir).to_pydict()
     assert sum(written["n_padding"]) < 0.01 * sum(written["n_tokens"])
+
+
+def test_every_code_point_is_split_as_tiktoken_splits_it():
+    # A vocabulary in which a probe merges with the byte before it unless a split lies between.
+    probes = [b"a", b"1", b"'", b"\t"]
+    tokens = [bytes([byte]) + probe for probe in [b"", *probes] for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    theirs = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    signs = [chr(code) for code in range(sys.maxunicode + 1) if code >> 11 != 0xD800 >> 11]
+    texts = [
+        "".join(f"{c}a {c}1 {c}'s {c}\t\t!" for c in signs[i : i + 2048])
+        for i in range(0, len(signs), 2048)
+    ]
+    for text in texts:
+        data = np.frombuffer(text.encode(), np.uint8)
+        cuts = pre_token_bounds(data, np.array([0, len(data)]), character_kinds())
+        token_ends = np.cumsum(1 + (np.array(theirs.encode_ordinary(text)) > 255))
+        after_a_sign = np.flatnonzero((data[:-1] > 127) & (data[1:] < 128)) + 1
+        assert np.isin(cuts[1:], token_ends).all()
+        assert (np.isin(after_a_sign, cuts) == np.isin(after_a_sign, token_ends)).all()
