@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ from casetide.operators.joins import join_lookup
 CODEBOOK_SIZE = 512
 # Centres start this many link lengths apart, lest they divide a group of near copies among them.
 _SEPARATION = 1.5
+# Audited nodes that are multiplied with a slice of the table at once.
+_AUDITED_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -46,10 +49,9 @@ class GraphSettings:
     ``fit_sample`` nodes. While the audit's recall is below ``min_recall``, overlap and beam are
     doubled, for ``attempts`` searches in all.
 
-    The audit starts with ``audit_sample`` nodes, and grows until it has all nodes or
-    ``min_audited`` that lie in small groups, with one to ``degree`` linked nodes. If
-    ``max_audit_sample`` nodes are not enough, nothing vouches for a narrow search, and the widest
-    is run at once.
+    The audit starts with about ``audit_sample`` nodes, and grows until it has all nodes or
+    ``min_audited`` that lie in small groups, with one to ``degree`` linked nodes. So the rarer
+    such groups are, the more it costs. It takes about ``audit_block`` nodes at a time.
     """
 
     shard_size: int = 2048
@@ -61,7 +63,7 @@ class GraphSettings:
     min_recall: float = 0.95
     attempts: int = 3
     min_audited: int = 100
-    max_audit_sample: int = 16_384
+    audit_block: int = 16_384
 
 
 def group_vectors(
@@ -73,7 +75,7 @@ def group_vectors(
     in double precision, is at least ``threshold``. ``component_id`` is the smallest vec_id that
     links lead to, and that vector is kept. ``audited_recall`` is the mean share of true links
     found for the audited nodes in small groups or for those in large ones, whichever is lower.
-    It is an error if that stays too low. It is null if the audit met too few small groups to tell.
+    It is an error if that stays too low. An empty table gives an empty one.
 
     A vector that is null, empty or zero, or has a null or non-finite item, links with nothing,
     and so do vectors of different lengths. Rows that repeat a vec_id give one row, for their
@@ -116,13 +118,13 @@ def group_vectors(
 
 def _search_until_recalled(
     nodes: DataFrame, threshold: float, settings: GraphSettings, store: Store
-) -> tuple[DataFrame, float | None]:
-    truth, is_conclusive = _audit(nodes, threshold, settings, store)
+) -> tuple[DataFrame, float]:
+    truth = _audit(nodes, threshold, settings, store)
     efforts = [
         replace(settings, overlap=settings.overlap * 2**i, beam=settings.beam * 2**i)
         for i in range(settings.attempts)
     ]
-    for effort in efforts if is_conclusive else efforts[-1:]:
+    for effort in efforts:
         placed = store(_with_shards(nodes, threshold, effort))
         cores = find_cores(placed, threshold, effort.shard_size, store)
         members = _shard_members(placed, cores, 2 * effort.shard_size, store)
@@ -132,22 +134,23 @@ def _search_until_recalled(
         recalls = audited.groupBy("in_small_group").agg(F.expr("avg(n_links / n_true) AS recall"))
         recall = recalls.select(F.coalesce(F.min("recall"), F.lit(1.0))).first()[0]
         if recall >= settings.min_recall:
-            return links, recall if is_conclusive else None
+            return links, recall
     raise RuntimeError(f"the search finds only {recall:.1%} of the links; raise overlap or beam")
 
 
-def _audit(
-    nodes: DataFrame, threshold: float, settings: GraphSettings, store: Store
-) -> tuple[DataFrame, bool]:
-    """The true link counts of a sample, and whether they are enough to judge a search by."""
+def _audit(nodes: DataFrame, threshold: float, settings: GraphSettings, store: Store) -> DataFrame:
+    """The true link counts of one random block of nodes after another, until they are enough."""
     n_nodes, size = nodes.count(), max(settings.audit_sample, 1)
-    while True:
-        counts = _exact_link_counts(nodes, _sample(nodes, size, 1), threshold)
-        truth = store(counts.withColumn("in_small_group", F.col("n_peers") <= settings.degree))
-        enough = size >= n_nodes or truth.where("in_small_group").count() >= settings.min_audited
-        if enough or size >= settings.max_audit_sample:
-            return truth, enough
-        size = min(4 * size, settings.max_audit_sample)
+    lot = F.pmod(F.xxhash64(F.lit(1), "node"), F.lit(max(n_nodes, 1)))
+    blocks, n_audited, n_telling = [], 0, 0
+    while not blocks or (n_audited < n_nodes and n_telling < settings.min_audited):
+        block = nodes.where(lot.between(n_audited, n_audited + size - 1)).toArrow()
+        counts = _exact_link_counts(nodes, block, threshold)
+        is_small = F.col("n_peers") <= settings.degree
+        blocks.append(store(counts.withColumn("in_small_group", is_small)))
+        n_telling += blocks[-1].where("in_small_group").count()
+        n_audited, size = n_audited + size, min(4 * size, settings.audit_block)
+    return reduce(DataFrame.union, blocks)
 
 
 def _link_counts(links: DataFrame) -> DataFrame:
@@ -316,14 +319,17 @@ def _exact_link_counts(nodes: DataFrame, sample: pa.Table, threshold: float) ->
         ids, n_copies = rows["node"].to_numpy(), rows["n_copies"].to_numpy()
         counts = {"node": [], "n_true": [], "n_peers": []}
         for n_dims, (numbers, points) in by_length(rows["vector"]).items():
-            for node, query in zip(*queries.get(n_dims, ((), ()))):
-                near = numbers[points @ query >= threshold]
-                peers = near[ids[near] != node]
-                counts["node"].append(node)
-                counts["n_true"].append(n_copies[peers].sum())
-                counts["n_peers"].append(len(peers))
+            audited, unit = queries.get(n_dims, ((), ()))
+            for start in range(0, len(audited), _AUDITED_AT_ONCE):
+                some = slice(start, start + _AUDITED_AT_ONCE)
+                near = (unit[some] @ points.T >= threshold) & (audited[some, None] != ids[numbers])
+                is_linked = near.any(1)
+                counts["node"] += audited[some][is_linked].tolist()
+                counts["n_true"] += (near[is_linked] @ n_copies[numbers]).tolist()
+                counts["n_peers"] += near[is_linked].sum(1).tolist()
         return counts
 
-    counts = map_slices(nodes, "vector", count_in_slice, "node long, n_true long, n_peers long")
+    schema = "node long, n_true long, n_peers long"
+    counts = map_slices(nodes, "vector", count_in_slice, schema, SLICE_ITEMS)
     totals = (F.sum(name).alias(name) for name in ("n_true", "n_peers"))
-    return counts.where("n_true > 0").groupBy("node").agg(*totals)
+    return counts.groupBy("node").agg(*totals)

@@ -106,13 +106,13 @@ def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark, monkeypatch):
     assert_same_rows(result, [(*row, 1.0) for row in by_brute_force(vectors)])
 
 
-def test_an_audit_that_meets_too_few_links_reports_no_recall(spark):
+def test_an_audit_that_meets_few_links_goes_on_through_all_vectors(spark):
     rng = np.random.default_rng(5)
     lone = rng.normal(size=(300, 32))
     vectors = np.vstack([lone, at_cosine(lone[:1], 0.96, rng)])
     embeddings = frame(spark, enumerate(vectors.tolist()), SCHEMA)
-    result = group_vectors(embeddings, settings=GraphSettings(audit_sample=4, max_audit_sample=16))
-    assert_same_rows(result, [(*row, None) for row in by_brute_force(vectors)])
+    result = group_vectors(embeddings, settings=GraphSettings(audit_sample=4, audit_block=128))
+    assert_same_rows(result, [(*row, 1.0) for row in by_brute_force(vectors)])
 
 
 def test_odd_vectors_link_with_nothing(spark):
@@ -138,7 +138,10 @@ def test_pruning_keeps_near_neighbours_in_different_directions():
     assert kept.tolist() == [[1, 3, vector_graph.NOBODY]]
 
 
-def test_the_job_agrees_with_brute_force(spark, sample_dir):
-    table = pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")
-    result = jobs.near_duplicate_vectors(spark, sample_dir).drop("audited_recall")
-    assert_same_rows(result, by_brute_force(np.array(table["embedding"].to_pylist())))
+def test_the_job_agrees_with_brute_force(spark, sample_dir, tmp_path):
+    given = np.array(pq.read_table(f"{sample_dir}/embeddings.parquet")["embedding"].to_pylist())
+    vectors = np.vstack([given, at_cosine(given[:40], 0.96, np.random.default_rng(6))])
+    embeddings = frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    embeddings.write.parquet(f"{tmp_path}/embeddings.parquet")
+    result = jobs.near_duplicate_vectors(spark, str(tmp_path)).drop("audited_recall")
+    assert_same_rows(result, by_brute_force(vectors))
