@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Container
+from collections.abc import Collection, Container
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import groupby
@@ -38,7 +38,7 @@ _ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# What marks an element as no part of an article: its tag, its role, or a word of its class or id.
+# What marks an element as no part of an article: its tag or its role.
 _CHROME_TAGS = _names(
     "nav menu header footer aside form button select label dialog template svg canvas object "
     "audio video"
@@ -46,11 +46,18 @@ _CHROME_TAGS = _names(
 _CHROME_ROLES = _names(
     "navigation menu menubar banner contentinfo complementary search form dialog alertdialog alert"
 )
-_CHROME_WORDS = _names(
+# Words of classes and ids: for other people's text, for the parts of a layout, and for any box.
+_FOREIGN_WORDS = _names(
+    "ad ads advert adverts advertisement sponsor sponsored promo comment comments replies notice "
+    "cookie cookies consent popup modal newsletter subscribe"
+)
+_CHROME_WORDS = _FOREIGN_WORDS | _names(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead topbar "
-    "footer sidebar aside widget related share sharing social notice cookie cookies consent "
-    "banner popup modal newsletter subscribe ad ads advert adverts advertisement sponsor "
-    "sponsored promo comment comments replies"
+    "footer sidebar aside widget related share sharing social banner"
+)
+_BOX_WORDS = _names(
+    "area bar block box container item items links list panel section slot unit wrap wrapper "
+    "top bottom left right main site page article articles entry post posts reader user"
 )
 
 _MARKUP = re.compile(
@@ -67,19 +74,25 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 # The least share of a page's remaining text that an article is taken to have, if a tag or headline
 # points to it and if nothing does.
 _MARKED_SHARE, _UNMARKED_SHARE = 0.2, 0.5
+# A paragraph is prose, and no byline or date, from this length on or if it ends like a sentence.
+_PROSE_CHARS = 60
 
 
 @dataclass
 class Element:
     """An element. Its subtree is ``elements[index:end]``, and the counts cover all of that.
 
-    ``block`` is the index of the nearest block element, itself included.
+    ``block`` is the index of the nearest block element, itself included. A class or id that says
+    nothing but "chrome" makes it ``is_named``; one that merely has such a word, ``is_suspect``.
     """
 
     tag: str
     index: int
     parent: int
     is_chrome: bool = False
+    is_named: bool = False
+    is_suspect: bool = False
+    is_sentence: bool = False
     is_header: bool = False
     in_article: bool = False
     in_link: bool = False
@@ -123,18 +136,20 @@ class Page:
         self._add_text(html[position:])
         while self._open:
             self._close_innermost()
+        self._longest = self._longest_paragraph()
 
     def subtree_digests(self) -> set[int]:
         """A hash of tags and words, but not attributes, for each block that has any text."""
         return {e.digest for e in self.elements[1:] if e.n_chars and e.tag in _BLOCKS}
 
-    def main_text(self, recurring: Container[int] = (), pervasive: Container[int] = ()) -> str:
+    def main_text(self, recurring: Collection[int] = (), pervasive: Collection[int] = ()) -> str:
         """The article's blocks, a line each, without chrome and the given template subtrees.
 
         A ``recurring`` subtree is spared where it stands in the page's own prose. A ``pervasive``
-        one goes from there too.
+        one goes from there too, unless it is the story itself, of which the pages are revisions.
         """
-        alive = self._surviving(recurring, pervasive)
+        story = self._revised_story(recurring)
+        alive = self._surviving(set(recurring) - story, set(pervasive) - story)
         root = self._main_element(alive)
         runs = (r for r in self._runs if root.index <= r.element < root.end and alive[r.element])
         blocks = ("".join(r.text for r in same) for _, same in groupby(runs, lambda r: r.block))
@@ -187,6 +202,9 @@ class Page:
         self._block += element.tag in _BLOCKS
         content = "\0".join([element.tag, *element.parts])
         element.digest = xxhash.xxh3_64_intdigest(content.encode(errors="replace")) >> 1
+        element.is_sentence = element.tag == "p" and (
+            element.n_chars >= _PROSE_CHARS or content.endswith((".", "!", "?"))
+        )
         element.end, element.parts = len(self.elements), []
         element.has_main |= element.tag == "article" and element.has_headline
         if self._open and element.n_chars:
@@ -198,12 +216,51 @@ class Page:
             parent.has_headline |= element.has_headline
             parent.has_main |= element.has_main
 
+    def _longest_paragraph(self) -> Element | None:
+        """The largest block of prose that no tag, role or name shows to be someone else's."""
+        is_foreign = [False] * len(self.elements)
+        for e in self.elements[1:]:
+            is_marked = e.is_chrome and e.tag not in ("html", "body", "form")
+            is_foreign[e.index] = is_marked or is_foreign[e.parent]
+        blocks = (e for e in self.elements if e.tag in _PROSE and e.tag not in _HEADINGS)
+        own = (e for e in blocks if e.n_chars > 2 * e.n_link_chars and not is_foreign[e.index])
+        return max(own, key=lambda e: e.n_chars, default=None)
+
+    def _holds_longest(self, element: Element) -> bool:
+        return self._longest is not None and element.index <= self._longest.index < element.end
+
+    def _revised_story(self, recurring: Container[int]) -> set[int]:
+        """The subtrees of the story if nearly all of it recurs, under no headline of its own."""
+        if self._longest is None or self._longest.digest not in recurring:
+            return set()
+        holder = self.elements[self._longest.parent]
+        while holder.in_article:
+            holder = self.elements[holder.parent]
+        inside = self.elements[holder.index : holder.end]
+        own = [e for e in inside if e.tag in _PROSE and e.digest not in recurring]
+        is_revision = sum(e.n_chars for e in own) < _MARKED_SHARE * holder.n_chars
+        has_own_headline = any(e.tag == "h1" for e in own)
+        return {e.digest for e in inside} if is_revision and not has_own_headline else set()
+
+    def _is_named_chrome(self, element: Element, recurring: Container[int]) -> bool:
+        """Whether a class or id condemns the element. A mere hint needs the content to agree."""
+        if element.is_named:
+            has_other_story = self.elements[0].has_main and not element.has_main
+            return has_other_story and not element.in_article or not self._holds_longest(element)
+        return (
+            element.is_suspect
+            and not self._holds_longest(element)
+            and (element.digest in recurring or 3 * element.n_link_chars > element.n_chars)
+        )
+
     def _wraps_content(self, element: Element) -> bool:
         """Whether the article lies inside, so that no name or count can condemn the element."""
         share = element.n_chars / max(self.elements[0].n_chars, 1)
+        is_beside_story = self._longest is not None and not self._holds_longest(element)
+        is_teaser = (element.is_chrome or element.is_named) and is_beside_story and share <= 0.5
         return (
             element.tag in ("html", "body")
-            or element.has_main
+            or (element.has_main and not is_teaser)
             or (element.has_headline and not element.is_header and share > 0.5)
             or (element.tag == "form" and share > 0.9)
         )
@@ -213,11 +270,12 @@ class Page:
         elements = self.elements
         paragraphs = (e for e in elements if e.tag in _PROSE and e.n_chars)
         own_prose = {e.parent for e in paragraphs if e.digest not in recurring}
-        alive, headings_only = [True] * len(elements), [False] * len(elements)
+        alive, in_header = [True] * len(elements), [False] * len(elements)
         for e in elements[1:]:
-            if headings_only[e.parent] or (alive[e.parent] and e.is_header and e.in_article):
-                alive[e.index] = e.tag in _HEADINGS and e.digest not in pervasive
-                headings_only[e.index] = e.tag not in _HEADINGS
+            if in_header[e.parent] or (alive[e.parent] and e.is_header and e.in_article):
+                is_lead = e.tag in _HEADINGS or e.is_sentence
+                alive[e.index] = is_lead and e.digest not in pervasive
+                in_header[e.index] = not is_lead
             elif not alive[e.parent]:
                 alive[e.index] = False
             else:
@@ -225,7 +283,8 @@ class Page:
                 is_template = e.digest in (pervasive if in_prose else recurring)
                 only_links = e.n_links > 1 and e.n_chars - e.n_link_chars <= e.n_links
                 is_menu = only_links and e.tag in _BLOCKS and not in_prose
-                unwanted = e.is_chrome or is_template or is_menu
+                is_marked = e.is_chrome or self._is_named_chrome(e, recurring)
+                unwanted = is_marked or is_template or is_menu
                 alive[e.index] = not unwanted or self._wraps_content(e)
         return alive
 
@@ -244,9 +303,12 @@ class Page:
             return below[element.index]
 
         living = [e for e in elements if size(e)]
-        if headed := [e for e in living if e.tag == "article" and e.has_headline]:
+        # What holds no more than a headline is not the whole story, however it is marked.
+        n_heading_chars = max((size(e) for e in living if e.tag == "h1"), default=0)
+        marked = [e for e in living if e.has_main and size(e) != n_heading_chars]
+        if headed := [e for e in marked if e.tag == "article" and e.has_headline]:
             return max(headed, key=size)
-        scope = next((e for e in reversed(living) if e.has_main), elements[0])
+        scope = marked[-1] if marked else elements[0]
         inside = [e for e in living if scope.index <= e.index < scope.end]
         enough = _MARKED_SHARE * size(scope)
         if headline := next((e for e in inside if e.tag == "h1"), None):
@@ -277,12 +339,16 @@ def _read_attributes(element: Element, source: str) -> None:
     # A heading's id usually spells out its text, and says nothing about its role.
     own_id = "" if element.tag in _HEADINGS else values.get("id", "")
     element.classes = values.get("class", "")
-    words = set(map(str.lower, _NAME_WORD.findall(f"{element.classes} {own_id}")))
+    names = f"{element.classes} {own_id}".split()
+    spelled = (set(map(str.lower, _NAME_WORD.findall(name))) for name in names)
+    hints = [name for name in spelled if name & _CHROME_WORDS]
+    words = set().union(*(hint for hint in hints if hint - _CHROME_WORDS <= _BOX_WORDS))
+    element.is_named, element.is_suspect = bool(words), bool(hints)
     role = values.get("role", "").lower()
     element.has_main |= role == "main"
     element.is_header |= "header" in words
     element.is_chrome |= bool(
-        words & _CHROME_WORDS
+        words & _FOREIGN_WORDS
         or role in _CHROME_ROLES
         or "hidden" in values
         or values.get("aria-hidden") == "true"

@@ -103,7 +103,8 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
 
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined in page order by line breaks. The text is empty if the html is null or has no content.
-    Broken markup is read as far as it goes, and repeated rows get the same text.
+    Broken markup is read as far as it goes, repeated rows get the same text, and an empty table
+    gives an empty one.
 
     ``templates`` come from ``find_templates``, by default over these same pages. The pages are
     shuffled only if the templates are too large to broadcast, and a hot host is then split.
