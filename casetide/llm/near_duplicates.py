@@ -18,7 +18,7 @@ def group_documents(docs: DataFrame, minhash: MinHash | None = None) -> DataFram
     ``component_id`` is the smallest doc_id that a chain of similar texts leads to, and that
     document is the one kept. A text that is null or has no words resembles nothing. Nor does a
     row without a doc_id: it is kept, with a null component. Rows that repeat a doc_id are each
-    judged by their own text.
+    judged by their own text. An empty table gives an empty one.
     """
     return _verdicts(docs, minhash or MinHash()).drop("text_key")
 

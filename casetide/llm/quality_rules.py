@@ -187,7 +187,8 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Dat
     """Add ``base_failed``, the ``failed_rules`` whose cutoff a row exceeds, and ``kept``.
 
     The base checks fail a text of under 20 words or with over 30% of them in repeated windows.
-    They alone apply in a stratum that has no cutoffs.
+    They alone apply in a stratum that has no cutoffs. Repeated rows are each judged, and an empty
+    table gives an empty one.
     """
     limit = F.struct("rule", F.round(F.col("cutoff") * _GRID).alias("step"))
     limits = cutoffs.groupBy("stratum").agg(F.sort_array(F.collect_list(limit)).alias("limits"))

@@ -80,7 +80,7 @@ def shuffle_into_shards(
     depends on the rows and the arguments, not on how the input is partitioned. Rows with null
     texts or ids are placed like any other. Rows that repeat a doc_id and its text are scattered
     one by one, so they neither fill a bucket nor end up near each other; only which of them takes
-    which of their slots is left open.
+    which of their slots is left open. An empty table gives an empty one.
     """
     if n_shards < 1 or bucket_bytes < 1:
         raise ValueError("the number of shards and the size of a bucket must be positive")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,8 @@ _LARGE_ROW_SETTINGS = {
 # Parquet's writer otherwise buffers a hundred rows before it first looks at their size.
 _LARGE_ROW_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(2**24)}
 
+_RESULTS_FOLDER: ContextVar[str | None] = ContextVar("results_folder", default=None)
+
 
 def new_folder(spark: SparkSession, parent: str | None = None) -> str:
     """An unused path in ``parent``, or else in the shared folder."""
@@ -41,7 +44,7 @@ def stored(rows: DataFrame, parent: str | None = None, large_rows: bool = False)
     that single rows of the tables read or written may hold megabytes.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, parent)
+    path = new_folder(spark, parent or _RESULTS_FOLDER.get())
     settings = _WRITE_SETTINGS | (_LARGE_ROW_SETTINGS if large_rows else {})
     writer = rows.write.options(**(_LARGE_ROW_OPTIONS if large_rows else {}))
     before = {name: spark.conf.get(name) for name in settings}
@@ -60,3 +63,14 @@ def scratch(spark: SparkSession, large_rows: bool = False) -> Iterator[Store]:
     """Offer a function like ``stored`` whose tables are removed when the block ends."""
     with files.temporary_folder(spark, shared_folder(spark)) as folder:
         yield lambda rows: stored(rows, folder, large_rows)
+
+
+@contextmanager
+def passing_results(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables behind the results of operators called in the block, when it ends."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        before = _RESULTS_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _RESULTS_FOLDER.reset(before)

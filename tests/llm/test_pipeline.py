@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from casetide.llm import jobs
 from casetide.llm.storage import stored
+from casetide.session import shared_folder
+from casetide.sources import files
 from tests.llm import corpus
 from tests.llm.corpus import edited, prose
 
@@ -57,6 +59,14 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, true_ids)
         assert row.decoded_sha256 == sha256(texts[row.doc_id].encode()).hexdigest()
 
 
-def test_an_empty_corpus_runs_through(spark, tmp_path):
+def test_the_last_stage_takes_missing_empty_and_very_long_texts(spark, true_ids):
+    texts = [None, "", prose("long", 100_000)]
+    encoded = corpus_pipeline.tokenize(spark, corpus.frame(spark, enumerate(texts)), "")
+    assert [row.token_ids for row in encoded.orderBy("doc_id").collect()] == [*map(true_ids, texts)]
+
+
+def test_an_empty_corpus_runs_through_and_leaves_only_its_result(spark, tmp_path):
+    before = set(files.list_names(spark, shared_folder(spark)))
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))
     assert result.columns[0] == "doc_id" and result.collect() == []
+    assert len(set(files.list_names(spark, shared_folder(spark))) - before) == 1
