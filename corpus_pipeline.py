@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.llm import jobs, near_duplicates, passages
-from casetide.llm.storage import scratch, stored
+from casetide.llm.storage import passing_results, scratch, stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -64,5 +64,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *earlier, (_, last) = STAGES
     with scratch(spark) as store:
         for _, stage in earlier:
-            docs = store(stage(spark, docs, sf_dir))
+            with passing_results(spark):
+                docs = store(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
