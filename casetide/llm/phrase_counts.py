@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
@@ -38,7 +39,7 @@ from casetide.llm.batches import (
     slices,
 )
 from casetide.llm.pair_tiles import Tiling, count_cells
-from casetide.llm.storage import Store
+from casetide.llm.storage import Store, scratch
 from casetide.llm.words import scramble
 
 # The text in one block, besides one document that may have more.
@@ -61,7 +62,7 @@ _RANKING = """block long, cells array<long>, ids array<long>, lefts array<{0}>,
 
 
 def frequent_phrases(
-    texts: DataFrame, min_count: int, max_words: int, store: Store, block_bytes: int = BLOCK_BYTES
+    texts: DataFrame, min_count: int, max_words: int, keep: Store, block_bytes: int = BLOCK_BYTES
 ) -> tuple[DataFrame, list[DataFrame]]:
     """Count the phrases of rows with a ``stratum`` and a ``text``, both binary and never null.
 
@@ -69,23 +70,29 @@ def frequent_phrases(
     that occur ``min_count`` times: ``id``, ``count``, and the ids ``left`` and ``right`` of the
     phrase without its last and without its first word. A word has its stratum and spelling there.
     """
+    spark, tables = texts.sparkSession, []
     blocks = map_batches(texts, partial(_word_blocks, block_bytes=block_bytes), _WORD_BLOCK)
-    blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
-    sizes = (
-        blocks.select(F.inline(F.arrays_zip("lefts", "counts")))
-        .groupBy(F.col("lefts").alias("stratum"))
-        .agg(F.sum("counts").alias("n_words"))
-    )
-    tables = []
-    for n_words in range(1, max_words + 1):
-        ranking = store(_ranking(blocks, n_words, min_count))
-        phrases = F.inline(F.arrays_zip("ids", "counts", "lefts", "rights"))
-        listed = ranking.where("block IS NULL").select(phrases)
-        tables.append(listed.toDF("id", "count", "left", "right"))
-        if n_words < max_words:
-            replies = ranking.where("block IS NOT NULL").select("block", "cells", "ids")
-            streams = blocks.drop("lefts", "rights", "counts")
-            blocks = store(map_cogroups(streams, replies, "block", _reranked, _RANKED_BLOCK))
+    with ExitStack() as folders:
+        store = folders.enter_context(scratch(spark, large_rows=True))
+        blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
+        sizes = keep(
+            blocks.select(F.inline(F.arrays_zip("lefts", "counts")))
+            .groupBy(F.col("lefts").alias("stratum"))
+            .agg(F.sum("counts").alias("n_words"))
+        )
+        for n_words in range(1, max_words + 1):
+            # The blocks of one length are removed as soon as those of the next are written.
+            with folders.pop_all():
+                ranking = store(_ranking(blocks, n_words, min_count))
+                phrases = F.inline(F.arrays_zip("ids", "counts", "lefts", "rights"))
+                listed = ranking.where("block IS NULL").select(phrases)
+                tables.append(keep(listed.toDF("id", "count", "left", "right")))
+                if n_words < max_words:
+                    replies = ranking.where("block IS NOT NULL").select("block", "cells", "ids")
+                    streams = blocks.drop("lefts", "rights", "counts")
+                    longer = map_cogroups(streams, replies, "block", _reranked, _RANKED_BLOCK)
+                    store = folders.enter_context(scratch(spark, large_rows=True))
+                    blocks = store(longer)
     return sizes, tables
 
 
