@@ -163,6 +163,12 @@ def grouped(keys: np.ndarray, columns: Columns) -> tuple[np.ndarray, dict[str, p
     return keys[order[bounds[:-1]]], listed
 
 
+def record_lists(owners: np.ndarray, columns: Columns, schema: pa.Schema, n_rows: int) -> pa.Array:
+    """For each of ``n_rows`` rows a list of its records, which are given in order of ``owners``."""
+    records = pa.RecordBatch.from_pydict(columns, schema).to_struct_array()
+    return lists(records, np.searchsorted(owners, np.arange(n_rows + 1)))
+
+
 def padded_rows(values: pa.Array | pa.ChunkedArray, filler: object) -> np.ndarray:
     """A matrix with a row per list, the shorter ones filled up."""
     flat = items(values).to_numpy(zero_copy_only=False)

@@ -63,7 +63,7 @@ class MinHash:
         """The threshold test in whole numbers, for columns and arrays alike."""
         return n_shared * (self._above + self._below) >= (size + other_size) * self._above
 
-    def are_similar_sets(self, one: set, other: set) -> bool:
+    def are_similar(self, one: set, other: set) -> bool:
         """The threshold test for two sets of shingles."""
         return self.is_similar(len(one & other), len(one), len(other))
 

@@ -1,6 +1,6 @@
 """Cutting passages out of documents where an earlier document has them, or nearly so.
 
-Three kinds of paragraph are hashed into buckets, and verified where they collide:
+One reading hashes three kinds of paragraph into buckets. They are verified where they collide:
 
 - Long lines get full MinHash bands. Similar ones form groups, and a group's lines stay only in
   its earliest document.
@@ -22,19 +22,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from casetide.llm import similarity
-from casetide.llm.batches import bounds_of, lists, map_slices, ranges, sliced_udf
+from casetide.llm.batches import bounds_of, lists, map_slices, ranges, record_lists, sliced_udf
 from casetide.llm.columns import WORD, doc_id, look_up, unused_name, with_texts
 from casetide.llm.minhash import MinHash
-from casetide.llm.reworded import reworded_passages
-from casetide.llm.similarity import text_key
+from casetide.llm.reworded import BAND, bands_of, reworded_passages
+from casetide.llm.similarity import SKETCH, first_holders, sketch_spans, text_key
 from casetide.llm.storage import Store, scratch, stored
 from casetide.llm.words import Words, sliding_minimum
 from casetide.operators.joins import join_lookup
 
 _DOCUMENT = ["doc_id", "text_key"]
 _CUT = [*_DOCUMENT, "first", "size"]
+_PARAGRAPHS = {
+    "lines": SKETCH,
+    "windows": "first int, size int, bucket long, content long",
+    "halves": BAND,
+}
 # Packs a row and a 32-bit number within it into one integer, which sorts by row first.
 _ROW_STRIDE = 2**32
 # Windows compared at once: each takes about a hundred bytes of hash tables and keys meanwhile.
@@ -65,38 +71,53 @@ def remove_repeated_passages(
     minhash = minhash or MinHash(recall=0.999, n_hashes=96)
     known = docs.where(F.col("doc_id").isNotNull())
     with scratch(docs.sparkSession) as keep:
+        hashed = keep(_hashed_paragraphs(known, min_words, minhash))
+        lines, windows, halves = (hashed.select(*_DOCUMENT, F.inline(kind)) for kind in _PARAGRAPHS)
         with scratch(docs.sparkSession) as store:
-            lines = keep(_similar_lines(known, min_words, minhash, store))
+            lines = keep(_similar_lines(known, lines, min_words, minhash, store))
         with scratch(docs.sparkSession) as store:
-            runs = keep(reworded_passages(known, min_words, minhash, store))
+            runs = keep(reworded_passages(known, halves, min_words, minhash, store))
         with scratch(docs.sparkSession) as store:
-            windows = _verbatim_windows(known, min_words, store)
+            windows = _verbatim_windows(known, windows, min_words, store)
             cuts = lines.union(runs).union(windows).groupBy(*_DOCUMENT)
             cuts = stored(cuts.agg(F.collect_set(F.array("first", "size")).alias("cuts")))
     return _apply_cuts(docs, cuts)
 
 
-def _similar_lines(docs: DataFrame, min_words: int, minhash: MinHash, store: Store) -> DataFrame:
+def _hashed_paragraphs(docs: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
+    """Per document, a list of each kind of paragraph."""
+    schemas = {kind: to_arrow_schema(StructType.fromDDL(ddl)) for kind, ddl in _PARAGRAPHS.items()}
+
+    def hash_slice(rows: pa.RecordBatch) -> dict:
+        words = Words(rows["text"])
+        lines = words.lines(min_words)
+        found = {
+            "lines": (lines.row, sketch_spans(words, lines, minhash)),
+            "windows": _runs_of_windows(words, min_words),
+            "halves": bands_of(words, min_words),
+        }
+        listed = {kind: record_lists(*found[kind], schemas[kind], len(rows)) for kind in found}
+        return {name: rows[name] for name in _DOCUMENT} | listed
+
+    kinds = ", ".join(f"{kind} array<struct<{ddl}>>" for kind, ddl in _PARAGRAPHS.items())
+    texts = docs.select(doc_id(), text_key(), "text")
+    return map_slices(texts, "text", hash_slice, f"doc_id long, text_key int, {kinds}")
+
+
+def _similar_lines(
+    docs: DataFrame, sketches: DataFrame, min_words: int, minhash: MinHash, store: Store
+) -> DataFrame:
     long_lines = partial(Words.lines, min_words=min_words)
-    sketches = store(similarity.sketch(docs, long_lines, minhash))
-    holders = similarity.first_holders(docs, sketches, long_lines, minhash, store)
+    holders = first_holders(docs, sketches, long_lines, minhash, store)
     return join_lookup(sketches, holders, ["digest"]).where("doc_id > first_doc").select(*_CUT)
 
 
-def _verbatim_windows(docs: DataFrame, width: int, store: Store) -> DataFrame:
+def _verbatim_windows(docs: DataFrame, runs: DataFrame, width: int, store: Store) -> DataFrame:
     """The windows of ``width`` words, or runs of them, that an earlier document has too.
 
     Where all runs in a bucket have the same words, that settles it. The windows of other
     colliding runs are hashed and compared one by one.
     """
-    runs = store(
-        map_slices(
-            docs.select(doc_id(), text_key(), "text"),
-            "text",
-            partial(_runs_of_windows, width=width),
-            "doc_id long, text_key int, first int, size int, bucket long, content long",
-        )
-    )
     buckets = runs.groupBy("bucket").agg(
         F.min("doc_id").alias("first_doc"),
         F.max("doc_id").alias("last_doc"),
@@ -141,9 +162,9 @@ def _repeats_within_runs(texts: DataFrame, width: int, store: Store) -> DataFram
     )
 
 
-def _runs_of_windows(rows: pa.RecordBatch, width: int) -> dict:
+def _runs_of_windows(words: Words, width: int) -> tuple[np.ndarray, dict]:
     """Stretches of successive windows that have the same least shingle, which is their bucket."""
-    words, shingle_words = Words(rows["text"]), max(1, width // 3)
+    shingle_words = max(1, width // 3)
     shingles = words.hash_of(np.arange(len(words.hashes) - shingle_words + 1), shingle_words)
     starts = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - width + 1, 0))
     minima = sliding_minimum(shingles, width - shingle_words + 1)[starts]
@@ -151,9 +172,7 @@ def _runs_of_windows(rows: pa.RecordBatch, width: int) -> dict:
     opens_run[1:] |= minima[1:] != minima[:-1]
     n_windows = np.diff(np.flatnonzero(opens_run), append=len(starts))
     runs = words.spans(starts[opens_run], n_windows + width - 1)
-    return {
-        "doc_id": rows["doc_id"].take(runs.row),
-        "text_key": rows["text_key"].take(runs.row),
+    return runs.row, {
         "first": runs.first - words.bounds[runs.row],
         "size": runs.size,
         "bucket": minima[opens_run].view(np.int64),

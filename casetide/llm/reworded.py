@@ -16,7 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import accumulate, compress, count, groupby
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetide.llm.batches import binaries, bounds_of, items, map_batches, map_slices, ranges
-from casetide.llm.columns import doc_id, with_texts
+from casetide.llm.columns import with_texts
 from casetide.llm.minhash import MinHash
 from casetide.llm.similarity import text_key
 from casetide.llm.storage import Store, scratch
@@ -34,13 +35,16 @@ from casetide.operators.joins import join_lookup
 # Collisions are aligned together while they lie within so many windows' lengths on both sides.
 _WINDOWS_PER_EXCERPT = 6
 BLOCK_MEMBERS = 128
+BAND = "place int, bucket long, around int"
 _PLACE_MASK = np.uint64(2**32 - 1)
 
 
-def reworded_passages(docs: DataFrame, width: int, minhash: MinHash, store: Store) -> DataFrame:
-    """``doc_id``, ``text_key``, ``first`` and ``size`` of each stretch of words to cut."""
+def reworded_passages(
+    docs: DataFrame, bands: DataFrame, width: int, minhash: MinHash, store: Store
+) -> DataFrame:
+    """``doc_id``, ``text_key``, ``first`` and ``size`` of each stretch to cut, given all bands."""
     with scratch(docs.sparkSession) as briefly:
-        pairs = store(_colliding_excerpts(docs, width, briefly))
+        pairs = store(_colliding_excerpts(bands, width, briefly))
     sides = pairs.select(F.inline(F.array("later", "earlier"))).distinct()
     wanted = sides.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "end")))
     texts = with_texts(store(wanted.toDF("doc_id", "text_key", "excerpts")), docs)
@@ -66,19 +70,11 @@ def _in_blocks(pairs: DataFrame) -> DataFrame:
     return dealt.select(block, F.inline(F.array("later", "earlier"))).distinct()
 
 
-def _colliding_excerpts(docs: DataFrame, width: int, store: Store) -> DataFrame:
+def _colliding_excerpts(bands: DataFrame, width: int, store: Store) -> DataFrame:
     """Ranges of words, ``later`` and ``earlier``, around bands whose surroundings differ.
 
     A bucket's members meet only its earliest, so a passage in many documents costs a pair each.
     """
-    bands = store(
-        map_slices(
-            docs.select(doc_id(), text_key(), "text"),
-            "text",
-            partial(_bands, width=width),
-            "doc_id long, text_key int, place int, bucket long, around int",
-        )
-    )
     spans = bands.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z"))
     shared = store(join_lookup(bands, spans.where("a < z").drop("z"), ["bucket"]))
     leaders = (
@@ -108,9 +104,9 @@ def _colliding_excerpts(docs: DataFrame, width: int, store: Store) -> DataFrame:
     )
 
 
-def _bands(rows: pa.RecordBatch, width: int) -> dict:
+def bands_of(words: Words, width: int) -> tuple[np.ndarray, dict]:
     """Each shingle that is the least of a half-window, with a hash of the words ``around`` it."""
-    words, half, shingle_words = Words(rows["text"]), max(1, width // 2), max(1, width // 6)
+    half, shingle_words = max(1, width // 2), max(1, width // 6)
     sizes = np.diff(words.bounds)
     shingles = words.hash_of(np.arange(len(words.hashes) - shingle_words + 1), shingle_words)
     ranked = shingles & ~_PLACE_MASK | np.arange(len(shingles), dtype=np.uint64)
@@ -120,9 +116,7 @@ def _bands(rows: pa.RecordBatch, width: int) -> dict:
     row = np.searchsorted(words.bounds, places, "right") - 1
     first = np.maximum(places + shingle_words - width, words.bounds[row])
     end = np.minimum(places + width, words.bounds[row + 1])
-    return {
-        "doc_id": rows["doc_id"].take(row),
-        "text_key": rows["text_key"].take(row),
+    return row, {
         "place": places - words.bounds[row],
         "bucket": shingles[places].view(np.int64),
         "around": words.hash_of(first, end - first).astype(np.int32),
@@ -153,25 +147,28 @@ def _verified(batches: Iterator[pa.RecordBatch], width: int, minhash: MinHash) -
         found, members, seen = [], [], set()
         for row in block:
             own = memoryview(row["shingles"]).cast("I").tolist()
-            earlier = (shingles for holder, shingles in members if holder < row["doc_id"])
+            earlier = (shingles for holder, *shingles in members if holder < row["doc_id"])
             for start, end in _repeats(own, earlier, seen, min_shingles, minhash):
                 cut = row["first"] + start, end - start + extra_words
                 found.append((row["doc_id"], row["text_key"], *cut))
-            members.append((row["doc_id"], own))
+            members.append((row["doc_id"], own, frozenset(own)))
             seen.update(own)
         if found:
             yield dict(zip(["doc_id", "text_key", "first", "size"], zip(*found)))
 
 
 def _repeats(
-    own: list[int], earlier: Iterable[list[int]], seen: set[int], least: int, minhash: MinHash
+    own: list[int], earlier: Iterable[list], seen: set[int], least: int, minhash: MinHash
 ) -> Iterator[tuple[int, int]]:
-    """The stretches of ``least`` shingles or more that resemble one in an earlier excerpt."""
+    """The stretches of ``least`` shingles or more that resemble one in an earlier excerpt.
+
+    Those come as their shingles in order and as a set, and ``seen`` is the union of all sets.
+    """
     shared = seen.intersection(own)
     uncut, tried = set(shared), set()
-    for other in earlier if minhash.is_similar(len(shared), least, least) else ():
-        common = frozenset(shared.intersection(other))
-        if minhash.is_similar(len(common), least, least) and common & uncut and common not in tried:
+    for other, other_set in earlier if minhash.is_similar(len(shared), least, least) else ():
+        common = frozenset() if uncut.isdisjoint(other_set) else other_set & shared
+        if minhash.is_similar(len(common), least, least) and common not in tried:
             tried.add(common)
             for start, end in _similar_stretches(own, other, least, minhash):
                 uncut.difference_update(own[start:end])
@@ -187,8 +184,7 @@ def _common_blocks(later: list[int], earlier: list[int]) -> list[tuple[int, int,
         there, size = places.get(later[here]), 1
         if there is not None:
             most = min(len(later) - here, len(earlier) - there)
-            while size < most and later[here + size] == earlier[there + size]:
-                size += 1
+            size = next(compress(count(), map(ne, later[here:], earlier[there:])), most)
             blocks.append((here, there, size))
         here += size
     return blocks
@@ -204,10 +200,12 @@ def _similar_stretches(
         for last in reversed(range(max(first, n_done), len(blocks))):
             here, there, size = blocks[last]
             own, other = later[start : here + size], earlier[other_start : there + size]
-            is_plausible = min(len(own), len(other)) >= min_shingles and minhash.is_similar(
-                n_common[last + 1] - n_common[first], len(own), len(other)
-            )
-            if is_plausible and minhash.are_similar_sets(set(own), set(other)):
+            # Both sides must be alike as sequences too, lest two copies of one passage bridge
+            # the words between them.
+            shorter = min(len(own), len(other))
+            n_aligned = min(n_common[last + 1] - n_common[first], shorter)
+            is_aligned = minhash.is_similar(n_aligned, len(own), len(other))
+            if is_aligned and shorter >= min_shingles and minhash.are_similar({*own}, {*other}):
                 yield start, here + size
                 n_done = last + 1
                 break

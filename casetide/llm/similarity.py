@@ -32,6 +32,8 @@ from casetide.operators.joins import join_lookup
 BLOCK_SHINGLES = 2**19
 _MEMBER_SHINGLES = 512
 
+SKETCH = "first int, size int, digest binary, n_shingles long, buckets array<long>"
+
 FindSpans = Callable[[Words], Spans]
 
 
@@ -40,30 +42,29 @@ def text_key() -> Column:
     return F.hash("text").alias("text_key")
 
 
+def sketch_spans(words: Words, spans: Spans, minhash: MinHash) -> dict:
+    """Of each span: where it lies, a digest of its words, its set's size and its buckets."""
+    shingles, bounds = minhash.shingle_sets(words, spans)
+    return {
+        "first": spans.first - words.bounds[spans.row],
+        "size": spans.size,
+        "digest": words.digests(spans),
+        "n_shingles": np.diff(bounds),
+        "buckets": row_lists(minhash.buckets(minhash.signatures(shingles, bounds))),
+    }
+
+
 def sketch(docs: DataFrame, find_spans: FindSpans, minhash: MinHash) -> DataFrame:
-    """A row per span: where it lies, a digest of its words, its set's size and its buckets."""
+    """A row per span, with its document and its sketch."""
 
     def sketch_slice(rows: pa.RecordBatch) -> dict:
         words = Words(rows["text"])
         spans = find_spans(words)
-        shingles, bounds = minhash.shingle_sets(words, spans)
-        return {
-            "doc_id": rows["doc_id"].take(spans.row),
-            "text_key": rows["text_key"].take(spans.row),
-            "first": spans.first - words.bounds[spans.row],
-            "size": spans.size,
-            "digest": words.digests(spans),
-            "n_shingles": np.diff(bounds),
-            "buckets": row_lists(minhash.buckets(minhash.signatures(shingles, bounds))),
-        }
+        document = {name: rows[name].take(spans.row) for name in ("doc_id", "text_key")}
+        return document | sketch_spans(words, spans, minhash)
 
-    return map_slices(
-        docs.select(doc_id(), text_key(), "text"),
-        "text",
-        sketch_slice,
-        "doc_id long, text_key int, first int, size int, "
-        "digest binary, n_shingles long, buckets array<long>",
-    )
+    texts = docs.select(doc_id(), text_key(), "text")
+    return map_slices(texts, "text", sketch_slice, f"doc_id long, text_key int, {SKETCH}")
 
 
 def first_holders(
