@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import sys
-from functools import cache
 
 import numpy as np
 import tiktoken
@@ -16,7 +15,6 @@ _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 
-@cache
 def character_kinds() -> np.ndarray:
     """For every code point, which of the pattern's four classes it belongs to.
 

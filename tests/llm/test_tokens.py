@@ -1,6 +1,7 @@
 """Byte-level BPE against the tiktoken library, and packing against plain loops and its inverse."""
 
 import random
+import subprocess
 import sys
 from collections import Counter
 from hashlib import sha256
@@ -13,6 +14,7 @@ import pytest
 import regex
 import tiktoken
 from hypothesis import given, settings, strategies
+from pyspark import cloudpickle
 
 from casetide.llm import bpe, jobs, merges, packing
 from casetide.llm.batches import binaries, flat_bytes
@@ -21,6 +23,7 @@ from tests.llm import corpus
 from tests.llm.corpus import frame, prose
 from tests.support import assert_same_rows
 
+KINDS = character_kinds()
 TRICKY = [*" \n\t\x1c\x85\xa0\u2003\u3000'slLé٣1.—😀\x00", "  ", "'ll", " the", "<|endoftext|>"]
 tricky_texts = strategies.lists(strategies.sampled_from(TRICKY)).map("".join)
 
@@ -37,7 +40,7 @@ def test_any_texts_encode_as_the_library_does_and_decode_again(tokenizer, true_i
 @given(strategies.lists(tricky_texts))
 def test_texts_are_cut_where_the_split_pattern_cuts_them(texts):
     data, bounds = flat_bytes(pa.array(texts, pa.string()))
-    cuts = pre_token_bounds(data, bounds, character_kinds())
+    cuts = pre_token_bounds(data, bounds, KINDS)
     matches = [piece for text in texts for piece in regex.findall(SPLIT_PATTERN, text)]
     assert binaries(data, cuts).to_pylist() == [piece.encode() for piece in matches]
 
@@ -174,8 +177,13 @@ def test_every_code_point_is_split_as_tiktoken_splits_it():
     ]
     for text in texts:
         data = np.frombuffer(text.encode(), np.uint8)
-        cuts = pre_token_bounds(data, np.array([0, len(data)]), character_kinds())
+        cuts = pre_token_bounds(data, np.array([0, len(data)]), KINDS)
         token_ends = np.cumsum(1 + (np.array(theirs.encode_ordinary(text)) > 255))
         after_a_sign = np.flatnonzero((data[:-1] > 127) & (data[1:] < 128)) + 1
         assert np.isin(cuts[1:], token_ends).all()
         assert (np.isin(after_a_sign, cuts) == np.isin(after_a_sign, token_ends)).all()
+
+
+def test_a_tokenizer_reaches_workers_that_lack_the_package(tokenizer):
+    load = "import pickle, sys; sys.modules['casetide'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(tokenizer), check=True)
