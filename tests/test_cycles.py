@@ -30,7 +30,8 @@ def stored_objects() -> list[tuple]:
 @pytest.fixture
 def data_dir(tables, stored_objects) -> str:
     staging = [row for code in ("1", "2", "4", "Pox") for row in staged(code, SEASON * 8)]
-    return tables({schemas.STAGING: staging + staged("3", [1]), schemas.MODEL_STORE: stored_objects})
+    staging += staged("3", [1])
+    return tables({schemas.STAGING: staging, schemas.MODEL_STORE: stored_objects})
 
 
 def test_the_quarterly_cycle_survives_stops(spark, data_dir, stored_objects, tmp_path, output_dir):
@@ -129,13 +130,15 @@ def test_waiting_rounds_are_worked_off_in_order_and_once(spark, tables, tmp_path
         (date(2024, 12, 8), "1", 1, 32, date(2024, 12, 7), 64, "ready", 3, [4.0] * 8),
         (date(2024, 12, 8), "2", 1, 1, date(2024, 12, 7), 6, "no_file", 0, None),
     ]
-    metadata = json.loads((folder / f"models/model_for_1/{rows[0].model_id}_metadata.json").read_text())
+    metadata = json.loads(contents(folder)[f"models/model_for_1/{rows[0].model_id}_metadata.json"])
     assert rows[0].model_id.startswith("202412012300-")
     assert metadata["last_training_date"] == "2024-11-30"
 
     warehouse = Warehouse(spark, data_dir, output_dir)
     logged = warehouse.read(schemas.PREDICTIONS).groupBy("inference_date").count()
     assert_same_rows(logged, [(datetime(2024, 12, day, 23), 8) for day in (1, 8)])
-    assert_same_rows(warehouse.read(schemas.REJECTED_ROWS)[["reason"]], zip(["null", "undated_job"]))
+    rejected = warehouse.read(schemas.REJECTED_ROWS)
+    assert_same_rows(rejected[["reason"]], zip(["null", "undated_job"]))
     assert warehouse.read(schemas.MODEL_RUNS).count() == 2
-    assert spark.newSession().sql("SELECT sum(total_occurrences) FROM weekly_series").first()[0] == 70
+    total = spark.newSession().sql("SELECT sum(total_occurrences) FROM weekly_series")
+    assert total.first()[0] == 70

@@ -19,7 +19,8 @@ def assert_least_squares(spark, data_dir: str, output_dir: str | None = None) ->
     """Check every series' fit, and return how many have only one solution."""
     fitted = {row[:2]: row for row in plans.lag_matrix_fit(spark, data_dir, output_dir).collect()}
     lagged = plans.lag_features(spark, data_dir).dropna().toArrow().sort_by("point_no").to_pandas()
-    series = {key: rows for key, rows in lagged.groupby(["disease", "region_name"]) if len(rows) > 19}
+    groups = lagged.groupby(["disease", "region_name"])
+    series = {key: rows for key, rows in groups if len(rows) >= 20}
     assert fitted.keys() == series.keys()
     n_unique = 0
     for key, rows in series.items():
