@@ -90,7 +90,7 @@ def _unabsorbed(words: DataFrame, longer: list[DataFrame], percent: int, store:
 def _spelled_out(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
     """Each pair's ``words``, with the counts of its ``heads`` and its ``tails`` in order of cut."""
     firsts = shorter.select(F.col("id").alias("left"), "stratum", "words", "heads")
-    lasts = shorter.select(F.col("id").alias("right"), F.slice("words", -1, 1).alias("end"), "tails")
+    lasts = shorter.select("id", F.slice("words", -1, 1), "tails").toDF("right", "end", "tails")
     return join_lookup(join_lookup(pairs, firsts, ["left"]), lasts, ["right"]).select(
         "id",
         "stratum",

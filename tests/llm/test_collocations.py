@@ -93,8 +93,7 @@ def test_scores_stay_exact_beyond_64_bits(spark):
 
 @pytest.mark.parametrize("limit", [3, 1500])
 def test_ties_are_ranked_by_count_and_then_by_bytes(spark, limit):
-    rows = [("en", phrase, n % 2, n % 3) for n in range(600) for phrase in ("z", "😀", "￮")]
-    rows = [(lang, f"{phrase} {n}", count, score) for n, (lang, phrase, count, score) in enumerate(rows)]
+    rows = [("en", f"{word} {n}", n % 2, n % 3) for n in range(600) for word in "z😀ｚ"]
     mined = frame(spark, rows, "lang string, phrase string, count long, score long")
     ranked = collocations.best_per_language(mined, limit).select(F.col("rank") - 1, "phrase")
     rows.sort(key=lambda row: (-row[3], -row[2], row[1].encode()))
