@@ -32,6 +32,8 @@ from casetide.llm.columns import doc_id
 
 # A segment takes as much memory besides its ids as this many ids do.
 _SEGMENT_TOKENS = 64
+# Every task unpacks the tokenizer anew, so it takes a few groups.
+_GROUPS_PER_TASK = 4
 _MAX_TASKS = 2**18
 _SEQUENCES = (
     "sequence_id long, n_tokens int, n_padding int, input_ids binary, position_ids binary, "
@@ -125,11 +127,13 @@ def pack_documents(
                 next_id += len(packed["n_tokens"])
 
     n_groups = max(1, math.ceil(docs.count() / group_rows))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_groups, max(cores, n_groups // _GROUPS_PER_TASK), _MAX_TASKS)
     texts = (
         docs.select(doc_id(), "text")
         .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
         .withColumn("group", F.pmod("draw", F.lit(n_groups)))
-        .repartitionById(min(n_groups, _MAX_TASKS), F.col("group").cast("int"))
+        .repartitionById(n_tasks, F.col("group").cast("int"))
         .sortWithinPartitions("group", "draw")
     )
     return map_batches(texts, pack_partition, _SEQUENCES)
