@@ -3,13 +3,14 @@
 1. Equal vectors fold into one node. Each node joins the shards of its few nearest clusters.
 2. Every shard gets a robust-pruned graph, and each node's lists from all its shards are united.
 3. Every node runs a range search in each of its shards, over the united edges that lie there.
+   ``vector_crossings`` follows the shortest of the edges that lead on into other shards.
 4. A sample of nodes is compared with all others, and the search is widened if it missed too much.
    Small groups are judged on their own, since a crowd's links are easy to find and would hide them.
 
 A crowded shard is cut into parts with graphs of their own, and each part is searched by all
 others. Where the crowd is a group of close copies, ``vector_cores`` links those by counting, and
 they search only the rest of the shard. Tasks count the links that they find and return one link
-per node for the components, so no list of pairs is ever shuffled.
+per node for the components, so only the few pairs that cross shards are ever shuffled.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetide.llm import vector_graph
@@ -29,6 +30,7 @@ from casetide.llm.columns import seeded_sample
 from casetide.llm.components import connected_components, unite
 from casetide.llm.storage import Store, scratch, stored
 from casetide.llm.vector_cores import find_cores
+from casetide.llm.vector_crossings import links_across_shards
 from casetide.llm.vectors import SHARD, SLICE_ITEMS, by_length, directions
 from casetide.operators.joins import join_lookup
 
@@ -45,9 +47,10 @@ class GraphSettings:
     """The effort spent on the index and on its audit.
 
     A node lies in ``overlap`` shards of about ``shard_size`` nodes and has up to ``degree``
-    neighbours in each; searches keep their ``beam`` best nodes. Clusters are fitted on at most
-    ``fit_sample`` nodes. While the audit's recall is below ``min_recall``, overlap and beam are
-    doubled, for ``attempts`` searches in all.
+    neighbours in each; searches keep their ``beam`` best nodes, and leave each shard through the
+    node's ``exits`` nearest neighbours. Clusters are fitted on at most ``fit_sample`` nodes. While
+    the audit's recall is below ``min_recall``, overlap and beam are doubled, for ``attempts``
+    searches in all.
 
     The audit starts with about ``audit_sample`` nodes, and grows until it has all nodes or
     ``min_audited`` that lie in small groups, with one to ``degree`` linked nodes. So the rarer
@@ -58,6 +61,7 @@ class GraphSettings:
     overlap: int = 3
     degree: int = 16
     beam: int = 24
+    exits: int = 4
     fit_sample: int = 16_384
     audit_sample: int = 1024
     min_recall: float = 0.95
@@ -129,7 +133,8 @@ def _search_until_recalled(
         cores = find_cores(placed, threshold, effort.shard_size, store)
         members = _shard_members(placed, cores, 2 * effort.shard_size, store)
         graph = store(_united_graph(members, effort))
-        links = store(_search(members, graph, threshold, effort)).union(cores)
+        across = store(links_across_shards(_visitors(placed, cores, graph), threshold))
+        links = store(_search(members, graph, threshold, effort)).union(across).union(cores)
         audited = truth.join(_link_counts(links), "node", "left").fillna(0, "n_links")
         recalls = audited.groupBy("in_small_group").agg(F.expr("avg(n_links / n_true) AS recall"))
         recall = recalls.select(F.coalesce(F.min("recall"), F.lit(1.0))).first()[0]
@@ -235,20 +240,32 @@ def _per_group(rows: DataFrame, keys: list[str], function, schema: str) -> DataF
 
 
 def _united_graph(members: DataFrame, settings: GraphSettings) -> DataFrame:
-    """Each ``node`` with its ``neighbours`` from the graphs of all its outer parts."""
+    """Each ``node``'s ``neighbours`` in all its outer parts, and the ``nearest`` in each."""
 
     def build(part: pa.Table) -> pa.Table:
         part = part.sort_by("node")
         points, nodes = directions(part["vector"], part["n_dims"][0].as_py()), part["node"]
         graph = vector_graph.build_graph(points, settings.degree, settings.beam)
-        is_edge = graph != vector_graph.NOBODY
-        neighbours = lists(nodes.to_numpy()[graph[is_edge]], bounds_of(is_edge.sum(1)))
-        return pa.table({"node": nodes, "neighbours": neighbours})
+        columns = {"node": nodes}
+        for name, edges in (("neighbours", graph), ("nearest", graph[:, : settings.exits])):
+            is_edge = edges != vector_graph.NOBODY
+            columns[name] = lists(nodes.to_numpy()[edges[is_edge]], bounds_of(is_edge.sum(1)))
+        return pa.table(columns)
+
+    def united(name: str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
 
     parts = members.where("part < n_outer").select(*SHARD, "part", "node", "vector")
-    own = _per_group(parts, [*SHARD, "part"], build, "node long, neighbours array<long>")
-    united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
-    return own.groupBy("node").agg(united.alias("neighbours"))
+    schema = "node long, neighbours array<long>, nearest array<long>"
+    own = _per_group(parts, [*SHARD, "part"], build, schema)
+    return own.groupBy("node").agg(united("neighbours"), united("nearest"))
+
+
+def _visitors(placed: DataFrame, cores: DataFrame, graph: DataFrame) -> DataFrame:
+    """The nodes that have a graph to leave their shards by. One outside all cores is its own."""
+    core = F.coalesce("core", "node").alias("core")
+    nodes = placed.join(graph, "node").join(cores, "node", "left")
+    return nodes.select("node", "vector", "n_copies", "shards", "nearest", core)
 
 
 def _search(
@@ -258,7 +275,7 @@ def _search(
     n_outer = F.col("n_outer")
     n_partners = n_outer + F.when(F.col("part") < n_outer, F.col("n_inner")).otherwise(0)
     tiles = (
-        members.join(graph, "node", "left")
+        members.join(graph.drop("nearest"), "node", "left")
         .withColumn("core", F.coalesce("core", "node"))
         .withColumn("partner", F.explode(F.when(n_outer > 0, F.sequence(F.lit(0), n_partners - 1))))
         .withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})

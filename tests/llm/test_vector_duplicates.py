@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from casetide.llm import jobs, vector_duplicates, vector_graph
+from casetide.llm.vector_crossings import links_across_shards
 from casetide.llm.vector_duplicates import GraphSettings, group_vectors
 from tests.llm import corpus
 from tests.llm.corpus import frame
@@ -90,6 +91,45 @@ def test_the_audit_widens_a_search_that_misses_borderline_links(spark, monkeypat
     assert recall > 0.94 and rows[0].audited_recall == pytest.approx(recall, abs=0.03)
 
 
+def test_pairs_without_a_common_shard_meet_at_their_neighbours(spark, monkeypatch):
+    crossings = []
+
+    def recording(*arguments):
+        links = links_across_shards(*arguments)
+        crossings.extend(links.collect())
+        return links
+
+    monkeypatch.setattr(vector_duplicates, "links_across_shards", recording)
+    rng = np.random.default_rng(7)
+    originals = rng.normal(size=(2000, 16))
+    vectors = np.vstack([originals, at_cosine(originals, 0.9501, rng)])
+    embeddings = frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    result = group_vectors(embeddings, settings=GraphSettings(shard_size=100, overlap=2))
+    n_true = np.array([n_links for _, n_links, *_ in by_brute_force(vectors)])
+    missed = n_true - [row.n_links for row in result.orderBy("vec_id").collect()]
+    assert missed.min() == 0
+    missed_within_shards = missed.sum() + len(crossings)
+    assert missed_within_shards > 50 and len(crossings) > missed_within_shards / 3
+
+
+def test_a_link_across_shards_counts_once_and_only_between_strangers(spark):
+    visitors = frame(
+        spark,
+        [
+            (1, [1.0, 0.0], 1, [0, 1], [90, 91], 1),
+            (2, [1.0, 0.1], 3, [2, 3], [90, 91], 2),
+            (3, [1.0, 0.1], 1, [1, 2], [90], 3),
+            (4, [0.0, 1.0], 1, [4, 5], [90, 92], 4),
+            (5, [0.0, 1.0], 1, [6, 7], [92], 4),
+            (6, [1.0, 0.0, 0.0], 1, [8, 9], [93], 6),
+            (7, [1.0, 0.0], 1, [8, 9], [], 7),
+        ],
+        "node long, vector array<double>, n_copies long, shards array<long>, "
+        "nearest array<long>, core long",
+    )
+    assert_same_rows(links_across_shards(visitors, 0.95), [(1, 3, 2), (2, 1, 1)])
+
+
 def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark, monkeypatch):
     search = vector_duplicates._search
 
