@@ -17,7 +17,7 @@ from casetide.llm.columns import doc_id, let, text_or_empty, unused_name
 from casetide.llm.storage import Store, scratch, stored
 from casetide.operators.frames import with_position
 
-# What a row takes in memory besides its text; this also bounds the number of rows in a bucket.
+# What a row takes in memory besides its values; this also bounds the number of rows in a bucket.
 _ROW_BYTES = 256
 
 
@@ -80,7 +80,8 @@ def shuffle_into_shards(
     depends on the rows and the arguments, not on how the input is partitioned. Rows with null
     texts or ids are placed like any other. Rows that repeat a doc_id and its text are scattered
     one by one, so they neither fill a bucket nor end up near each other; only which of them takes
-    which of their slots is left open. An empty table gives an empty one.
+    which of their slots is left open. A bucket holds about ``bucket_bytes``, all columns counted.
+    An empty table gives an empty one.
     """
     if n_shards < 1 or bucket_bytes < 1:
         raise ValueError("the number of shards and the size of a bucket must be positive")
@@ -89,8 +90,7 @@ def shuffle_into_shards(
     )
     rows = docs.withColumn(ticket, F.xxhash64(F.lit(seed), doc_id(), text_or_empty()))
     with scratch(docs.sparkSession) as store:
-        size = (F.octet_length(text_or_empty()) + _ROW_BYTES).alias("size")
-        tickets = store(rows.select(ticket, size))
+        tickets = store(_sizes(rows, ticket))
         n_bytes = tickets.select(F.sum("size")).first()[0] or 0
         n_buckets = max(n_shards, math.ceil(n_bytes / bucket_bytes))
         scatter = F.pmod(ticket, F.lit(n_buckets)).cast("int")
@@ -124,6 +124,14 @@ def shuffle_into_shards(
     )
 
 
+def _sizes(rows: DataFrame, ticket: str) -> DataFrame:
+    """Each row's ticket and rough ``size``: texts and binaries in bytes, the rest as printed."""
+    names = [name if name == ticket else unused_name("value") for name in rows.columns]
+    values = (F.col(name).cast("string") for name in names if name != ticket)
+    size = sum((F.zeroifnull(F.octet_length(value)) for value in values), F.lit(_ROW_BYTES))
+    return rows.toDF(*names).select(ticket, size.alias("size"))
+
+
 def _redraw_repeats(
     rows: DataFrame, tickets: DataFrame, store: Store
 ) -> tuple[DataFrame, DataFrame]:

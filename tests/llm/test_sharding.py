@@ -63,6 +63,18 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(spark):
     assert 900 < sum(a.doc_id < b.doc_id for a, b in zip(first, first[1:])) < 1100
 
 
+def test_wide_columns_besides_the_text_do_not_overfill_a_bucket(spark):
+    docs = spark.range(400).select(
+        F.col("id").alias("doc_id"),
+        F.lit("short").alias("text"),
+        F.repeat(F.lit("x"), 5000).cast("binary").alias("page.body"),
+        F.array_repeat(F.lit("eight by"), 500).alias("tags"),
+    )
+    shuffled = shuffle_into_shards(docs, 2, bucket_bytes=250_000)
+    buckets = shuffled.groupBy(F.spark_partition_id()).count().collect()
+    assert max(bucket["count"] for bucket in buckets) * 10_000 < 2 * 250_000
+
+
 def test_a_row_repeated_for_a_third_of_the_table_is_spread_like_any_others(spark):
     rows = [(i // 2, "drawn twice") for i in range(2000)] + [(None, None)] * 1000
 
