@@ -22,6 +22,9 @@ from casetide.llm.html_page import Page
 from casetide.llm.storage import scratch, stored
 from casetide.operators.joins import join_lookup
 
+_KEYS = ["host", "section"]
+_KINDS = ("recurring", "pervasive")
+
 
 class Frequency(NamedTuple):
     """Occurring on at least ``pages`` of a section's pages, and on at least this share of them."""
@@ -71,9 +74,7 @@ def find_templates(
     small a part of the host it covers. A section's lists cannot be longer than its mean number of
     subtrees per page, divided by the share, however many pages it has.
     """
-    keys = ["host", "section"]
-    names = F.array_compact(F.array(*sections())).alias("sections")
-    hosted = pages.select(host().alias("host"), names, F.col("html").cast("binary"))
+    hosted = pages.select(*_named(_address()), F.col("html").cast("binary"))
     outlines = map_slices(
         hosted.dropna(subset=["host", "html"]),
         "html",
@@ -81,16 +82,16 @@ def find_templates(
         "host string, sections array<string>, text long, subtrees array<long>",
     ).withColumn("section", F.explode("sections"))
     with scratch(pages.sparkSession) as store:
-        distinct = store(outlines.groupBy("text", *keys).agg(F.max("subtrees").alias("subtrees")))
-        sizes = distinct.groupBy(*keys).agg(F.count("*").alias("n_section_pages"))
-        counts = distinct.select(*keys, F.explode("subtrees").alias("subtree"))
-        counts = counts.groupBy(*keys, "subtree").count().where(F.col("count") >= recurring.pages)
+        distinct = store(outlines.groupBy("text", *_KEYS).agg(F.max("subtrees").alias("subtrees")))
+        sizes = distinct.groupBy(*_KEYS).agg(F.count("*").alias("n_section_pages"))
+        counts = distinct.select(*_KEYS, F.explode("subtrees").alias("subtree"))
+        counts = counts.groupBy(*_KEYS, "subtree").count().where(F.col("count") >= recurring.pages)
         frequency = F.col("count"), F.col("n_section_pages")
         is_pervasive = pervasive.reached(*frequency)
         return stored(
-            join_lookup(counts, sizes, keys)
+            join_lookup(counts, sizes, _KEYS)
             .where(recurring.reached(*frequency))
-            .groupBy(*keys)
+            .groupBy(*_KEYS)
             .agg(
                 F.collect_list("subtree").alias("recurring"),
                 F.collect_list(F.when(is_pervasive, F.col("subtree"))).alias("pervasive"),
@@ -98,7 +99,9 @@ def find_templates(
         )
 
 
-def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
+def extract_text(
+    pages: DataFrame, templates: DataFrame | None = None, broadcast_bytes: int = 2**23
+) -> DataFrame:
     """Add each page's main ``text``, given its ``url`` and ``html``.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
@@ -106,12 +109,13 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
     Broken markup is read as far as it goes, repeated rows get the same text, and an empty table
     gives an empty one.
 
-    ``templates`` come from ``find_templates``, by default over these same pages. The pages are
-    shuffled only if the templates are too large to broadcast, and a hot host is then split.
+    ``templates`` come from ``find_templates``, by default over these same pages. Up to
+    ``broadcast_bytes`` they go to every task, and the pages stay where they are. Beyond that, the
+    pages are shuffled at most once, and a hot host is split. The texts are the same either way.
     """
     templates = find_templates(pages) if templates is None else templates
     main_text = sliced_udf(_main_texts, "string")
-    names = {kind: unused_name(kind) for kind in ("recurring", "pervasive")}
+    names = {kind: unused_name(kind) for kind in _KINDS}
     nothing = F.array().cast("array<long>")
 
     def gathered(section: Column) -> dict[str, Column]:
@@ -121,12 +125,39 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
         }
 
     pages = pages.withColumns(dict.fromkeys(names.values(), nothing))
-    for section in sections():
-        pages = look_up(pages, {"host": host(), "section": section}, templates, gathered)
+    if _n_bytes(templates) <= broadcast_bytes:
+        for section in sections():
+            keys = {"host": host(), "section": section}
+            pages = look_up(pages, keys, F.broadcast(templates), gathered)
+    else:
+        pages = look_up(pages, _address(), stored(_by_address(pages, templates)), gathered)
     text = main_text(F.col("html").cast("binary"), *names.values())
     return pages.withColumn("text", text).drop(*names.values())
 
 
+def _address() -> dict[str, Column]:
+    """All that decides which templates apply to a page."""
+    return {"host": host(), "sections": F.array_compact(F.array(*sections()))}
+
+
+def _named(columns: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def _n_bytes(templates: DataFrame) -> int:
+    """About what the templates take as rows in memory."""
+    size = 128 + sum(map(F.octet_length, _KEYS)) + 8 * sum(map(F.size, _KINDS))
+    return templates.agg(F.sum(size)).first()[0] or 0
+
+
+def _by_address(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """For each address that a page has, the templates of its few sections together."""
+    addresses = pages.select(*_named(_address())).distinct()
+    found = join_lookup(addresses.withColumn("section", F.explode("sections")), templates, _KEYS)
+    united = {kind: F.array_distinct(F.flatten(F.collect_list(kind))) for kind in _KINDS}
+    return found.groupBy(*_address()).agg(*_named(united))
+
+
 def _parsed(sources: pa.Array) -> Iterator[Page]:
     return (Page((source or b"").decode("utf-8-sig", "replace")) for source in sources.to_pylist())
 
