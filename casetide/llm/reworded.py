@@ -14,9 +14,10 @@ are not compared.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import accumulate, compress, count, groupby
+from functools import cached_property, partial
+from itertools import accumulate, compress, count, groupby, islice
 from operator import ne
 
 import numpy as np
@@ -36,6 +37,7 @@ from casetide.operators.joins import join_lookup
 _WINDOWS_PER_EXCERPT = 6
 BLOCK_MEMBERS = 128
 BAND = "place int, bucket long, around int"
+_CUTS_PER_BATCH = 4096
 _PLACE_MASK = np.uint64(2**32 - 1)
 
 
@@ -139,73 +141,100 @@ def _shingles_of_excerpts(rows: pa.RecordBatch, shingle_words: int) -> dict:
     }
 
 
+class _Excerpt:
+    """The shingles of a row, in order and as a set."""
+
+    def __init__(self, row: dict) -> None:
+        self.doc_id = row["doc_id"]
+        self.shingles = memoryview(row["shingles"]).cast("I").tolist()
+        self.distinct = frozenset(self.shingles)
+
+    @cached_property
+    def places(self) -> dict[int, int]:
+        """Where each shingle stands first."""
+        return dict(zip(reversed(self.shingles), reversed(range(len(self.shingles)))))
+
+
 def _verified(batches: Iterator[pa.RecordBatch], width: int, minhash: MinHash) -> Iterator[dict]:
     extra_words = minhash.shingle_words - 1
     min_shingles = max(width - extra_words, 1)
     rows = (row for batch in batches for row in batch.to_pylist())
-    for _, block in groupby(rows, lambda row: row["block"]):
-        found, members, seen = [], [], set()
-        for row in block:
-            own = memoryview(row["shingles"]).cast("I").tolist()
-            earlier = (shingles for holder, *shingles in members if holder < row["doc_id"])
-            for start, end in _repeats(own, earlier, seen, min_shingles, minhash):
-                cut = row["first"] + start, end - start + extra_words
-                found.append((row["doc_id"], row["text_key"], *cut))
-            members.append((row["doc_id"], own, frozenset(own)))
-            seen.update(own)
-        if found:
-            yield dict(zip(["doc_id", "text_key", "first", "size"], zip(*found)))
+
+    def cuts() -> Iterator[tuple]:
+        for _, block in groupby(rows, lambda row: row["block"]):
+            members, seen = [], set()
+            for row in block:
+                own = _Excerpt(row)
+                earlier = (other for other in members if other.doc_id < own.doc_id)
+                for start, end in _repeats(own, earlier, seen, min_shingles, minhash):
+                    size = end - start + extra_words
+                    yield own.doc_id, row["text_key"], row["first"] + start, size
+                members.append(own)
+                seen |= own.distinct
+
+    found = cuts()
+    while some := list(islice(found, _CUTS_PER_BATCH)):
+        yield dict(zip(["doc_id", "text_key", "first", "size"], zip(*some)))
 
 
 def _repeats(
-    own: list[int], earlier: Iterable[list], seen: set[int], least: int, minhash: MinHash
+    own: _Excerpt, earlier: Iterable[_Excerpt], seen: set[int], least: int, minhash: MinHash
 ) -> Iterator[tuple[int, int]]:
     """The stretches of ``least`` shingles or more that resemble one in an earlier excerpt.
 
-    Those come as their shingles in order and as a set, and ``seen`` is the union of all sets.
+    ``seen`` holds the shingles of all those excerpts.
     """
-    shared = seen.intersection(own)
+    shared = own.distinct & seen
     uncut, tried = set(shared), set()
-    for other, other_set in earlier if minhash.is_similar(len(shared), least, least) else ():
-        common = frozenset() if uncut.isdisjoint(other_set) else other_set & shared
+    for other in earlier if minhash.is_similar(len(shared), least, least) else ():
+        if uncut.isdisjoint(other.distinct):
+            continue
+        common = other.distinct & shared
         if minhash.is_similar(len(common), least, least) and common not in tried:
             tried.add(common)
-            for start, end in _similar_stretches(own, other, least, minhash):
-                uncut.difference_update(own[start:end])
+            for start, end in _similar_stretches(own.shingles, other, least, minhash):
+                uncut.difference_update(own.shingles[start:end])
                 yield start, end
         if not uncut:
             return
 
 
-def _common_blocks(later: list[int], earlier: list[int]) -> list[tuple[int, int, int]]:
+def _common_blocks(later: list[int], earlier: _Excerpt) -> list[tuple[int, int, int]]:
     """The runs of shingles that both sides have: where each starts on either side, and its size."""
-    places, blocks, here = dict(zip(earlier[::-1], range(len(earlier) - 1, -1, -1))), [], 0
-    while here < len(later):
-        there, size = places.get(later[here]), 1
-        if there is not None:
-            most = min(len(later) - here, len(earlier) - there)
-            size = next(compress(count(), map(ne, later[here:], earlier[there:])), most)
-            blocks.append((here, there, size))
-        here += size
+    is_common, blocks, done = bytes(map(earlier.places.__contains__, later)), [], 0
+    while (here := is_common.find(1, done)) >= 0:
+        there = earlier.places[later[here]]
+        own, other = later[here:], earlier.shingles[there:]
+        size = next(compress(count(), map(ne, own, other)), min(len(own), len(other)))
+        blocks.append((here, there, size))
+        done = here + size
     return blocks
 
 
 def _similar_stretches(
-    later: list[int], earlier: list[int], min_shingles: int, minhash: MinHash
+    later: list[int], earlier: _Excerpt, min_shingles: int, minhash: MinHash
 ) -> Iterator[tuple[int, int]]:
     """From each common block on, the longest stretch of blocks whose two sides are similar."""
     blocks, n_done = _common_blocks(later, earlier), 0
     n_common = [0, *accumulate(size for _, _, size in blocks)]
+    ends = [here + size for here, _, size in blocks]
+    other_ends = [there + size for _, there, size in blocks]
+    # A text that loops has many blocks, all from a place too short to be a stretch.
+    reaches = [*accumulate(reversed(other_ends), max)][::-1]
     for first, (start, other_start, _) in enumerate(blocks):
-        for last in reversed(range(max(first, n_done), len(blocks))):
-            here, there, size = blocks[last]
-            own, other = later[start : here + size], earlier[other_start : there + size]
+        if reaches[first] - other_start < min_shingles:
+            continue
+        nearest_last = max(bisect_left(ends, start + min_shingles), n_done)
+        for last in reversed(range(nearest_last, len(blocks))):
+            size, other_size = ends[last] - start, other_ends[last] - other_start
+            if other_size < min_shingles:
+                continue
             # Both sides must be alike as sequences too, lest two copies of one passage bridge
             # the words between them.
-            shorter = min(len(own), len(other))
-            n_aligned = min(n_common[last + 1] - n_common[first], shorter)
-            is_aligned = minhash.is_similar(n_aligned, len(own), len(other))
-            if is_aligned and shorter >= min_shingles and minhash.are_similar({*own}, {*other}):
-                yield start, here + size
+            n_aligned = min(n_common[last + 1] - n_common[first], size, other_size)
+            if minhash.is_similar(n_aligned, size, other_size) and minhash.are_similar(
+                {*later[start : ends[last]]}, {*earlier.shingles[other_start : other_ends[last]]}
+            ):
+                yield start, ends[last]
                 n_done = last + 1
                 break
