@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetide.operators import key_filter
 from casetide.operators.frames import materialize
 
+# A key with this many rows is hot, if it is also among so many of the largest.
+HOT_KEY_ROWS = 50_000
+MAX_HOT_KEYS = 4096
+
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -62,14 +66,24 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return best.select(*keys, "_best.*")
 
 
-def salted_semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is wanted, with the rows of a hot key spread over all tasks.
+def has_hot_key(sizes: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A filter for the rows of hot keys, given each key's ``n_rows``; none if no key is hot."""
+    largest = sizes.where(F.col("n_rows") >= HOT_KEY_ROWS).orderBy(F.desc("n_rows"))
+    hashes = largest.limit(MAX_HOT_KEYS).select(F.xxhash64(*keys)).collect()
+    return F.xxhash64(*keys).isin([row[0] for row in hashes]) if hashes else None
+
+
+def split_semi_join(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], is_hot: Column | None
+) -> DataFrame:
+    """The rows whose key is wanted. Those of hot keys stay in the tasks that read them.
 
     Adaptive execution splits by compressed size, and so overlooks a key whose rows are all alike.
-    Here each row draws a salt. A key is looked up once per salt that its rows have, so only keys
-    with many rows are multiplied.
+    Here such rows are not shuffled at all: of ``wanted``, which has one row per key, the at most
+    ``MAX_HOT_KEYS`` hot ones are broadcast to them.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = materialize(rows.withColumn("_salt", F.monotonically_increasing_id() % n_salts))
-    slots = join_lookup(salted.select(*keys, "_salt").distinct(), wanted, keys, "left_semi")
-    return salted.join(slots, [*keys, "_salt"], "left_semi").select(*rows.columns)
+    if is_hot is None:
+        return join_lookup(rows, wanted, keys, "left_semi").select(*rows.columns)
+    wanted = materialize(wanted.select(*keys))
+    in_place = rows.where(is_hot).join(F.broadcast(wanted.where(is_hot)), list(keys), "left_semi")
+    return split_semi_join(rows.where(~is_hot), wanted, keys, None).unionByName(in_place)

@@ -1,8 +1,8 @@
 """Validation of parsed batches, and the policies by which their rows enter staging.
 
 Every policy reads only the staged weeks that its batch has, and reduces both tables to one row per
-key before it compares them. Where all rows of a key go in, they are fetched by a salted join, so a
-key that was delivered a great many times overloads no task.
+key before it compares them. Where all rows of a key go in, those of a hot key stay in the tasks that
+read them, so a key that fills much of a batch does not fall to one task.
 """
 
 from __future__ import annotations
@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from casetide.functions.dates import iso_date, leading_date
 from casetide.operators.frames import materialize
-from casetide.operators.joins import greatest_per_key, narrow_to, not_stored, salted_semi_join
+from casetide.operators.joins import (
+    greatest_per_key,
+    has_hot_key,
+    narrow_to,
+    not_stored,
+    split_semi_join,
+)
 from casetide.schemas import COUNT_KEY
 
 REQUIRED = ("job_id", "parsed_at", "disease", "region_name", "occurrence_count", "week_ending")
@@ -111,24 +117,35 @@ def in_weeks_of(batch: DataFrame, day: str = "week_ending") -> Column:
 
 def unstaged(keyed: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, few per key, whose key ``stored`` lacks. Only their weeks of it are read."""
-    keyed = materialize(keyed)
+    return _absent_in_their_weeks(materialize(keyed), stored, keys)
+
+
+def _absent_in_their_weeks(keyed: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     sizes = _rows_per_day(keyed, "week_ending")
     same_weeks = stored.where(F.col("week_ending").isin(list(sizes)))
     return not_stored(keyed, same_weeks, keys, sum(sizes.values()))
 
 
+def _rows_of_new_keys(
+    batch: DataFrame, stored: DataFrame, keys: Sequence[str], least: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of each key that is not stored, if they have its least value in these columns."""
+    minima = (F.min(name).alias(name) for name in least)
+    keyed = materialize(batch.groupBy(*keys).agg(F.count("*").alias("n_rows"), *minima))
+    new_keys = _absent_in_their_weeks(keyed, stored, keys)
+    return split_semi_join(batch, new_keys, [*keys, *least], has_hot_key(keyed, keys))
+
+
 def absent_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str] = COUNT_KEY) -> DataFrame:
     """Every batch row whose key is not stored, repeats included."""
-    new_keys = unstaged(batch.select(*keys).distinct(), stored, keys)
-    return salted_semi_join(batch, new_keys, keys)
+    return _rows_of_new_keys(batch, stored, keys)
 
 
 def first_deliveries(
     batches: DataFrame, stored: DataFrame, keys: Sequence[str] = COUNT_KEY
 ) -> DataFrame:
     """What loading the jobs one by one would insert: each new key's rows from its earliest job."""
-    earliest = batches.groupBy(*keys).agg(F.min("job_id").alias("job_id"))
-    return salted_semi_join(batches, unstaged(earliest, stored, keys), [*keys, "job_id"])
+    return _rows_of_new_keys(batches, stored, keys, least=["job_id"])
 
 
 def first_counts(batches: DataFrame, stored: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetide import plans, schemas
-from casetide.operators import key_filter, loads
+from casetide.operators import joins, key_filter, loads
 from casetide.operators.frames import with_position
 from casetide.operators.joins import join_lookup, narrow_to, not_stored
 from casetide.plans.reports import landed_reports
@@ -125,6 +125,26 @@ def test_a_key_that_fills_a_third_of_a_batch_is_inserted_by_many_tasks(spark, sk
     assert tasks[tasks.disease == "0"].task.value_counts().max() < 100_000 / 3
 
 
+def test_the_rows_of_a_hot_key_are_not_shuffled(spark, skewed):
+    is_hot = joins.has_hot_key(skewed.groupBy("key").agg(F.count("*").alias("n_rows")), ["key"])
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        kept = joins.split_semi_join(skewed, spark.range(2).toDF("key"), ["key"], is_hot)
+        n_kept = kept.groupBy().count()
+        assert n_kept.collect() == [(100_200 + 200,)]
+    assert shuffled_rows(n_kept._jdf.queryExecution().executedPlan()) < 200_000
+
+
+@pytest.mark.parametrize("max_hot_keys", [0, 2])
+def test_first_deliveries_are_the_same_whichever_keys_are_hot(spark, monkeypatch, max_hot_keys):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 4)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", max_hot_keys)
+    copies = {"stored": 9, "hot": 7, "warm": 5, "rare": 1}
+    rows = [(job, name, "Ash", "2024-11-23") for name in copies for job in "ab" * copies[name]]
+    batches = spark.createDataFrame(rows, ["job_id", *loads.COUNT_KEY]).coalesce(2)
+    inserted = loads.first_deliveries(batches, batches.where("disease = 'stored'"))
+    assert_same_rows(inserted, [row for row in rows if row[0] == "a" and row[1] != "stored"])
+
+
 def test_reports_are_decoded_once_and_parsed_without_python(spark, small_dir):
     plan = executed_plan(plans.report_measures(spark, small_dir))
     assert plan.count("ISO-8859-1") == 1
