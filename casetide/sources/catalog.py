@@ -3,10 +3,10 @@
 Each warehouse gets a namespace of its own. There a table ``t`` is a view over external tables:
 
 - ``t__delivered``: the delivered files that it starts from.
-- ``t__writes``: its folder, with a partition per write.
-- ``t__covered``: the keys that each write supersedes, likewise.
+- ``t__writes``: its folder, with a partition per write, or per write and value's folder.
+- ``t__covered``: the keys that each write supersedes, with a partition per write.
 
-A write adds its partition and then moves the view on in a single step, so a query sees all of it
+A write adds its partitions and then moves the view on in a single step, so a query sees all of it
 or none. Spark asks the catalog for partitions whenever it plans a query, and the files of a write
 never change, so no session has anything to refresh. Views over ``t`` are never touched again.
 """
@@ -14,14 +14,14 @@ never change, so no session has anything to refresh. Views over ``t`` are never
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casetide.schemas import TableSpec
-from casetide.sources import files
-from casetide.sources.tables import WRITE, Table, Write
+from casetide.sources import files, folder_names
+from casetide.sources.tables import FORMAT_OPTIONS, WRITE, Table, Write
 from casetide.views import View
 
 
@@ -29,10 +29,23 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _assigned(names: Iterable[str], values: Iterable[str]) -> str:
+    return ", ".join(f"{name} = {_literal(value)}" for name, value in zip(names, values))
+
+
 def _declared(spec: TableSpec, columns: Sequence[str]) -> str:
     return ", ".join(f"{name} {spec.schema[name].dataType.simpleString()}" for name in columns)
 
 
+def _rows_of(writes: Sequence[Write], source: str, columns: Sequence[str]) -> str:
+    names = ", ".join(_literal(write.label) for write in writes)
+    return f"SELECT {', '.join(columns)}, {WRITE} FROM {source} WHERE {WRITE} IN ({names})"
+
+
 class Catalog:
     """The catalog entries of the warehouse that is written to ``output_dir``."""
 
@@ -53,8 +66,6 @@ class Catalog:
     def define_table(self, table: Table) -> None:
         """Enter a table as it is now, even one without rows. From then on it is followed."""
         spec = table.spec
-        if spec.folder_by:
-            raise ValueError(f"{spec.name} is kept in a folder per value, and cannot be attached")
         if not self._spark.catalog.databaseExists(self.namespace):
             location = self._location(f"{self._output_dir}/_catalog")
             self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} {location}")
@@ -73,7 +84,7 @@ class Catalog:
 
     def expose(self, name: str, database: str) -> None:
         """Offer a defined table or view under its plain name in an existing database."""
-        target = "`" + database.replace("`", "``") + f"`.{name}"
+        target = f"{_quoted(database)}.{name}"
         self._spark.sql(f"CREATE OR REPLACE VIEW {target} AS SELECT * FROM {self._entry(name)}")
 
     def follow(self, table: Table) -> None:
@@ -104,7 +115,8 @@ class Catalog:
         if has_seed:
             parts.append(f"SELECT {columns}, '' AS {WRITE} FROM {self._entry(delivered)}")
         if writes:
-            parts.append(self._partitions(spec, "writes", spec.columns, table.folder, writes))
+            self._enter_writes(table, writes)
+            parts.append(_rows_of(writes, self._written(table), spec.columns))
         if not parts:
             nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in spec.schema)
             return f"SELECT {', '.join(nulls)} WHERE false"
@@ -125,28 +137,54 @@ class Catalog:
 
     def _claims(self, table: Table, keys: Sequence[str], writes: Sequence[Write]) -> list[str]:
         spec = table.spec
-        claims = [self._scan(spec, "writes", keys, writes)] if spec.replace_by else []
+        claims = [_rows_of(writes, self._written(table), keys)] if spec.replace_by else []
         if covering := table.covering(writes):
-            claims.append(self._partitions(spec, "covered", keys, table.covered_folder, covering))
+            entry = self._entry(f"{spec.name}__covered")
+            storage = f"USING parquet {self._location(table.covered_folder)}"
+            labels = [(write.label,) for write in covering]
+            self._add_partitions(entry, _declared(spec, keys), storage, [WRITE], labels)
+            claims.append(_rows_of(covering, entry, keys))
         return claims
 
-    def _partitions(
-        self, spec: TableSpec, kind: str, columns: Sequence[str], path: str, writes: Sequence[Write]
-    ) -> str:
-        """Make these writes partitions of an external table, and return the query of their rows."""
-        entry = self._entry(f"{spec.name}__{kind}")
+    def _enter_writes(self, table: Table, writes: Sequence[Write]) -> None:
+        spec = table.spec
+        levels, partitions = [WRITE], [(write.label,) for write in writes]
+        if spec.folder_by:
+            levels, prefix = [WRITE, spec.folder_by], f"{spec.folder_by}="
+            partitions = [
+                (write.label, name.removeprefix(prefix))
+                for write in writes
+                for name in files.list_names(self._spark, write.path)
+                if name.startswith(prefix)
+            ]
+        storage = f"USING {spec.format} {self._location(table.folder)}"
+        if options := FORMAT_OPTIONS[spec.format]:
+            storage += f" OPTIONS ({_assigned(options, options.values())})"
+        entry = self._entry(f"{spec.name}__writes")
+        self._add_partitions(entry, _declared(spec, spec.columns), storage, levels, partitions)
+
+    def _add_partitions(
+        self, entry: str, columns: str, storage: str, levels: list[str], partitions: list[tuple]
+    ) -> None:
+        """Add partitions, each a value per level, to an external table that is made if absent."""
         if not self._spark.catalog.tableExists(entry):
             self._spark.sql(
-                f"""CREATE TABLE {entry} ({_declared(spec, columns)}, {WRITE} string)
-                USING parquet PARTITIONED BY ({WRITE}) {self._location(path)}"""
+                f"""CREATE TABLE {entry} ({columns}, {WRITE} string)
+                {storage} PARTITIONED BY ({", ".join(levels)})"""
             )
-        partitions = " ".join(f"PARTITION ({WRITE} = {_literal(write.label)})" for write in writes)
-        self._spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {partitions}")
-        return self._scan(spec, kind, columns, writes)
-
-    def _scan(
-        self, spec: TableSpec, kind: str, columns: Sequence[str], writes: Sequence[Write]
-    ) -> str:
-        names = ", ".join(_literal(write.label) for write in writes)
-        entry = self._entry(f"{spec.name}__{kind}")
-        return f"SELECT {', '.join(columns)}, {WRITE} FROM {entry} WHERE {WRITE} IN ({names})"
+        if partitions:
+            listed = " ".join(f"PARTITION ({_assigned(levels, values)})" for values in partitions)
+            self._spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {listed}")
+
+    def _written(self, table: Table) -> str:
+        """The external table of all writes, with folder names turned back into their values."""
+        source, column = self._entry(f"{table.spec.name}__writes"), table.spec.folder_by
+        if not column:
+            return source
+        value = folder_names.decode(column)
+        if files.exists(self._spark, table.names_folder):
+            # Read by path, since a session would remember the files of an unpartitioned table.
+            names = _quoted(files.qualified_path(self._spark, table.names_folder))
+            source += f" LEFT JOIN (SELECT DISTINCT * FROM parquet.{names}) USING ({column})"
+            value = f"coalesce(_text, {value})"
+        return f"(SELECT * EXCEPT ({column}), {value} AS {column} FROM {source})"

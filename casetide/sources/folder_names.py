@@ -19,6 +19,6 @@ def encode(text: Column) -> Column:
     return F.when(F.octet_length(name) <= _MAX_LENGTH, name).otherwise(digest)
 
 
-def decode(name: Column) -> Column:
-    """Undo ``encode``; null for a digest, which has to be looked up."""
-    return F.try_url_decode(F.replace(F.coalesce(name, F.lit("")), F.lit("~"), F.lit("%")))
+def decode(column: str) -> str:
+    """SQL that undoes ``encode``; it gives null for a digest, which has to be looked up."""
+    return f"try_url_decode(replace(coalesce({column}, ''), '~', '%'))"

@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 # The partition column that names a row's write.
 WRITE = "write"
 _WRITE_NAME = re.compile(rf"{WRITE}=([0-9]+)-(append|replace|merge)-?(.*)")
-_FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true"}, "json": {"ignoreNullFields": "false"}}
+FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true"}, "json": {"ignoreNullFields": "false"}}
 
 
 def conform(rows: DataFrame, spec: TableSpec, extra: Sequence[str] = ()) -> DataFrame:
@@ -126,7 +126,7 @@ class Table:
         self.covered_folder = f"{folder}/covered"
         self.appended_files = f"{folder}/{WRITE}=*-append*/part-*"
         self._schema_file = f"{folder}/_schema.json"
-        self._long_names = f"{folder}/long_names"
+        self.names_folder = f"{folder}/long_names"
 
     def exists(self) -> bool:
         """Whether the table has a seed or has been created."""
@@ -234,7 +234,7 @@ class Table:
         spec = self.spec
         schema = StructType([*spec.schema, *extra, StructField(WRITE, StringType())])
         rows = (
-            self.spark.read.options(basePath=self.folder, **_FORMAT_OPTIONS[spec.format])
+            self.spark.read.options(basePath=self.folder, **FORMAT_OPTIONS[spec.format])
             .load([write.path for write in writes], spec.format, schema)
             .select(*schema.fieldNames())
         )
@@ -242,10 +242,10 @@ class Table:
 
     def _with_folder_values(self, rows: DataFrame) -> DataFrame:
         column = self.spec.folder_by
-        decoded = folder_names.decode(F.col(column))
-        if not files.exists(self.spark, self._long_names):
+        decoded = F.expr(folder_names.decode(column))
+        if not files.exists(self.spark, self.names_folder):
             return rows.withColumn(column, decoded)
-        known = self.spark.read.schema(f"{column} string, _text string").parquet(self._long_names)
+        known = self.spark.read.schema(f"{column} string, _text string").parquet(self.names_folder)
         named = join_lookup(rows, known.distinct(), [column], "left")
         return named.withColumn(column, F.coalesce("_text", decoded)).select(*rows.columns)
 
@@ -255,7 +255,7 @@ class Table:
         if column and files.any_match(self.spark, f"{write.path}/{column}={mark}*"):
             texts = rows.select(F.col(column).alias("_text")).distinct()
             names = texts.withColumn(column, folder_names.encode(F.col("_text")))
-            names.where(F.col(column).startswith(mark)).write.parquet(self._long_names, "append")
+            names.where(F.col(column).startswith(mark)).write.parquet(self.names_folder, "append")
 
     def _all_writes(self) -> list[Write]:
         names = map(_WRITE_NAME.fullmatch, files.list_names(self.spark, self.folder))
@@ -297,7 +297,7 @@ class Table:
             rows = rows.sortWithinPartitions(*spec.cluster_by)
         (
             rows.observe(written, F.count("*").alias("n_rows"))
-            .write.options(**_FORMAT_OPTIONS[spec.format])
+            .write.options(**FORMAT_OPTIONS[spec.format])
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             .save(path, format=spec.format, partitionBy=spec.folder_by)
         )

@@ -89,16 +89,10 @@ class Warehouse:
             self.catalog.expose(name, database)
 
     def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL over any of the warehouse's tables and views, attaching those it names.
-
-        A table that is kept in a folder per value enters as a temporary view of its current rows.
-        """
+        """Run Spark SQL over any of the warehouse's tables and views, attaching those it names."""
         for name in set(re.findall(r"\w+", statement.lower())):
             if self._view(name) or (name in TABLES and self._open(TABLES[name]).exists()):
-                if name in TABLES and TABLES[name].folder_by:
-                    self.relation(name).createOrReplaceTempView(name)
-                else:
-                    self.attach(name, database=self.spark.catalog.currentDatabase())
+                self.attach(name, database=self.spark.catalog.currentDatabase())
         return self.spark.sql(statement)
 
     def report(self, spec: TableSpec, findings: DataFrame, covers: DataFrame | None = None) -> None:
