@@ -8,7 +8,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetide.operators.joins import narrow_to
+from casetide.llm.storage import Store
+from casetide.operators.joins import join_lookup, narrow_to
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -59,6 +60,19 @@ def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     return narrow_to(docs.select(doc_id(), "text"), wanted, ["doc_id"]).join(wanted, "doc_id")
 
 
+def in_several_documents(
+    rows: DataFrame, keys: Sequence[str], store: Store, **aggregates: Column
+) -> DataFrame:
+    """The stored rows whose key several doc_ids have, with its ``first_doc`` and any aggregates.
+
+    Most keys are one document's alone, and their rows are not shuffled for the join.
+    """
+    named = {"first_doc": F.min("doc_id"), "last_doc": F.max("doc_id"), **aggregates}
+    groups = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in named.items()))
+    shared = store(groups.where("first_doc < last_doc").drop("last_doc"))
+    return join_lookup(narrow_to(rows, shared, keys, shared.count()), shared, keys)
+
+
 def seeded_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """Of a stored table, the ``size`` rows whose unique keys have the lowest hashes, in that order.
 

@@ -8,25 +8,26 @@ and closes with a shingle that both sides have, so the words beside a copy stay.
 
 All who meet the same earliest holder form a group. Each is compared with that one first, and with
 the other earlier members only while it has shared words left. A large group is dealt into blocks
-that each get the earliest holder, so its cost stays linear; two later members of different blocks
-are not compared.
+that each get the earliest holder, and is called a crowd. Across its blocks, members meet by their
+novel shingles: those that the earliest holder lacks, and that thus bring them closer to each other
+than to that one. A prefix filter picks the rarest of these, and no number of holders is too large.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator
-from functools import cached_property, partial
-from itertools import accumulate, compress, count, groupby, islice
-from operator import ne
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from casetide.llm.alignment import Excerpt, n_decisive, repeats
 from casetide.llm.batches import binaries, bounds_of, items, map_batches, map_slices, ranges
-from casetide.llm.columns import with_texts
+from casetide.llm.columns import in_several_documents, top_per_group, with_texts
 from casetide.llm.minhash import MinHash
 from casetide.llm.similarity import text_key
 from casetide.llm.storage import Store, scratch
@@ -37,7 +38,14 @@ from casetide.operators.joins import join_lookup
 _WINDOWS_PER_EXCERPT = 6
 BLOCK_MEMBERS = 128
 BAND = "place int, bucket long, around int"
-_CUTS_PER_BATCH = 4096
+_EXCERPT = ["doc_id", "text_key", "first", "end"]
+_MEMBER = [*_EXCERPT, "crowd"]
+_FOUND = "doc_id long, text_key int, first int, end int, crowd long, stretches array<array<int>>"
+_COUNTED = "array<struct<n_holders: long, shingle: int>>"
+_ASKING = f"{_FOUND}, shingles binary, novel array<int>, borrowed {_COUNTED}, decisive {_COUNTED}"
+# Each round across blocks goes this many times further down the holders of a shingle.
+_HOLDERS_GROWTH = 32
+_ROWS_PER_BATCH = 4096
 _PLACE_MASK = np.uint64(2**32 - 1)
 
 
@@ -56,20 +64,31 @@ def reworded_passages(
         partial(_shingles_of_excerpts, shingle_words=minhash.shingle_words),
         "doc_id long, text_key int, first int, end int, shingles binary",
     )
-    members = join_lookup(_in_blocks(pairs), store(excerpts), sides.columns)
-    return map_batches(
-        members.repartition("block").sortWithinPartitions("block", "doc_id", "text_key", "first"),
-        partial(_verified, width=width, minhash=minhash),
-        "doc_id long, text_key int, first int, size int",
+    excerpts, extra_words = store(excerpts), minhash.shingle_words - 1
+    least = max(width - extra_words, 1)
+    members = join_lookup(_in_blocks(pairs), excerpts, _EXCERPT)
+    members = members.repartition("block").sortWithinPartitions("block", *_EXCERPT)
+    compare = partial(_within_blocks, least=least, minhash=minhash)
+    compared = store(_map_rows(members, compare, f"{_FOUND}, novel array<int>"))
+    crowded = compared.where(F.col("crowd").isNotNull())
+    further = [] if crowded.isEmpty() else _across_blocks(crowded, excerpts, least, minhash, store)
+    found = reduce(DataFrame.union, further, compared.drop("novel"))
+    start, end = F.col("stretch")[0], F.col("stretch")[1]
+    return found.withColumn("stretch", F.explode("stretches")).select(
+        "doc_id",
+        "text_key",
+        (F.col("first") + start).alias("first"),
+        (end - start + extra_words).alias("size"),
     )
 
 
 def _in_blocks(pairs: DataFrame) -> DataFrame:
-    """Each excerpt with the ``block`` or blocks in which it is compared."""
+    """Each excerpt with the ``block`` or blocks in which it is compared, and any ``crowd``."""
     sizes = pairs.groupBy("earlier").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("n_blocks"))
     block = F.xxhash64("earlier", F.pmod(F.xxhash64("later"), "n_blocks")).alias("block")
+    crowd = F.when(F.col("n_blocks") > 1, F.xxhash64("earlier")).alias("crowd")
     dealt = join_lookup(pairs, sizes, ["earlier"])
-    return dealt.select(block, F.inline(F.array("later", "earlier"))).distinct()
+    return dealt.select(block, crowd, F.inline(F.array("later", "earlier"))).distinct()
 
 
 def _colliding_excerpts(bands: DataFrame, width: int, store: Store) -> DataFrame:
@@ -141,100 +160,80 @@ def _shingles_of_excerpts(rows: pa.RecordBatch, shingle_words: int) -> dict:
     }
 
 
-class _Excerpt:
-    """The shingles of a row, in order and as a set."""
-
-    def __init__(self, row: dict) -> None:
-        self.doc_id = row["doc_id"]
-        self.shingles = memoryview(row["shingles"]).cast("I").tolist()
-        self.distinct = frozenset(self.shingles)
-
-    @cached_property
-    def places(self) -> dict[int, int]:
-        """Where each shingle stands first."""
-        return dict(zip(reversed(self.shingles), reversed(range(len(self.shingles)))))
-
-
-def _verified(batches: Iterator[pa.RecordBatch], width: int, minhash: MinHash) -> Iterator[dict]:
-    extra_words = minhash.shingle_words - 1
-    min_shingles = max(width - extra_words, 1)
-    rows = (row for batch in batches for row in batch.to_pylist())
-
-    def cuts() -> Iterator[tuple]:
-        for _, block in groupby(rows, lambda row: row["block"]):
-            members, seen = [], set()
-            for row in block:
-                own = _Excerpt(row)
-                earlier = (other for other in members if other.doc_id < own.doc_id)
-                for start, end in _repeats(own, earlier, seen, min_shingles, minhash):
-                    size = end - start + extra_words
-                    yield own.doc_id, row["text_key"], row["first"] + start, size
-                members.append(own)
-                seen |= own.distinct
-
-    found = cuts()
-    while some := list(islice(found, _CUTS_PER_BATCH)):
-        yield dict(zip(["doc_id", "text_key", "first", "size"], zip(*some)))
-
-
-def _repeats(
-    own: _Excerpt, earlier: Iterable[_Excerpt], seen: set[int], least: int, minhash: MinHash
-) -> Iterator[tuple[int, int]]:
-    """The stretches of ``least`` shingles or more that resemble one in an earlier excerpt.
-
-    ``seen`` holds the shingles of all those excerpts.
+def _map_rows(
+    rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str
+) -> DataFrame:
+    names = StructType.fromDDL(schema).fieldNames()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        found = function(row for batch in batches for row in batch.to_pylist())
+        while some := list(islice(found, _ROWS_PER_BATCH)):
+            yield {name: [row[name] for row in some] for name in names}
+
+    return map_batches(rows, run, schema)
+
+
+def _within_blocks(rows: Iterator[dict], least: int, minhash: MinHash) -> Iterator[dict]:
+    """Members with their ``stretches``; those of a crowd also with their ``novel`` shingles."""
+    for _, block in groupby(rows, lambda row: row["block"]):
+        first = next(block)
+        leader = Excerpt(first["shingles"])
+        members, seen = [(first["doc_id"], leader)], set(leader.distinct)
+        for row in block:
+            own = Excerpt(row["shingles"])
+            earlier = (other for doc_id, other in members if doc_id < row["doc_id"])
+            stretches = list(repeats(own, earlier, seen, least, minhash))
+            novel = [] if row["crowd"] is None else list(own.distinct - leader.distinct)
+            if stretches or novel:
+                yield row | {"stretches": stretches, "novel": novel}
+            members.append((row["doc_id"], own))
+            seen |= own.distinct
+
+
+def _across_blocks(
+    crowded: DataFrame, excerpts: DataFrame, least: int, minhash: MinHash, store: Store
+) -> Iterator[DataFrame]:
+    """Round by round, the further ``stretches`` that the members of crowds lose.
+
+    A member meets the earliest holder of each of its decisive shingles, and then ever more
+    holders, for as long as any are left that could cut more of it.
     """
-    shared = own.distinct & seen
-    uncut, tried = set(shared), set()
-    for other in earlier if minhash.is_similar(len(shared), least, least) else ():
-        if uncut.isdisjoint(other.distinct):
-            continue
-        common = other.distinct & shared
-        if minhash.is_similar(len(common), least, least) and common not in tried:
-            tried.add(common)
-            for start, end in _similar_stretches(own.shingles, other, least, minhash):
-                uncut.difference_update(own.shingles[start:end])
-                yield start, end
-        if not uncut:
-            return
-
-
-def _common_blocks(later: list[int], earlier: _Excerpt) -> list[tuple[int, int, int]]:
-    """The runs of shingles that both sides have: where each starts on either side, and its size."""
-    is_common, blocks, done = bytes(map(earlier.places.__contains__, later)), [], 0
-    while (here := is_common.find(1, done)) >= 0:
-        there = earlier.places[later[here]]
-        own, other = later[here:], earlier.shingles[there:]
-        size = next(compress(count(), map(ne, own, other)), min(len(own), len(other)))
-        blocks.append((here, there, size))
-        done = here + size
-    return blocks
-
-
-def _similar_stretches(
-    later: list[int], earlier: _Excerpt, min_shingles: int, minhash: MinHash
-) -> Iterator[tuple[int, int]]:
-    """From each common block on, the longest stretch of blocks whose two sides are similar."""
-    blocks, n_done = _common_blocks(later, earlier), 0
-    n_common = [0, *accumulate(size for _, _, size in blocks)]
-    ends = [here + size for here, _, size in blocks]
-    other_ends = [there + size for _, there, size in blocks]
-    # A text that loops has many blocks, all from a place too short to be a stretch.
-    reaches = [*accumulate(reversed(other_ends), max)][::-1]
-    for first, (start, other_start, _) in enumerate(blocks):
-        if reaches[first] - other_start < min_shingles:
-            continue
-        nearest_last = max(bisect_left(ends, start + min_shingles), n_done)
-        for last in reversed(range(nearest_last, len(blocks))):
-            size, other_size = ends[last] - start, other_ends[last] - other_start
-            if other_size < min_shingles:
-                continue
-            # Both sides must be alike as sequences too, lest two copies of one passage bridge
-            # the words between them.
-            n_aligned = min(n_common[last + 1] - n_common[first], size, other_size)
-            if minhash.is_similar(n_aligned, size, other_size) and minhash.are_similar(
-                {*later[start : ends[last]]}, {*earlier.shingles[other_start : other_ends[last]]}
-            ):
-                yield start, ends[last]
-                n_done = last + 1
-                break
+    keys = ["crowd", "shingle"]
+    held = crowded.select(*_MEMBER, F.explode("novel").alias("shingle"))
+    held = store(in_several_documents(held, keys, store, n_holders=F.count("*")))
+    rarest_first = F.sort_array(F.collect_list(F.struct("n_holders", "shingle"))).alias("borrowed")
+    borrowers = held.where("doc_id > first_doc").groupBy(*_MEMBER).agg(rarest_first)
+    asking = crowded.join(borrowers, _MEMBER).join(excerpts, _EXCERPT)
+    as_other = F.struct(*_EXCERPT).alias("other")
+    others = excerpts.select(as_other, F.col("shingles").alias("other_shingles"))
+    screen, align = (partial(step, least=least, minhash=minhash) for step in (_hopeful, _aligned))
+    n_met, n_to_meet = 0, 1
+    while not (asking := store(_map_rows(asking, screen, _ASKING))).isEmpty():
+        probes = asking.select(*_MEMBER, F.inline("decisive"))
+        holders = join_lookup(held, probes.select(*keys).distinct(), keys)
+        holders = top_per_group(holders, keys, _EXCERPT, n_to_meet).where(F.col("rank") > n_met)
+        pairs = join_lookup(probes, holders.select(*keys, as_other), keys)
+        pairs = pairs.where("other.doc_id < doc_id").select(*_MEMBER, "other").distinct()
+        pairs = join_lookup(join_lookup(pairs, excerpts, _EXCERPT), others, ["other"])
+        more = F.flatten(F.collect_set("stretches")).alias("more")
+        found = store(_map_rows(pairs, align, _FOUND).groupBy(*_MEMBER).agg(more))
+        yield found.withColumnRenamed("more", "stretches")
+        n_met, n_to_meet = n_to_meet, _HOLDERS_GROWTH * n_to_meet
+        asking = asking.where(F.array_max("decisive.n_holders") > n_met + 1).join(found, _MEMBER)
+        asking = asking.withColumn("stretches", F.array_union("stretches", "more"))
+
+
+def _hopeful(rows: Iterator[dict], least: int, minhash: MinHash) -> Iterator[dict]:
+    """The members that may lose more, to a holder of one of their ``decisive`` shingles."""
+    for row in rows:
+        own, borrowed = Excerpt(row["shingles"]), row["borrowed"]
+        uncut = own.distinct.difference(*(own.shingles[slice(*cut)] for cut in row["stretches"]))
+        granted, shingles = own.distinct.difference(row["novel"]), [b["shingle"] for b in borrowed]
+        if n_needed := n_decisive(own, granted, shingles, uncut, least, minhash):
+            yield row | {"decisive": borrowed[:n_needed]}
+
+
+def _aligned(pairs: Iterator[dict], least: int, minhash: MinHash) -> Iterator[dict]:
+    for pair in pairs:
+        own, other = Excerpt(pair["shingles"]), Excerpt(pair["other_shingles"])
+        yield pair | {"stretches": list(repeats(own, [other], other.distinct, least, minhash))}

@@ -1,11 +1,16 @@
 """Removal of repeated passages, against plain loops over all lines and windows."""
 
+import random
+from array import array
 from difflib import SequenceMatcher
 from itertools import combinations, combinations_with_replacement
+from zlib import crc32
 
 import pyarrow.parquet as pq
 
 from casetide.llm import jobs
+from casetide.llm.alignment import Excerpt, n_decisive, repeats
+from casetide.llm.minhash import MinHash
 from casetide.llm.passages import remove_repeated_passages
 from tests.llm import corpus
 from tests.llm.corpus import edited, frame, prose, words_of
@@ -126,6 +131,49 @@ def test_reworded_passages_over_short_lines_go_and_their_neighbours_stay(spark):
     assert_same_rows(result.select("doc_id", "text"), list(enumerate(rest for _, rest in cases)))
 
 
+def test_the_members_of_a_crowd_meet_whatever_their_blocks(spark, monkeypatch):
+    monkeypatch.setattr("casetide.llm.reworded.BLOCK_MEMBERS", 2)
+    # Every text opens with one made-up notice. Endings come in pairs that differ in one word, and
+    # each of their shingles is also in earlier texts that are too different to match.
+    notice, texts = prose("notice", 40), []
+    endings = [corpus.invented_words(f"ending {i}", 14) for i in range(12)]
+    for i, ending in enumerate(endings):
+        for k in range(40 if i == 0 else 2):
+            parts = [notice, *ending[:7], prose(f"between {i} {k}", 30), *ending[8:]]
+            texts.append(" ".join(parts))
+    for word in ("one", "other"):
+        texts += [" ".join([notice, *ending[:7], word, *ending[8:]]) for ending in endings]
+    earliest = f"{notice} {prose('earliest', 20)}"
+    docs = {i: wrapped(text.split(), 9) for i, text in enumerate([earliest, earliest, *texts])}
+    with settings(spark, corpus.NO_BROADCASTS):
+        result = remove_repeated_passages(frame(spark, docs.items()))
+    assert_cut_as_by_brute_force(result, docs)
+    assert [row.text for row in result.orderBy("doc_id").tail(12)] == [""] * 12
+
+
+def test_an_excerpt_that_cuts_anything_has_a_decisive_shingle():
+    rng, minhash, n_matches = random.Random(0), MinHash(), 0
+
+    def variant() -> Excerpt:
+        words = [str(i) for i in range(90)]
+        for _ in range(rng.randint(1, 3)):
+            place = rng.randrange(len(words))
+            words[place : place + rng.randint(0, 2)] = rng.choices("ab", k=rng.randint(0, 2))
+        shingles = (" ".join(words[i : i + 5]).encode() for i in range(len(words) - 4))
+        return Excerpt(array("I", map(crc32, shingles)).tobytes())
+
+    others = [variant() for _ in range(60)]
+    for own in (variant() for _ in range(60)):
+        ranked = rng.sample(sorted(own.distinct), len(own.distinct))
+        n_needed = n_decisive(own, frozenset(), ranked, own.distinct, 46, minhash)
+        matches = [one for one in others if any(repeats(own, [one], one.distinct, 46, minhash))]
+        assert n_needed < len(ranked) / 2
+        assert all(one.distinct.intersection(ranked[:n_needed]) for one in matches)
+        assert n_decisive(own, frozenset(), ranked, frozenset(), 46, minhash) == 0
+        n_matches += len(matches)
+    assert n_matches > 500
+
+
 def test_boundaries_gaps_and_odd_rows(spark):
     fifty = f"{prose(0, 25)}\n{prose(1, 25)}"
     short, own, line = prose(2, 49), prose(3, 60), prose(4, 90).split()
