@@ -1,8 +1,8 @@
 """Validation of parsed batches, and the policies by which their rows enter staging.
 
 Every policy reads only the staged weeks that its batch has, and reduces both tables to one row per
-key before it compares them. Where all rows of a key go in, those of a hot key stay in the tasks that
-read them, so a key that fills much of a batch does not fall to one task.
+key before it compares them. Where all rows of a key go in, those of a hot key stay in the tasks
+that read them, so a key that fills much of a batch does not fall to one task.
 """
 
 from __future__ import annotations
