@@ -33,6 +33,7 @@ from casetide.llm.batches import (
     grouped,
     items,
     map_cogroups,
+    map_slices,
     padded_rows,
     places_in,
     ranges,
@@ -46,6 +47,7 @@ log = logging.getLogger(__name__)
 
 _CIRCLES_AT_ONCE = 128
 _OFFERS = "block int, nodes array<long>, neighbours array<long>, scores array<double>"
+_CIRCLES = "node long, members array<long>, is_new array<boolean>"
 _LISTS = "node long, neighbours array<long>, scores array<double>, is_new array<boolean>"
 
 
@@ -136,11 +138,10 @@ def build_graph(nodes: Nodes, descent: Descent, store: Store) -> DataFrame:
         log.info("round %d renewed %.1f%% of the edges", round_no + 1, 100 * renewed)
         if renewed < descent.settled_share:
             break
-    back = _listers(graph, F.col("scores").desc(), descent.degree)
+    circles = _circles(graph, descent.degree, nodes.n_blocks(nodes.count, 2 * descent.degree + 1))
     own = F.array("node", (F.col("node") + 1) % max(nodes.count, 1), nodes.drawn_by(F.col("node")))
-    links = F.concat(own, *(F.coalesce(name, F.array()) for name in ("neighbours", "listers.node")))
-    linked = nodes.rows.join(graph, "node", "left").join(back, "node", "left")
-    return linked.select("node", F.array_distinct(links).alias("links"))
+    links = F.array_union(own, F.coalesce("members", F.array())).alias("links")
+    return nodes.rows.join(circles, "node", "left").select("node", links)
 
 
 def _random_graph(nodes: Nodes, descent: Descent) -> DataFrame:
@@ -155,30 +156,54 @@ def _random_graph(nodes: Nodes, descent: Descent) -> DataFrame:
     )
 
 
-def _listers(graph: DataFrame, preference: Column, limit: int) -> DataFrame:
-    """Each ``node`` with the first ``listers`` among the nodes that have it as a neighbour."""
-    edges = graph.select("node", F.inline(F.arrays_zip("neighbours", "scores", "is_new")))
-    chosen = top_per_group(edges, ["neighbours"], [preference, F.col("node")], limit)
-    listers = chosen.groupBy("neighbours").agg(F.collect_list(F.struct("node", "is_new")))
-    return listers.toDF("node", "listers")
+def _circles(graph: DataFrame, n_listers: int, n_blocks: int) -> DataFrame:
+    """Each ``node``'s ``members``: itself, its neighbours and those that list it with most score.
+
+    Reversed edges travel as arrays per block, and a slice of the graph sends a hub no more of them
+    than it will keep.
+    """
+    reverse = partial(_reversed_edges, n_listers=n_listers, n_blocks=n_blocks)
+    listers = map_slices(graph, "neighbours", reverse, f"{_OFFERS}, is_new array<boolean>")
+    lists = graph.drop("scores").withColumn("block", block_of("node", n_blocks))
+    seat = partial(_seated, n_listers=n_listers)
+    return map_cogroups(lists, listers, "block", seat, _CIRCLES, n_blocks)
+
+
+def _owners(lists: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """For each neighbour in all lists, the node that lists it."""
+    return lists["node"].to_numpy().repeat(pc.list_value_length(lists["neighbours"]).to_numpy())
+
+
+def _reversed_edges(lists: pa.RecordBatch, n_listers: int, n_blocks: int) -> dict:
+    listers = _owners(lists)
+    listed, scores = (items(lists[name]).to_numpy() for name in ("neighbours", "scores"))
+    kept = _best_edges(listed, listers, scores, n_listers)
+    edges = dict(nodes=listed, neighbours=listers, scores=scores, is_new=items(lists["is_new"]))
+    edges = {name: values.take(kept) for name, values in edges.items()}
+    blocks, edges = grouped((edges["nodes"] % n_blocks).astype(np.int32), edges)
+    return {"block": blocks, **edges}
+
+
+def _seated(lists: pa.Table, listers: pa.Table, n_listers: int) -> Iterator[dict]:
+    edges = [items(listers[name]).to_numpy() for name in ("nodes", "neighbours", "scores")]
+    kept, nodes = _best_edges(*edges, n_listers), lists["node"].to_numpy()
+    marks = np.zeros(len(nodes), bool), items(lists["is_new"]), items(listers["is_new"]).take(kept)
+    seats = {
+        "members": np.concatenate([nodes, items(lists["neighbours"]), edges[1][kept]]),
+        "is_new": np.concatenate(marks),
+    }
+    nodes, circles = grouped(np.concatenate([nodes, _owners(lists), edges[0][kept]]), seats)
+    yield {"node": nodes, **circles}
 
 
 def _improved(
     graph: DataFrame, nodes: Nodes, descent: Descent, round_no: int, store: Store
 ) -> DataFrame:
     n_blocks = nodes.n_blocks(nodes.count, 2 * descent.degree + 1)
-    draw = F.xxhash64(F.lit(descent.seed), F.lit(round_no), "node", "neighbours")
-
-    def whole_circle(own: Column, name: str, listers_name: str) -> Column:
-        return F.concat(F.array(own), name, F.coalesce(f"listers.{listers_name}", F.array()))
-
-    circles = store(
-        graph.join(_listers(graph, draw, descent.degree), "node", "left").select(
-            block_of("node", n_blocks),
-            whole_circle(F.col("node"), "neighbours", "node").alias("members"),
-            whole_circle(F.lit(False), "is_new", "is_new").alias("is_new"),
-        )
-    )
+    seeds = F.lit(descent.seed), F.lit(round_no), F.col("node")
+    draws = F.transform("neighbours", lambda other: F.xxhash64(*seeds, other).cast("double"))
+    circles = store(_circles(graph.withColumn("scores", draws), descent.degree, n_blocks))
+    circles = circles.select(block_of("node", n_blocks), "members", "is_new")
     worst = F.coalesce(F.get("scores", descent.degree - 1), F.lit(-math.inf)).alias("worst")
     known = nodes.rows.join(graph, "node").select("node", "vector", worst)
     offer = partial(_offers, descent=descent, n_blocks=n_blocks, dtype=nodes.dtype)
@@ -232,8 +257,7 @@ def _offers(
 
 def _merged(lists: pa.Table, offers: pa.Table, degree: int) -> Iterator[dict]:
     """The block's lists with the offers that they accept. A random edge has no score yet."""
-    owners = lists["node"].to_numpy().repeat(pc.list_value_length(lists["scores"]).to_numpy())
-    owners = np.concatenate([owners, items(offers["nodes"])])
+    owners = np.concatenate([_owners(lists), items(offers["nodes"])])
     others, scores = (
         np.concatenate([items(lists[name]), items(offers[name])])
         for name in ("neighbours", "scores")
