@@ -26,7 +26,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from casetide.llm.batches import bounds_of, lists, map_slices, ranges, record_lists, sliced_udf
-from casetide.llm.columns import WORD, doc_id, look_up, unused_name, with_texts
+from casetide.llm.columns import (
+    WORD,
+    doc_id,
+    in_several_documents,
+    look_up,
+    unused_name,
+    with_texts,
+)
 from casetide.llm.minhash import MinHash
 from casetide.llm.reworded import BAND, bands_of, reworded_passages
 from casetide.llm.similarity import SKETCH, first_holders, sketch_spans, text_key
@@ -118,12 +125,8 @@ def _verbatim_windows(docs: DataFrame, runs: DataFrame, width: int, store: Store
     Where all runs in a bucket have the same words, that settles it. The windows of other
     colliding runs are hashed and compared one by one.
     """
-    buckets = runs.groupBy("bucket").agg(
-        F.min("doc_id").alias("first_doc"),
-        F.max("doc_id").alias("last_doc"),
-        (F.min("content") == F.max("content")).alias("all_alike"),
-    )
-    colliding = store(join_lookup(runs, buckets.where("first_doc < last_doc"), ["bucket"]))
+    all_alike = F.min("content") == F.max("content")
+    colliding = store(in_several_documents(runs, ["bucket"], store, all_alike=all_alike))
     settled = colliding.where("all_alike AND doc_id > first_doc")
 
     unclear = colliding.where("NOT all_alike").groupBy(*_DOCUMENT)

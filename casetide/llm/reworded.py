@@ -96,14 +96,13 @@ def _colliding_excerpts(bands: DataFrame, width: int, store: Store) -> DataFrame
 
     A bucket's members meet only its earliest, so a passage in many documents costs a pair each.
     """
-    spans = bands.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z"))
-    shared = store(join_lookup(bands, spans.where("a < z").drop("z"), ["bucket"]))
+    shared = store(in_several_documents(bands, ["bucket"], store))
     leaders = (
-        shared.where("doc_id = a")
+        shared.where("doc_id = first_doc")
         .groupBy("bucket")
         .agg(F.min(F.struct("doc_id", "text_key", "place", "around")).alias("leader"))
     )
-    followers = join_lookup(shared.where("doc_id > a"), leaders, ["bucket"])
+    followers = join_lookup(shared.where("doc_id > first_doc"), leaders, ["bucket"])
 
     def together(side: str) -> list[Column]:
         stretch = F.expr(f"{side}place div {_WINDOWS_PER_EXCERPT * width}")
