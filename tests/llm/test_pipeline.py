@@ -59,6 +59,20 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, true_ids)
         assert row.decoded_sha256 == sha256(texts[row.doc_id].encode()).hexdigest()
 
 
+def test_a_very_long_text_comes_through_whole_and_its_copies_do_not(spark, tmp_path):
+    long_text, own_words = prose("long", 60_000), prose("own", 500)
+    texts = {i: prose(i, 200) for i in range(0, 80, 2)}
+    # Deliberately corrupted text, made up for the test.
+    junk = {i: prose(i, 200).upper().replace(" ", "$$$ ") for i in range(100, 140, 2)}
+    labels = [(i, int(i in texts)) for i in texts | junk]
+    ending = " ".join(long_text.split()[-2000:])
+    texts |= {200: long_text, 202: edited(long_text, 0, 50), 204: f"{own_words} x\n{ending}"}
+    result = corpus_pipeline.run(spark, write_corpus(tmp_path, [*(texts | junk).items()], labels))
+    digests = dict(result.where("doc_id >= 200").select("doc_id", "decoded_sha256").collect())
+    expected = {200: long_text, 204: f"{own_words} x"}
+    assert digests == {i: sha256(text.encode()).hexdigest() for i, text in expected.items()}
+
+
 def test_the_last_stage_takes_missing_empty_and_very_long_texts(spark, true_ids):
     texts = [None, "", prose("long", 100_000)]
     encoded = corpus_pipeline.tokenize(spark, corpus.frame(spark, enumerate(texts)), "")
