@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by inner product, through greedy search of a neighbour graph.
 
 The graph stays spread over the cluster. All queries take their steps together: a block of queries
-fetches the links of its best unvisited nodes and the vectors behind those, and keeps the best that
-it has seen. A sample of the queries is also answered by brute force, and the search is widened for
-as long as it finds too little of that.
+fetches the links of its best unvisited nodes, sends each query to the shards that hold the vectors
+behind those, and keeps the best that come back. A step thus moves a number per link, and no link's
+vector. A sample of the queries is also answered by brute force, and the search is widened for as
+long as it finds too little of that.
 """
 
 from __future__ import annotations
@@ -16,10 +17,20 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetide.llm.batches import map_cogroups, map_slices, padded_rows, places_in
+from casetide.llm.batches import (
+    bounds_of,
+    grouped,
+    items,
+    lists,
+    map_cogroups,
+    map_slices,
+    padded_rows,
+    places_in,
+)
 from casetide.llm.columns import seeded_sample, top_per_group
 from casetide.llm.neighbour_graph import Descent, Nodes, block_of, build_graph, fetch, unpacked
 from casetide.llm.storage import Store, scratch, stored
@@ -29,6 +40,10 @@ from casetide.operators.joins import join_lookup
 log = logging.getLogger(__name__)
 
 _BEAM = "nodes array<long>, scores array<double>, visited array<boolean>, frontier array<long>"
+_PROBES = "shard int, block int, query long, vector binary, worst double, places array<int>"
+_HITS = "block int, query long, nodes array<long>, scores array<double>"
+# A link that a task holds takes about as much room as this many items of a vector.
+_LINK_ITEMS = 4
 
 
 @dataclass(frozen=True)
@@ -123,16 +138,22 @@ class NeighbourIndex:
         """The beams once every node in them has been visited. Finished queries drop out early."""
         schema = f"query long, vector {beams.schema['vector'].dataType.simpleString()}, {_BEAM}"
         n_links = self.graph.agg(F.max(F.size("links"))).first()[0]
-        step = partial(_step, beam=beam, stride=stride, dtype=self.nodes.dtype)
+        vectors = self.nodes.rows.select("node", "vector")
+        score = partial(_hits, beam=beam, dtype=self.nodes.dtype)
+        step = partial(_step, beam=beam, stride=stride)
         is_walking = F.size("frontier") > 0
         finished = [beams.where(~is_walking)]
         while n_walking := beams.where(is_walking).count():
-            n_blocks = self.nodes.n_blocks(n_walking, stride * n_links)
+            n_items = n_walking * stride * n_links * _LINK_ITEMS
+            n_blocks = self.nodes.n_tasks(n_items)
+            n_shards = self.nodes.n_tasks(n_items + self.nodes.count * self.nodes.n_dims)
             walking = beams.where(is_walking).withColumn("block", block_of("query", n_blocks))
             links = fetch(walking, "frontier", self.graph)
-            vectors = fetch(links, "links", self.nodes.rows.select("node", "vector"))
-            fetched = links.unionByName(vectors, allowMissingColumns=True)
-            beams = store(map_cogroups(walking, fetched, "block", step, schema, n_blocks))
+            probe = partial(_probes, beam=beam, n_shards=n_shards)
+            probes = map_cogroups(walking, links, "block", probe, _PROBES, n_blocks)
+            shards = vectors.withColumn("shard", block_of("node", n_shards))
+            hits = map_cogroups(shards, probes, "shard", score, _HITS, n_shards)
+            beams = store(map_cogroups(walking, hits, "block", step, schema, n_blocks))
             finished.append(beams.where(~is_walking))
         return reduce(DataFrame.union, finished)
 
@@ -169,25 +190,63 @@ def _inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return np.einsum("ij,j->i", *factors)
 
 
-def _step(
-    beams: pa.Table, fetched: pa.Table, beam: int, stride: int, dtype: type
-) -> Iterator[dict]:
-    """Score the links of each query's frontier, and choose the best unvisited nodes as the next."""
-    listed, scored = (fetched.filter(fetched[name].is_valid()) for name in ("links", "vector"))
-    ids, vectors = scored["node"].to_numpy(), unpacked(scored["vector"], dtype)
-    links = places_in(padded_rows(listed["links"], -1), ids)
+def _probes(beams: pa.Table, listed: pa.Table, beam: int, n_shards: int) -> Iterator[dict]:
+    """Per query and shard, the ``places`` there of the frontier's links that the beam lacks."""
+    links = padded_rows(listed["links"], -1)
     frontiers = places_in(padded_rows(beams["frontier"], -1), listed["node"].to_numpy())
-    held = places_in(padded_rows(beams["nodes"], -1), ids)
-    columns = {"nodes": [], "scores": [], "visited": [], "frontier": []}
-    state = (beams[name].to_numpy() for name in ("vector", "nodes", "scores", "visited"))
-    for frontier, own, query, nodes, scores, visited in zip(frontiers, held, *state):
+    state = (beams[name].to_numpy() for name in ("block", "query", "vector", "nodes", "scores"))
+    probes = []
+    for frontier, block, query, vector, nodes, scores in zip(frontiers, *state):
         reached = np.sort(links[frontier[frontier >= 0]], axis=None)
         reached = reached[np.diff(reached, prepend=-1) > 0]
-        new = reached[~np.isin(reached, own)]
-        nodes = np.concatenate([nodes, ids[new]])
-        scores = np.concatenate([scores, _inner_products(vectors[new], query)])
+        places, shards = np.divmod(reached[~np.isin(reached, nodes)], n_shards)
+        shards, wanted = grouped(shards.astype(np.int32), {"places": places.astype(np.int32)})
+        worst = scores[-1] if len(scores) >= beam else -math.inf
+        probes.append((shards, wanted["places"], block, query, vector.astype(np.float64), worst))
+    shards, places, blocks, queries, vectors, worst = zip(*probes)
+    row = np.arange(len(probes)).repeat([len(some) for some in shards])
+    yield {
+        "shard": np.concatenate(shards),
+        "block": np.array(blocks)[row],
+        "query": np.array(queries)[row],
+        "vector": pa.array([vector.tobytes() for vector in vectors]).take(row),
+        "worst": np.array(worst)[row],
+        "places": pa.concat_arrays(places),
+    }
+
+
+def _hits(shard: pa.Table, probes: pa.Table, beam: int, dtype: type) -> Iterator[dict]:
+    """Of the nodes that each probe names, those that can enter its beam."""
+    if not len(probes):
+        return
+    shard = shard.sort_by("node")
+    ids, vectors = shard["node"].to_numpy(), unpacked(shard["vector"], dtype)
+    found = []
+    for places, query, worst in zip(*(probes[c].to_numpy() for c in ("places", "vector", "worst"))):
+        scores = _inner_products(vectors.take(places, axis=0), np.frombuffer(query))
+        kept = np.flatnonzero(~(scores < worst))
+        if len(kept) > beam:
+            kept = kept[_best(places[kept], scores[kept], beam)]
+        found.append((ids[places[kept]], scores[kept]))
+    bounds = bounds_of([len(nodes) for nodes, _ in found])
+    nodes, scores = (lists(np.concatenate(parts), bounds) for parts in zip(*found))
+    keys = {name: probes[name].combine_chunks() for name in ("block", "query")}
+    yield {**keys, "nodes": nodes, "scores": scores}
+
+
+def _step(beams: pa.Table, hits: pa.Table, beam: int, stride: int) -> Iterator[dict]:
+    """Take each query's hits into its beam, and choose the best unvisited nodes as the next."""
+    hits = hits.sort_by("query")
+    askers = hits["query"].to_numpy().repeat(pc.list_value_length(hits["nodes"]).to_numpy())
+    new_nodes, new_scores = (items(hits[name]).to_numpy() for name in ("nodes", "scores"))
+    columns = {"nodes": [], "scores": [], "visited": [], "frontier": []}
+    state = (beams[name].to_numpy() for name in ("query", "nodes", "scores", "visited"))
+    for query, nodes, scores, visited in zip(*state):
+        new = slice(*np.searchsorted(askers, [query, query + 1]))
+        nodes = np.concatenate([nodes, new_nodes[new]])
+        scores = np.concatenate([scores, new_scores[new]])
         best = _best(nodes, scores, beam)
-        visited = np.concatenate([visited, np.zeros(len(new), bool)])[best]
+        visited = np.concatenate([visited, np.zeros(new.stop - new.start, bool)])[best]
         turn = np.flatnonzero(~visited)[:stride]
         visited[turn] = True
         for name, values in zip(columns, (nodes[best], scores[best], visited, nodes[best[turn]])):

@@ -5,8 +5,8 @@ measures" (2011). The graph starts random, and every round improves it by three
 
 1. A node's circle is itself, its neighbours, and a bounded draw of the nodes that list it. Any two
    members of a circle are neighbours of neighbours.
-2. A block of circles fetches the vectors of its members, each once, and offers every member the
-   best of its circle that would improve its list.
+2. A block of circles fetches the vectors of its members, each once and in one parcel per shard of
+   the nodes, and offers every member the best of its circle that would improve its list.
 3. Each node keeps the best of its list and its offers.
 
 Circles have a fixed size and blocks a fixed number of them, so no hub or crowd overloads a task.
@@ -47,6 +47,8 @@ log = logging.getLogger(__name__)
 
 _CIRCLES_AT_ONCE = 128
 _OFFERS = "block int, nodes array<long>, neighbours array<long>, scores array<double>"
+_REQUESTS = "shard int, block int, nodes array<long>"
+_PARCELS = "block int, nodes array<long>, worst array<double>, vectors binary"
 _CIRCLES = "node long, members array<long>, is_new array<boolean>"
 _LISTS = "node long, neighbours array<long>, scores array<double>, is_new array<boolean>"
 
@@ -98,7 +100,10 @@ class Nodes:
 
     def n_blocks(self, n_askers: int, vectors_each: int) -> int:
         """The number of blocks for askers that each need this many vectors."""
-        n_items = n_askers * vectors_each * self.n_dims
+        return self.n_tasks(n_askers * vectors_each * self.n_dims)
+
+    def n_tasks(self, n_items: int) -> int:
+        """The number of tasks to share out this many items."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         return max(cores, math.ceil(n_items / self.task_items))
 
@@ -207,13 +212,36 @@ def _improved(
     worst = F.coalesce(F.get("scores", descent.degree - 1), F.lit(-math.inf)).alias("worst")
     known = nodes.rows.join(graph, "node").select("node", "vector", worst)
     offer = partial(_offers, descent=descent, n_blocks=n_blocks, dtype=nodes.dtype)
-    members = fetch(circles, "members", known)
+    requests = map_slices(circles, "members", partial(_requests, n_blocks=n_blocks), _REQUESTS)
+    shards = known.withColumn("shard", block_of("node", n_blocks))
+    members = map_cogroups(shards, requests, "shard", _parcels, _PARCELS, n_blocks)
     offers = map_cogroups(circles, members, "block", offer, _OFFERS, n_blocks)
     lists = graph.withColumn("block", block_of("node", n_blocks))
     merge = partial(_merged, degree=descent.degree)
     return map_cogroups(lists, offers, "block", merge, _LISTS, n_blocks)
 
 
+def _requests(circles: pa.RecordBatch, n_blocks: int) -> dict:
+    """The members that each block needs from each shard."""
+    members = items(circles["members"]).to_numpy()
+    blocks = circles["block"].to_numpy().repeat(circles["members"].value_lengths().to_numpy())
+    routes, wanted = grouped(members % n_blocks * n_blocks + blocks, {"nodes": members})
+    shards, blocks = (part.astype(np.int32) for part in np.divmod(routes, n_blocks))
+    return {"shard": shards, "block": blocks, **wanted}
+
+
+def _parcels(shard: pa.Table, requests: pa.Table) -> Iterator[dict]:
+    """One row for each block, with all the shard's nodes that it asked for."""
+    if not len(shard):
+        return
+    ids, worst = shard["node"].to_numpy(), shard["worst"].to_numpy()
+    vectors, blocks = unpacked(shard["vector"], np.uint8), requests["block"].to_numpy()
+    for block in np.unique(blocks).tolist():
+        asked = np.isin(ids, items(requests["nodes"].filter(blocks == block)).to_numpy())
+        parcel = {"nodes": ids[asked], "worst": worst[asked], "vectors": vectors[asked].tobytes()}
+        yield {"block": [block], **{name: [values] for name, values in parcel.items()}}
+
+
 def _best_edges(owners: np.ndarray, others: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     """Where each owner's ``k`` best others are, best first. Of repeated pairs the first counts."""
     owner, other = (np.unique(side, return_inverse=True)[1] for side in (owners, others))
@@ -227,9 +255,10 @@ def _offers(
     circles: pa.Table, fetched: pa.Table, descent: Descent, n_blocks: int, dtype: type
 ) -> Iterator[dict]:
     """The local join. Two members that were both in the circle a round ago are not compared."""
-    fetched = fetched.sort_by("node")
-    ids, worst = fetched["node"].to_numpy(), fetched["worst"].to_numpy()
-    vectors = unpacked(fetched["vector"], dtype)
+    ids, worst = (items(fetched[name]).to_numpy() for name in ("nodes", "worst"))
+    vectors = flat_bytes(fetched["vectors"].combine_chunks())[0].view(dtype).reshape(len(ids), -1)
+    order = np.argsort(ids)
+    ids, worst = ids[order], worst[order]
     # A seat holds a member's place among the fetched rows, and in its last bit whether it is new.
     seats = 2 * places_in(padded_rows(circles["members"], -1), ids)
     seats = np.sort(seats + padded_rows(circles["is_new"], False), axis=1)
@@ -237,7 +266,7 @@ def _offers(
     for some in np.split(seats, range(_CIRCLES_AT_ONCE, len(seats), _CIRCLES_AT_ONCE)):
         members, is_old = some >> 1, some & 1 == 0
         is_vacant = (members < 0) | (np.diff(members, axis=1, append=-1) == 0)
-        points = vectors[members].astype(np.float64)
+        points = vectors[order[members]].astype(np.float64)
         scores = points @ points.transpose(0, 2, 1)
         have_met = is_old[:, :, None] & is_old[:, None]
         np.putmask(scores, have_met | is_vacant[:, None] | itself, -np.inf)

@@ -1,10 +1,12 @@
 """The neighbour graph and its search, against all inner products."""
 
+import re
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from casetide.llm import jobs
+from casetide.llm import jobs, storage
 from casetide.llm.nearest_neighbours import NeighbourIndex, Search
 from casetide.llm.neighbour_graph import Descent, unpacked
 from tests.llm import corpus
@@ -106,3 +108,18 @@ def test_the_job_recalls_what_brute_force_finds(spark, sample_dir):
     rows = dict(zip(table["vec_id"].to_pylist(), table["embedding"].to_pylist()))
     queries = {vec_id: vector for vec_id, vector in rows.items() if vec_id % 20 == 0}
     assert recall_of(jobs.nearest_embeddings(spark, sample_dir), rows, queries, 20) > 0.95
+
+
+def test_no_row_is_shuffled_for_each_link_or_member(spark, monkeypatch):
+    rows = dict(enumerate(np.random.default_rng(3).normal(size=(300, 8)).tolist()))
+    queries, plans, store = {0: rows[0], 20: rows[20]}, [], storage.stored
+
+    def recording(table, *arguments):
+        plans.append(table._jdf.queryExecution().optimizedPlan().toString())
+        return store(table, *arguments)
+
+    monkeypatch.setattr(storage, "stored", recording)
+    index = NeighbourIndex.build(frame(spark, rows.items(), SCHEMA), Descent(max_rounds=1))
+    result = index.search(frame(spark, queries.items(), SCHEMA), 10, Search(300, 300))
+    assert recall_of(result, rows, queries, 10) == 1
+    assert plans and not re.search(r"explode\((links|members)#", "".join(plans))
