@@ -1,5 +1,6 @@
 """Writes are all or nothing, and nothing is ever removed."""
 
+import dataclasses
 import logging
 import math
 import random
@@ -180,3 +181,21 @@ def test_training_sets_are_one_ordered_csv_per_disease(spark, tables, output_dir
     warehouse = Warehouse(spark, data_dir, output_dir)
     assert_same_rows(warehouse.read(schemas.TRAINING_SETS), exported)
     assert_same_rows(warehouse.read(schemas.UNDATED_COUNTS), [("2", "NaT", 1, 9)])
+
+
+def test_tightly_packed_rows_are_read_in_small_splits(spark, tmp_path):
+    seed, n_files = str(tmp_path / "seed"), 10 * spark.sparkContext.defaultParallelism
+    spark.range(1000, numPartitions=n_files).selectExpr(
+        "string(id % 7) AS disease",
+        "'Ash' AS region_name",
+        "id AS occurrence_count",
+        "'2024-11-23' AS week_ending",
+    ).write.parquet(seed)
+    spec = dataclasses.replace(schemas.STAGING, split_bytes=20_000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    rows = Table(spark, spec, str(tmp_path / "table"), seed).read()
+    assert rows.sparkSession is spark and rows.rdd.getNumPartitions() == n_files
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+    assert_same_rows(rows, spark.read.parquet(seed))
+    plan = rows.where("disease = '3'")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(disease,3)" in plan and "Union" not in plan
