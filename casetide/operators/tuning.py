@@ -30,6 +30,8 @@ YEARLY_GRID = tuple(product((0, 1), (0, 1), (0, 1), (0, 1), (0, 1), (0, 1), (YEA
 
 # A task fits about this many models, a minute's work, so that losing one costs little.
 FITS_PER_TASK = 200_000
+# A search spends its time on the few slowest fits of each slice, so it takes large slices.
+_SLICE_VALUES = 2**22
 
 # A budgeted search opens with plain repetition and the textbook models, in this order.
 OPENING_TRIALS = (
@@ -75,7 +77,7 @@ def _try_candidates(series: DataFrame, keys: Sequence[str], candidates: Column)
     """A row per series and candidate, with its forecast and an ``mse`` that is null on failure."""
     trials = series.select("*", F.posexplode(candidates).alias("position", "orders"))
     keep = [*keys, "position", "orders", "holdout"]
-    fitted = sarima.fit(trials, keep, "train", F.size("holdout"))
+    fitted = sarima.fit(trials, keep, "train", F.size("holdout"), slice_values=_SLICE_VALUES)
     mse = scores.array_mse(F.col("holdout"), F.col("forecast"))
     return fitted.withColumn("mse", mse).withColumn("mse", finite_or_null(F.col("mse")))
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetide import plans, schemas
-from casetide.operators import joins, key_filter, loads
+from casetide.operators import joins, key_filter, loads, sarima
 from casetide.operators.frames import with_position
 from casetide.operators.joins import join_lookup, narrow_to, not_stored
 from casetide.plans.reports import landed_reports
@@ -221,3 +221,16 @@ def test_results_do_not_depend_on_how_the_work_is_divided(spark, small_dir, job)
     expected = job(spark, small_dir).toArrow()
     with settings(spark, {**AS_IF_LARGE, "spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
         assert_same_rows(job(spark, small_dir), expected)
+
+
+def test_a_task_fits_a_bounded_number_of_values_at_once(spark):
+    series = spark.range(3000, numPartitions=1).select(
+        "id", F.array_repeat(F.lit(1), 400).alias("cases")
+    )
+
+    def n_values(tasks):
+        return {"sse": [float(len(tasks.field("cases").flatten()))] * len(tasks)}
+
+    seen = sarima._map_alike(series, ["id"], ["cases"], [F.lit(0)], n_values, ["sse"]).toPandas()
+    assert sorted(seen.id) == list(range(3000))
+    assert seen.sse.max() <= 2**18
