@@ -90,6 +90,23 @@ def _similar_stretches(
                 break
 
 
+def places_on_scale(own: Excerpt, leader: Excerpt) -> list[int]:
+    """Where each shingle stands in the leader, or would by its distance from one that does."""
+    places = [leader.places.get(shingle) for shingle in own.shingles]
+    shift = next((there - here for here, there in enumerate(places) if there is not None), 0)
+    for here, there in enumerate(places):
+        if there is None:
+            places[here] = here + shift
+        else:
+            shift = there - here
+    return places
+
+
+def shortening(drifts: np.ndarray) -> int:
+    """By how much two shingles can be closer than on the scale, given their drifts from it."""
+    return int((np.maximum.accumulate(drifts) - drifts).max(initial=0))
+
+
 def n_decisive(
     own: Excerpt,
     granted: frozenset[int],
@@ -97,10 +114,14 @@ def n_decisive(
     uncut: frozenset[int],
     least: int,
     minhash: MinHash,
+    drifts: np.ndarray | None = None,
+    slack: int = 0,
 ) -> int:
     """How many of the rarest shingles an excerpt must have one of, to get an uncut one cut.
 
-    It is taken to share no shingles but these and the ``granted`` ones.
+    It is taken to share no shingles but these and the ``granted`` ones. If the own shingles'
+    ``drifts`` from a common scale are given, its ``shortening`` on that scale is at most ``slack``.
+    Its side of a stretch then cannot be much shorter than the own side, whatever it lacks.
     """
     ranks = dict(zip(rarest_first, count())) | dict.fromkeys(granted, len(rarest_first))
     rank = np.array([ranks.get(shingle, -1) for shingle in own.shingles])
@@ -112,7 +133,12 @@ def n_decisive(
         starts, ends = edges[::2, None], edges[1::2]
         totals = bounds_of(is_common), bounds_of(is_common & is_uncut)
         n_common, n_uncut = (total[ends] - total[starts] for total in totals)
-        could_match = minhash.is_similar(n_common, ends - starts, np.maximum(n_common, least))
+        other_size = np.maximum(n_common, least)
+        if drifts is not None and len(edges):
+            runs = drifts[is_common], totals[0][edges[::2]]
+            lengthening = np.maximum.reduceat(*runs) - np.minimum.reduceat(*runs)[:, None]
+            other_size = np.maximum(other_size, ends - starts - lengthening - slack)
+        could_match = minhash.is_similar(n_common, ends - starts, other_size)
         return not (could_match & (ends - starts >= least) & (n_uncut > 0)).any()
 
     if is_hopeless_without(0):

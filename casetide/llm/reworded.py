@@ -11,6 +11,8 @@ the other earlier members only while it has shared words left. A large group is
 that each get the earliest holder, and is called a crowd. Across its blocks, members meet by their
 novel shingles: those that the earliest holder lacks, and that thus bring them closer to each other
 than to that one. A prefix filter picks the rarest of these, and no number of holders is too large.
+A length filter rules out the holders that would have to be shorter than they are in order to match,
+which in a crowd of near copies are nearly all that do not match at once.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casetide.llm.alignment import Excerpt, n_decisive, repeats
+from casetide.llm.alignment import Excerpt, n_decisive, places_on_scale, repeats, shortening
 from casetide.llm.batches import binaries, bounds_of, items, map_batches, map_slices, ranges
 from casetide.llm.columns import in_several_documents, top_per_group, with_texts
 from casetide.llm.minhash import MinHash
@@ -41,8 +43,10 @@ BAND = "place int, bucket long, around int"
 _EXCERPT = ["doc_id", "text_key", "first", "end"]
 _MEMBER = [*_EXCERPT, "crowd"]
 _FOUND = "doc_id long, text_key int, first int, end int, crowd long, stretches array<array<int>>"
-_COUNTED = "array<struct<n_holders: long, shingle: int>>"
-_ASKING = f"{_FOUND}, shingles binary, novel array<int>, borrowed {_COUNTED}, decisive {_COUNTED}"
+_COMPARED = f"{_FOUND}, novel array<int>, novel_places array<int>, places array<int>"
+_ON_SCALE = f"{_FOUND}, shingles binary, novel array<int>, drifts array<int>"
+_KIND = "struct<slack: int, n_holders: long, shingle: int, first_doc: long, circle: long>"
+_ASKING = f"{_ON_SCALE}, borrowed array<{_KIND}>, decisive array<{_KIND}>"
 # Each round across blocks goes this many times further down the holders of a shingle.
 _HOLDERS_GROWTH = 32
 _ROWS_PER_BATCH = 4096
@@ -69,10 +73,10 @@ def reworded_passages(
     members = join_lookup(_in_blocks(pairs), excerpts, _EXCERPT)
     members = members.repartition("block").sortWithinPartitions("block", *_EXCERPT)
     compare = partial(_within_blocks, least=least, minhash=minhash)
-    compared = store(_map_rows(members, compare, f"{_FOUND}, novel array<int>"))
+    compared = store(_map_rows(members, compare, _COMPARED))
     crowded = compared.where(F.col("crowd").isNotNull())
     further = [] if crowded.isEmpty() else _across_blocks(crowded, excerpts, least, minhash, store)
-    found = reduce(DataFrame.union, further, compared.drop("novel"))
+    found = reduce(DataFrame.union, further, compared.select(*_MEMBER, "stretches"))
     start, end = F.col("stretch")[0], F.col("stretch")[1]
     return found.withColumn("stretch", F.explode("stretches")).select(
         "doc_id",
@@ -173,7 +177,10 @@ def _map_rows(
 
 
 def _within_blocks(rows: Iterator[dict], least: int, minhash: MinHash) -> Iterator[dict]:
-    """Members with their ``stretches``; those of a crowd also with their ``novel`` shingles."""
+    """Members with their ``stretches``; those of a crowd also with their ``novel`` shingles.
+
+    ``places`` and ``novel_places`` say where shingles stand on the scale of the earliest holder.
+    """
     for _, block in groupby(rows, lambda row: row["block"]):
         first = next(block)
         leader = Excerpt(first["shingles"])
@@ -184,7 +191,10 @@ def _within_blocks(rows: Iterator[dict], least: int, minhash: MinHash) -> Iterat
             stretches = list(repeats(own, earlier, seen, least, minhash))
             novel = [] if row["crowd"] is None else list(own.distinct - leader.distinct)
             if stretches or novel:
-                yield row | {"stretches": stretches, "novel": novel}
+                places = places_on_scale(own, leader) if novel else []
+                novel_places = [places[own.places[shingle]] for shingle in novel]
+                found = {"novel": novel, "novel_places": novel_places, "places": places}
+                yield row | found | {"stretches": stretches}
             members.append((row["doc_id"], own))
             seen |= own.distinct
 
@@ -195,14 +205,23 @@ def _across_blocks(
     """Round by round, the further ``stretches`` that the members of crowds lose.
 
     A member meets the earliest holder of each of its decisive shingles, and then ever more
-    holders, for as long as any are left that could cut more of it.
+    holders, for as long as any are left that could cut more of it. Holders are told apart by their
+    ``slack``, and each kind has its own decisive shingles, which for most kinds are none.
     """
-    keys = ["crowd", "shingle"]
-    held = crowded.select(*_MEMBER, F.explode("novel").alias("shingle"))
-    held = store(in_several_documents(held, keys, store, n_holders=F.count("*")))
-    rarest_first = F.sort_array(F.collect_list(F.struct("n_holders", "shingle"))).alias("borrowed")
-    borrowers = held.where("doc_id > first_doc").groupBy(*_MEMBER).agg(rarest_first)
-    asking = crowded.join(borrowers, _MEMBER).join(excerpts, _EXCERPT)
+    members = _on_common_scale(crowded, excerpts, store)
+    held = members.select(*_MEMBER, "slack", F.explode("shared").alias("shingle"))
+    keys = ["crowd", "shingle", "slack"]
+    kinds = held.groupBy(*keys).agg(
+        F.count("*").alias("n_holders"),
+        F.min("doc_id").alias("first_doc"),
+        F.bit_xor(F.xxhash64(*_EXCERPT)).alias("circle"),
+    )
+    kind = F.struct("slack", "n_holders", "shingle", "first_doc", "circle")
+    kinds = kinds.groupBy("crowd", "shingle").agg(F.collect_list(kind).alias("kinds"))
+    earlier = F.filter("kinds", lambda kind: kind["first_doc"] < F.col("doc_id"))
+    rarest_first = F.sort_array(F.flatten(F.collect_list(earlier))).alias("borrowed")
+    borrowers = join_lookup(held, kinds, ["crowd", "shingle"]).groupBy(*_MEMBER).agg(rarest_first)
+    asking = members.join(borrowers.where(F.size("borrowed") > 0), _MEMBER)
     as_other = F.struct(*_EXCERPT).alias("other")
     others = excerpts.select(as_other, F.col("shingles").alias("other_shingles"))
     screen, align = (partial(step, least=least, minhash=minhash) for step in (_hopeful, _aligned))
@@ -218,18 +237,51 @@ def _across_blocks(
         found = store(_map_rows(pairs, align, _FOUND).groupBy(*_MEMBER).agg(more))
         yield found.withColumnRenamed("more", "stretches")
         n_met, n_to_meet = n_to_meet, _HOLDERS_GROWTH * n_to_meet
-        asking = asking.where(F.array_max("decisive.n_holders") > n_met + 1).join(found, _MEMBER)
+        asking = asking.where(F.array_max("decisive.n_holders") > n_met).join(found, _MEMBER)
         asking = asking.withColumn("stretches", F.array_union("stretches", "more"))
 
 
+def _on_common_scale(crowded: DataFrame, excerpts: DataFrame, store: Store) -> DataFrame:
+    """The members that have ``shared`` novel shingles, with their ``drifts`` and ``slack``.
+
+    On a crowd's scale, such a shingle stands where its earliest holder has put it.
+    """
+    novel = F.inline(F.arrays_zip("novel", "novel_places")).alias("shingle", "place")
+    agreed = F.min_by("place", "doc_id")
+    held = crowded.select(*_MEMBER, novel)
+    held = in_several_documents(held, ["crowd", "shingle"], store, agreed=agreed)
+    listed = F.collect_list(F.array("shingle", "agreed")).alias("agreed")
+    shared = held.groupBy(*_MEMBER).agg(listed)
+    members = crowded.drop("novel_places").join(shared, _MEMBER).join(excerpts, _EXCERPT)
+    return store(_map_rows(members, _with_drifts, f"{_ON_SCALE}, shared array<int>, slack int"))
+
+
+def _with_drifts(rows: Iterator[dict]) -> Iterator[dict]:
+    """The slack is the shortening rounded up, so that holders are of only a few kinds."""
+    for row in rows:
+        shingles, agreed = Excerpt(row["shingles"]).shingles, dict(row["agreed"])
+        drifts = np.arange(len(shingles)) - list(map(agreed.get, shingles, row["places"]))
+        private = set(row["novel"]).difference(agreed)
+        slack = 2 ** shortening(drifts[[s not in private for s in shingles]]).bit_length() - 1
+        yield row | {"drifts": drifts.tolist(), "shared": list(agreed), "slack": slack}
+
+
 def _hopeful(rows: Iterator[dict], least: int, minhash: MinHash) -> Iterator[dict]:
-    """The members that may lose more, to a holder of one of their ``decisive`` shingles."""
+    """The members that may lose more, to a holder of one of their ``decisive`` shingles.
+
+    Of shingles that have the same ``circle`` of holders, one stands for all.
+    """
     for row in rows:
-        own, borrowed = Excerpt(row["shingles"]), row["borrowed"]
+        own, drifts, decisive = Excerpt(row["shingles"]), np.array(row["drifts"]), {}
         uncut = own.distinct.difference(*(own.shingles[slice(*cut)] for cut in row["stretches"]))
-        granted, shingles = own.distinct.difference(row["novel"]), [b["shingle"] for b in borrowed]
-        if n_needed := n_decisive(own, granted, shingles, uncut, least, minhash):
-            yield row | {"decisive": borrowed[:n_needed]}
+        granted = own.distinct.difference(row["novel"])
+        for slack, kind in groupby(row["borrowed"], lambda borrowed: borrowed["slack"]):
+            borrowed = list(kind)
+            shingles = [one["shingle"] for one in borrowed]
+            n_needed = n_decisive(own, granted, shingles, uncut, least, minhash, drifts, slack)
+            decisive |= {one["circle"]: one for one in borrowed[:n_needed]}
+        if decisive:
+            yield row | {"decisive": list(decisive.values())}
 
 
 def _aligned(pairs: Iterator[dict], least: int, minhash: MinHash) -> Iterator[dict]:

@@ -6,9 +6,10 @@ from difflib import SequenceMatcher
 from itertools import combinations, combinations_with_replacement
 from zlib import crc32
 
+import numpy as np
 import pyarrow.parquet as pq
 
-from casetide.llm import jobs
+from casetide.llm import alignment, jobs, reworded
 from casetide.llm.alignment import Excerpt, n_decisive, repeats
 from casetide.llm.minhash import MinHash
 from casetide.llm.passages import remove_repeated_passages
@@ -174,6 +175,52 @@ def test_an_excerpt_that_cuts_anything_has_a_decisive_shingle():
     assert n_matches > 500
 
 
+def test_a_match_has_a_shingle_that_is_decisive_for_its_own_slack():
+    rng, minhash, n_matches, n_spared = random.Random(1), MinHash(), 0, 0
+
+    def excerpt(n_edits: int) -> Excerpt:
+        words = [str(i) for i in range(80)]
+        for _ in range(n_edits):
+            place = rng.randrange(len(words))
+            words[place : place + rng.randint(0, 4)] = rng.choices("ab", k=rng.randint(0, 3))
+        shingles = (" ".join(words[i : i + 5]).encode() for i in range(len(words) - 4))
+        return Excerpt(array("I", map(crc32, shingles)).tobytes())
+
+    leader, members, scale = excerpt(1), [excerpt(rng.randint(1, 4)) for _ in range(70)], {}
+    for one in members:
+        scale = dict(zip(one.shingles, alignment.places_on_scale(one, leader))) | scale
+    drifts = [np.arange(len(one.shingles)) - [scale[s] for s in one.shingles] for one in members]
+    for own, own_drifts in zip(members, drifts):
+        ranked = rng.sample(sorted(own.distinct), len(own.distinct))
+        asked = own, frozenset(), ranked, own.distinct, 46, minhash
+        for other, slack in zip(members, map(alignment.shortening, drifts)):
+            if any(repeats(own, [other], other.distinct, 46, minhash)):
+                n_needed = n_decisive(*asked, own_drifts, slack)
+                assert other.distinct.intersection(ranked[:n_needed])
+                n_matches, n_spared = n_matches + 1, n_spared + (n_needed < n_decisive(*asked))
+    assert n_matches > 300 and n_spared > 100
+
+
+def test_near_copies_that_just_fail_to_match_are_not_all_compared(spark, monkeypatch):
+    # Made-up texts. Each has two words of its own, and the first has a third in the middle.
+    words, n_compared, map_rows = corpus.invented_words("crowd", 64), [], reworded._map_rows
+
+    def text(doc_id: int) -> str:
+        places = (24, 32, 40) if doc_id == 0 else (24, 40)
+        return wrapped([f"own{doc_id}x{i}" if i in places else w for i, w in enumerate(words)], 9)
+
+    def counting(rows, function, schema):
+        if "other_shingles" in rows.columns:
+            n_compared.append(rows.count())
+        return map_rows(rows, function, schema)
+
+    monkeypatch.setattr(reworded, "_map_rows", counting)
+    docs = {doc_id: text(doc_id) for doc_id in range(200)}
+    result = remove_repeated_passages(frame(spark, docs.items()))
+    assert_same_rows(result.select("doc_id", "text"), docs.items())
+    assert sum(n_compared) <= len(docs)
+
+
 def test_boundaries_gaps_and_odd_rows(spark):
     fifty = f"{prose(0, 25)}\n{prose(1, 25)}"
     short, own, line = prose(2, 49), prose(3, 60), prose(4, 90).split()
