@@ -61,10 +61,14 @@ def model_objects(store: DataFrame) -> DataFrame:
 
 
 def _with_body(rows: DataFrame, store: DataFrame, path: Column, suffix: str) -> DataFrame:
-    """Add the ``body`` of the object at each row's path; null if there is none."""
+    """Add the ``body`` of the object at each row's path; null if there is none.
+
+    Spark takes objects that were read from a folder to be as small as the list that led to them,
+    and without the hint would send all their bodies through the driver.
+    """
     objects = store.where(F.col("object_path").endswith(suffix)).select("object_path", "body")
     located = rows.withColumn("object_path", path)
-    return located.join(objects, "object_path", "left").drop("object_path")
+    return located.join(objects.hint("merge"), "object_path", "left").drop("object_path")
 
 
 def with_tuned_orders(diseases: DataFrame, store: DataFrame) -> DataFrame:

@@ -118,10 +118,13 @@ def _weekly_round(
 
     n_inserted = inserted.read().groupBy("disease").agg(F.count("*").alias("n_inserted"))
     total = F.aggregate("cases", F.lit(0).cast("bigint"), lambda so_far, cases: so_far + cases)
+    n_models = model_store.newest_ids(store.model_paths()).drop("model_id")
+    added = forecasts.groupBy("disease", "model_id").agg(_by_horizon())
+    # Each side has a row per disease, so none is worth sending through the driver every round.
     return (
         planned.withColumns({"run_date": F.lit(day), "total_occurrences": total})
-        .join(n_inserted, "disease", "left")
-        .join(model_store.newest_ids(store.model_paths()).drop("model_id"), "disease", "left")
-        .join(forecasts.groupBy("disease", "model_id").agg(_by_horizon()), "disease", "left")
+        .join(n_inserted.hint("merge"), "disease", "left")
+        .join(n_models.hint("merge"), "disease", "left")
+        .join(added.hint("merge"), "disease", "left")
         .fillna(0, ["n_inserted", "n_models"])
     )

@@ -25,7 +25,8 @@ def register(
     )
     for spec, entries in zip(REGISTRY_TABLES, rows):
         table = warehouse.table(spec)
-        table.append(entries.join(table.read(), "model_id", "left_anti"))
+        # The registry grows with every run, so its ids are shuffled and never broadcast.
+        table.append(entries.join(table.read().hint("merge"), "model_id", "left_anti"))
 
 
 def registry_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

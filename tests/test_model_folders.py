@@ -1,7 +1,11 @@
 """Listing and reading a model folder on the executors."""
 
+from casetide.operators import model_store
 from casetide.sources import folders
+from casetide.sources.models import ModelStore
+from casetide.sources.warehouse import Warehouse
 from tests.support import assert_same_rows
+from tests.test_scaling import executed_plan
 
 
 def test_a_folder_of_many_diseases_is_read_in_few_tasks(spark, tmp_path):
@@ -23,3 +27,13 @@ def test_a_folder_of_many_diseases_is_read_in_few_tasks(spark, tmp_path):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tmp_path.name))
     stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
     assert max(stage.numTasks for stage in stages) <= context.defaultParallelism
+
+
+def test_the_bodies_in_a_folder_never_pass_through_the_driver(spark, tmp_path):
+    (tmp_path / "models/model_for_7").mkdir(parents=True)
+    (tmp_path / "models/model_for_7/1.model").write_text("{}")
+    (tmp_path / "models/model_for_7/1_metadata.json").write_text("{}")
+    objects = ModelStore(Warehouse(spark, str(tmp_path)), str(tmp_path)).read()
+    loaded = model_store.load_models(model_store.newest_models(objects), objects)
+    assert "Broadcast" not in executed_plan(loaded)
+    assert_same_rows(loaded.select("disease", "has_metadata"), [("7", True)])
