@@ -53,10 +53,15 @@ def two_stage_fit(
     keys, first_terms = list(keys), _terms(lags)
     second_terms = [*first_terms, "last_error"]
     rows = design.where(F.col("is_complete") & (F.col("n_rows") >= min_rows))
+    n_tasks = max(design.rdd.getNumPartitions(), 1)
+
+    def joined(rows: DataFrame, fitted: DataFrame) -> DataFrame:
+        """In as many tasks as the design has, so that none sorts more rows than it had there."""
+        return rows.repartition(n_tasks, *keys).join(fitted.repartition(n_tasks, *keys), keys)
 
     first = least_squares.fit(rows, keys, first_terms, "cases")
     rows = materialize(
-        rows.join(first, keys)
+        joined(rows, first)
         .withColumn("error", least_squares.residual("weights", first_terms, "cases"))
         .drop("weights")
         .withColumn("last_error", F.lag("error").over(in_time(keys)))
@@ -66,7 +71,7 @@ def two_stage_fit(
     ar = F.slice("weights", 2, len(lags))
     persistence = F.aggregate(ar, F.lit(0.0), lambda total, weight: total + weight)
     return (
-        rows.join(second, keys)
+        joined(rows, second)
         .groupBy(*keys, "n_rows", "level", "weights")
         .agg(F.sum(F.pow("error", 2)).alias("sse_first"), F.sum(F.pow(final_error, 2)).alias("sse"))
         .select(

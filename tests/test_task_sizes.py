@@ -33,3 +33,19 @@ def test_gaps_are_filled_in_tasks_that_follow_the_rows(spark, staging, monkeypat
     filled = plans.series_gap_fill(spark, data_dir)
     assert filled.rdd.getNumPartitions() == n_tasks
     assert_same_rows(filled, expected)
+
+
+def test_lag_models_are_fitted_in_tasks_that_follow_the_rows(spark, staging, monkeypatch):
+    data_dir, n_tasks = staging
+    expected, sizes = plans.lag_matrix_fit(spark, data_dir).toArrow(), []
+    as_if_large(monkeypatch)
+    checkpoint = type(spark.range(0)).checkpoint
+
+    def recording(rows):
+        stored = checkpoint(rows)
+        sizes.append(stored.rdd.getNumPartitions())
+        return stored
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", recording)
+    assert_same_rows(plans.lag_matrix_fit(spark, data_dir), expected)
+    assert expected.num_rows and sizes == [n_tasks, n_tasks]
