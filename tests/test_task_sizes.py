@@ -1,12 +1,14 @@
 """Regional series are worked on in as many tasks as their rows call for."""
 
 import math
+import re
 
 import pytest
 
 from casetide import plans, schemas
 from casetide.operators import joins, series
 from tests.support import assert_same_rows, staged
+from tests.test_scaling import executed_plan
 
 ROWS_PER_TASK = 20
 
@@ -35,6 +37,16 @@ def test_gaps_are_filled_in_tasks_that_follow_the_rows(spark, staging, monkeypat
     assert_same_rows(filled, expected)
 
 
+def test_baselines_are_replayed_in_tasks_that_follow_the_rows(spark, staging, monkeypatch):
+    data_dir, n_tasks = staging
+    expected = plans.rolling_origin_backtest(spark, data_dir).toArrow()
+    as_if_large(monkeypatch)
+    replayed = plans.rolling_origin_backtest(spark, data_dir)
+    by_series = r"hashpartitioning\(disease#\d+, region_name#\d+, (\d+)\)"
+    assert str(n_tasks) == re.search(by_series, executed_plan(replayed))[1]
+    assert_same_rows(replayed, expected)
+
+
 def test_lag_models_are_fitted_in_tasks_that_follow_the_rows(spark, staging, monkeypatch):
     data_dir, n_tasks = staging
     expected, sizes = plans.lag_matrix_fit(spark, data_dir).toArrow(), []
