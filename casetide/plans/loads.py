@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetide import schemas
 from casetide.operators import loads, nowcast, reports
-from casetide.operators.frames import in_few_files
+from casetide.operators.frames import in_few_files, small_tasks
 from casetide.plans.reports import landed_reports, report_transform, store_parsed
 from casetide.schemas import COUNT_KEY
 from casetide.sources.tables import Table
@@ -159,8 +159,11 @@ def weekly_report_etl(
     warehouse = Warehouse(spark, data_dir, output_dir)
     raw, staging = warehouse.table(schemas.RAW_COUNTS), warehouse.table(schemas.STAGING)
     warehouse.table(schemas.DICTIONARY)
-    parsed = report_transform(spark, data_dir, warehouse.output_dir, job_id, report_dir)
-    staging.append(in_few_files(loads.first_deliveries(_reload(raw, parsed), staging.read())))
+    with small_tasks(spark):
+        parsed = report_transform(spark, data_dir, warehouse.output_dir, job_id, report_dir)
+        batches = _reload(raw, parsed)
+    with small_tasks(spark, batches.count()):
+        staging.append(in_few_files(loads.first_deliveries(batches, staging.read())))
     return staging.read()
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetide import schemas
 from casetide.operators import profiles
+from casetide.operators.frames import materialize, small_tasks
 from casetide.plans.dimensions import census_load, dictionary_load, symptom_load
 from casetide.plans.loads import weekly_report_etl
 from casetide.plans.marts import dashboard_refresh
@@ -35,14 +38,21 @@ def warehouse_build(spark: SparkSession, data_dir: str, output_dir: str | None =
     with its type, its table's number of rows and its own number of nulls.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
+
+    def sized_for_staging() -> AbstractContextManager[None]:
+        return small_tasks(spark, warehouse.read(schemas.STAGING).count())
+
     with warehouse.run("warehouse_build") as run:
         tables = [warehouse.table(spec) for spec in PUBLIC_TABLES]
-        for load in _LOADS:
-            run.stage(load.__name__, partial(load, spark, data_dir, warehouse.output_dir))
-        for table in tables:
-            if table.reads_seed():
-                table.compact()
+        with sized_for_staging():
+            for load in _LOADS:
+                run.stage(load.__name__, partial(load, spark, data_dir, warehouse.output_dir))
+            for table in tables:
+                if table.reads_seed():
+                    table.compact()
     warehouse.attach()
-    columns = profiles.null_counts({name: warehouse.catalog.read(name) for name in PUBLIC_NAMES})
+    with sized_for_staging():
+        public = {name: warehouse.catalog.read(name) for name in PUBLIC_NAMES}
+        columns = materialize(profiles.null_counts(public))
     is_view = F.col("table_name").isin(*VIEWS).alias("is_view")
     return columns.select("table_name", "column_name", is_view, "data_type", "n_rows", "n_null")
