@@ -234,3 +234,16 @@ def test_a_task_fits_a_bounded_number_of_values_at_once(spark):
     seen = sarima._map_alike(series, ["id"], ["cases"], [F.lit(0)], n_values, ["sse"]).toPandas()
     assert sorted(seen.id) == list(range(3000))
     assert seen.sse.max() <= 2**18
+
+
+def test_small_batches_are_pooled_into_full_slices(spark):
+    series = spark.range(3000, numPartitions=1).select(
+        "id", F.array_repeat(F.lit(1), 40).alias("cases")
+    )
+
+    def n_rows(tasks):
+        return {"sse": [float(len(tasks))] * len(tasks)}
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
+        seen = sarima._map_alike(series, ["id"], ["cases"], [F.lit(0)], n_rows, ["sse"])
+        assert_same_rows(seen, [(i, 3000.0) for i in range(3000)])
