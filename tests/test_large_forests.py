@@ -8,10 +8,14 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from casetide import plans, schemas
 from casetide.operators import binned_trees, forest
-from casetide.operators.forest import Forest
+from casetide.operators.forest import Forest, RegionForest
+from casetide.operators.frames import materialize
 from casetide.sources.warehouse import Warehouse
 from tests.awkward import NOON
 from tests.support import LAST_SATURDAY, assert_same_rows, report, settings
+from tests.test_scaling import executed_plan
+
+SIZES_UNKNOWN = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def as_if_large(monkeypatch):
@@ -82,3 +86,25 @@ def test_many_report_files_are_read_in_bounded_splits(spark, tables):
         landed = warehouse.read(schemas.REPORT_FILES)
         assert landed.rdd.getNumPartitions() == 3
         assert_same_rows(landed[["file_path"]], [file[:1] for file in files])
+
+
+def test_training_lines_are_shuffled_only_for_very_many_regions(spark, monkeypatch):
+    rows = materialize(lines(spark, 700))
+    monkeypatch.setattr(Forest, "grow", lambda encoded, features, label: encoded)
+    with settings(spark, SIZES_UNKNOWN):
+        in_place = RegionForest.train(rows).forest
+        monkeypatch.setattr(forest, "MAX_BROADCAST_REGIONS", 6, raising=False)
+        shuffled = RegionForest.train(rows).forest
+        assert "hashpartitioning" not in executed_plan(in_place)
+        assert "Broadcast" not in executed_plan(shuffled)
+    assert_same_rows(in_place, shuffled)
+
+
+def test_a_large_forest_predicts_the_same_when_saved_or_grown_again(spark, tmp_path, monkeypatch):
+    rows = lines(spark, 1500)
+    as_if_large(monkeypatch)
+    model = RegionForest.train(rows)
+    model.save(str(tmp_path / "model"))
+    loaded = RegionForest.load(spark, str(tmp_path / "model"))
+    for other in (loaded, RegionForest.train(rows.coalesce(2))):
+        assert_same_rows(other.score(rows), model.score(rows))
