@@ -108,3 +108,16 @@ def test_a_large_forest_predicts_the_same_when_saved_or_grown_again(spark, tmp_p
     loaded = RegionForest.load(spark, str(tmp_path / "model"))
     for other in (loaded, RegionForest.train(rows.coalesce(2))):
         assert_same_rows(other.score(rows), model.score(rows))
+
+
+def test_lines_are_scored_in_the_tasks_that_hold_them(spark, monkeypatch):
+    rows = materialize(lines(spark, 700))
+    model = RegionForest.train(rows.where("region_name != 'Region 0'"))
+    with settings(spark, SIZES_UNKNOWN):
+        in_place = model.score(rows)
+        monkeypatch.setattr(forest, "MAX_BROADCAST_REGIONS", 5, raising=False)
+        shuffled = model.score(rows)
+        assert "hashpartitioning" not in executed_plan(in_place)
+        assert "Broadcast" not in executed_plan(shuffled)
+    assert in_place.where("NOT known_region").count() == 100
+    assert_same_rows(in_place, shuffled)
